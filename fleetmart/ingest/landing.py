@@ -6,7 +6,8 @@ from fleetmart.functions.expressions import named
 from fleetmart.functions.instants import format_iso, utc_date
 from fleetmart.functions.json_values import parse_object
 from fleetmart.ingest.feeds import Feed
-from fleetmart.operators.latest import distinct_days, keep_greatest
+from fleetmart.operators.dedup import keep_greatest
+from fleetmart.operators.latest import distinct_days
 from fleetmart.operators.merge import unmatched
 from fleetmart.session import apply_defaults
 from fleetmart.sources.documents import read_documents, stream_documents

@@ -4,9 +4,8 @@ import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,8 +47,9 @@ def fit_probability(training: DataFrame, features: Mapping[str, str], label: str
     positives, examples = training.selectExpr(f"count_if({label})", "count(*)").first()
     if positives in (0, examples):
         return f"double({(positives + 1) / (examples + 2)!r})"
-    model = LogisticRegression(regParam=_RIDGE, tol=1e-4).fit(_vectorised(training, features, label))
-    return f"1 / (1 + exp(-{_linear_score(model, features)}))"
+    # With so few features, Newton steps need far fewer passes over the examples than gradient steps.
+    model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-2)
+    return f"1 / (1 + exp(-{_linear_score(model.fit(_vectorised(training, features, label)), features)}))"
 
 
 def _vectorised(examples: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:

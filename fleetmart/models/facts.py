@@ -8,6 +8,7 @@ from fleetmart.functions.instants import utc_date, utc_hour
 from fleetmart.models.dimensions import UNKNOWN_KEY, UNKNOWN_REGION
 from fleetmart.models.status import with_fill_rate
 from fleetmart.operators.lookup import point_in_time_join
+from fleetmart.operators.sizes import fits_broadcast
 
 _FALLBACKS = {"station_key": UNKNOWN_KEY, **UNKNOWN_REGION}
 
@@ -44,3 +45,12 @@ def availability_facts(status: DataFrame, stations: DataFrame) -> DataFrame:
         "is_full",
         "report_lag_seconds",
     )
+
+
+def facts_in_time_ranges(status: DataFrame, stations: DataFrame) -> DataFrame:
+    """The facts of status rows that lie in ranges of time, still arranged so for writing.
+
+    A broadcast join leaves rows where they are. Only a dimension beyond that size costs a new shuffle.
+    """
+    facts = availability_facts(status, stations)
+    return facts if fits_broadcast(stations) else facts.hint("rebalance", "capture_date")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.models.dimensions import catalog_changes
 from fleetmart.models.events import label_events
+from fleetmart.models.facts import facts_in_time_ranges
 from fleetmart.models.star import Star, read_raw, read_status
-from fleetmart.models.status import latest_copies
+from fleetmart.models.status import latest_copies, status_in_time_ranges
 from fleetmart.operators import latest, lookup
 from fleetmart.sources.inputs import read_input
 from fleetmart.sources.locations import scratch
@@ -29,7 +30,8 @@ def station_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, deduplicated status table."""
-    return DailyTable(scratch(spark, "status"), "captured_at").replace(read_status(spark, data_dir))
+    table = DailyTable(scratch(spark, "status"), "captured_at", prearranged=True)
+    return table.replace(status_in_time_ranges(read_raw(spark, data_dir)))
 
 
 def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +46,8 @@ def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The availability facts."""
-    return DailyTable(scratch(spark, "facts"), "captured_at").replace(Star.read(spark, data_dir).facts)
+    star, table = Star.read(spark, data_dir), DailyTable(scratch(spark, "facts"), "captured_at", prearranged=True)
+    return table.replace(facts_in_time_ranges(status_in_time_ranges(star.sources.raw), star.stations))
 
 
 def agg_system_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.functions.instants import instant
+from fleetmart.functions.instants import HOUR, instant
 from fleetmart.models.dimensions import STATION_VERSIONING, region_dimension, station_dimension
 from fleetmart.models.facts import availability_facts
 from fleetmart.models.marts import station_health, system_hourly
@@ -90,8 +90,8 @@ class Star:
 
     @cached_property
     def hourly(self) -> DataFrame:
-        """The hourly occupancy mart."""
-        return system_hourly(self.facts)
+        """The hourly occupancy mart. Its distinct stations are counted where deduplication left them."""
+        return system_hourly(availability_facts(station_status(self.sources.raw, slice_width=HOUR), self.stations))
 
     @cached_property
     def health(self) -> DataFrame:

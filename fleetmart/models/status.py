@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from fleetmart.functions.expressions import named
 from fleetmart.functions.json_values import Kind, field, parse_object
 from fleetmart.functions.ratios import rounded_ratio
-from fleetmart.operators.latest import keep_greatest
+from fleetmart.operators.dedup import dedup_in_slices, dedup_in_time_ranges, keep_greatest
 
 KEY = ("station_id", "captured_at")
 COUNTERS = (
@@ -43,9 +43,9 @@ def identified(rows: DataFrame) -> DataFrame:
     return rows.where("station_id IS NOT NULL")
 
 
-def latest_copies(raw: DataFrame) -> DataFrame:
+def latest_copies(raw: DataFrame, slice_width: timedelta | None = None) -> DataFrame:
     """Keep the winning copy of each station and capture. Null is one id."""
-    return keep_greatest(raw, KEY, PRECEDENCE)
+    return dedup_in_slices(raw, ["station_id"], "captured_at", PRECEDENCE, slice_width)
 
 
 def type_status(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -76,9 +76,17 @@ def type_status(raw: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def station_status(raw: DataFrame) -> DataFrame:
-    """The status table of some raw rows: deduplicated, then typed."""
-    return type_status(latest_copies(raw))
+def station_status(raw: DataFrame, slice_width: timedelta | None = None) -> DataFrame:
+    """The status table of some raw rows: deduplicated, then typed.
+
+    Work per station and period of `slice_width` can follow without another shuffle.
+    """
+    return type_status(latest_copies(raw, slice_width))
+
+
+def status_in_time_ranges(raw: DataFrame) -> DataFrame:
+    """The same rows as `station_status`, arranged to be written by day without another shuffle."""
+    return type_status(dedup_in_time_ranges(raw, ["station_id"], "captured_at", PRECEDENCE))
 
 
 def newest_status(raw: DataFrame, **periods: str) -> DataFrame:

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import listed, named, over, quoted
 from fleetmart.functions.instants import EPOCH, instant
-from fleetmart.operators.latest import keep_greatest
+from fleetmart.operators.dedup import keep_greatest
 from fleetmart.operators.merge import same_values
+from fleetmart.operators.sizes import has_hot_key
 
 
 @dataclass(frozen=True)
@@ -33,6 +34,9 @@ class Versioning:
     def listings(self, loads: DataFrame) -> DataFrame:
         """One row per key and load, the greatest by the tracked columns. Rows without a key list nothing."""
         keyed = loads.where(f"{quoted(self.key)} IS NOT NULL").select(self.key, *self.tracked, self.time)
+        if not has_hot_key(keyed, [self.key]):
+            # All later steps work by key, so this one shuffle serves them too.
+            keyed = keyed.repartition(self.key)
         return keep_greatest(keyed, [self.key, self.time], self.tracked)
 
     def build(self, loads: DataFrame) -> DataFrame:
@@ -91,7 +95,8 @@ class Versioning:
     def _spans(self, loads: DataFrame) -> DataFrame:
         """Each listing as a version that lasts until the next load. The calendar has one row per load."""
         time = quoted(self.time)
-        calendar = loads.select(self.time).distinct().selectExpr(time, f"lead({time}) {over([], time)} AS valid_to")
+        load_times = loads.select(self.time).distinct().coalesce(1)
+        calendar = load_times.selectExpr(time, f"lead({time}) {over([], time)} AS valid_to")
         return self.listings(loads).join(calendar, self.time).withColumnRenamed(self.time, "valid_from")
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:

@@ -1,26 +1,14 @@
-"""Picking the newest rows: per key, per capture, or since a cutoff."""
+"""Where a table stands in time, and its rows from there on."""
 
-from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.expressions import over, quoted
+from fleetmart.functions.expressions import quoted
 from fleetmart.functions.instants import EPOCH, MICROSECOND, instant, utc_date
 
 
-def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Keep one row per key: the greatest by the `order` columns, nulls lowest. Null is a key like any other.
-
-    Spark applies the limit on both sides of the shuffle, so however often a key repeats, each map
-    task sends it once.
-    """
-    descending = ", ".join(f"{quoted(column)} DESC NULLS LAST" for column in order)
-    ranked = rows.selectExpr("*", f"row_number() {over(keys, descending)} AS _place")
-    return ranked.where("_place = 1").drop("_place")
-
-
 def latest_capture(rows: DataFrame, time: str) -> DataFrame:
     """Keep all rows at the table's greatest `time`. This is not the newest row of each key."""
     return rows.where(F.col(time) == rows.select(F.max(time)).scalar())

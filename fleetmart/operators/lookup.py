@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.expressions import quoted
+from fleetmart.functions.expressions import listed, named, quoted
 from fleetmart.operators.sizes import fits_broadcast
+from fleetmart.sources.locations import materialize
 
 # A dimension too large to broadcast is copied this often, and each key's rows are dealt among the
 # copies. Adaptive execution splits whatever is still too large.
@@ -33,6 +34,18 @@ def lookup(
     return joined.selectExpr("own.*", *added).drop("_salt")
 
 
+def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop rows whose key is not among the `wanted` rows, if those are few enough to tell without a shuffle.
+
+    This only spares later work. Every row of a wanted key stays, and others may.
+    """
+    key_hash = named(_key_hash=f"xxhash64({listed(keys)})")
+    hashes = materialize(wanted.select(*key_hash).distinct(), "wanted-keys")
+    if not fits_broadcast(hashes):
+        return rows
+    return rows.select("*", *key_hash).join(F.broadcast(hashes), "_key_hash", "left_semi").drop("_key_hash")
+
+
 def point_in_time_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Attach to each row every version with `valid_from <= time < valid_to`; a null `valid_to` is open.
 

@@ -8,43 +8,49 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import named, over, quoted
-from fleetmart.functions.instants import DAY, MINUTE, longer_than, period_number
+from fleetmart.functions.instants import longer_than, period_start
 from fleetmart.operators.merge import same_values
-from fleetmart.operators.sizes import estimated_bytes
+from fleetmart.operators.sizes import slice_width
+
+SLICE = "_slice"
 
-_DAILY_SLICES_UP_TO_BYTES = 2**30
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def slice_width(rows: DataFrame) -> timedelta:
-    """A day for small tables, narrowing towards a minute as they grow, so that a busy key's slices do not."""
-    return max(MINUTE, DAY * min(1, _DAILY_SLICES_UP_TO_BYTES / max(1, estimated_bytes(rows))))
+def in_slices(rows: DataFrame, keys: Sequence[str], time: str, width: timedelta | None = None) -> DataFrame:
+    """Partition rows by key and time slice, which is added as `SLICE`.
+
+    Spark remembers the partitioning by its expression, so later operators find it without that column.
+    """
+    start = _slice_start(rows, time, width)
+    return rows.repartition(*keys, F.expr(start)).select("*", *named(_slice=start))
+
+
+def _slice_start(rows: DataFrame, time: str, width: timedelta | None) -> str:
+    return period_start(quoted(time), width or slice_width(rows))
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], time: str, width: timedelta | None = None) -> DataFrame:
     """Add `next_<column>` for every column but the keys: its value in the key's next row, or null.
 
-    A key's times must be distinct. Only the first and last row of each slice are shuffled twice.
+    A key's times must be distinct.
     """
-    order = quoted(time)
-    carried = [name for name in rows.columns if name not in keys]
-    sliced = rows.select("*", *named(_slice=period_number(order, width or slice_width(rows))))
-    in_slice, across_slices = over([*keys, "_slice"], order), over(keys, order)
-    linked = sliced.select(
-        *rows.columns,
-        *named(**{f"next_{name}": f"lead({quoted(name)}) {in_slice}" for name in carried}),
+    order, is_last = quoted(time), f"{quoted(f'next_{time}')} IS NULL"
+    sources = {f"next_{name}": quoted(name) for name in rows.columns if name not in keys}
+    in_slice, in_group = over([*keys, SLICE], order), over([*keys, "_group"], order)
+    linked = rows.select("*", *named(_slice=_slice_start(rows, time, width))).select(
+        "*",
+        *named(**{name: f"lead({source}) {in_slice}" for name, source in sources.items()}),
         *named(_is_first=f"lag({order}) {in_slice} IS NULL"),
     )
-    is_last = f"{quoted(f'next_{time}')} IS NULL"
-    mended = {
-        f"next_{name}": f"if({is_last}, lead({quoted(name)}) {across_slices}, {quoted(f'next_{name}')})"
-        for name in carried
-    }
-    seams = linked.where(f"_is_first OR {is_last}").select(*rows.columns, *named(**mended))
-    return linked.where(f"NOT (_is_first OR {is_last})").drop("_is_first").union(seams)
+    # Rows at a seam meet under the null group. The others are complete and stay spread out.
+    grouped = linked.select("*", *named(_group=f"if(_is_first OR {is_last}, NULL, _slice)"))
+    mended = {name: f"if({is_last}, lead({source}) {in_group}, {quoted(name)})" for name, source in sources.items()}
+    return grouped.select(*rows.columns, *named(**mended))
 
 
 def runs(
@@ -66,18 +72,18 @@ def runs(
     moment = quoted(time)
     single_rows = rows.select(
         *keys,
-        *named(_slice=period_number(moment, width or slice_width(rows)), state=state),
+        *named(_slice=_slice_start(rows, time, width), state=state),
         *named(first_at=moment, last_at=moment, length="1L", next_at="NULL", next_state="NULL"),
     )
     continues = "state <=> _then_state"
     if max_gap is not None:
         continues += f" AND NOT {longer_than('last_at', '_then_at', max_gap)}"
-    pieces = _join_pieces(single_rows, keys, "_slice", continues)
+    pieces = _join_pieces(single_rows, keys, SLICE, continues)
     # Pieces that touch a seam meet under the null group. The others are complete and stay spread out.
     grouped = pieces.select("*", *named(_group="if(_is_first OR next_at IS NULL, NULL, _slice)"))
     wanted = grouped.where(f"_group IS NULL OR ({keep})")
     whole = _join_pieces(wanted, keys, "_group", f"{continues} AND _slice <> _then_slice")
-    return whole.where(keep).drop("_slice", "_is_first")
+    return whole.where(keep).drop(SLICE, "_is_first")
 
 
 def _join_pieces(pieces: DataFrame, keys: Sequence[str], group: str, continues: str) -> DataFrame:
@@ -95,7 +101,7 @@ def _join_pieces(pieces: DataFrame, keys: Sequence[str], group: str, continues:
     )
     return linked.where(f"_then_at IS NULL OR NOT ({continues})").select(
         *keys,
-        "_slice",
+        SLICE,
         "state",
         *named(
             first_at=f"coalesce(lag(_then_at) {in_order}, _group_start)",
@@ -114,7 +120,7 @@ def time_blocks(rows: DataFrame, keys: Sequence[str], time: str, width: timedelt
     This is a plain aggregate, so a busy key shrinks to one row per period before the shuffle.
     """
     moment = quoted(time)
-    blocks = rows.groupBy(*keys, *named(_period=period_number(moment, width)))
+    blocks = rows.groupBy(*keys, *named(_period=period_start(moment, width)))
     return blocks.agg(*named(first_at=f"min({moment})", last_at=f"max({moment})", length="count(*)")).drop("_period")
 
 

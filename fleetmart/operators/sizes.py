@@ -1,14 +1,44 @@
-"""Size estimates that choose between plans. They cost no job, and results never depend on them."""
+"""Estimates that choose between plans. Results never depend on them."""
+
+from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
+from fleetmart.functions.expressions import named
+from fleetmart.functions.instants import DAY, HOUR, MINUTE
+
+# A key with more rows than this should not reach a single task unreduced.
+HOT_KEY_ROWS = 100_000
+# One task could take an input of this size whole, so no key in it can do harm.
+SMALL_INPUT_BYTES = 16 * 2**20
+
+_SAMPLED_SHARE = 0.001
+_SLICE_WIDTHS = (DAY, 6 * HOUR, HOUR, 10 * MINUTE, MINUTE)
+_DAILY_SLICES_UP_TO_BYTES = 2**30
+
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which starts from the sizes of the files read. Unknown counts as huge."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the largest table behind `rows`. An unknown size counts as huge."""
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return max(int(str(tables.apply(position).stats().sizeInBytes())) for position in range(tables.size()))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether `rows` are within `spark.sql.autoBroadcastJoinThreshold`."""
+    """Whether the optimizer's estimate from the file sizes is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= limit
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+
+
+def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether a sample of the key columns shows a key with more than `HOT_KEY_ROWS` rows."""
+    if input_bytes(rows) <= SMALL_INPUT_BYTES:
+        return False
+    counts = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).agg(*named(sampled="count(*)"))
+    return counts.where(f"sampled > {HOT_KEY_ROWS * _SAMPLED_SHARE}").count() > 0
+
+
+def slice_width(rows: DataFrame) -> timedelta:
+    """How much of one key's history a task should take: a day, narrowing to a minute as the input grows."""
+    widest = DAY * (_DAILY_SLICES_UP_TO_BYTES / max(input_bytes(rows), _DAILY_SLICES_UP_TO_BYTES))
+    return next((width for width in _SLICE_WIDTHS if width <= widest), MINUTE)

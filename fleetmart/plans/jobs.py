@@ -15,6 +15,7 @@ from fleetmart.models.events import label_events
 from fleetmart.plans.build import Verdict, build_models
 from fleetmart.plans.refresh import refresh_history
 from fleetmart.plans.warehouse import Warehouse
+from fleetmart.quality.suite import check_models
 from fleetmart.session import side_by_side
 
 
@@ -45,9 +46,10 @@ def run_status_job(
     return build_models(warehouse.sources(), warehouse, clock, full_refresh)
 
 
-def run_event_job(warehouse: Warehouse, full_refresh: bool = False) -> None:
-    """Append the events of all new raw rows to the log, on a schedule of its own.
+def run_event_job(warehouse: Warehouse, full_refresh: bool = False) -> Verdict:
+    """Append the events of all new raw rows to the log and check it, on a schedule of its own.
 
     A log never revisits what it has written, so a change of the event rules takes a full refresh.
     """
     warehouse.events.append(label_events(warehouse.raw.stream()), full_refresh)
+    return Verdict.of(check_models({warehouse.events.name: warehouse.events.read()}))

@@ -11,7 +11,7 @@ from fleetmart.functions.instants import DAY, EPOCH, instant
 from fleetmart.functions.json_values import Kind
 from fleetmart.ingest.feeds import REGION_FEED, STATION_FEED, STATUS_FEED, of_feeds
 from fleetmart.models.star import Sources, Star, loaded_by, read_raw
-from fleetmart.models.status import KEY, LOOKBACK, promote_rescued, station_status
+from fleetmart.models.status import KEY, LOOKBACK, promote_rescued, status_in_time_ranges
 from fleetmart.operators.latest import greatest_time, later_than
 from fleetmart.operators.merge import merge_actions
 from fleetmart.plans import refresh
@@ -117,8 +117,8 @@ def keyed_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the last day's loads into a status table of all earlier ones; tell what happened to each row."""
     earlier, recent = _split_last_day(read_raw(spark, data_dir))
     table = _new_warehouse(spark).status
-    table.replace(station_status(earlier))
-    table.upsert(station_status(recent), KEY)
+    table.replace(status_in_time_ranges(earlier))
+    table.upsert(status_in_time_ranges(recent), KEY)
     return merge_actions(table.read(), earlier, recent, KEY)
 
 
@@ -126,8 +126,8 @@ def upsert_new_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same merge with the rescued scooter count promoted to a column, which older rows read as null."""
     earlier, recent = _split_last_day(read_raw(spark, data_dir))
     table = _new_warehouse(spark).status
-    table.replace(station_status(earlier))
-    table.upsert(promote_rescued(station_status(recent), "num_scooters_available", Kind.INTEGER), KEY)
+    table.replace(status_in_time_ranges(earlier))
+    table.upsert(promote_rescued(status_in_time_ranges(recent), "num_scooters_available", Kind.INTEGER), KEY)
     return table.read()
 
 

@@ -6,7 +6,7 @@ from fleetmart.models.star import Sources
 from fleetmart.sources.inputs import empty_input
 from fleetmart.sources.locations import Location
 from fleetmart.sources.logs import AppendLog
-from fleetmart.sources.tables import DailyTable, Table
+from fleetmart.sources.tables import DailyTable, Stored, Table
 
 
 class Warehouse:
@@ -21,14 +21,14 @@ class Warehouse:
         self.catalog = Table(root / "bronze/station_information_raw")
         self.region_list = Table(root / "bronze/system_regions_raw")
 
-        self.status = DailyTable(root / "silver/silver_station_status", "captured_at")
+        self.status = DailyTable(root / "silver/silver_station_status", "captured_at", prearranged=True)
         self.events = AppendLog(root / "silver/silver_station_events")
         self.history = Table(root / "silver/snap_station_information")
         self.catalog_defects = DailyTable(root / "silver/catalog_defects", "captured_at")
 
         self.regions = Table(root / "gold/dim_region")
         self.stations = Table(root / "gold/dim_station")
-        self.facts = DailyTable(root / "gold/fct_station_availability", "captured_at")
+        self.facts = DailyTable(root / "gold/fct_station_availability", "captured_at", prearranged=True)
         self.daily_tallies = DailyTable(root / "gold/station_daily_tallies", "last_seen_at")
         self.hourly = DailyTable(root / "gold/agg_system_hourly", "hour_start")
         self.health = Table(root / "gold/mart_station_health")
@@ -38,6 +38,11 @@ class Warehouse:
         """The batch models, each after those that it is built from."""
         return self.status, self.history, self.regions, self.stations, self.facts, self.hourly, self.health
 
+    @property
+    def tables(self) -> list[Stored]:
+        """All stored tables."""
+        return [self.raw.log, *(table for table in vars(self).values() if isinstance(table, Stored))]
+
     def sources(self) -> Sources:
         """The warehouse's own raw tables, as the input of a build. A catalog never loaded counts as empty."""
         catalog = self.catalog.read() if self.catalog.exists() else empty_input(self.spark, "catalog_loads")

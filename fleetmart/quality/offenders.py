@@ -6,7 +6,7 @@ from fleetmart.functions.expressions import all_labels, listed, named, quoted, t
 from fleetmart.models.dimensions import station_key
 from fleetmart.models.status import FLAGS, KEY, REPORTED, with_fill_rate
 from fleetmart.operators.checks import accepted_values, failed_cells, relationship, unique_combination
-from fleetmart.operators.merge import same_values
+from fleetmart.operators.lookup import narrowed_to
 from fleetmart.quality import suite
 from fleetmart.sources.tables import DailyTable
 
@@ -48,12 +48,13 @@ def odd_flags(raw: DataFrame) -> DataFrame:
 
 def repeated_captures(raw: DataFrame) -> DataFrame:
     """The station and capture pairs that repeat. More than one of `variants` means that the copies disagree."""
-    repeated = unique_combination(*KEY).offenders(raw).alias("repeated")
-    distinct_copies = raw.select(*KEY, "_ingested_at", *REPORTED).distinct().alias("copy")
-    copies = distinct_copies.join(repeated, same_values("copy", "repeated", KEY)).select("copy.*", "occurrences")
-    return copies.groupBy(*KEY, "occurrences").agg(
-        *named(loads="count(DISTINCT _ingested_at)", variants=f"count(DISTINCT struct({listed(REPORTED)}))")
+    copies = narrowed_to(raw, unique_combination(*KEY).offenders(raw), KEY)
+    counts = named(
+        occurrences="count(*)",
+        loads="count(DISTINCT _ingested_at)",
+        variants=f"count(DISTINCT struct({listed(REPORTED)}))",
     )
+    return copies.groupBy(*KEY).agg(*counts).where("occurrences > 1")
 
 
 def repeated_version_keys(history: DataFrame) -> DataFrame:

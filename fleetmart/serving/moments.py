@@ -8,7 +8,7 @@ from fleetmart.functions.expressions import named, over
 from fleetmart.functions.instants import DAY, instant, period_start, seconds_between, shifted, utc_date, utc_midnight
 from fleetmart.models.facts import availability_facts
 from fleetmart.models.status import newest_status
-from fleetmart.operators.latest import keep_greatest
+from fleetmart.operators.dedup import keep_greatest
 from fleetmart.sources.locations import materialize
 
 _ANSWER = (

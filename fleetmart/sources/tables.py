@@ -119,12 +119,15 @@ class Table(Stored):
 class DailyTable(Table):
     """A table with one folder per UTC date of `time`, so that a merge rewrites only the days it touches.
 
-    Days are named by their ISO date. Every row must have a time.
+    Days are named by their ISO date, and every row must have a time. Rows are shuffled by day before
+    they are written, or each task would leave a small file in every folder. A table whose writers
+    already deliver ranges of time is `prearranged` and saves that shuffle.
     """
 
-    def __init__(self, location: Location, time: str):
+    def __init__(self, location: Location, time: str, prearranged: bool = False):
         super().__init__(location)
         self.time = time
+        self.prearranged = prearranged
 
     def read_days(self, days: Iterable[str]) -> DataFrame:
         """The rows of the given days. No other folder is even listed."""
@@ -198,7 +201,8 @@ class DailyTable(Table):
     def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
         """Add `rows` to a write's day folders. Rebalancing splits large days and packs small ones."""
         day = f"coalesce({utc_date(quoted(self.time))}, raise_error({text(f'a row has no {self.time}')}))"
-        by_day = rows.select("*", *named(**{_DAY: day})).hint("rebalance", _DAY)
-        writer = by_day.sortWithinPartitions(_DAY, self.time).write.partitionBy(_DAY)
-        writer.mode("append").parquet((self.location / write).path)
+        dated = rows.select("*", *named(**{_DAY: day}))
+        if not self.prearranged:
+            dated = dated.hint("rebalance", _DAY)
+        dated.write.partitionBy(_DAY).mode("append").parquet((self.location / write).path)
         return self._days_in(write)

@@ -7,6 +7,7 @@ order and any number of restarts.
 """
 
 from abc import ABC, abstractmethod
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from fleetmart.models.events import FAULT_RULES, STATION_STATE, label_events, no
 from fleetmart.models.facts import availability_facts, with_station_version
 from fleetmart.models.marts import system_hourly
 from fleetmart.models.status import COUNTERS, FLAGS, KEY, MAX_SILENCE, type_status
-from fleetmart.operators.latest import keep_greatest
+from fleetmart.operators.dedup import dedup_in_time_ranges, keep_greatest
 from fleetmart.operators.sequences import bridge_gaps, time_blocks
 from fleetmart.sources.locations import Location
 from fleetmart.sources.logs import apply_stream
@@ -69,10 +70,11 @@ class LiveStatus(LiveTable):
 
     def __init__(self, root: Location):
         super().__init__(root)
-        self.status = DailyTable(self.tables / "status", "captured_at")
+        self.status = DailyTable(self.tables / "status", "captured_at", prearranged=True)
 
     def apply(self, batch: DataFrame) -> None:
-        self.status.absorb(_typed_for_merging(batch), lambda copies: keep_greatest(copies, KEY, _STORED_PRECEDENCE))
+        winners = partial(dedup_in_time_ranges, keys=["station_id"], time="captured_at", order=_STORED_PRECEDENCE)
+        self.status.absorb(_typed_for_merging(batch), winners)
 
     def read(self) -> DataFrame:
         return self.status.read().drop("_as_reported")
