@@ -83,8 +83,9 @@ def wall_clock(time: str, zone: str = "UTC") -> str:
 
 
 def format_iso(time: str) -> str:
-    """`time` as ISO 8601 text in UTC, with microseconds and offset."""
-    return f"concat(replace(date_format({wall_clock(time)}, 'yyyy-MM-dd HH:mm:ss.SSSSSS'), ' ', 'T'), '+00:00')"
+    """`time` as ISO 8601 text in UTC. `date_format` would move times in the session's daylight saving gap."""
+    fraction = f"lpad(string(pmod(unix_micros({time}), 1000000)), 6, '0')"
+    return f"concat(replace(left(string({wall_clock(time)}), 19), ' ', 'T'), '.', {fraction}, '+00:00')"
 
 
 def parse_iso(value: str) -> str:

@@ -44,22 +44,8 @@ def daily_profiles(status: DataFrame) -> DataFrame:
 
 
 def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) -> Clustering:
-    """Group profiles by k-means, keeping the best of several starts.
-
-    The seeding depends on how rows are laid out, so the layout is made to depend on the data alone.
-    """
-    profiles = materialize(profiles, "profiles")
-    if count := profiles.count():
-        laid_out = profiles.repartition(count // _PROFILES_PER_TASK + 2, "station_id").sortWithinPartitions("station_id")
-        points = laid_out.withColumn("features", array_to_vector("profile")).persist()
-        try:
-            fits = [partial(KMeans(k=clusters, seed=seed, maxIter=100).fit, points) for seed in range(starts)]
-            best = min(side_by_side(profiles.sparkSession, *fits), key=lambda model: round(model.summary.trainingCost, 6))
-            assigned = materialize(best.setPredictionCol("cluster_id").transform(points).drop("features"), "assigned")
-        finally:
-            points.unpersist()
-    else:
-        assigned = profiles.selectExpr("*", "0 AS cluster_id")
+    """Group profiles by k-means, keeping the best of several starts. The same input gives the same groups."""
+    assigned = _assign(materialize(profiles, "profiles"), clusters, starts)
     mean_profile = f"array({', '.join(f'avg(profile[{hour}])' for hour in _HOURS)})"
     centres = assigned.groupBy("cluster_id").agg(*named(stations="count(*)", mean_profile=mean_profile))
     squares = "zip_with(profile, mean_profile, (own, mean) -> pow(own - mean, 2))"
@@ -67,3 +53,20 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, starts: int = 4) ->
     # There is one centre per cluster, however many stations there are.
     placed = assigned.join(F.broadcast(centres), "cluster_id")
     return Clustering(placed.select("station_id", "mean_fill", "swing", "cluster_id", *distance), centres)
+
+
+def _assign(profiles: DataFrame, clusters: int, starts: int) -> DataFrame:
+    """Add `cluster_id`. The seeding depends on how rows are laid out, so the layout depends on the data alone."""
+    count = profiles.count()
+    if not count:
+        return profiles.selectExpr("*", "0 AS cluster_id")
+    laid_out = profiles.repartition(count // _PROFILES_PER_TASK + 2, "station_id").sortWithinPartitions("station_id")
+    points = laid_out.withColumn("features", array_to_vector("profile")).persist()
+    try:
+        # The block solver fails when there are fewer different profiles than clusters.
+        seeded = [KMeans(k=clusters, seed=seed, initSteps=3, maxIter=100, solver="row") for seed in range(starts)]
+        models = side_by_side(profiles.sparkSession, *(partial(start.fit, points) for start in seeded))
+        best = min(models, key=lambda model: round(model.summary.trainingCost / count, 9))
+        return materialize(best.setPredictionCol("cluster_id").transform(points).drop("features"), "assigned")
+    finally:
+        points.unpersist()

@@ -6,6 +6,7 @@ from datetime import UTC, datetime, timedelta
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.models.star import Sources, Star
 from fleetmart.sources.inputs import SCHEMAS
 
 START = datetime(2025, 3, 3, tzinfo=UTC)
@@ -97,6 +98,12 @@ def region(region_id: str | None = "1", name: str | None = "North") -> dict:
     return {"captured_at": START, "region_id": region_id, "region_name": name, "_ingested_at": START}
 
 
+def star(spark: SparkSession, raw, catalog=(), regions=None) -> Star:
+    """The models of some source rows. By default there is one region."""
+    tables = {"station_status_raw": raw, "catalog_loads": catalog, "system_regions_raw": regions or [region()]}
+    return Star(Sources(*(frame(spark, name, rows) for name, rows in tables.items())))
+
+
 def payload(items: list, collection: str = "stations") -> dict:
     return {"last_updated": 1, "ttl": 10, "data": {collection: items}}
 
