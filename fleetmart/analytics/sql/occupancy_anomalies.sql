@@ -1,6 +1,7 @@
 -- uses: silver_station_status
 WITH centred AS (
-    SELECT station_id, captured_at, num_bikes_available, median(num_bikes_available::DOUBLE) OVER same_hour AS usual_bikes
+    SELECT station_id, captured_at, num_bikes_available,
+        median(num_bikes_available::DOUBLE) OVER same_hour AS usual_bikes
     FROM silver_station_status
     WHERE station_id IS NOT NULL AND is_operational AND num_bikes_available IS NOT NULL
     WINDOW same_hour AS (PARTITION BY station_id, hour(timezone('UTC', captured_at)))

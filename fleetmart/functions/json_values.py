@@ -1,11 +1,13 @@
 """Strict reading of JSON through Spark's VARIANT type.
 
 `from_json` turns numbers into text and drops unknown fields without a trace. A variant keeps every
-field with its JSON type, which is what telling drift from data takes. Objects are handled as maps
-from field name to variant.
+field with its JSON type, which is what telling drift from data takes.
+
+A `document` is the result of `parse_object`, and a `path` is a sequence of field names within it.
+Taking a container out of a variant copies all of it, so values are reached by path where possible.
 """
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from enum import Enum, auto
 
 from fleetmart.functions.expressions import text
@@ -35,18 +37,20 @@ _READINGS = {
     Kind.ARRAY: ("ARRAY<VARIANT>", None),
 }
 
+# Containers can be measured without a copy by reading their content as structs without fields.
+_OUTLINES = {Kind.OBJECT: "MAP<STRING, STRUCT<>>", Kind.ARRAY: "ARRAY<STRUCT<>>"}
+
 
 def parse_object(source: str) -> str:
-    """The fields of the text `source` if all of it is one JSON object, else null.
+    """The text `source` as a document if all of it is one JSON object, else null.
 
     Spark's parser stops after the first value and ignores the rest. Putting the text into an array
     before an end mark makes trailing garbage a syntax error.
     """
-    wrapped = f"""try_parse_json(concat('[', {source}, ',{{"end of text":0}}]'))"""
-    return f"""transform(
-        array(try_cast({wrapped} AS ARRAY<MAP<STRING, VARIANT>>)),
-        pair -> if(size(pair) = 2 AND map_contains_key(get(pair, 1), 'end of text'), get(pair, 0), NULL)
-    )[0]"""
+    wrapped = f"""try_parse_json(concat('[', {source}, ',"end of text"]'))"""
+    is_whole = "try_variant_get(parsed, '$[1]', 'STRING') = 'end of text' AND try_variant_get(parsed, '$[2]') IS NULL"
+    is_object = f"{size_at('parsed', (), Kind.OBJECT)} IS NOT NULL"
+    return f"transform(array({wrapped}), parsed -> if({is_whole} AND {is_object}, parsed, NULL))[0]"
 
 
 def typed(value: str, kind: Kind) -> str:
@@ -56,13 +60,35 @@ def typed(value: str, kind: Kind) -> str:
     return f"if(schema_of_variant({value}) {test}, {converted}, NULL)" if test else converted
 
 
-def field(fields: str, name: str, kind: Kind) -> str:
-    """One field of an object; null if it is absent, null or of another kind."""
-    return typed(f"{fields}[{text(name)}]", kind)
+def field_at(document: str, path: Sequence[str], kind: Kind) -> str:
+    """The value at `path`, null if absent or of another kind. An object gives a map of its fields."""
+    spark_type, test = _READINGS[kind]
+    return typed(_read(document, path, "VARIANT"), kind) if test else _read(document, path, spark_type)
+
+
+def size_at(document: str, path: Sequence[str], kind: Kind) -> str:
+    """The number of fields or elements at `path`; null if no container of that kind lies there."""
+    outline = _read(document, path, _OUTLINES[kind])
+    return f"array_size({outline if kind is Kind.ARRAY else f'map_keys({outline})'})"
+
+
+def _read(document: str, path: Sequence[str], spark_type: str) -> str:
+    steps = "".join(f'["{name}"]' for name in path)
+    return f"try_variant_get({document}, {text(f'$[0]{steps}')}, '{spark_type}')"
+
+
+def drifted_at(document: str, path: Sequence[str], declared: Mapping[str, Kind]) -> str:
+    """The `drifted` fields of the object at `path`. An object with only sound fields gives null uncopied."""
+    readings = [
+        (size_at if kind in _OUTLINES else field_at)(document, [*path, name], kind) for name, kind in declared.items()
+    ]
+    sound = " + ".join(f"int({reading} IS NOT NULL)" for reading in readings)
+    suspect = drifted(field_at(document, path, Kind.OBJECT), declared)
+    return f"if({size_at(document, path, Kind.OBJECT)} > {sound}, {suspect}, NULL)"
 
 
 def drifted(fields: str, declared: Mapping[str, Kind]) -> str:
-    """The fields of an object that are not declared, or that hold a value of another kind."""
+    """Those of an object's `fields` that are not declared, or that hold a value of another kind."""
     mistyped = " ".join(
         f"WHEN {text(name)} THEN {typed('content', kind)} IS NULL AND NOT is_variant_null(content)"
         for name, kind in declared.items()

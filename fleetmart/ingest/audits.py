@@ -1,11 +1,13 @@
 """What the feeds delivered, seen before any of it is loaded."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import first_label, named, text
 from fleetmart.functions.instants import seconds_between
-from fleetmart.functions.json_values import Kind, drifted, field, typed
-from fleetmart.ingest.feeds import Feed, count_records, open_envelopes
+from fleetmart.functions.json_values import Kind, drifted, drifted_at, field_at, typed
+from fleetmart.ingest.feeds import LEVEL_PATHS, Feed, count_records, open_envelopes
 
 
 def poll_census(polls: DataFrame) -> DataFrame:
@@ -28,13 +30,13 @@ def poll_census(polls: DataFrame) -> DataFrame:
 
 def audit_documents(documents: DataFrame, feed: Feed) -> DataFrame:
     """Per document: whether it can be read, its capture, its records and how late it landed."""
-    sized = open_envelopes(documents).select("*", *named(size=f"coalesce(array_size({feed.records}), 0L)"))
+    sized = open_envelopes(documents).select("*", *named(size=feed.record_count))
     return sized.select(
         "file_path",
         *named(file_status=first_label({"unreadable": "captured_at IS NULL", "no_records": "size = 0"}, "ok")),
         "captured_at",
         *named(
-            source_url=f"if(captured_at IS NULL, NULL, {field('envelope', 'source_url', Kind.TEXT)})",
+            source_url=f"if(captured_at IS NULL, NULL, {field_at('document', ['source_url'], Kind.TEXT)})",
             record_count="if(captured_at IS NULL, NULL, size)",
             landing_delay_seconds=seconds_between("captured_at", "landed_at"),
         ),
@@ -44,13 +46,16 @@ def audit_documents(documents: DataFrame, feed: Feed) -> DataFrame:
 def drifted_fields(documents: DataFrame, feed: Feed) -> DataFrame:
     """Per level and field that is 'unexpected' or of the 'wrong_type': how often, and since when."""
 
-    def findings(level: str, fields: str, declared: dict[str, Kind]) -> str:
+    def findings(level: str, drift: str, declared: Iterable[str]) -> str:
         kind = f"if(name IN ({', '.join(map(text, declared))}), 'wrong_type', 'unexpected')"
         finding = f"struct({text(level)} AS drift_level, name AS field_name, {kind} AS drift_kind)"
-        return f"transform(coalesce(map_keys({drifted(fields, declared)}), array()), name -> {finding})"
+        return f"transform(coalesce(map_keys({drift}), array()), name -> {finding})"
 
-    outer = [findings(level, level, declared) for level, declared in feed.outer_levels.items()]
-    in_record = findings("record", typed("element", Kind.OBJECT), feed.fields)
+    outer = [
+        findings(level, drifted_at("document", LEVEL_PATHS[level], declared), declared)
+        for level, declared in feed.outer_levels.items()
+    ]
+    in_record = findings("record", drifted(typed("element", Kind.OBJECT), feed.fields), feed.fields)
     in_records = f"flatten(transform(coalesce({feed.records}, array()), element -> {in_record}))"
     return (
         open_envelopes(documents)

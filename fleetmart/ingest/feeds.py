@@ -10,14 +10,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from fleetmart.functions.expressions import named, text
+from fleetmart.functions.expressions import first_label, named, text
 from fleetmart.functions.instants import instant, parse_iso
-from fleetmart.functions.json_values import Kind, field, parse_object, typed
+from fleetmart.functions.json_values import Kind, field_at, parse_object, size_at, typed
 from fleetmart.models.status import COUNTERS, FLAGS
 from fleetmart.session import apply_defaults
 
-ENVELOPE_FIELDS = {"captured_at": Kind.TEXT, "source_url": Kind.TEXT, "payload": Kind.OBJECT}
-PAYLOAD_FIELDS = {"last_updated": Kind.INTEGER, "ttl": Kind.INTEGER, "data": Kind.OBJECT}
+# Where the objects around the records lie in a document.
+LEVEL_PATHS = {"envelope": (), "payload": ("payload",), "data": ("payload", "data")}
 
 # The names under which feeds list their records. If a payload has several, the first one here counts.
 COLLECTIONS = ("stations", "regions", "bikes", "alerts", "plans")
@@ -33,19 +33,28 @@ class Feed:
 
     @property
     def outer_levels(self) -> dict[str, Mapping[str, Kind]]:
-        """The declared fields around the records, by the column of `open_envelopes` that holds them."""
-        return {"envelope": ENVELOPE_FIELDS, "payload": PAYLOAD_FIELDS, "data": {self.collection: Kind.ARRAY}}
+        """The declared fields of each object around the records."""
+        return {
+            "envelope": {"captured_at": Kind.TEXT, "source_url": Kind.TEXT, "payload": Kind.OBJECT},
+            "payload": {"last_updated": Kind.INTEGER, "ttl": Kind.INTEGER, "data": Kind.OBJECT},
+            "data": {self.collection: Kind.ARRAY},
+        }
 
     @property
     def records(self) -> str:
         """SQL for the record array of an opened envelope; null if it is missing or no array."""
-        return field("data", self.collection, Kind.ARRAY)
+        return field_at("document", [*LEVEL_PATHS["data"], self.collection], Kind.ARRAY)
+
+    @property
+    def record_count(self) -> str:
+        """SQL for the length of that array, 0 without one."""
+        return f"coalesce({size_at('document', [*LEVEL_PATHS['data'], self.collection], Kind.ARRAY)}, 0L)"
 
     def flatten(self, envelopes: DataFrame, records: str | None = None) -> DataFrame:
         """One row per `element` of the record array, with its fields as the map `record` and as columns."""
         elements = envelopes.selectExpr("*", f"explode({records or self.records}) AS element")
         with_fields = elements.selectExpr("*", f"{typed('element', Kind.OBJECT)} AS record")
-        columns = {name: field("record", name, kind) for name, kind in self.fields.items()}
+        columns = {name: typed(f"record[{text(name)}]", kind) for name, kind in self.fields.items()}
         return with_fields.select("*", *named(**columns))
 
 
@@ -83,33 +92,29 @@ def of_feeds(rows: DataFrame, *feeds: Feed) -> DataFrame:
 
 
 def open_envelopes(documents: DataFrame) -> DataFrame:
-    """Parse each `body` into the field maps `envelope`, `payload` and `data`, and the time `captured_at`.
+    """Add each `body` parsed as `document`, and its time as `captured_at`.
 
     `captured_at` is null exactly for unreadable documents. Parsing happens in a generator, because
     the optimizer would otherwise repeat it in every filter that it pushes down.
     """
     apply_defaults(documents.sparkSession)
-    captured_at = parse_iso(field("fields", "captured_at", Kind.TEXT))
-    opened = f"fields -> struct(fields AS envelope, {captured_at} AS captured_at)"
-    return (
-        documents.selectExpr("*", f"inline(transform(array({parse_object('body')}), {opened}))")
-        .selectExpr("*", f"{field('envelope', 'payload', Kind.OBJECT)} AS payload")
-        .selectExpr("*", f"{field('payload', 'data', Kind.OBJECT)} AS data")
-    )
+    captured_at = parse_iso(field_at("envelope", ["captured_at"], Kind.TEXT))
+    opened = f"envelope -> struct(envelope AS document, {captured_at} AS captured_at)"
+    return documents.selectExpr("*", f"inline(transform(array({parse_object('body')}), {opened}))")
 
 
 def count_records(responses: DataFrame) -> DataFrame:
     """Describe each `payload` text: `is_valid`, and its collection's `record_key` and `record_count`."""
     apply_defaults(responses.sparkSession)
-    parsed = responses.selectExpr("*", f"explode(array({parse_object('payload')})) AS _fields")
-    with_data = parsed.selectExpr("*", f"{field('_fields', 'data', Kind.OBJECT)} AS _data")
-    sizes = ", ".join(
-        f"struct({text(name)} AS name, array_size({field('_data', name, Kind.ARRAY)}) AS size)" for name in COLLECTIONS
-    )
-    found = with_data.selectExpr("*", f"get(filter(array({sizes}), found -> found.size IS NOT NULL), 0) AS _first")
-    return found.select(
+    parsed = responses.selectExpr("*", f"explode(array({parse_object('payload')})) AS _response")
+    sizes = {name: size_at("_response", ["data", name], Kind.ARRAY) for name in COLLECTIONS}
+    return parsed.select(
         *responses.columns,
-        *named(is_valid="_fields IS NOT NULL", record_key="_first.name", record_count="coalesce(_first.size, 0L)"),
+        *named(
+            is_valid="_response IS NOT NULL",
+            record_key=first_label({name: f"{size} IS NOT NULL" for name, size in sizes.items()}),
+            record_count=f"coalesce({', '.join(sizes.values())}, 0L)",
+        ),
     )
 
 

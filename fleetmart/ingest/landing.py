@@ -66,15 +66,16 @@ class Landing:
 
     def newest_day(self, feed: Feed) -> DataFrame:
         """The documents in a feed's last day folder, which holds its newest capture."""
-        folder = self._folder(feed)
+        folder = self.folder(feed)
         days = [name for name in folder.names() if name.startswith("dt=")]
         return read_documents(folder / max(days) if days else folder)
 
     def stream(self, feed: Feed) -> DataFrame:
         """A feed's documents as a stream."""
-        return stream_documents(self._folder(feed))
+        return stream_documents(self.folder(feed))
 
-    def _folder(self, feed: Feed) -> Location:
+    def folder(self, feed: Feed) -> Location:
+        """Where a feed's documents lie."""
         return self.location / "outcome=landed" / f"feed={feed.name}"
 
     def _read(self, outcome: str, days: str = "*") -> DataFrame:

@@ -6,31 +6,28 @@ from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import named
 from fleetmart.functions.instants import utc_date
-from fleetmart.functions.json_values import drifted, members, object_of
-from fleetmart.ingest.feeds import STATUS_FEED, Feed, load_time, open_envelopes
+from fleetmart.functions.json_values import drifted, drifted_at, members, object_of
+from fleetmart.ingest.feeds import LEVEL_PATHS, STATUS_FEED, Feed, load_time, open_envelopes
 from fleetmart.sources.locations import Location
 from fleetmart.sources.logs import AppendLog
 
-# How a rescued field from outside the record is named, so that it stays apart from the record's own.
-_PATHS = {"envelope": "$.", "payload": "$.payload.", "data": "$.payload.data."}
-
 
 def parse_with_rescue(documents: DataFrame, feed: Feed = STATUS_FEED) -> DataFrame:
     """One row per record: `captured_at`, the declared fields, `_rescued_data` and `_source_file`.
 
     Undeclared fields and values of another type go to `_rescued_data`, a JSON object that is null for
-    clean rows. Drift in a record marks that row; drift around the array marks all the document's rows.
+    clean rows. Drift in a record marks that row. Drift around the array marks all the document's rows,
+    under names like `$.payload.ttl`.
+
     An unreadable document gives one row with only `_source_file`, so that it does not vanish unseen.
     """
-    around = ", ".join(members(drifted(level, fields), _PATHS[level]) for level, fields in feed.outer_levels.items())
-    envelopes = open_envelopes(documents).select(
-        "captured_at",
-        "file_path",
-        *named(
-            records=f"if(captured_at IS NULL, array(CAST(NULL AS VARIANT)), {feed.records})",
-            outer_drift=f"if(captured_at IS NULL, NULL, nullif(concat_ws(',', {around}), ''))",
-        ),
+    around = ", ".join(
+        members(drifted_at("document", LEVEL_PATHS[level], declared), prefix=".".join(["$", *LEVEL_PATHS[level], ""]))
+        for level, declared in feed.outer_levels.items()
     )
+    outer_drift = named(outer_drift=f"if(captured_at IS NULL, NULL, nullif(concat_ws(',', {around}), ''))")
+    envelopes = open_envelopes(documents).select("*", *outer_drift)
+    records = f"if(captured_at IS NULL, array(CAST(NULL AS VARIANT)), {feed.records})"
     # Most records are clean, which shows without a look at each field: all of them have been read.
     fields_read = " + ".join(f"int({name} IS NOT NULL)" for name in feed.fields)
     record_drift = f"""CASE
@@ -38,7 +35,7 @@ def parse_with_rescue(documents: DataFrame, feed: Feed = STATUS_FEED) -> DataFra
         WHEN record IS NULL THEN concat('"$":', to_json(element))
         ELSE {members(drifted("record", feed.fields))}
     END"""
-    return feed.flatten(envelopes, "records").select(
+    return feed.flatten(envelopes, records).select(
         "captured_at",
         *feed.fields,
         *named(_rescued_data=object_of(record_drift, "outer_drift"), _source_file="file_path"),

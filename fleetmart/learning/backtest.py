@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,7 +35,7 @@ def fit_value(training: DataFrame, features: Mapping[str, str], label: str, fall
     """Fit a linear regression and return it as SQL over the same columns; `fallback` without examples."""
     if training.isEmpty():
         return fallback
-    model = LinearRegression(regParam=_RIDGE, solver="normal", standardization=False)
+    model = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE)
     return _linear_score(model.fit(_vectorised(training, features, label)), features)
 
 
@@ -57,7 +57,7 @@ def _vectorised(examples: DataFrame, features: Mapping[str, str], label: str) ->
     return examples.select(array_to_vector(values).alias("features"), *named(label=f"double({label})"))
 
 
-def _linear_score(model, features: Mapping[str, str]) -> str:
+def _linear_score(model: GeneralizedLinearRegressionModel, features: Mapping[str, str]) -> str:
     terms = [f"{float(weight)!r}D * ({feature})" for weight, feature in zip(model.coefficients, features.values())]
     return f"({model.intercept!r}D + {' + '.join(terms)})"
 

@@ -30,7 +30,6 @@ def forecast_fill(raw: DataFrame) -> Backtest:
         "usual then": "usual_fill",
         "usual now": "origin.usual_fill",
         "usual change from here": "least(greatest(origin.fill + usual_fill - origin.usual_fill, 0), 1)",
-        "departure from habit over the last day": "origin.recent_fill",
     }
     forecast = fit_value(examples.where("is_past"), features, "fill", fallback="origin.fill")
     predictions = examples.where("NOT is_past").select(
@@ -63,7 +62,6 @@ def predict_emptying(raw: DataFrame) -> Backtest:
         "bikes after the usual change": "asinh(origin.bikes + usual_bikes - origin.usual_bikes)",
         "usual odds of being empty then": "ln((usual_empty + 0.01) / (1.01 - usual_empty))",
         "usually empty now": "origin.usual_empty",
-        "empty more than usual over the last day": "origin.recent_empty",
     }
     risk = fit_probability(at_risk.where("is_past"), features, "is_empty")
     predictions = at_risk.where("NOT is_past").select(
@@ -93,7 +91,6 @@ def _examples(readings: DataFrame, habits: Mapping[str, float], carried: list[st
 
     `habits` gives each measure's value for an unknown station. `usual_<measure>` is its past mean in
     that slot, without the reading itself and drawn towards the station's mean where the slot is thin.
-    The origin also has `recent_<measure>`, the mean departure from habit over the day up to it.
     """
 
     def mean_of_others(measure: str, keys: list[str], prior: str) -> str:
@@ -103,10 +100,8 @@ def _examples(readings: DataFrame, habits: Mapping[str, float], carried: list[st
     station = ["station_id"]
     levels = {f"mean_{name}": mean_of_others(name, station, f"{prior}D") for name, prior in habits.items()}
     usual = {f"usual_{name}": mean_of_others(name, [*station, "slot"], f"mean_{name}") for name in habits}
-    last_day = over(station, "hour_number", "RANGE BETWEEN 23 PRECEDING AND CURRENT ROW")
-    recent = {f"recent_{name}": f"avg({name} - usual_{name}) {last_day}" for name in habits}
     earlier = over(station, "hour_number", f"RANGE BETWEEN {HORIZON_HOURS} PRECEDING AND {HORIZON_HOURS} PRECEDING")
-    origin = f"first(struct({', '.join([*habits, *usual, *recent, *carried])})) {earlier}"
-    described = readings.select("*", *named(**levels)).select("*", *named(**usual)).select("*", *named(**recent))
+    origin = f"first(struct({', '.join([*habits, *usual, *carried])})) {earlier}"
+    described = readings.select("*", *named(**levels)).select("*", *named(**usual))
     paired = described.select("station_id", "target_hour", "is_past", *habits, *usual, *carried, *named(origin=origin))
     return materialize(paired.where("origin IS NOT NULL"), "examples")

@@ -37,7 +37,11 @@ def nearest_alternatives(status: DataFrame, stations: DataFrame, radius_m: float
         .groupBy(*KEY)
         .agg(*named(alternatives="coalesce(sum(stocked), 0)", nearest=nearest))
         .selectExpr(
-            *KEY, "alternatives", "nearest.id AS nearest_station_id", "nearest.distance_m", "nearest.bikes AS nearest_bikes"
+            *KEY,
+            "alternatives",
+            "nearest.id AS nearest_station_id",
+            "nearest.distance_m",
+            "nearest.bikes AS nearest_bikes",
         )
     )
 

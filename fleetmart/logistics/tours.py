@@ -59,7 +59,9 @@ class Truck:
         served = np.flatnonzero(bikes)
         return np.array(stations)[served], np.array(bikes)[served]
 
-    def _untangle(self, stations: np.ndarray, bikes: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _untangle(
+        self, stations: np.ndarray, bikes: np.ndarray, distances: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Reverse parts of a tour (2-opt) for as long as that shortens it and keeps the load possible."""
         length, improved = distances[stations[:-1], stations[1:]].sum(), True
         while improved:

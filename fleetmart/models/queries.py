@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.models.dimensions import catalog_changes
+from fleetmart.models.dimensions import catalog_changes, station_dimension
 from fleetmart.models.events import label_events
 from fleetmart.models.facts import facts_in_time_ranges
-from fleetmart.models.star import Star, read_raw, read_status
+from fleetmart.models.star import Star, read_history, read_raw, read_regions, read_status
 from fleetmart.models.status import latest_copies, status_in_time_ranges
 from fleetmart.operators import latest, lookup
 from fleetmart.sources.inputs import read_input
@@ -36,12 +36,13 @@ def silver_station_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dim_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """The region dimension."""
-    return Table(scratch(spark, "regions")).replace(Star.read(spark, data_dir).regions)
+    return Table(scratch(spark, "regions")).replace(read_regions(spark, data_dir))
 
 
 def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versioned station dimension."""
-    return Table(scratch(spark, "stations")).replace(Star.read(spark, data_dir).stations)
+    stations = station_dimension(read_history(spark, data_dir), read_regions(spark, data_dir))
+    return Table(scratch(spark, "stations")).replace(stations)
 
 
 def fct_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +63,7 @@ def mart_station_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every change in the station catalog, dated, with the attributes that changed."""
-    return catalog_changes(Star.read(spark, data_dir).history)
+    return catalog_changes(read_history(spark, data_dir))
 
 
 def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""All models as lazy DataFrames over the three source tables."""
+"""All models as DataFrames over the three source tables."""
 
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -11,6 +11,7 @@ from fleetmart.models.dimensions import STATION_VERSIONING, region_dimension, st
 from fleetmart.models.facts import availability_facts
 from fleetmart.models.marts import station_health, system_hourly
 from fleetmart.models.status import station_status, with_fill_rate
+from fleetmart.operators.sizes import measured
 from fleetmart.sources.inputs import read_input
 from fleetmart.sources.locations import materialize
 
@@ -25,6 +26,16 @@ def read_status(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_status(read_raw(spark, data_dir))
 
 
+def read_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station history that a data folder's catalog loads give."""
+    return STATION_VERSIONING.build(read_input(spark, data_dir, "catalog_loads"))
+
+
+def read_regions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The region dimension of a data folder."""
+    return region_dimension(read_input(spark, data_dir, "system_regions_raw"))
+
+
 def loaded_by(rows: DataFrame, clock: datetime) -> DataFrame:
     """The rows of a source table that had been loaded at `clock`."""
     return rows.where(f"_ingested_at <= {instant(clock)}")
@@ -54,7 +65,7 @@ class Sources:
 
 @dataclass(frozen=True)
 class Star:
-    """The models built in full and stored nowhere. Spark computes only what a query uses of them."""
+    """The models built in full, without any stored table. Spark computes only what a query uses of them."""
 
     sources: Sources
 
@@ -81,7 +92,7 @@ class Star:
     @cached_property
     def stations(self) -> DataFrame:
         """The station dimension."""
-        return station_dimension(self.history, self.regions)
+        return measured(station_dimension(self.history, self.regions))
 
     @cached_property
     def facts(self) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import named
-from fleetmart.functions.json_values import Kind, field, parse_object
+from fleetmart.functions.json_values import Kind, field_at, parse_object
 from fleetmart.functions.ratios import rounded_ratio
 from fleetmart.operators.dedup import dedup_in_slices, dedup_in_time_ranges, keep_greatest
 
@@ -110,4 +110,5 @@ def with_fill_rate(status: DataFrame) -> DataFrame:
 
 def promote_rescued(status: DataFrame, name: str, kind: Kind) -> DataFrame:
     """Give a rescued feed field a column of its own; null where it is absent or not of `kind`."""
-    return status.select("*", *named(**{name: field(parse_object("_rescued_data"), name, kind)}))
+    parsed = status.select("*", *named(_parsed=f"if(_rescued_data IS NULL, NULL, {parse_object('_rescued_data')})"))
+    return parsed.select(*status.columns, *named(**{name: field_at("_parsed", [name], kind)}))

@@ -1,14 +1,14 @@
 """Declarative data checks. Each can list its offenders, and any number of them fold into one report."""
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.expressions import named, quoted, text
+from fleetmart.functions.expressions import listed, named, quoted, text
 
 PASS, WARN, ERROR = "pass", "warn", "error"
 
@@ -75,6 +75,11 @@ def relationship(column: str, parent: DataFrame, parent_column: str | None = Non
     return Check(column, "relationship", f"{quoted(column)} IS NOT NULL", parent_keys=parent_keys)
 
 
+def any_fails(checks: Iterable[Check]) -> str:
+    """SQL that holds for a row which fails any of some row-level checks."""
+    return " OR ".join(f"({check.fails_when})" for check in checks)
+
+
 def failed_cells(rows: DataFrame, keys: Sequence[str], checks: Sequence[Check]) -> DataFrame:
     """In one scan, list each row's failed row-level checks: keys, `column_name`, `bad_value`, `severity`.
 
@@ -85,29 +90,52 @@ def failed_cells(rows: DataFrame, keys: Sequence[str], checks: Sequence[Check])
             try_cast({quoted(check.column)} AS DOUBLE) AS bad_value, {text(check.severity)} AS severity)"""
         for check in checks
     )
-    failing = rows.where(" OR ".join(f"({check.fails_when})" for check in checks))
+    failing = rows.where(any_fails(checks))
     return failing.select(*keys, F.expr(f"inline(array({cells}))")).where("_fails").drop("_fails")
 
 
 def report(table_name: str, rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """One row per check with its number of `failures` and its `status`: 'pass' or the check's severity.
+    """One row per check with its number of `failures` and its `status`: 'pass' or the check's severity."""
+    return report_findings(table_name, findings(rows, checks), checks)
+
+
+def findings(rows: DataFrame, checks: Sequence[Check], per: Sequence[str] = ()) -> DataFrame:
+    """What a report needs to know of `rows`, optionally apart for each value of the columns `per`.
+
+    A finding names a `check` by its position, with a number of `failures` and, as `subject`, the failing
+    group or the key that must have a parent. The findings of a table's parts can be stored and reported
+    together, provided that a group fails in the whole exactly when it fails in some part.
 
     Checks with the same grouping share a scan, and row-level checks ride along with the coarsest one.
     """
-    counts = []
-    by_grouping: dict[tuple[str, ...], list[Check]] = defaultdict(list)
-    for check in checks:
+    parts = []
+    by_grouping: dict[tuple[str, ...], dict[int, Check]] = defaultdict(dict)
+    for position, check in enumerate(checks):
         if check.parent_keys is None:
-            by_grouping[check.per].append(check)
+            by_grouping[check.per][position] = check
         else:
-            counts.append(_count_failures(check.offenders(rows), (), [check]))
+            key = named(check=str(position), subject=f"string({quoted(check.column)})")
+            parts.append(rows.where(check.fails_when).groupBy(*per, *key).agg(*named(failures="count(*)")))
     if () in by_grouping and len(by_grouping) > 1:
         row_level = by_grouping.pop(())
-        by_grouping[min(by_grouping, key=len)] += row_level
-    counts += [_count_failures(rows, per, sharing) for per, sharing in by_grouping.items()]
-    return reduce(DataFrame.union, counts).selectExpr(
-        f"{text(table_name)} AS table_name", "*", f"if(failures = 0, '{PASS}', severity) AS status"
-    )
+        by_grouping[min(by_grouping, key=len)] |= row_level
+    parts += [_shared_findings(rows, per, grouping, sharing) for grouping, sharing in by_grouping.items()]
+    return reduce(DataFrame.union, parts)
+
+
+def report_findings(table_name: str, found: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The `report` of a table from its `findings`. Parents are looked up now, as they may have changed."""
+    lines = []
+    for position, check in enumerate(checks):
+        if check.parent_keys is not None:
+            parents = check.parent_keys.select(*named(check=str(position), subject=f"string({quoted(check.column)})"))
+            found = found.join(parents, ["check", "subject"], "left_anti")
+        failures = f"coalesce(sum(if(check = {position}, {'1L' if check.per else 'failures'}, 0)), 0)"
+        lines.append(f"{text(check.column)}, {text(check.kind)}, {text(check.severity)}, {failures}")
+    subjects = found.groupBy("check", "subject").agg(*named(failures="sum(failures)"))
+    table = f"stack({len(lines)}, {', '.join(lines)}) AS (column_name, check_type, severity, failures)"
+    status = f"if(failures = 0, {text(PASS)}, severity) AS status"
+    return subjects.selectExpr(table).selectExpr(f"{text(table_name)} AS table_name", "*", status)
 
 
 def worst(statuses: Iterable[str]) -> str:
@@ -115,17 +143,15 @@ def worst(statuses: Iterable[str]) -> str:
     return max(statuses, key=(PASS, WARN, ERROR).index, default=PASS)
 
 
-def _count_failures(rows: DataFrame, per: Sequence[str], checks: Sequence[Check]) -> DataFrame:
-    counters = {
-        f"_failures_{number}": f"if({check.fails_when}, 1L, 0L)" if check.per else f"count_if({check.fails_when})"
-        for number, check in enumerate(checks)
-    }
-    totals = rows.groupBy(*per).agg(*named(**counters))
-    if per:
-        totals = totals.agg(*named(**{name: f"coalesce(sum({name}), 0)" for name in counters}))
-    lines = ", ".join(
-        f"""struct({text(check.column)} AS column_name, {text(check.kind)} AS check_type,
-            {text(check.severity)} AS severity, {counter} AS failures)"""
-        for check, counter in zip(checks, counters)
-    )
-    return totals.selectExpr(f"inline(array({lines}))")
+def _shared_findings(
+    rows: DataFrame, per: Sequence[str], grouping: Sequence[str], checks: Mapping[int, Check]
+) -> DataFrame:
+    counters, cells = {}, []
+    for position, check in checks.items():
+        counter = f"_failures_{position}"
+        counters[counter] = f"if({check.fails_when}, 1L, 0L)" if check.per else f"count_if({check.fails_when})"
+        subject = f"to_json(struct({listed(check.per)}), map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX'))"
+        cells.append(f"{position}, {subject if check.per else 'string(NULL)'}, {counter}")
+    failing = rows.groupBy(*per, *grouping).agg(*named(**counters)).where(f"{' + '.join(counters)} > 0")
+    stacked = F.expr(f"stack({len(cells)}, {', '.join(cells)}) AS (check, subject, failures)")
+    return failing.select(*per, stacked).where("failures > 0")

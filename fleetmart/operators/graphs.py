@@ -1,5 +1,6 @@
 """Graph algorithms as repeated DataFrame passes. Each pass is written out, which cuts its lineage."""
 
+from functools import partial, reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -13,27 +14,30 @@ from fleetmart.sources.locations import materialize
 def connected_components(edges: DataFrame) -> DataFrame:
     """Give each `node` of the undirected edges (`node`, `neighbour`) a `component`: one of its nodes.
 
-    Each pass merges every node into the neighbour with the least hash, with a new hash each time, until
-    no edge is left. That takes a logarithmic number of passes, also along chains. See Boegeholz, Brand
-    and Todor, "In-database connected component analysis" (ICDE 2020).
+    In each pass, with a new hash, every node steps twice to the neighbour of least hash, and nodes that
+    end up together merge. No edge is left after a logarithmic number of passes, also along chains.
+    See Boegeholz, Brand and Todor, "In-database connected component analysis" (ICDE 2020).
     """
     edges = materialize(edges.selectExpr("stack(2, node, neighbour, neighbour, node) AS (node, neighbour)"), "edges")
     merges = []
     for seed in count():
         closed = edges.selectExpr("node", "explode(array(node, neighbour)) AS candidate")
         least = f"min(struct(xxhash64({seed}, candidate), candidate)).candidate"
-        merge = materialize(closed.groupBy("node").agg(*named(component=least)), "merges")
+        step = closed.groupBy("node").agg(*named(component=least))
+        merge = materialize(_followed_by(step, step), "merges")
         merges.append(merge)
         half_merged = edges.join(merge, "node").selectExpr("neighbour AS node", "component AS neighbour")
         merged = half_merged.join(merge, "node").selectExpr("component AS node", "neighbour")
         edges = materialize(merged.where("node <> neighbour").distinct(), "edges")
         if edges.isEmpty():
             break
-    components = merges.pop()
-    for merge in reversed(merges):
-        later = components.toDF("component", "final")
-        components = merge.join(later, "component", "left").select("node", *named(component="coalesce(final, component)"))
-    return components
+    return reduce(lambda later, merge: _followed_by(merge, later), reversed(merges))
+
+
+def _followed_by(merge: DataFrame, later: DataFrame) -> DataFrame:
+    """The two mappings from `node` to `component` applied in turn."""
+    chained = merge.join(later.toDF("component", "final"), "component", "left")
+    return chained.select("node", *named(component="coalesce(final, component)"))
 
 
 def greedy_matching(left: DataFrame, right: DataFrame, links: DataFrame) -> DataFrame:
@@ -47,7 +51,10 @@ def greedy_matching(left: DataFrame, right: DataFrame, links: DataFrame) -> Data
     so each pass accepts all such links at once. Pools hand out their members in id order.
     """
     left, right, links = side_by_side(
-        links.sparkSession, lambda: _queue(left, "left"), lambda: _queue(right, "right"), lambda: materialize(links, "links")
+        links.sparkSession,
+        partial(_queue, left, "left"),
+        partial(_queue, right, "right"),
+        partial(materialize, links, "links"),
     )
     open_links = links.selectExpr("*", "0L AS left_turn", "0L AS right_turn")
     accepted = open_links.selectExpr("*", "0L AS pairs").limit(0)

@@ -15,7 +15,7 @@ from fleetmart.functions.expressions import listed, named, over, quoted
 from fleetmart.functions.instants import EPOCH, instant
 from fleetmart.operators.dedup import keep_greatest
 from fleetmart.operators.merge import same_values
-from fleetmart.operators.sizes import has_hot_key
+from fleetmart.operators.sizes import has_hot_key, measured
 
 
 @dataclass(frozen=True)
@@ -97,7 +97,7 @@ class Versioning:
         time = quoted(self.time)
         load_times = loads.select(self.time).distinct().coalesce(1)
         calendar = load_times.selectExpr(time, f"lead({time}) {over([], time)} AS valid_to")
-        return self.listings(loads).join(calendar, self.time).withColumnRenamed(self.time, "valid_from")
+        return self.listings(loads).join(measured(calendar), self.time).withColumnRenamed(self.time, "valid_from")
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:
         """Join a key's spans where they touch and agree. A key has at most one span per load."""

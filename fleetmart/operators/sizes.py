@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import named
 from fleetmart.functions.instants import DAY, HOUR, MINUTE
+from fleetmart.sources.locations import materialize
 
 # A key with more rows than this should not reach a single task unreduced.
 HOT_KEY_ROWS = 100_000
@@ -30,6 +31,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def measured(rows: DataFrame) -> DataFrame:
+    """Rows to be joined, written out first if the optimizer takes them for too large to broadcast.
+
+    Its estimate ignores how far an aggregate shrinks its input. Files show the true size.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows, "measured")
+
+
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether a sample of the key columns shows a key with more than `HOT_KEY_ROWS` rows."""
     if input_bytes(rows) <= SMALL_INPUT_BYTES:

@@ -8,10 +8,13 @@ from functools import partial
 
 from pyspark.sql import DataFrame, Row
 
+from fleetmart.functions.expressions import named
+from fleetmart.functions.instants import DAY, period_start
 from fleetmart.models.dimensions import region_dimension, station_dimension
 from fleetmart.models.marts import system_hourly
 from fleetmart.models.star import Sources, Star
-from fleetmart.operators.checks import ERROR, PASS, report, worst
+from fleetmart.operators.checks import ERROR, PASS, findings, report, report_findings, worst
+from fleetmart.operators.latest import later_than
 from fleetmart.plans.refresh import refresh_facts, refresh_health, refresh_history, refresh_status
 from fleetmart.plans.warehouse import Warehouse
 from fleetmart.quality.monitors import CATALOG_LIMITS, STATUS_LIMITS, freshness
@@ -62,8 +65,7 @@ def build_models(
         if any(verdicts[parent.name].blocks for parent in parents):
             return
         write()
-        checks = checks_for(table.name, warehouse.stations.read() if table is facts else None)
-        verdicts[table.name] = Verdict.of(report(table.name, table.read(), checks)) if checks else Verdict(PASS)
+        verdicts[table.name] = check_stored(warehouse, table)
 
     status, history, regions, stations, facts, hourly, health = warehouse.models
 
@@ -89,6 +91,23 @@ def build_models(
     return verdicts
 
 
+def check_stored(warehouse: Warehouse, table: Table) -> Verdict:
+    """Judge the whole of a stored model.
+
+    For status and facts the findings are kept by day, so only days that have been rewritten are read.
+    """
+    checks = checks_for(table.name, warehouse.stations.read() if table is warehouse.facts else None)
+    if not checks:
+        return Verdict(PASS)
+    if table.name not in warehouse.findings:
+        return Verdict.of(report(table.name, table.read(), checks))
+    day = named(day=period_start("captured_at", DAY))
+    rules = repr([(check.fails_when, check.per) for check in checks])
+    stored = warehouse.findings[table.name]
+    found = stored.derive(table, lambda rows: findings(rows.select("*", *day), checks, per=["day"]), rules)
+    return Verdict.of(report_findings(table.name, found, checks))
+
+
 def publish_if_valid(sources: Sources, warehouse: Warehouse, label: str) -> Verdict:
     """Build the gold models in full and replace both marts, but only if no check on any of them errs.
 
@@ -106,9 +125,13 @@ def publish_if_valid(sources: Sources, warehouse: Warehouse, label: str) -> Verd
 
 
 def _is_stale(sources: Sources, clock: datetime) -> bool:
-    status = freshness(sources.raw, STATUS_LIMITS, clock).selectExpr("'status' AS source", "status")
+    """The recent captures nearly always show that the status source is fresh, so older ones go unread."""
+    recent = later_than(sources.raw, "captured_at", clock - STATUS_LIMITS.error, day="capture_date")
+    status = freshness(recent, STATUS_LIMITS, clock).selectExpr("'status' AS source", "status")
     catalog = freshness(sources.catalog, CATALOG_LIMITS, clock).selectExpr("'catalog'", "status")
     grades = dict(status.union(catalog).collect())
+    if grades["status"] != PASS:
+        grades["status"] = freshness(sources.raw, STATUS_LIMITS, clock).first().status
     if worst(grades.values()) != PASS:
         log.warning("source freshness at %s: %s", clock, grades)
     return worst(grades.values()) == ERROR

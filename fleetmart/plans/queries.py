@@ -144,6 +144,12 @@ def scd2_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh.apply_newest_load(_new_warehouse(spark).history, history, catalog)
 
 
+def scd2_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored history after a newest load that may be partial, so that unlisted stations stay open."""
+    history, catalog = read_input(spark, data_dir, "station_versions"), read_input(spark, data_dir, "catalog_loads")
+    return refresh.apply_newest_load(_new_warehouse(spark).history, history, catalog, close_missing=False)
+
+
 def _new_warehouse(spark: SparkSession) -> Warehouse:
     return Warehouse(scratch(spark, "warehouse"))
 

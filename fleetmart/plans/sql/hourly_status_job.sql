@@ -7,7 +7,8 @@ WITH catalog_loads AS (FROM polled_catalog WHERE feed = 'station_information'),
         FROM ({flatten_status})
     ),
     earlier AS (
-        FROM station_status_raw WHERE captured_at < (SELECT max(captured_at) FROM feed_polls WHERE feed = 'station_status')
+        FROM station_status_raw
+        WHERE captured_at < (SELECT max(captured_at) FROM feed_polls WHERE feed = 'station_status')
     ),
     runs AS (
         SELECT *, 1 AS run FROM (WITH station_status_raw AS (FROM earlier) FROM ({built_health}))

@@ -4,7 +4,8 @@ WITH sides AS (
     FROM station_status_raw
 ), actions AS (
     SELECT station_id, captured_at,
-        CASE WHEN NOT bool_or(is_update) THEN 'kept' WHEN bool_and(is_update) THEN 'inserted' ELSE 'updated' END AS action
+        CASE WHEN NOT bool_or(is_update) THEN 'kept' WHEN bool_and(is_update) THEN 'inserted'
+            ELSE 'updated' END AS action
     FROM sides
     GROUP BY ALL
 )

@@ -6,5 +6,6 @@ WITH clocks AS (
     SELECT *, (SELECT max(captured_at) FROM station_status_raw WHERE _ingested_at <= clock) AS high_water FROM clocks
 )
 SELECT run, clock,
-    if(run = 1, '-infinity', coalesce(lag(high_water) OVER (ORDER BY run) - INTERVAL 3 HOUR, make_timestamptz(0))) AS cutoff
+    CASE WHEN run = 1 THEN '-infinity'
+        ELSE coalesce(lag(high_water) OVER (ORDER BY run) - INTERVAL 3 HOUR, make_timestamptz(0)) END AS cutoff
 FROM marks

@@ -33,6 +33,10 @@ class Warehouse:
         self.hourly = DailyTable(root / "gold/agg_system_hourly", "hour_start")
         self.health = Table(root / "gold/mart_station_health")
 
+        self.findings = {
+            table.name: DailyTable(root / f"findings/{table.name}", "day") for table in (self.status, self.facts)
+        }
+
     @property
     def models(self) -> tuple[Table, ...]:
         """The batch models, each after those that it is built from."""
@@ -41,7 +45,8 @@ class Warehouse:
     @property
     def tables(self) -> list[Stored]:
         """All stored tables."""
-        return [self.raw.log, *(table for table in vars(self).values() if isinstance(table, Stored))]
+        named_tables = [table for table in vars(self).values() if isinstance(table, Stored)]
+        return [self.raw.log, *named_tables, *self.findings.values()]
 
     def sources(self) -> Sources:
         """The warehouse's own raw tables, as the input of a build. A catalog never loaded counts as empty."""

@@ -1,13 +1,26 @@
 """The rows behind a failed check, in the detail that it takes to follow them up."""
 
+from collections.abc import Sequence
+from itertools import chain
+
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import all_labels, listed, named, quoted, text
 from fleetmart.models.dimensions import station_key
-from fleetmart.models.status import FLAGS, KEY, REPORTED, with_fill_rate
-from fleetmart.operators.checks import accepted_values, failed_cells, relationship, unique_combination
+from fleetmart.models.status import (
+    FLAGS,
+    KEY,
+    REPORTED,
+    station_status,
+    status_in_time_ranges,
+    type_status,
+    with_fill_rate,
+)
+from fleetmart.operators.checks import Check, accepted_values, any_fails, failed_cells, relationship, unique_combination
 from fleetmart.operators.lookup import narrowed_to
 from fleetmart.quality import suite
+from fleetmart.session import side_by_side
+from fleetmart.sources.locations import Location
 from fleetmart.sources.tables import DailyTable
 
 # The row-level errors that send a status row to quarantine, by the reason recorded for them.
@@ -21,26 +34,37 @@ QUARANTINE_REASONS = {
 _SEEN = {"first_seen": "min(captured_at)", "last_seen": "max(captured_at)"}
 
 
-def missing_values(status: DataFrame) -> DataFrame:
+def suspect_status(raw: DataFrame, checks: Sequence[Check]) -> DataFrame:
+    """The status rows, with fill rate, that fail any of some row-level checks.
+
+    A row can only fail if one of its raw copies does, so only such captures need deduplicating.
+    """
+    fails = any_fails(checks)
+    suspects = with_fill_rate(type_status(raw)).where(fails)
+    return with_fill_rate(station_status(narrowed_to(raw, suspects, KEY))).where(fails)
+
+
+def missing_values(raw: DataFrame) -> DataFrame:
     """One row per required value that a status row lacks."""
+    status = suspect_status(raw, suite.REQUIRED_STATUS)
     return failed_cells(status, KEY, suite.REQUIRED_STATUS).select(*KEY, "column_name")
 
 
-def impossible_values(status: DataFrame) -> DataFrame:
-    """One row per counter, dock total, report lag or fill rate that lies outside its bounds."""
+def impossible_values(raw: DataFrame) -> DataFrame:
+    """One row per counter, dock total, report lag or fill rate of a status row that lies outside its bounds."""
     ranges = [*suite.COUNTS_NOT_NEGATIVE, suite.DOCK_TOTAL, suite.REPORT_LAG, suite.FILL_RATE]
-    return failed_cells(with_fill_rate(status), KEY, ranges)
+    return failed_cells(suspect_status(raw, ranges), KEY, ranges)
 
 
-def drifted_rows(status: DataFrame) -> DataFrame:
+def drifted_rows(raw: DataFrame) -> DataFrame:
     """The status rows that carry rescued data, the sign that the feed has changed."""
-    return suite.NO_DRIFT.offenders(status).select("captured_at", "station_id", "_rescued_data")
+    return suspect_status(raw, [suite.NO_DRIFT]).select("captured_at", "station_id", "_rescued_data")
 
 
 def odd_flags(raw: DataFrame) -> DataFrame:
     """The values other than 0 and 1 in each service flag, which typing would turn into plain true."""
     cells = ", ".join(f"{text(flag)}, {flag}" for flag in FLAGS)
-    suspects = raw.where(" OR ".join(accepted_values(flag, (0, 1)).fails_when for flag in FLAGS))
+    suspects = raw.where(any_fails(accepted_values(flag, (0, 1)) for flag in FLAGS))
     flags = suspects.selectExpr("captured_at", f"stack({len(FLAGS)}, {cells}) AS (column_name, flag)")
     odd = accepted_values("flag", (0, 1)).offenders(flags)
     return odd.groupBy("column_name", *named(bad_value="string(flag)")).agg(*named(occurrences="count(*)", **_SEEN))
@@ -94,20 +118,24 @@ def catalog_defects(loads: DataFrame) -> DataFrame:
     """Per load, the rows that list no station and the stations that it lists more than once."""
     listings = loads.groupBy("captured_at", "station_id").agg(*named(row_count="count(*)"))
     defect = named(defect="if(station_id IS NULL, 'missing_id', 'repeated_id')")
-    return listings.where("station_id IS NULL OR row_count > 1").select("captured_at", "station_id", *defect, "row_count")
+    defective = listings.where("station_id IS NULL OR row_count > 1")
+    return defective.select("captured_at", "station_id", *defect, "row_count")
 
 
-def quarantine(status: DataFrame, accepted: DailyTable, quarantined: DailyTable) -> None:
-    """Split status rows between two tables, so that a few bad ones need not block the build.
+def quarantine(raw: DataFrame, root: Location) -> tuple[DataFrame, DataFrame]:
+    """Split the status table in two under `root`, so that a few bad rows need not block the build.
 
-    Quarantined rows are kept whole, with their `reasons`.
+    Returns the accepted and the quarantined rows as stored. The latter are whole, with their `reasons`.
     """
-    rules = {
-        reason: " OR ".join(f"({check.fails_when})" for check in checks) for reason, checks in QUARANTINE_REASONS.items()
-    }
-    judged = status.select("*", *named(reasons=all_labels(rules))).persist()
-    try:
-        quarantined.replace(judged.where("reasons <> ''"))
-        accepted.replace(judged.where("reasons = ''").drop("reasons"))
-    finally:
-        judged.unpersist()
+    reasons = all_labels({reason: any_fails(checks) for reason, checks in QUARANTINE_REASONS.items()})
+    sound = status_in_time_ranges(raw).where(f"{reasons} = ''")
+    unsound = suspect_status(raw, list(chain(*QUARANTINE_REASONS.values()))).drop("bike_fill_rate")
+    accepted = DailyTable(root / "accepted", "captured_at", prearranged=True)
+    quarantined = DailyTable(root / "quarantined", "captured_at")
+    return tuple(
+        side_by_side(
+            raw.sparkSession,
+            lambda: accepted.replace(sound),
+            lambda: quarantined.replace(unsound.select("*", *named(reasons=reasons))),
+        )
+    )

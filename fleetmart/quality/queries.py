@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetmart.functions.expressions import text
 from fleetmart.functions.instants import HOUR
 from fleetmart.models.events import label_events
-from fleetmart.models.star import Sources, Star, read_raw, read_status
+from fleetmart.models.star import Sources, Star, read_raw
 from fleetmart.models.status import LOOKBACK, station_status
 from fleetmart.quality import audits, monitors, offenders
 from fleetmart.quality.suite import check_models
 from fleetmart.sources.inputs import read_input
 from fleetmart.sources.locations import scratch
-from fleetmart.sources.tables import DailyTable
 
 
 def quality_report_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +24,11 @@ def quality_report_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_models(Star.read(spark, data_dir).gold_models())
 
 
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All 44 checks in one report."""
+    return quality_report_silver(spark, data_dir).union(quality_report_gold(spark, data_dir))
+
+
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the freshness gate would have graded the status and catalog loads at every hourly run."""
     sources = Sources.read(spark, data_dir)
@@ -46,17 +50,17 @@ def stall_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each required value that the status table lacks."""
-    return offenders.missing_values(read_status(spark, data_dir))
+    return offenders.missing_values(read_raw(spark, data_dir))
 
 
 def check_range(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each impossible counter, dock total, report lag and fill rate in the status table."""
-    return offenders.impossible_values(read_status(spark, data_dir))
+    return offenders.impossible_values(read_raw(spark, data_dir))
 
 
 def check_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The status rows that carry rescued data."""
-    return offenders.drifted_rows(read_status(spark, data_dir))
+    return offenders.drifted_rows(read_raw(spark, data_dir))
 
 
 def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,10 +107,13 @@ def check_catalog_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the status table into accepted and quarantined rows, and list the latter with their reasons."""
-    root = scratch(spark, "quarantine")
-    quarantined = DailyTable(root / "quarantined", "captured_at")
-    offenders.quarantine(read_status(spark, data_dir), DailyTable(root / "accepted", "captured_at"), quarantined)
-    return quarantined.read().select("station_id", "captured_at", "reasons", "_source_file")
+    _, quarantined = offenders.quarantine(read_raw(spark, data_dir), scratch(spark, "quarantine"))
+    return quarantined.select("station_id", "captured_at", "reasons", "_source_file")
+
+
+def rescued_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many raw rows carry each rescued field, which tells what is worth promoting to a column."""
+    return audits.rescued_fields(read_raw(spark, data_dir))
 
 
 def bronze_profile(spark: SparkSession, data_dir: str) -> DataFrame:

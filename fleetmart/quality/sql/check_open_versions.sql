@@ -1 +1,4 @@
-SELECT station_id, count(*) - count(valid_to) AS open_versions FROM station_versions GROUP BY ALL HAVING open_versions > 1
+SELECT station_id, count(*) - count(valid_to) AS open_versions
+FROM station_versions
+GROUP BY ALL
+HAVING open_versions > 1

@@ -9,6 +9,7 @@ WITH bounds(column_name, low, high, always) AS (VALUES
     UNPIVOT rated_status ON num_bikes_available, num_docks_available, total_docks, report_lag_seconds, bike_fill_rate
     INTO NAME column_name VALUE bad_value
 )
-SELECT station_id, captured_at, column_name, bad_value, if(column_name = 'report_lag_seconds', 'warn', 'error') AS severity
+SELECT station_id, captured_at, column_name, bad_value,
+    if(column_name = 'report_lag_seconds', 'warn', 'error') AS severity
 FROM cells JOIN bounds USING (column_name)
 WHERE (always OR is_operational) AND bad_value NOT BETWEEN low AND high

@@ -28,7 +28,8 @@ WITH counts(table_name, column_name, check_type, failures) AS (
         ('station_key', 'not_null', count(*) - count(station_key)),
         ('station_id,captured_at', 'unique', count(DISTINCT (station_id, captured_at)) FILTER (copies > 1)),
         ('bike_fill_rate', 'range', count(*) FILTER (bike_fill_rate NOT BETWEEN 0 AND 1)),
-        ('station_key', 'relationship', (SELECT count(*) FROM fct_station_availability ANTI JOIN dim_station USING (station_key))),
+        ('station_key', 'relationship',
+            (SELECT count(*) FROM fct_station_availability ANTI JOIN dim_station USING (station_key))),
         ('station_key', 'orphan_facts', (SELECT count(*) FROM check_orphan_facts)),
         ('capacity', 'plausible_capacity', (SELECT count(*) FROM check_capacity))
     ], recursive := true)
@@ -51,7 +52,8 @@ WITH counts(table_name, column_name, check_type, failures) AS (
         ('is_chronic', 'not_null', count(*) - count(is_chronic)),
         ('station_id', 'unique', count(DISTINCT station_id) FILTER (copies > 1)),
         ('health_status', 'accepted_values', count(*) FILTER (health_status NOT IN (
-            'CHRONIC_OUTAGE', 'CHRONICALLY_EMPTY', 'CHRONICALLY_FULL', 'EPISODICALLY_EMPTY', 'EPISODICALLY_FULL', 'HEALTHY')))
+            'CHRONIC_OUTAGE', 'CHRONICALLY_EMPTY', 'CHRONICALLY_FULL',
+            'EPISODICALLY_EMPTY', 'EPISODICALLY_FULL', 'HEALTHY')))
     ], recursive := true)
     FROM (SELECT *, count(*) OVER (PARTITION BY station_id) AS copies FROM mart_station_health)
 )

@@ -9,7 +9,8 @@ WITH counts(table_name, column_name, check_type, failures) AS (
         ('num_bikes_available', 'range', count(*) FILTER (num_bikes_available < 0)),
         ('num_docks_available', 'range', count(*) FILTER (num_docks_available < 0)),
         ('total_docks', 'range', count(*) FILTER (is_operational AND total_docks NOT BETWEEN 1 AND 200)),
-        ('report_lag_seconds', 'range', count(*) FILTER (is_operational AND report_lag_seconds NOT BETWEEN -60 AND 86400)),
+        ('report_lag_seconds', 'range',
+            count(*) FILTER (is_operational AND report_lag_seconds NOT BETWEEN -60 AND 86400)),
         ('station_id,captured_at', 'unique', count(DISTINCT (station_id, captured_at)) FILTER (copies > 1)),
         ('_rescued_data', 'schema_drift', count(_rescued_data))
     ], recursive := true)

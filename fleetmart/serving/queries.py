@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.instants import HOUR
-from fleetmart.models.star import Star
+from fleetmart.models.star import Star, read_regions
 from fleetmart.serving import dashboard
 from fleetmart.serving.moments import daily_states
 
@@ -30,7 +30,7 @@ def ds_health_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ds_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The choices of the region filter."""
-    return dashboard.region_list(Star.read(spark, data_dir).regions)
+    return dashboard.region_list(read_regions(spark, data_dir))
 
 
 def needs_attention(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,10 @@
 """Session settings, and a helper that runs independent Spark actions side by side."""
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from threading import Lock
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -21,11 +24,15 @@ RUNTIME_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Unlike the legacy encoding, this one has statistics, so time filters skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Jobs plan the same steps run after run; a larger cache keeps their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
+_open_writes: Counter[SparkSession] = Counter()
+_open_writes_lock = Lock()
+
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
     """Fill in the runtime settings that the session's owner has left open."""
@@ -43,6 +50,29 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     return apply_defaults(builder.getOrCreate())
 
 
+@contextmanager
+def standard_timestamps(spark: SparkSession) -> Iterator[None]:
+    """Within this block, write Parquet timestamps as 64-bit microseconds, unless the owner chose otherwise.
+
+    Spark's default encoding is slower and has no statistics, so time filters could skip nothing. There
+    is no write option for this, so the session's setting is borrowed until the last such block ends.
+    """
+    with _open_writes_lock:
+        is_borrowed = _open_writes[spark] > 0 or spark.conf.get(_TIMESTAMP_ENCODING, None) is None
+        if is_borrowed:
+            _open_writes[spark] += 1
+            spark.conf.set(_TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
+    try:
+        yield
+    finally:
+        with _open_writes_lock:
+            if _open_writes[spark] > 1:
+                _open_writes[spark] -= 1
+            elif is_borrowed:
+                del _open_writes[spark]
+                spark.conf.unset(_TIMESTAMP_ENCODING)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent actions at once, so that small jobs use the cores that large ones leave idle.
 

@@ -18,6 +18,15 @@ def read_documents(folder: Location, whole_files: bool = False) -> DataFrame:
     return folder.spark.read.text(paths, wholetext=whole_files, recursiveFileLookup=True).selectExpr(*_COLUMNS)
 
 
+def read_captures(folder: Location, schema: str | None = None, whole_files: bool = False) -> DataFrame:
+    """The documents as nested columns with `_source_file`, for exploring a feed that has no declared shape.
+
+    Without a schema one is inferred, which costs a pass over all files.
+    """
+    captures = folder.spark.read.json(folder.path, schema, multiLine=whole_files, recursiveFileLookup=True)
+    return captures.selectExpr("*", "_metadata.file_path AS _source_file")
+
+
 def stream_documents(folder: Location, whole_files: bool = False) -> DataFrame:
     """The documents in and below a folder as a stream, which delivers each file once."""
     reader = folder.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)

@@ -7,6 +7,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetmart.session import standard_timestamps
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -103,5 +105,6 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     true size of the rows, by which it chooses how to join them.
     """
     path = (scratch(rows.sparkSession, purpose) / "rows").path
-    rows.write.parquet(path)
+    with standard_timestamps(rows.sparkSession):
+        rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetmart.session import standard_timestamps
 from fleetmart.sources.inputs import MAX_BATCH_BYTES
 from fleetmart.sources.locations import Location, unique_name
 from fleetmart.sources.tables import Edition, Stored
@@ -33,7 +34,9 @@ def apply_stream(rows: DataFrame, apply: Callable[[DataFrame], None], target: Lo
 
 def _drain(writer: DataStreamWriter, target: Location, checkpoint: Location) -> None:
     _pair(target, checkpoint)
-    writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start().awaitTermination()
+    with standard_timestamps(target.spark):
+        stream = writer.option("checkpointLocation", checkpoint.path).trigger(availableNow=True).start()
+    stream.awaitTermination()
 
 
 def _pair(target: Location, checkpoint: Location) -> None:

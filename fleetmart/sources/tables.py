@@ -10,6 +10,7 @@ import json
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from fleetmart.functions.expressions import named, quoted, text
 from fleetmart.functions.instants import utc_date
 from fleetmart.operators.latest import distinct_days, greatest_time
 from fleetmart.operators.merge import require_unique, unmatched, widened
+from fleetmart.session import standard_timestamps
 from fleetmart.sources.locations import Location, unique_name
 
 _WHOLE = "all"
@@ -112,7 +114,8 @@ class Table(Stored):
         return self.read(edition)
 
     def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
-        rows.write.parquet((self.location / write).path)
+        with standard_timestamps(rows.sparkSession):
+            rows.write.parquet((self.location / write).path)
         return {_WHOLE: write}
 
 
@@ -144,20 +147,23 @@ class DailyTable(Table):
         edition = self.current()
         return greatest_time(self._read_parts(edition, [max(edition.parts)]), self.time) if edition.parts else None
 
-    def derive(self, source: "DailyTable", compute: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def derive(self, source: "DailyTable", compute: Callable[[DataFrame], DataFrame], rules: str = "") -> DataFrame:
         """Keep this table equal to `compute(source)`, redoing only the days that the source has rewritten.
 
-        `compute` must make each day's rows from that day's alone. Returns the rows as stored.
+        `compute` must make each day's rows from that day's alone. All days are redone when the text `rules`
+        differs from the last run's. Returns the rows as stored.
         """
         stored, upstream = self.current(), source.current()
-        if stored.number and stored.notes == upstream.parts:
+        fingerprint = sha256(rules.encode()).hexdigest()[:16]
+        origins = {day: f"{part} {fingerprint}" for day, part in upstream.parts.items()}
+        if stored.number and stored.notes == origins:
             return self.read(stored)
-        unchanged = {day for day, part in upstream.parts.items() if stored.notes.get(day) == part}
+        unchanged = {day for day, origin in origins.items() if stored.notes.get(day) == origin}
         rows = compute(source._read_parts(upstream, upstream.parts.keys() - unchanged))
         parts = {day: part for day, part in stored.parts.items() if day in unchanged}
         schema = widened(stored.schema, rows.schema) if parts else rows.schema
         parts |= self._write(rows, self._new_write(stored.number + 1))
-        edition = Edition(stored.number + 1, schema, parts, notes=upstream.parts)
+        edition = Edition(stored.number + 1, schema, parts, notes=origins)
         self.publish(edition)
         return self.read(edition)
 
@@ -204,5 +210,6 @@ class DailyTable(Table):
         dated = rows.select("*", *named(**{_DAY: day}))
         if not self.prearranged:
             dated = dated.hint("rebalance", _DAY)
-        dated.write.partitionBy(_DAY).mode("append").parquet((self.location / write).path)
+        with standard_timestamps(rows.sparkSession):
+            dated.write.partitionBy(_DAY).mode("append").parquet((self.location / write).path)
         return self._days_in(write)

@@ -139,7 +139,8 @@ class LiveOutageAlerts(LiveTable):
 
     def apply(self, batch: DataFrame) -> None:
         self.faults.absorb(notable(batch, FAULT_RULES).where("station_id IS NOT NULL").select(*KEY), _distinct)
-        blocks = self.blocks.derive(self.faults, lambda day: time_blocks(day, ["station_id"], "captured_at", self._BLOCK))
+        summarise = partial(time_blocks, keys=["station_id"], time="captured_at", width=self._BLOCK)
+        blocks = self.blocks.derive(self.faults, summarise)
         spells = bridge_gaps(blocks, ["station_id"], max_gap=MAX_SILENCE - MICROSECOND)
         lasting = spells.where(f"{micros_between('first_at', 'last_at')} >= {micros(ALERT_AFTER)}L")
         self.alerts.replace(

@@ -57,7 +57,8 @@ def rough_status(random: Random, days: int = 10) -> list[dict]:
             moment = at(hour, microseconds=random.choice([0, 0, 0, 1, 500_000]))
             for _ in range(random.choice([1] * 6 + [2, 3])):
                 copy = observation(station, hour, hour + random.choice([0] * 6 + [3, 26]), **state, captured_at=moment)
-                differences = [{"is_renting": 2}, {"is_renting": 0}, {"num_ebikes_available": None}, {"_source_file": "É"}]
+                differences = [{"is_renting": 2}, {"is_renting": 0}, {"num_ebikes_available": None}]
+                differences += [{"_source_file": "É"}]
                 differences += [{"_rescued_data": text} for text in ("", "{", '{"num_scooters_available": 4}')]
                 differences += [{"_rescued_data": '{"num_scooters_available": "4"}'}]
                 rows.append(copy | random.choice([{}] * 12 + differences))
@@ -96,7 +97,8 @@ def _damaged_versions(random: Random) -> list[dict]:
 
 
 def _drifting_reports(random: Random) -> list:
-    drift = [{"num_bikes_available": value} for value in ("12", 3.5, 3.0, True, {"total": 1}, [1], 2**63, 2**63 - 1, None)]
+    counts = ("12", 3.5, 3.0, True, {"total": 1}, [1], 2**63, 2**63 - 1, None)
+    drift = [{"num_bikes_available": value} for value in counts]
     drift += [{"is_renting": value} for value in (True, False, "maybe", 2)]
     drift += [{"station_id": 7}, {"Station_ID": "a"}, {"new": None}, {"note": 'say "hi"\n'}]
     reports = [report(station) | random.choice([{}] * 10 + drift) for station in random.choices(STATIONS, k=6)]
@@ -105,7 +107,8 @@ def _drifting_reports(random: Random) -> list:
 
 def _status_files(random: Random) -> list[tuple]:
     around = [{"attempt": 2}, {"source_url": 5}, {"source_url": None}, {"payload": "text"}, {"payload": None}]
-    around += [{"captured_at": time} for time in ("2025-03-02T19:30:00.25-05:00", "2025", "soon", 5, "2025-02-30T00:00:00Z")]
+    times = ("2025-03-02T19:30:00.25-05:00", "2025", "soon", 5, "2025-02-30T00:00:00Z")
+    around += [{"captured_at": time} for time in times]
     around += [{"payload": {"ttl": "10", "version": 2, "data": {"stations": [report()], "more": []}}}]
     around += [{"payload": {"data": data}} for data in ({}, [], {"stations": {}}, {"stations": []}, {"stations": None})]
     bodies = [envelope(_drifting_reports(random), hour, **changes) for hour, changes in enumerate(around + [{}] * 15)]
@@ -114,13 +117,16 @@ def _status_files(random: Random) -> list[tuple]:
 
 
 def _station_records(random: Random) -> list[dict]:
-    drift = [{"lat": 48}, {"lat": "48"}, {"lon": -8e1}, {"capacity": 2.5}, {"has_kiosk": 1}, {"station_id": None}, {"x": 1}]
+    drift = [{"lat": 48}, {"lat": "48"}, {"lon": -8e1}, {"capacity": 2.5}, {"has_kiosk": 1}]
+    drift += [{"station_id": None}, {"x": 1}]
     plain = {"name": "Quai\tÉ", "lat": 48.123456, "lon": -80.1, "capacity": 20, "region_id": "1", "has_kiosk": False}
-    return [{"station_id": station} | plain | random.choice([{}] * 9 + drift) for station in random.choices(STATIONS, k=20)]
+    listed = random.choices(STATIONS, k=20)
+    return [{"station_id": station} | plain | random.choice([{}] * 9 + drift) for station in listed]
 
 
 def _catalog_files(random: Random) -> list[tuple]:
-    times = ["2025-03-04T05:00:00+00:00", "2025-03-05T09:00:00+09:00", "2025-03-05T05:00:00Z", "2025-03-05T01:00:00-04:00"]
+    times = ["2025-03-04T05:00:00+00:00", "2025-03-05T09:00:00+09:00"]
+    times += ["2025-03-05T05:00:00Z", "2025-03-05T01:00:00-04:00"]
     files = [("station_information", envelope(_station_records(random), captured_at=time)) for time in times]
     files += [("station_information", text) for text in [envelope([], hour=40), *BROKEN_TEXTS]]
     names = [{"region_id": "1", "name": "North"}, {"region_id": 2, "name": "South"}, {}]
@@ -134,10 +140,11 @@ def _polls(random: Random) -> list[tuple]:
     polls += [("station_information", hour, payload(_station_records(random))) for hour in (22, 25)]
     polls += [("station_information", 23, payload([]))]
     for hour in range(20, 28):
-        reports = [report(station, bikes=random.choice([0, 3]), is_renting=random.random() < 0.8) for station in STATIONS]
-        polls += [("station_status", hour, payload([])), ("station_status", hour, json.dumps(payload(reports), indent=1))]
+        reports = [report(station, random.choice([0, 3]), is_renting=random.random() < 0.8) for station in STATIONS]
+        polls += [("station_status", hour, answer) for answer in (payload([]), json.dumps(payload(reports), indent=1))]
         polls += [("station_status", hour, random.choice([None, *BROKEN_TEXTS]))]
-    odd_payloads = [{}, {"data": {"plans": [1], "bikes": [1, 2]}}, {"data": {"stations": 3, "alerts": []}}, {"data": [1]}]
+    odd_data = ({"plans": [1], "bikes": [1, 2]}, {"stations": 3, "alerts": []}, [1])
+    odd_payloads = [{}, *({"data": data} for data in odd_data)]
     odd_payloads += ['{"big": 1234567890.12345678901234567890123456789012345, "text": "a\\r\\nb"}\r\n']
     for feed, response in zip(["007", "a/b c=%", "", "Émile", "7"], odd_payloads):
         polls.append((feed, 23.9999, response, 'https://example.org/?q=,"payload":}'))

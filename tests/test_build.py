@@ -1,8 +1,9 @@
 import pytest
 
 from fleetmart.models.marts import station_health
-from fleetmart.plans import queries, refresh
-from fleetmart.plans.build import build_models, publish_if_valid
+from fleetmart.operators.checks import in_range
+from fleetmart.plans import build, queries, refresh
+from fleetmart.plans.build import build_models, check_stored, publish_if_valid
 from tests.builders import at, frame, listing, observation, region, star, values
 from tests.comparison import assert_same_table
 from tests.rough_data import write_tables
@@ -44,7 +45,8 @@ def test_health_catches_up_on_missed_merges_without_tallying_older_days(spark, w
 
 
 def test_incremental_builds_equal_a_full_one_and_warnings_do_not_block(spark, warehouse):
-    models = star(spark, [*RAW, observation("unlisted", 23, loaded=26), observation("b", 49)], [*CATALOG, listing("b", 30)])
+    raw = [*RAW, observation("unlisted", 23, loaded=26), observation("b", 49)]
+    models = star(spark, raw, [*CATALOG, listing("b", 30)])
     assert outcomes(build_models(models.sources.as_of(at(24)), warehouse, at(24))) == ["pass"] * 7
     verdicts = build_models(models.sources, warehouse, at(49))
     assert outcomes(verdicts) == ["pass"] * 4 + ["warn", "pass", "pass"]
@@ -54,19 +56,33 @@ def test_incremental_builds_equal_a_full_one_and_warnings_do_not_block(spark, wa
 
 
 def test_an_error_keeps_the_marts_until_its_row_is_corrected(spark, warehouse):
-    def build(raw, hour, **options):
+    def run(raw, hour, **options):
         return outcomes(build_models(star(spark, raw, CATALOG).sources, warehouse, at(hour), **options))
 
-    build(RAW, 24)
+    run(RAW, 24)
     published = [warehouse.hourly.current(), warehouse.health.current()]
     overfull = [*RAW, observation("a", 25, bikes=6, docks=0, num_docks_disabled=-5), observation("a", 60)]
     for raw in (overfull, [*overfull, observation("a", 61)]):
-        assert build(raw, 61) == ["pass"] * 4 + ["error", "skipped", "skipped"]
+        assert run(raw, 61) == ["pass"] * 4 + ["error", "skipped", "skipped"]
         assert [warehouse.hourly.current(), warehouse.health.current()] == published
-    assert build([*overfull, observation("a", 25, loaded=61)], 61, full_refresh=True) == ["pass"] * 7
+    assert run([*overfull, observation("a", 25, loaded=61)], 61, full_refresh=True) == ["pass"] * 7
     assert values(warehouse.health.read(), "observations") == [4]
 
 
+def test_findings_of_older_days_count_without_a_rescan_until_the_checks_change(spark, warehouse, monkeypatch):
+    def failures_after(*raw):
+        refresh.refresh_status(warehouse, frame(spark, "station_status_raw", raw))
+        return [line.failures for line in check_stored(warehouse, warehouse.status).failed_checks]
+
+    stored = warehouse.findings["silver_station_status"]
+    assert failures_after(observation("a", 0, bikes=-1), observation("a", 30)) == [1]
+    first_day = stored.current().parts["2025-03-03"]
+    assert failures_after(observation("a", 60, bikes=-1)) == [2]
+    assert stored.current().parts["2025-03-03"] == first_day
+    monkeypatch.setattr(build, "checks_for", lambda *_: [in_range("num_docks_available", high=10)])
+    assert failures_after() == [3]
+
+
 def test_a_bad_region_list_skips_only_what_depends_on_it(spark, warehouse):
     verdicts = build_models(star(spark, RAW, CATALOG, [region(), region()]).sources, warehouse, at(24))
     assert outcomes(verdicts) == ["pass", "pass", "error"] + ["skipped"] * 4
@@ -89,7 +105,8 @@ def test_a_blocked_publication_keeps_both_marts_and_names_its_checks(spark, ware
 
 
 def test_the_replayed_build_reports_each_run_as_it_was(spark, tmp_path):
-    raw = [*RAW, observation("unlisted", 24), observation("a", 1, loaded=100), observation("a", 192, bikes=-1, docks=None)]
+    too_late, broken = observation("a", 1, loaded=100), observation("a", 192, bikes=-1, docks=None)
+    raw = [*RAW, observation("unlisted", 24), too_late, broken]
     catalog = [*CATALOG, listing("a", 180, capacity=30)]
     tables = {"station_status_raw": raw, "catalog_loads": catalog, "system_regions_raw": [region()]}
     assert values(queries.gated_build(spark, write_tables(tmp_path, tables))) == [

@@ -10,13 +10,16 @@ from fleetmart.quality import monitors
 from fleetmart.quality.offenders import quarantine
 from fleetmart.quality.suite import check_models
 from fleetmart.sources.locations import materialize
-from fleetmart.sources.tables import DailyTable
 from tests.builders import at, frame, listing, observation, star, values
 from tests.comparison import assert_same_table
 
 CORRUPTIONS = {
     "silver_station_status": dict(
-        num_bikes_available="-1", num_docks_available="-1", total_docks="0", report_lag_seconds="-61", _rescued_data="''"
+        num_bikes_available="-1",
+        num_docks_available="-1",
+        total_docks="0",
+        report_lag_seconds="-61",
+        _rescued_data="''",
     ),
     "silver_station_events": dict(event_type="'ON_FIRE'"),
     "dim_region": dict(region_name="'Twice'"),
@@ -48,7 +51,8 @@ def test_all_checks_fail_on_corrupted_models(sound_models):
 
 
 def test_reported_failures_are_the_offenders_and_nulls_pass_where_they_should(spark):
-    rows = frame(spark, "label string, size bigint", [("a", 0), ("a", 1), ("b", 3), ("c", 2), (None, None), (None, None)])
+    cells = [("a", 0), ("a", 1), ("b", 3), ("c", 2), (None, None), (None, None)]
+    rows = frame(spark, "label string, size bigint", cells)
     parent = frame(spark, "name string", [("a",), ("a",), (None,)])
     expected = {
         checks.not_null("label")[0]: 2,
@@ -86,8 +90,7 @@ def test_an_empty_source_is_stale_and_stalled(spark):
 
 def test_quarantine_loses_no_row(spark, folder):
     raw = [observation("a", 0), observation("a", 0, loaded=1, bikes=-1, docks=1), observation("b", 30, last_reported=0)]
-    status = star(spark, raw).status
-    accepted, quarantined = (DailyTable(folder / name, "captured_at") for name in ("accepted", "quarantined"))
-    quarantine(status, accepted, quarantined)
-    assert values(quarantined.read(), "station_id", "reasons") == [("a", "dock_total,negative_count")]
-    assert_same_table(accepted.read().union(quarantined.read().drop("reasons")), status)
+    models = star(spark, raw)
+    accepted, quarantined = quarantine(models.sources.raw, folder)
+    assert values(quarantined, "station_id", "reasons") == [("a", "dock_total,negative_count")]
+    assert_same_table(accepted.union(quarantined.drop("reasons")), models.status)

@@ -9,7 +9,7 @@ import pytest
 from fleetmart.functions import instants
 from fleetmart.functions.expressions import all_labels, first_label, named, quoted, surrogate_key, text
 from fleetmart.functions.geo import EARTH_RADIUS_M, great_circle_m
-from fleetmart.functions.json_values import Kind, field, members, object_of, parse_object
+from fleetmart.functions.json_values import Kind, field_at, members, object_of, parse_object
 from fleetmart.functions.ratios import mean_rate, rate_points, rounded_ratio
 from tests.builders import at, frame, values
 
@@ -29,7 +29,8 @@ def test_labels_skip_null_conditions(spark):
 
 
 def test_surrogate_key_keeps_nulls_in_place(spark):
-    plain, first, second = evaluate(spark, *(surrogate_key(*parts) for parts in (("'a'", "1"), ("NULL", "1"), ("1", "NULL"))))
+    keys = surrogate_key("'a'", "1"), surrogate_key("NULL", "1"), surrogate_key("1", "NULL")
+    plain, first, second = evaluate(spark, *keys)
     assert plain == hashlib.md5(b"a-1").hexdigest()
     assert first != second
 
@@ -94,7 +95,8 @@ def test_only_iso_times_are_read(awkward_spark):
         "2025-03-03T05:30+05:30": at(),
         "2025-03-02T19:00:00,5-0500": at(seconds=0.5),
         "2025-03-03T01:00:00.123456789+01": at(microseconds=123_456),
-        **dict.fromkeys(["2025", "2025-03-03", "12:00:00", "now", "2025-13-03T00:00:00Z", "2025-03-03T00:00:00Z\n", ""]),
+        **dict.fromkeys(["", "2025", "2025-03-03", "12:00:00", "now"]),
+        **dict.fromkeys(["2025-13-03T00:00:00Z", "2025-03-03T00:00:00Z\n"]),
     }
     texts = frame(awkward_spark, "value string", [(value,) for value in expected])
     assert dict(values(texts, "value", instants.parse_iso("value"))) == expected
@@ -121,12 +123,13 @@ def test_only_one_whole_json_object_parses(spark):
 def test_fields_are_never_coerced(spark, kind, expected):
     contents = ['"12"', "12", "3.0", "1e2", str(2**63), "true", "null", "[1]", "{}"]
     texts = frame(spark, "content string, value string", [(content, f'{{"x": {content}}}') for content in contents])
-    read = texts.select("content", *named(found=field(parse_object("value"), "x", kind)))
+    read = texts.select("content", *named(found=field_at(parse_object("value"), ["x"], kind)))
     assert dict(values(read.where("found IS NOT NULL"))) == expected
 
 
 def test_objects_can_be_joined(spark):
-    first, second, empty = (parse_object(text(value)) for value in ('{"a": [1]}', '{"a": null}', "{}"))
+    objects = ('{"a": [1]}', '{"a": null}', "{}")
+    first, second, empty = (field_at(parse_object(text(value)), [], Kind.OBJECT) for value in objects)
     joined, nothing = evaluate(spark, object_of(members(first), members(second, "$.")), object_of(members(empty)))
     assert (json.loads(joined), nothing) == ({"a": [1], "$.a": None}, None)
 

@@ -69,5 +69,6 @@ def test_jobs_that_stop_before_every_publication_lose_and_double_nothing(spark,
         else:
             pytest.fail("the job never finished")
     assert stopped >= {table.name for table in warehouse.models}
-    assert (warehouse.landing.landed().count(), warehouse.raw.read().count(), warehouse.history.read().count()) == (4, 2, 1)
+    tables = warehouse.landing.landed(), warehouse.raw.read(), warehouse.history.read()
+    assert [table.count() for table in tables] == [4, 2, 1]
     assert health(warehouse) == HEALTH

@@ -89,7 +89,10 @@ def test_predictions_ignore_everything_after_their_origin(spark, predict, key, s
     future = {"num_bikes_available": 1, "num_docks_available": 3, "num_bikes_disabled": 9, "is_renting": 1}
     rewritten = [row | future if row["captured_at"] >= at(192) else row for row in rows]
     before, after = (
-        {(row["station_id"], row[key]): row[score] for row in records(predict(frame(spark, "station_status_raw", raw)).predictions)}
+        {
+            (row["station_id"], row[key]): row[score]
+            for row in records(predict(frame(spark, "station_status_raw", raw)).predictions)
+        }
         for raw in (rows, rewritten)
     )
     assert all(0 <= value <= 1 for value in before.values())
@@ -109,7 +112,8 @@ def lloyd_cost(points, seed):
     centres = points[np.random.default_rng(seed).choice(len(points), 4, replace=False)]
     for _ in range(100):
         squares = ((points[:, None] - centres) ** 2).sum(axis=2)
-        centres = np.array([points[squares.argmin(axis=1) == cluster].mean(axis=0) for cluster in set(squares.argmin(axis=1))])
+        nearest = squares.argmin(axis=1)
+        centres = np.array([points[nearest == cluster].mean(axis=0) for cluster in set(nearest)])
     return squares.min(axis=1).sum()
 
 
@@ -126,7 +130,8 @@ def test_clusters_are_converged_tight_and_repeatable(spark, awkward_spark, sampl
     stations, mean_fill, swing, cluster, distance = map(np.array, zip(*values(result)))
     assert (list(stations), set(cluster)) == (kept, {0, 1, 2, 3})
     assert (mean_fill, swing) == (pytest.approx(means.mean(axis=1)), pytest.approx(np.ptp(means, axis=1)))
-    distances = np.linalg.norm(points[:, None] - [points[cluster == number].mean(axis=0) for number in range(4)], axis=2)
+    centres = [points[cluster == number].mean(axis=0) for number in range(4)]
+    distances = np.linalg.norm(points[:, None] - centres, axis=2)
     assert distance == pytest.approx(distances[np.arange(len(kept)), cluster])
     assert np.mean(distances.argmin(axis=1) == cluster) >= 0.98
     assert (distance**2).sum() <= 1.05 * min(lloyd_cost(points, seed) for seed in range(10))
@@ -135,7 +140,7 @@ def test_clusters_are_converged_tight_and_repeatable(spark, awkward_spark, sampl
 
 def test_there_are_no_more_clusters_than_different_profiles(spark):
     peaks = {"a": 3, "b": 3, "c": 9}
-    raw = [observation(station, hour, bikes=15 if hour == peak else 5) for station, peak in peaks.items() for hour in range(24)]
+    raw = [observation(name, hour, bikes=15 if hour == peaks[name] else 5) for name in peaks for hour in range(24)]
     clustering = cluster_profiles(daily_profiles(star(spark, [*raw, observation("partial", 0)]).status))
     assert values(clustering.clusters, "stations") == [1, 2]
     assert set(values(clustering.stations, "cluster_id", "distance")) == {(0, 0.0), (1, 0.0)}

@@ -49,7 +49,7 @@ def test_the_grid_finds_every_pair_once(spark):
     points = dict(enumerate(scattered(Random(5), 200, 0.01)))
     rows = frame(spark, POINTS, [(str(number), *point) for number, point in points.items()])
     found = within_distance(rows, rows.withColumnRenamed("station_id", "other"), 500)
-    expected = [(str(one), str(other)) for one, other in product(points, points) if metres(points[one], points[other]) <= 500]
+    expected = [(str(one), str(two)) for one, two in product(points, points) if metres(points[one], points[two]) <= 500]
     assert values(found, "station_id", "other") == sorted(expected)
 
 
@@ -73,7 +73,7 @@ def test_pooled_matching_equals_the_walk_through_all_pairs(spark, seed):
     found = greedy_matching(
         frame(spark, "id string, pool string", left),
         frame(spark, "id string, pool string", right),
-        frame(spark, "left_pool string, right_pool string, cost bigint", [(*pair, cost) for pair, cost in costs.items()]),
+        frame(spark, "left_pool string, right_pool string, cost bigint", [(*pair, costs[pair]) for pair in costs]),
     )
     expected = walk_candidates(
         (costs[own_pool, other_pool], own, other)
@@ -129,8 +129,8 @@ def checked_tours(plan, surplus, truck):
 def test_tours_move_all_they_can_on_short_ways_even_in_a_crowded_district(spark):
     random, truck = Random(7), Truck(capacity=20, max_stops=8)
     stations = [
-        (str(number), 48 + random.uniform(0, 0.03), -80 + random.uniform(0, 0.04), random.choice([-9, -4, -1, 2, 5, 30]))
-        for number in range(300)
+        (str(name), 48 + random.uniform(0, 0.03), -80 + random.uniform(0, 0.04), random.choice([-9, -4, -1, 2, 5, 30]))
+        for name in range(300)
     ]
     surplus = {row[0]: row[3] for row in stations} | {"remote": -5}
     rows = frame(spark, f"{POINTS}, surplus bigint", [*stations, ("remote", 0.0, 0.0, -5)])

@@ -56,7 +56,8 @@ def test_facts_take_the_version_of_their_time(spark):
         (8, 1, "North", 0.1538),
     ]
     first_version = models.stations.where("station_id = 'a' AND version_number = 1")
-    assert values(first_version, "station_key", "valid_from") == [(hashlib.md5(b"a-2025-03-03 05:00:00").hexdigest(), EPOCH)]
+    key = hashlib.md5(b"a-2025-03-03 05:00:00").hexdigest()
+    assert values(first_version, "station_key", "valid_from") == [(key, EPOCH)]
 
 
 def test_unlisted_and_regionless_stations_share_an_hourly_row_but_only_one_is_an_orphan(spark):
@@ -101,7 +102,8 @@ def test_a_point_in_time_question_never_sees_later_facts(spark):
 
 def test_dashboard_datasets_come_in_order(spark):
     raw = [observation("a", hour, bikes=0) for hour in (30, 2, 11)] + [observation("b", 0), observation("c", 0)]
-    models = star(spark, raw, [listing("a", 0)], [region("3", "Élan"), region("2", "east"), region(), region("4", None)])
+    regions = [region("3", "Élan"), region("2", "east"), region(), region("4", None)]
+    models = star(spark, raw, [listing("a", 0)], regions)
 
     def column(rows, name):
         return [row[name] for row in records(rows)]

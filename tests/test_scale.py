@@ -29,7 +29,8 @@ def plan_of(capsys):
 @pytest.fixture
 def lopsided(awkward_spark):
     """A month of rows, a third of which have key 0."""
-    return awkward_spark.range(ROWS).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "timestamp_seconds(id * 4) AS time", "id")
+    columns = "if(id % 3 = 0, 0, id % 1000) AS key", "timestamp_seconds(id * 4) AS time", "id"
+    return awkward_spark.range(ROWS).selectExpr(*columns)
 
 
 def largest_share(rows):
