@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import named
+from fleetmart.sources.locations import materialize
 from fleetmart.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -32,29 +33,35 @@ class Backtest:
 
 
 def fit_value(training: DataFrame, features: Mapping[str, str], label: str, fallback: str) -> str:
-    """Fit a linear regression and return it as SQL over the same columns; `fallback` without examples."""
-    if training.isEmpty():
+    """Fit a linear regression on proportions, and return it as SQL; `fallback` without examples."""
+    cells = _cells(training, features, label, step=0.02)
+    if cells.isEmpty():
         return fallback
-    model = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE)
-    return _linear_score(model.fit(_vectorised(training, features, label)), features)
+    model = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE, weightCol="examples")
+    return _linear_score(model.fit(cells), features)
 
 
 def fit_probability(training: DataFrame, features: Mapping[str, str], label: str) -> str:
-    """Fit a logistic regression and return its probability as SQL over the same columns.
+    """Fit a logistic regression on logarithmic features, and return its probability as SQL.
 
     Unless both outcomes occur there is nothing to tell apart, and the answer is their smoothed share.
     """
-    positives, examples = training.selectExpr(f"count_if({label})", "count(*)").first()
+    cells = _cells(training, features, label, step=0.25)
+    positives, examples = cells.selectExpr("coalesce(sum(label * examples), 0)", "coalesce(sum(examples), 0)").first()
     if positives in (0, examples):
         return f"double({(positives + 1) / (examples + 2)!r})"
-    # With so few features, Newton steps need far fewer passes over the examples than gradient steps.
-    model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, tol=1e-2)
-    return f"1 / (1 + exp(-{_linear_score(model.fit(_vectorised(training, features, label)), features)}))"
+    model = GeneralizedLinearRegression(family="binomial", regParam=_RIDGE, weightCol="examples", tol=1e-2)
+    return f"1 / (1 + exp(-{_linear_score(model.fit(cells), features)}))"
 
 
-def _vectorised(examples: DataFrame, features: Mapping[str, str], label: str) -> DataFrame:
-    values = F.expr(f"array({', '.join(f'double({feature})' for feature in features.values())})")
-    return examples.select(array_to_vector(values).alias("features"), *named(label=f"double({label})"))
+def _cells(examples: DataFrame, features: Mapping[str, str], label: str, step: float) -> DataFrame:
+    """Pool the examples whose features agree to within `step`, with their number and mean label.
+
+    All examples count, in one pass, and the fit then iterates over cells that hardly grow with the data.
+    """
+    rounded = {f"x{number}": f"rint(({sql}) / {step}D) * {step}D" for number, sql in enumerate(features.values())}
+    pooled = examples.groupBy(*named(**rounded)).agg(*named(label=f"avg(double({label}))", examples="count(*)"))
+    return materialize(pooled, "cells").withColumn("features", array_to_vector(F.array(*rounded)))
 
 
 def _linear_score(model: GeneralizedLinearRegressionModel, features: Mapping[str, str]) -> str:

@@ -7,7 +7,8 @@ from fleetmart.models.events import label_events
 from fleetmart.models.facts import facts_in_time_ranges
 from fleetmart.models.star import Star, read_history, read_raw, read_regions, read_status
 from fleetmart.models.status import latest_copies, status_in_time_ranges
-from fleetmart.operators import latest, lookup
+from fleetmart.operators import latest
+from fleetmart.operators.lookup import long_history_join
 from fleetmart.sources.inputs import read_input
 from fleetmart.sources.locations import scratch
 from fleetmart.sources.tables import DailyTable, Table
@@ -72,4 +73,4 @@ def point_in_time_join(spark: SparkSession, data_dir: str) -> DataFrame:
     versions = read_input(spark, data_dir, "station_versions").select(
         "station_id", "station_name", "capacity", "region_id", "valid_from", "valid_to"
     )
-    return lookup.point_in_time_join(observations, versions, ["station_id"], "captured_at")
+    return long_history_join(observations, versions, ["station_id"], "captured_at")

@@ -13,6 +13,10 @@ from fleetmart.sources.locations import materialize
 # copies. Adaptive execution splits whatever is still too large.
 SALTS = 32
 
+_VERSIONS_PER_BUCKET = 32
+# A version that stays open is copied to every later bucket, so their number is limited.
+_MAX_BUCKETS = 4096
+
 
 def lookup(
     rows: DataFrame, dimension: DataFrame, keys: Sequence[str], spread_by: str, condition: str = "true"
@@ -50,12 +54,38 @@ def point_in_time_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str]
     """Attach to each row every version with `valid_from <= time < valid_to`; a null `valid_to` is open.
 
     A row in a gap keeps nulls rather than taking the nearest earlier version, and overlapping versions
-    multiply it. The keys make this an equality join, with the interval as a filter on its matches.
+    multiply it. The keys make this an equality join, with the interval as a filter on its matches,
+    which suits keys with few versions.
     """
     valid = f"valid_from <= {quoted(time)} AND (valid_to IS NULL OR {quoted(time)} < valid_to)"
     return lookup(rows, versions, keys, spread_by=time, condition=valid)
 
 
+def long_history_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """`point_in_time_join` for a history in which a key may have any number of versions.
+
+    The time of such a key is cut into buckets that join along with it, so that a row is compared with
+    the versions around its time rather than with all of them.
+    """
+    grid = named(
+        _buckets=f"count(*) div {_VERSIONS_PER_BUCKET}",
+        _span="percentile_approx(unix_micros(valid_from), array(0.01, 0.99))",
+    )
+    grids = versions.groupBy(*keys).agg(*grid).where("_buckets > 1 AND _span[0] < _span[1]")
+    if grids.isEmpty():
+        return point_in_time_join(rows, versions, keys, time)
+    grids = materialize(grids, "grids")
+
+    def bucket(moment: str) -> str:
+        micros = f"coalesce(unix_micros({moment}), _span[1])"
+        return f"coalesce(width_bucket({micros}, _span[0], _span[1], least(_buckets, {_MAX_BUCKETS})), 0)"
+
+    covered = f"explode(sequence({bucket('valid_from')}, {bucket('valid_to')}))"
+    spread = lookup(versions, grids, keys, "valid_from").select(*versions.columns, *named(_bucket=covered))
+    placed = lookup(rows, grids, keys, time).select(*rows.columns, *named(_bucket=bucket(quoted(time))))
+    return point_in_time_join(placed, materialize(spread, "versions"), [*keys, "_bucket"], time).drop("_bucket")
+
+
 def join_current(rows: DataFrame, versions: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Attach the open version to rows that are already aggregated by key. Retired keys keep nulls."""
     return rows.join(versions.where("is_current"), list(keys), "left")

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetmart.functions.expressions import quoted
+from fleetmart.operators.lookup import narrowed_to
+from fleetmart.operators.sizes import measured
 
 
 class RepeatedKey(ValueError):
@@ -26,10 +28,12 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
 def merge_actions(merged: DataFrame, target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add `merge_action` to the result of a merge: 'kept', 'inserted' or 'updated'."""
     key_columns = [quoted(key) for key in keys]
-    sides = target.selectExpr(*key_columns, "false AS is_update").union(updates.selectExpr(*key_columns, "true"))
+    touched = narrowed_to(target, updates, keys)
+    sides = touched.selectExpr(*key_columns, "false AS is_update").union(updates.selectExpr(*key_columns, "true"))
     action = "CASE WHEN every(is_update) THEN 'inserted' WHEN any(is_update) THEN 'updated' ELSE 'kept' END"
     changes = sides.groupBy(*keys).agg(F.expr(f"{action} AS merge_action")).where("merge_action <> 'kept'")
-    labelled = merged.alias("merged").join(changes.alias("change"), same_values("merged", "change", keys), "left")
+    changes = measured(changes).alias("change")
+    labelled = merged.alias("merged").join(changes, same_values("merged", "change", keys), "left")
     return labelled.selectExpr("merged.*", "coalesce(merge_action, 'kept') AS merge_action")
 
 

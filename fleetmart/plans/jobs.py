@@ -51,5 +51,6 @@ def run_event_job(warehouse: Warehouse, full_refresh: bool = False) -> Verdict:
 
     A log never revisits what it has written, so a change of the event rules takes a full refresh.
     """
-    warehouse.events.append(label_events(warehouse.raw.stream()), full_refresh)
+    raw_edition = f"raw edition {warehouse.raw.log.current().number}"
+    warehouse.events.append(label_events(warehouse.raw.stream()), full_refresh, source=raw_edition)
     return Verdict.of(check_models({warehouse.events.name: warehouse.events.read()}))

@@ -63,18 +63,19 @@ class AppendLog(Stored):
         super().__init__(location)
         self.partition_by = partition_by
 
-    def append(self, rows: DataFrame, full_refresh: bool = False) -> None:
+    def append(self, rows: DataFrame, full_refresh: bool = False, source: str = "") -> None:
         """Add what the stream `rows` has not delivered yet.
 
         A full refresh reads the whole source again into a new table with a new checkpoint. Readers
-        keep the old table until the new one is complete.
+        keep the old table until the new one is complete. It also happens when `source` names another origin
+        than last time, because the old checkpoint would take all its rows for new ones.
         """
         edition = self.current()
-        if edition.number and not full_refresh:
+        if edition.notes.get("source") == source and not full_refresh:
             self._fill(edition, rows)
             return
         number = edition.number + 1
-        fresh = Edition(number, rows.schema, {_ROWS: f"{self._new_write(number)}/{_ROWS}"})
+        fresh = Edition(number, rows.schema, {_ROWS: f"{self._new_write(number)}/{_ROWS}"}, {"source": source})
         if edition.number:
             self._fill(fresh, rows)
             self.publish(fresh)

@@ -19,6 +19,7 @@ from fleetmart.functions.expressions import named, quoted, text
 from fleetmart.functions.instants import utc_date
 from fleetmart.operators.latest import distinct_days, greatest_time
 from fleetmart.operators.merge import require_unique, unmatched, widened
+from fleetmart.operators.sizes import fits_broadcast
 from fleetmart.session import standard_timestamps
 from fleetmart.sources.locations import Location, unique_name
 
@@ -201,15 +202,20 @@ class DailyTable(Table):
         if check_keys:
             require_unique(self.read(staged), keys)
         if shared := [day for day in staged.parts if day in stored.parts]:
-            self._write(unmatched(self._read_parts(stored, shared), self._read_parts(staged, shared), keys), write)
+            new_keys = self._read_parts(staged, shared).select(*keys)
+            standing = unmatched(self._read_parts(stored, shared), new_keys, keys)
+            self._add(standing, write, rebalance=not fits_broadcast(new_keys))
         self.publish(Edition(staged.number, schema, {**stored.parts, **staged.parts}))
 
     def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
+        self._add(rows, write, rebalance=not self.prearranged)
+        return self._days_in(write)
+
+    def _add(self, rows: DataFrame, write: str, rebalance: bool) -> None:
         """Add `rows` to a write's day folders. Rebalancing splits large days and packs small ones."""
         day = f"coalesce({utc_date(quoted(self.time))}, raise_error({text(f'a row has no {self.time}')}))"
         dated = rows.select("*", *named(**{_DAY: day}))
-        if not self.prearranged:
+        if rebalance:
             dated = dated.hint("rebalance", _DAY)
         with standard_timestamps(rows.sparkSession):
             dated.write.partitionBy(_DAY).mode("append").parquet((self.location / write).path)
-        return self._days_in(write)

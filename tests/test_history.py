@@ -3,10 +3,11 @@ from random import Random
 import pytest
 
 from fleetmart.operators.history import Versioning
-from fleetmart.operators.lookup import point_in_time_join
+from fleetmart.operators.lookup import long_history_join, point_in_time_join
 from fleetmart.plans.refresh import refresh_history
 from fleetmart.sources.locations import materialize
 from tests.builders import at, frame, listing, values
+from tests.comparison import assert_same_table
 
 VERSIONING = Versioning("key", ["size"], "time")
 LOADS = "key string, size bigint, time timestamp"
@@ -66,6 +67,20 @@ def test_point_in_time_join_at_edges_gaps_and_overlaps(request, session):
     ]
 
 
+def test_time_buckets_change_no_match_of_a_long_damaged_history(spark):
+    random = Random(9)
+    lengths = [0.5] * 20 + [-3, 0, 40, None]
+    versions = [
+        (key, number, at(start), None if length is None else at(start + length))
+        for number, key in enumerate(["long"] * 600 + ["short"] * 3 + [None] * 100)
+        for start, length in [(random.randrange(600) / 2, random.choice(lengths))]
+    ]
+    versions += [("stacked", number, at(5), None) for number in range(70)]
+    moments = [(key, at(hour / 4)) for key in ("long", "short", "stacked", "new", None) for hour in range(-8, 1300, 3)]
+    tables = frame(spark, "key string, time timestamp", moments), frame(spark, HISTORY, versions)
+    assert_same_table(long_history_join(*tables, ["key"], "time"), point_in_time_join(*tables, ["key"], "time"))
+
+
 def test_stored_history_ignores_repeats_and_empty_catalogs_and_refuses_old_ones(spark, warehouse):
     def refresh(*rows):
         refresh_history(warehouse, frame(spark, "catalog_loads", rows))

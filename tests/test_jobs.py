@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from fleetmart.cli import main
+from fleetmart.ingest.feeds import STATUS_FEED
 from fleetmart.plans.jobs import run_catalog_job, run_status_job
 from fleetmart.sources.tables import Stored
 from tests.builders import arrow_table, at, frame, payload, poll, report, values
@@ -36,6 +37,9 @@ def test_commands_take_polls_to_published_tables(warehouse, tmp_path, capsys):
     assert health(warehouse) == HEALTH
     assert [main(["event-job", *root, *flags]) for flags in ([], ["--full-refresh"], [])] == [0, 0, 0]
     assert values(warehouse.events.read(), "event_type") == ["NO_BIKES"]
+    warehouse.raw.ingest(warehouse.landing.stream(STATUS_FEED), full_refresh=True)
+    assert main(["event-job", *root]) == 0
+    assert warehouse.events.read().count() == 1, "a rebuilt raw table must not double the events"
     assert [main(["stall-alert", *root, *clock]) for clock in (now, much_later)] == [0, 1]
     capsys.readouterr()
     assert main(["superseded", *root]) == 0
