@@ -7,7 +7,7 @@ rather than the scalable one, which makes it an independent statement for the te
 
 import inspect
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from functools import cache
 from importlib import import_module
 from pathlib import Path
@@ -33,18 +33,19 @@ def all_queries() -> dict[str, Query]:
     }
 
 
-def plain_sql(name: str) -> str | None:
+def plain_sql(name: str, given: Collection[str] = ()) -> str | None:
     """One statement over the input tables that gives a query's result; None where SQL cannot state it.
 
     The files named in a `-- uses:` line are put first, as common table expressions. `{name}` stands for
-    that file's whole statement, which then reads the tables that the enclosing query defines.
+    that file's whole statement, which then reads the tables that the enclosing query defines. The tables
+    named in `given` are left for the caller to define.
     """
     if name not in _sql_files():
         return None
     parts: dict[str, str] = {}
 
     def include(part: str) -> None:
-        if part not in parts:
+        if part not in parts and part not in given:
             body = _sql_files()[part].read_text(encoding="utf-8")
             for used in " ".join(_USES.findall(body)).split():
                 include(used)

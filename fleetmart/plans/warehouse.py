@@ -1,8 +1,11 @@
 """The layout of the stored tables under one root folder."""
 
+from datetime import timedelta
+
 from fleetmart.ingest.landing import Landing
 from fleetmart.ingest.status import RawStatus
 from fleetmart.models.star import Sources
+from fleetmart.models.status import LOOKBACK
 from fleetmart.sources.inputs import empty_input
 from fleetmart.sources.locations import Location
 from fleetmart.sources.logs import AppendLog
@@ -10,10 +13,14 @@ from fleetmart.sources.tables import DailyTable, Stored, Table
 
 
 class Warehouse:
-    """Every table that the jobs keep. Nothing is written until a job runs."""
+    """Every table that the jobs keep. Nothing is written until a job runs.
+
+    `lookback` is how far behind their newest capture the incremental tables look for late rows.
+    """
 
-    def __init__(self, root: Location):
+    def __init__(self, root: Location, lookback: timedelta = LOOKBACK):
         self.root = root
+        self.lookback = lookback
         self.spark = root.spark
         self.landing = Landing(root / "landing")
 

@@ -21,11 +21,12 @@ from fleetmart.functions.instants import (
     micros_between,
     period_start,
     seconds_between,
+    utc_date,
 )
 from fleetmart.models.events import FAULT_RULES, STATION_STATE, label_events, notable
 from fleetmart.models.facts import availability_facts, with_station_version
 from fleetmart.models.marts import system_hourly
-from fleetmart.models.status import COUNTERS, FLAGS, KEY, MAX_SILENCE, type_status
+from fleetmart.models.status import COUNTERS, FLAGS, KEY, MAX_SILENCE, identified, type_status
 from fleetmart.operators.dedup import dedup_in_time_ranges, keep_greatest
 from fleetmart.operators.sequences import bridge_gaps, time_blocks
 from fleetmart.sources.locations import Location
@@ -104,7 +105,7 @@ class LiveBoard(LiveTable):
         self.board = Table(self.tables / "board")
 
     def apply(self, batch: DataFrame) -> None:
-        candidates = _typed_for_merging(batch.where("station_id IS NOT NULL"))
+        candidates = _typed_for_merging(identified(batch))
         if self.board.exists():
             candidates = self.board.read().unionByName(candidates)
         self.board.replace(keep_greatest(candidates, ["station_id"], ["captured_at", *_STORED_PRECEDENCE]))
@@ -122,26 +123,24 @@ class LiveBoard(LiveTable):
 
 
 class LiveOutageAlerts(LiveTable):
-    """One alert per lasting spell of service faults that follow each other within `MAX_SILENCE`.
+    """One alert per lasting spell of service faults that are less than `MAX_SILENCE` apart.
 
-    Distinct faults are stored by day and summarised in blocks. Spells are joined from the blocks
-    alone, so a late fault can extend or unite them without old faults being read again.
+    Distinct faults are stored by day, and so are the spells within each day. Whole spells are joined
+    from those alone, so a late fault can extend or unite them without old faults being read again.
     """
 
-    # Shorter than any pause that ends a spell, and a divisor of the day.
-    _BLOCK = 2 * HOUR
+    _LONGEST_PAUSE = MAX_SILENCE - MICROSECOND
 
     def __init__(self, root: Location):
         super().__init__(root)
         self.faults = DailyTable(self.tables / "faults", "captured_at")
-        self.blocks = DailyTable(self.tables / "blocks", "first_at")
+        self.daily_spells = DailyTable(self.tables / "daily-spells", "first_at")
         self.alerts = Table(self.tables / "alerts")
 
     def apply(self, batch: DataFrame) -> None:
-        self.faults.absorb(notable(batch, FAULT_RULES).where("station_id IS NOT NULL").select(*KEY), _distinct)
-        summarise = partial(time_blocks, keys=["station_id"], time="captured_at", width=self._BLOCK)
-        blocks = self.blocks.derive(self.faults, summarise)
-        spells = bridge_gaps(blocks, ["station_id"], max_gap=MAX_SILENCE - MICROSECOND)
+        self.faults.absorb(notable(identified(batch), FAULT_RULES).select(*KEY), _distinct)
+        pieces = self.daily_spells.derive(self.faults, self._spells_within_days)
+        spells = bridge_gaps(pieces, ["station_id"], self._LONGEST_PAUSE)
         lasting = spells.where(f"{micros_between('first_at', 'last_at')} >= {micros(ALERT_AFTER)}L")
         self.alerts.replace(
             lasting.select("station_id", *named(started_at="first_at", last_fault_at="last_at", faults="length"))
@@ -150,6 +149,11 @@ class LiveOutageAlerts(LiveTable):
     def read(self) -> DataFrame:
         return self.alerts.read()
 
+    def _spells_within_days(self, faults: DataFrame) -> DataFrame:
+        dated, keys = faults.select("*", *named(day=utc_date("captured_at"))), ["station_id", "day"]
+        blocks = time_blocks(dated, keys, "captured_at", self._LONGEST_PAUSE)
+        return bridge_gaps(blocks, keys, self._LONGEST_PAUSE).drop("day")
+
 
 class LiveSilences(LiveTable):
     """Each station's stretches of over `MAX_SILENCE` without a capture, which the stall alert cannot see.
@@ -168,7 +172,7 @@ class LiveSilences(LiveTable):
         if self.heard.exists():
             blocks = self.heard.read().unionByName(blocks)
         heard = self.heard.replace(bridge_gaps(blocks, ["station_id"], MAX_SILENCE))
-        pauses = heard.where("station_id IS NOT NULL").select(
+        pauses = identified(heard).select(
             "station_id",
             *named(silent_from="last_at", resumed_at=f"lead(first_at) {over(['station_id'], 'first_at')}"),
         )

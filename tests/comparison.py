@@ -10,13 +10,19 @@ from pyspark.sql import DataFrame
 from fleetmart.sources.inputs import SCHEMAS
 
 
+def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
+    """An in-process DuckDB with the folder's input tables as views."""
+    connection = duckdb.connect()
+    connection.sql("SET TimeZone = 'UTC'")
+    for name in SCHEMAS:
+        path = Path(data_dir, f"{name}.parquet")
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    return connection
+
+
 def run_plain_sql(sql: str, data_dir: str) -> pa.Table:
-    """The result of `sql` with the folder's input tables as views."""
-    with duckdb.connect() as connection:
-        connection.sql("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+    """The result of `sql` over the folder's input tables."""
+    with connect(data_dir) as connection:
         return connection.sql(sql).to_arrow_table()
 
 

@@ -1,11 +1,12 @@
 import pytest
 
+from fleetmart.catalogue import plain_sql
 from fleetmart.models.marts import station_health
 from fleetmart.operators.checks import in_range
 from fleetmart.plans import build, queries, refresh
 from fleetmart.plans.build import build_models, check_stored, publish_if_valid
 from tests.builders import at, frame, listing, observation, region, star, values
-from tests.comparison import assert_same_table
+from tests.comparison import assert_same_table, connect
 from tests.rough_data import write_tables
 
 RAW = [observation("a", 0), observation("a", 24, bikes=0)]
@@ -125,3 +126,43 @@ def test_the_replayed_build_reports_each_run_as_it_was(spark, tmp_path):
         (2, "silver_station_status", "error", 4, 2),
         (2, "snap_station_information", "pass", 2, 0),
     ]
+
+
+PARENTS = {
+    "silver_station_status": [],
+    "snap_station_information": [],
+    "dim_region": [],
+    "dim_station": ["snap_station_information", "dim_region"],
+    "fct_station_availability": ["silver_station_status", "dim_station"],
+    "agg_system_hourly": ["fct_station_availability"],
+    "mart_station_health": ["fct_station_availability"],
+}
+
+
+def build_in_duckdb(database):
+    """Two runs on fresh sources, one plain statement at a time, yielding a line per run and model."""
+    for model in PARENTS:
+        database.sql(f"CREATE TABLE {model} AS FROM ({plain_sql(model)}) LIMIT 0")
+    last_load = database.sql("SELECT max(_ingested_at)::VARCHAR FROM station_status_raw").fetchall()[0][0]
+    for run, days_before in ((1, 7), (2, 0)):
+        seen = f"WHERE _ingested_at <= TIMESTAMPTZ '{last_load}' - INTERVAL {days_before} DAY"
+        sources = ", ".join(f"{name} AS (FROM main.{name} {seen})" for name in ("station_status_raw", "catalog_loads"))
+        outcome = {}
+        for model, parents in PARENTS.items():
+            outcome[model], failed = "skipped", []
+            if all(outcome[parent] in ("pass", "warn") for parent in parents):
+                recent = "true"
+                if "captured_at" in database.table(model).columns:
+                    cutoff = f"SELECT coalesce(max(captured_at) - INTERVAL 3 HOUR, '-infinity')::VARCHAR FROM {model}"
+                    recent = f"captured_at > '{database.sql(cutoff).fetchall()[0][0]}'"
+                rows = f"WITH {sources} FROM ({plain_sql(model, given=PARENTS.keys() - {model})}) WHERE {recent}"
+                database.sql(f"DELETE FROM {model} WHERE {recent}; INSERT INTO {model} {rows}")
+                lines = database.sql(plain_sql("quality_report", given=PARENTS)).fetchall()
+                failed = [status for table, *_, status in lines if table == model and status != "pass"]
+                outcome[model] = min(failed, default="pass")
+            yield run, model, outcome[model], len(database.table(model)), len(failed)
+
+
+def test_the_replayed_build_on_the_sample_data(spark, sample_dir):
+    with connect(sample_dir) as database:
+        assert values(queries.gated_build(spark, sample_dir)) == sorted(build_in_duckdb(database))
