@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.logistics import neighbours, routes
 from fleetmart.models.star import Star
+from fleetmart.models.status import with_fill_rate
 
 
 def nearest_bike_station(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,4 +26,4 @@ def rebalancing_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def truck_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redistribution tours, stop by stop, and the bikes that no tour could move."""
     star = Star.read(spark, data_dir)
-    return routes.plan_routes(routes.imbalances(star.health, star.status))
+    return routes.plan_routes(routes.imbalances(with_fill_rate(star.status), star.stations))

@@ -10,8 +10,10 @@ from fleetmart.functions.expressions import first_label, named
 from fleetmart.functions.geo import position_m
 from fleetmart.logistics import tours
 from fleetmart.logistics.neighbours import RUNS_EMPTY, RUNS_FULL
+from fleetmart.models.marts import grade_stations, station_tallies
 from fleetmart.operators.lookup import lookup
 from fleetmart.operators.spatial import with_place
+from fleetmart.quality.suite import DOCK_TOTAL
 from fleetmart.sources.locations import materialize
 
 # Executors need not have this package installed.
@@ -23,15 +25,16 @@ DISTRICT_WIDTHS_M = (4_000, 15_000)
 STATIONS_PER_CREW = 250
 
 
-def imbalances(health: DataFrame, status: DataFrame) -> DataFrame:
+def imbalances(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """The located stations that run full or empty, with the `surplus` that keeps them from half full.
 
     It is negative for a need, and one bike at least. Station size is the mean of the docks reported,
     since the catalog's capacity is only nominal.
     """
-    sized = status.where("is_operational AND total_docks BETWEEN 1 AND 200")
-    docks = sized.groupBy("station_id").agg(*named(docks="avg(total_docks)"))
-    lopsided = with_place(health.where(f"{RUNS_EMPTY} OR {RUNS_FULL}")).join(docks, "station_id", "left")
+    docks = f"avg(if(is_operational AND NOT ({DOCK_TOTAL.fails_when}), total_docks, NULL))"
+    tallies = materialize(station_tallies(facts, docks=docks), "tallies")
+    health = grade_stations(tallies, stations).where(f"{RUNS_EMPTY} OR {RUNS_FULL}")
+    lopsided = with_place(health).join(tallies.select("station_id", "docks"), "station_id")
     over_half = "bigint(round((least(greatest(avg_fill_rate, 0), 1) - 0.5) * docks))"
     surplus = f"if({RUNS_FULL}, greatest({over_half}, 1), least({over_half}, -1))"
     return lopsided.select("station_id", "latitude", "longitude", *named(surplus=surplus))
@@ -50,9 +53,11 @@ def plan_routes(
     """
     stations = materialize(stations.select("*", *named(**position_m("latitude", "longitude"))), "imbalances")
     sites = stations.drop("surplus")
+    # Planning is much work for few bytes, which adaptive execution would pack into too few tasks.
+    tasks = stations.sparkSession.sparkContext.defaultParallelism
     waiting, stops = stations, []
     for width in district_widths_m:
-        districts = _with_district(waiting, width, stations_per_crew).groupBy("district")
+        districts = _with_district(waiting, width, stations_per_crew).repartition(tasks, "district").groupBy("district")
         planned = materialize(districts.applyInPandas(lambda group: truck.plan(group), tours.STOP_SCHEMA), "tours")
         stops.append(planned.where("route_id IS NOT NULL"))
         waiting = planned.where("route_id IS NULL").select("station_id", "surplus").join(sites, "station_id")

@@ -8,6 +8,9 @@ import pandas as pd
 
 STOP_SCHEMA = "route_id string, stop_number int, station_id string, surplus bigint, load_after bigint, leg_m double"
 
+# The stations in the order of their visit, and the bikes taken on (or, if negative, left) at each.
+Tour = tuple[np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Truck:
@@ -29,7 +32,7 @@ class Truck:
         rows, number = [], 0
         while remaining.max() > 0 > remaining.min():
             number += 1
-            stations, bikes = self._untangle(*self._drive(remaining, distances), distances)
+            stations, bikes = self._untangle(self._drive(remaining, distances), distances)
             remaining[stations] -= bikes
             legs = [0.0, *distances[stations[:-1], stations[1:]]]
             route_id = f"{district.district[0]}/{number}"
@@ -38,7 +41,7 @@ class Truck:
         rows += [(None, None, ids[station], remaining[station], None, None) for station in np.flatnonzero(remaining)]
         return pd.DataFrame(rows, dtype=object)
 
-    def _drive(self, surplus: np.ndarray, distances: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _drive(self, surplus: np.ndarray, distances: np.ndarray) -> Tour:
         """Start at the donor closest to a need, and always go to the nearest station that the load can serve."""
         waiting = surplus.copy()
         reach = distances[:, waiting < 0].min(axis=1)
@@ -59,17 +62,17 @@ class Truck:
         served = np.flatnonzero(bikes)
         return np.array(stations)[served], np.array(bikes)[served]
 
-    def _untangle(
-        self, stations: np.ndarray, bikes: np.ndarray, distances: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
+    def _untangle(self, tour: Tour, distances: np.ndarray) -> Tour:
         """Reverse parts of a tour (2-opt) for as long as that shortens it and keeps the load possible."""
-        length, improved = distances[stations[:-1], stations[1:]].sum(), True
-        while improved:
-            improved = False
-            for first, last in combinations(range(len(stations)), 2):
-                order = [*range(first), *range(last, first - 1, -1), *range(last + 1, len(stations))]
-                path, loads = stations[order], bikes[order].cumsum()
-                shorter = distances[path[:-1], path[1:]].sum()
-                if shorter < length - 1e-6 and loads.min() >= 0 and loads.max() <= self.capacity:
-                    stations, bikes, length, improved = path, bikes[order], shorter, True
-        return stations, bikes
+        stations, bikes = tour
+        stops = list(range(len(stations)))
+        reversals = [stops[:a] + stops[a:b][::-1] + stops[b:] for a, b in combinations(range(len(stops) + 1), 2)]
+        orders = np.array([stops, *reversals])
+        while True:
+            paths, loads = stations[orders], bikes[orders].cumsum(axis=1)
+            is_possible = (loads.min(axis=1) >= 0) & (loads.max(axis=1) <= self.capacity)
+            lengths = np.where(is_possible, distances[paths[:, :-1], paths[:, 1:]].sum(axis=1), np.inf)
+            best = lengths.argmin()
+            if lengths[best] > lengths[0] - 1e-6:
+                return stations, bikes
+            stations, bikes = paths[best], bikes[orders[best]]

@@ -82,13 +82,14 @@ def system_hourly(facts: DataFrame) -> DataFrame:
     )
 
 
-def station_tallies(facts: DataFrame, per: Sequence[str] = ()) -> DataFrame:
+def station_tallies(facts: DataFrame, per: Sequence[str] = (), **more: str) -> DataFrame:
     """The counts behind a station's health, optionally apart for each value of the columns `per`.
 
     Status rows with a fill rate will do for `facts`, since no column of the dimension is needed.
+    `more` are further SQL aggregates to take in the same pass.
     """
     span = {"first_seen_at": "min(captured_at)", "last_seen_at": "max(captured_at)"}
-    return facts.groupBy("station_id", *per).agg(*named(**STATE_COUNTS, **_FILL_COUNTS, **span))
+    return facts.groupBy("station_id", *per).agg(*named(**STATE_COUNTS, **_FILL_COUNTS, **span, **more))
 
 
 def add_tallies(tallies: DataFrame) -> DataFrame:

@@ -144,5 +144,5 @@ def test_tours_move_all_they_can_on_short_ways_even_in_a_crowded_district(spark)
 
 def test_tours_on_the_sample_data(spark, sample_dir):
     star = Star.read(spark, sample_dir)
-    surplus = dict(values(imbalances(star.health, star.status), "station_id", "surplus"))
+    surplus = dict(values(imbalances(star.facts, star.stations), "station_id", "surplus"))
     assert checked_tours(queries.truck_routes(spark, sample_dir), surplus, Truck())
