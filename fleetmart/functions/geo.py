@@ -19,3 +19,9 @@ def position_m(latitude: str, longitude: str) -> dict[str, str]:
         "y": f"{from_axis} * sin(radians({longitude}))",
         "z": f"{EARTH_RADIUS_M} * sin(radians({latitude}))",
     }
+
+
+def grid_cube(latitude: str, longitude: str, side_m: float) -> str:
+    """The name of the cube that holds a point, when space is cut into cubes with the given side."""
+    cells = (f"string(floor({axis} / {float(side_m)!r}D))" for axis in position_m(latitude, longitude).values())
+    return f"concat_ws(':', {', '.join(cells)})"

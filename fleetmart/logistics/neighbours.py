@@ -1,11 +1,14 @@
 """Questions about stations that stand near each other."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import named, text
 from fleetmart.models.facts import with_station_version
 from fleetmart.models.marts import HEALTHY
 from fleetmart.models.status import KEY
+from fleetmart.operators.crowds import clique, offers_in_reach, touching_cliques, widening_radii
 from fleetmart.operators.graphs import connected_components, greedy_matching
 from fleetmart.operators.lookup import lookup
 from fleetmart.operators.spatial import with_place, within_distance
@@ -16,45 +19,61 @@ TRUCK_MOVE_M = 2_000
 
 RUNS_EMPTY = "health_status IN ('CHRONICALLY_EMPTY', 'EPISODICALLY_EMPTY')"
 RUNS_FULL = "health_status IN ('CHRONICALLY_FULL', 'EPISODICALLY_FULL')"
+_HAS_BIKES = "is_operational AND num_bikes_available > 0"
 
 
 def nearest_alternatives(status: DataFrame, stations: DataFrame, radius_m: float = WALKING_DISTANCE_M) -> DataFrame:
-    """For each time a located station was empty: how many nearby had bikes in that capture, and the closest.
-
-    Distances are worked out once between the places of the dimension, not once per capture.
-    """
+    """For each time a located station was empty: how many nearby had bikes in that capture, and the closest."""
     located = materialize(with_place(stations), "located")
-    links = materialize(_nearby_places(located, located, radius_m), "links")
-    placed = with_station_version(status, located, ["place"]).where("place IS NOT NULL")
-    stocked = placed.where("is_operational AND num_bikes_available > 0")
-    supply = stocked.groupBy("captured_at", *named(other_place="place")).agg(
-        *named(stocked="count(*)", first="min(struct(station_id AS id, num_bikes_available AS bikes))")
-    )
-    visits = lookup(placed.where("is_empty").select(*KEY, "place"), links, ["place"], spread_by="captured_at")
-    nearest = "min(if(stocked IS NULL, NULL, struct(distance_m, first.id, first.bikes)))"
+    search = _search_in_crowds if len(widening_radii(located, radius_m)) > 1 else _search_nearby_places
+    nearest = "min(if(other_size > 0, struct(distance_m, other_station_id, other_num_bikes_available), NULL))"
     return (
-        visits.join(supply, ["captured_at", "other_place"], "left")
+        search(status, located, radius_m)
         .groupBy(*KEY)
-        .agg(*named(alternatives="coalesce(sum(stocked), 0)", nearest=nearest))
+        .agg(*named(alternatives="coalesce(sum(other_size), 0)", nearest=nearest))
         .selectExpr(
             *KEY,
             "alternatives",
-            "nearest.id AS nearest_station_id",
+            "nearest.other_station_id AS nearest_station_id",
             "nearest.distance_m",
-            "nearest.bikes AS nearest_bikes",
+            "nearest.other_num_bikes_available AS nearest_bikes",
         )
     )
 
 
+def _search_nearby_places(status: DataFrame, located: DataFrame, radius_m: float) -> DataFrame:
+    """Each empty observation with the stock at every place near it. Distances are taken once, not per capture."""
+    links = materialize(_nearby_places(located, located, radius_m), "links")
+    placed = with_station_version(status, located, ["place"]).where("place IS NOT NULL")
+    summary = named(
+        other_size="count(*)",
+        other_station_id="min(station_id)",
+        other_num_bikes_available="min_by(num_bikes_available, station_id)",
+    )
+    stock = placed.where(_HAS_BIKES).groupBy("captured_at", *named(other_place="place")).agg(*summary)
+    visits = lookup(placed.where("is_empty").select(*KEY, "place"), links, ["place"], spread_by="captured_at")
+    return visits.join(stock, ["captured_at", "other_place"], "left")
+
+
+def _search_in_crowds(status: DataFrame, located: DataFrame, radius_m: float) -> DataFrame:
+    """Each empty observation, alone and with the groups of stocked stations near it."""
+    spot, offer = ["latitude", "longitude"], ["station_id", "num_bikes_available"]
+    placed = with_station_version(status, located, spot).where(f"latitude IS NOT NULL AND (is_empty OR {_HAS_BIKES})")
+    placed = materialize(placed.select("captured_at", *offer, *spot, "is_empty"), "placed")
+    empty = placed.where("is_empty").select(*KEY, *spot)
+    in_reach = offers_in_reach(empty, placed.where("NOT is_empty"), radius_m, on=["captured_at"], order=offer)
+    return in_reach.unionByName(empty.select(*KEY), allowMissingColumns=True)
+
+
 def unhealthy_areas(health: DataFrame, radius_m: float = WALKING_DISTANCE_M) -> DataFrame:
     """Group the located unhealthy stations into areas connected by steps of at most `radius_m`.
 
     An area is named by its smallest station id.
     """
-    unhealthy = materialize(with_place(health.where(f"health_status <> {text(HEALTHY)}")), "unhealthy")
-    links = _nearby_places(unhealthy, unhealthy, radius_m).where("place <= other_place")
-    components = connected_components(links.selectExpr("place AS node", "other_place AS neighbour"))
-    members = materialize(unhealthy.join(components.withColumnRenamed("node", "place"), "place"), "members")
+    unhealthy = with_place(health.where(f"health_status <> {text(HEALTHY)}"))
+    unhealthy = materialize(unhealthy.select("*", *named(node=clique(radius_m))), "unhealthy")
+    components = connected_components(touching_cliques(unhealthy, radius_m).toDF("node", "neighbour"))
+    members = materialize(unhealthy.join(components, "node"), "members")
     areas = members.groupBy("component").agg(
         *named(area_id="min(station_id)", area_stations="count(*)", area_chronic="count_if(is_chronic)")
     )
@@ -62,20 +81,27 @@ def unhealthy_areas(health: DataFrame, radius_m: float = WALKING_DISTANCE_M) ->
     return described.select("station_id", "health_status", "area_id", "area_stations", "area_chronic")
 
 
-def donor_pairs(health: DataFrame, radius_m: float = TRUCK_MOVE_M) -> DataFrame:
+def donor_pairs(health: DataFrame, radius_m: int = TRUCK_MOVE_M) -> DataFrame:
     """Give each located station that runs empty its own nearby donor that runs full, closest pairs first.
 
     Distances are in whole metres, and ids break ties. A receiver that finds no donor keeps nulls.
+    As close pairs come first anyway, a crowd is thinned out over short distances before longer ones
+    are looked at.
     """
-    lopsided = materialize(with_place(health.where(f"{RUNS_EMPTY} OR {RUNS_FULL}")), "lopsided")
-    receivers, donors = lopsided.where(RUNS_EMPTY), lopsided.where(RUNS_FULL)
-    links = _nearby_places(receivers, donors, radius_m).select(
-        *named(left_pool="place", right_pool="other_place", cost="floor(distance_m + 0.5D)")
-    )
-    member = named(id="station_id", pool="place")
-    matched = greedy_matching(receivers.select(*member), donors.select(*member), links)
-    pairs = matched.toDF("receiver_id", "donor_id", "distance_m")
-    return receivers.selectExpr("station_id AS receiver_id").join(pairs, "receiver_id", "left")
+    free = lopsided = materialize(with_place(health.where(f"{RUNS_EMPTY} OR {RUNS_FULL}")), "lopsided")
+    member, stages = named(id="station_id", pool="place"), []
+    for reach in widening_radii(lopsided, radius_m):
+        if stages:
+            taken = stages[-1].selectExpr("explode(array(left_id, right_id)) AS station_id")
+            free = materialize(free.join(taken, "station_id", "left_anti"), "free")
+        receivers, donors = free.where(RUNS_EMPTY), free.where(RUNS_FULL)
+        links = _nearby_places(receivers, donors, min(reach + 1, radius_m)).select(
+            *named(left_pool="place", right_pool="other_place", cost="floor(distance_m + 0.5D)")
+        )
+        in_reach = links.where(f"cost <= {reach}")
+        stages.append(greedy_matching(receivers.select(*member), donors.select(*member), in_reach))
+    pairs = reduce(DataFrame.union, stages).toDF("receiver_id", "donor_id", "distance_m")
+    return lopsided.where(RUNS_EMPTY).selectExpr("station_id AS receiver_id").join(pairs, "receiver_id", "left")
 
 
 def _nearby_places(origins: DataFrame, destinations: DataFrame, radius_m: float) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import first_label, named
-from fleetmart.functions.geo import position_m
+from fleetmart.functions.geo import grid_cube, position_m
 from fleetmart.logistics import tours
 from fleetmart.logistics.neighbours import RUNS_EMPTY, RUNS_FULL
 from fleetmart.models.marts import grade_stations, station_tallies
@@ -80,8 +80,8 @@ def plan_routes(
 
 
 def _with_district(stations: DataFrame, width_m: int, stations_per_crew: int) -> DataFrame:
-    cells = ", ".join(f"string(floor({axis} / {width_m}))" for axis in "xyz")
-    placed = stations.select("*", *named(cell=f"concat_ws(':', '{width_m}', {cells})"))
+    cube = grid_cube("latitude", "longitude", width_m)
+    placed = stations.select("*", *named(cell=f"concat('{width_m}m:', {cube})"))
     crews = placed.groupBy("cell").agg(*named(crews=f"ceil(count(*) / {stations_per_crew})"))
     shared_out = lookup(placed, crews, ["cell"], spread_by="station_id")
     return shared_out.select(*stations.columns, *named(district="concat(cell, '/', pmod(xxhash64(station_id), crews))"))

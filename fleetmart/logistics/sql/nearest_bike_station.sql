@@ -1,6 +1,7 @@
 -- uses: fct_station_availability dim_station
 WITH located AS (
-    SELECT facts.station_id, captured_at, num_bikes_available, is_operational, is_empty, latitude, longitude
+    SELECT facts.station_id, captured_at, num_bikes_available, is_operational, is_empty, latitude,
+        if(abs(latitude) = 90, 0, longitude) AS longitude
     FROM fct_station_availability AS facts JOIN dim_station USING (station_key)
     WHERE abs(latitude) <= 90 AND abs(longitude) <= 180
 ), pairs AS (

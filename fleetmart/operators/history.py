@@ -12,9 +12,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import listed, named, over, quoted
-from fleetmart.functions.instants import EPOCH, instant
+from fleetmart.functions.instants import DAY, EPOCH, instant
 from fleetmart.operators.dedup import keep_greatest
 from fleetmart.operators.merge import same_values
+from fleetmart.operators.sequences import with_next
 from fleetmart.operators.sizes import has_hot_key, measured
 
 
@@ -94,9 +95,8 @@ class Versioning:
 
     def _spans(self, loads: DataFrame) -> DataFrame:
         """Each listing as a version that lasts until the next load. The calendar has one row per load."""
-        time = quoted(self.time)
-        load_times = loads.select(self.time).distinct().coalesce(1)
-        calendar = load_times.selectExpr(time, f"lead({time}) {over([], time)} AS valid_to")
+        load_times = with_next(loads.select(self.time).distinct(), [], self.time, width=DAY)
+        calendar = load_times.toDF(self.time, "valid_to")
         return self.listings(loads).join(measured(calendar), self.time).withColumnRenamed(self.time, "valid_from")
 
     def _join_spans(self, spans: DataFrame) -> DataFrame:

@@ -1,6 +1,9 @@
 """Finding what lies nearby through an equality join on grid cells."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import named
 from fleetmart.functions.geo import great_circle_m, position_m
@@ -12,18 +15,21 @@ def with_place(rows: DataFrame) -> DataFrame:
     """Keep the rows with possible coordinates, and add `place`, which is equal for equal coordinates.
 
     A default such as (0, 0) can pile any number of rows on one spot. Working on places rather than
-    rows keeps them from being paired with each other.
+    rows keeps them from being paired with each other. A pole gets longitude 0, so that ties there are exact.
     """
     located = rows.where("latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180")
+    located = located.withColumn("longitude", F.expr("if(abs(latitude) = 90, 0, longitude)"))
     return located.select("*", *named(place="concat(latitude + 0D, ' ', longitude + 0D)"))
 
 
-def within_distance(left: DataFrame, right: DataFrame, radius_m: float) -> DataFrame:
+def within_distance(left: DataFrame, right: DataFrame, radius_m: float, on: Sequence[str] = ()) -> DataFrame:
     """Pair the points of two tables that are at most `radius_m` apart on the great circle.
 
-    Both have `latitude` and `longitude`. The result has the other columns of both, and `distance_m`.
+    Both have `latitude` and `longitude`. A pair must also agree `on` the given columns. The result has
+    the other columns of both, and `distance_m`.
+
     Space is cut into cubes as wide as the search, so a left point visits about eight, and poles and
-    date line need no special case.
+    date line need no special case. Where points may crowd together, see `crowds`.
     """
     # A chord is never longer than its arc; the extra metre covers floating-point error.
     reach = radius_m + 1
@@ -40,5 +46,5 @@ def within_distance(left: DataFrame, right: DataFrame, radius_m: float) -> DataF
     other = {name: f"_other_{name}" for name in _COORDINATES}
     residents = right.select("*", *named(**homes)).withColumnsRenamed(other)
     distance = named(distance_m=great_circle_m(*_COORDINATES, *other.values()))
-    pairs = visitors.join(residents, list(homes)).select("*", *distance)
+    pairs = visitors.join(residents, [*on, *homes]).select("*", *distance)
     return pairs.where(f"distance_m <= {radius_m}").drop(*homes, *_COORDINATES, *other.values())

@@ -7,15 +7,19 @@ from random import Random
 
 import pytest
 
+from fleetmart.catalogue import plain_sql
 from fleetmart.functions.geo import EARTH_RADIUS_M
 from fleetmart.logistics import queries
 from fleetmart.logistics.neighbours import donor_pairs
 from fleetmart.logistics.routes import imbalances, plan_routes
 from fleetmart.logistics.tours import Truck
 from fleetmart.models.star import Star
+from fleetmart.operators.crowds import offers_in_reach, widening_radii
 from fleetmart.operators.graphs import connected_components, greedy_matching
 from fleetmart.operators.spatial import within_distance
-from tests.builders import frame, records, values
+from tests.builders import frame, listing, observation, records, values
+from tests.comparison import assert_same_table, run_plain_sql
+from tests.rough_data import write_tables
 
 POINTS = "station_id string, latitude double, longitude double"
 
@@ -99,9 +103,52 @@ def test_donor_pairs_with_a_third_of_the_stations_on_one_spot(spark):
     assert values(donor_pairs(frame(spark, f"{POINTS}, health_status string", stations))) == expected_pairs(stations)
 
 
-def test_donor_pairs_on_the_sample_data(spark, sample_dir):
-    stations = values(Star.read(spark, sample_dir).health, "station_id", "latitude", "longitude", "health_status")
-    assert values(queries.rebalancing_pairs(spark, sample_dir)) == expected_pairs(stations)
+@pytest.fixture(scope="module")
+def crowded_dir(tmp_path_factory):
+    """Three tight crowds at about walking distance from each other, among scattered stations and a pile."""
+    random = Random(10)
+    points = scattered(random, 100, 0.01) + [(48.001, -80.0)] * 20
+    for north, size in ((20.0, 600), (20.00469, 200), (19.99532, 200)):
+        points += [(north + random.uniform(0, 2e-4), 30 + random.uniform(0, 2e-4)) for _ in range(size)]
+    points += [(20.0094 + random.uniform(0, 2e-4), 30.0) for _ in range(50)]
+    catalog = [listing(str(name), 0, latitude=north, longitude=east) for name, (north, east) in enumerate(points)]
+    states = [{"bikes": 0}, {"docks": 0}, {"docks": 0}, {}]
+    raw = [observation(row["station_id"], hour, **random.choice(states)) for row in catalog for hour in (0, 1)]
+    return write_tables(tmp_path_factory.mktemp("crowded"), {"catalog_loads": catalog, "station_status_raw": raw})
+
+
+def test_nearest_bikes_in_crowds(spark, crowded_dir):
+    expected = run_plain_sql(plain_sql("nearest_bike_station"), crowded_dir)
+    assert_same_table(queries.nearest_bike_station(spark, crowded_dir), expected)
+
+
+def test_areas_in_crowds(spark, crowded_dir):
+    health = Star.read(spark, crowded_dir).health.where("health_status <> 'HEALTHY'")
+    unvisited = {row[0]: row[1:] for row in values(health, "station_id", "latitude", "longitude")}
+    expected = []
+    while unvisited:
+        first = min(unvisited)
+        area = [(first, unvisited.pop(first))]
+        for _, point in area:
+            area += [(other, unvisited.pop(other)) for other in [*unvisited] if metres(point, unvisited[other]) <= 500]
+        expected += [(station, first, len(area)) for station, _ in area]
+    found = queries.problem_areas(spark, crowded_dir)
+    assert values(found, "station_id", "area_id", "area_stations") == sorted(expected)
+
+
+def test_a_crowd_is_counted_in_groups_and_not_in_pairs(spark):
+    crowd = spark.range(3000).selectExpr("id", "20 + id % 50 * 4e-6 AS latitude", "30 + id div 50 * 4e-6 AS longitude")
+    assert widening_radii(crowd, 500)[0] < 10
+    ((groups, offers),) = values(offers_in_reach(crowd, crowd, 500, [], ["id"]), "count(*)", "sum(other_size)")
+    assert offers == 3000**2
+    assert groups < offers / 10
+
+
+@pytest.mark.parametrize("data", ["sample_dir", "crowded_dir"])
+def test_donor_pairs_of_a_whole_network(spark, request, data):
+    data_dir = request.getfixturevalue(data)
+    stations = values(Star.read(spark, data_dir).health, "station_id", "latitude", "longitude", "health_status")
+    assert values(queries.rebalancing_pairs(spark, data_dir)) == expected_pairs(stations)
 
 
 def checked_tours(plan, surplus, truck):

@@ -5,12 +5,17 @@ import re
 import pytest
 
 from fleetmart.catalogue import all_queries
-from fleetmart.functions.instants import DAY, MINUTE
+from fleetmart.functions.instants import DAY, HOUR, MINUTE
 from fleetmart.ingest.status import RawStatus
+from fleetmart.models.facts import availability_facts
+from fleetmart.models.marts import system_hourly
+from fleetmart.models.star import Star
+from fleetmart.models.status import station_status
 from fleetmart.operators import dedup, sizes
 from fleetmart.operators.latest import later_than
 from fleetmart.operators.lookup import lookup
 from fleetmart.sources.documents import stream_documents
+from fleetmart.sources.locations import materialize
 from tests.builders import at, envelope, report, values
 
 ROWS = 600_000
@@ -33,6 +38,10 @@ def lopsided(awkward_spark):
     return awkward_spark.range(ROWS).selectExpr(*columns)
 
 
+def count_shuffles(plan):
+    return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
+
+
 def largest_share(rows):
     counts = values(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
     return max(counts) / sum(counts)
@@ -47,15 +56,20 @@ def largest_share(rows):
         ("state_episodes", 2),
         ("frozen_reports", 2),
         ("rush_hour_shortages", 2),
-        ("peak_hours", 6),
     ],
 )
 def test_queries_stay_in_the_jvm_within_their_shuffles(spark, sample_dir, plan_of, name, shuffles):
     plan = plan_of(all_queries()[name](spark, sample_dir))
-    assert len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE)) == shuffles
+    assert count_shuffles(plan) == shuffles
     assert not re.search("Python|Pandas|Cartesian|NestedLoop", plan)
 
 
+def test_the_hourly_mart_counts_distinct_stations_without_another_shuffle(spark, sample_dir, plan_of):
+    star = Star.read(spark, sample_dir)
+    facts = availability_facts(station_status(star.sources.raw, slice_width=HOUR), materialize(star.stations, "test"))
+    assert count_shuffles(plan_of(system_hourly(facts))) == 2
+
+
 def test_each_document_is_parsed_once(spark, sample_dir, plan_of):
     assert plan_of(all_queries()["flatten_status"](spark, sample_dir)).count("parseJson") == 1
 
