@@ -92,7 +92,7 @@ def build_models(
 
 
 def check_stored(warehouse: Warehouse, table: Table) -> Verdict:
-    """Judge the whole of a stored model.
+    """Run a stored model's checks over all its rows.
 
     For status and facts the findings are kept by day, so only days that have been rewritten are read.
     """

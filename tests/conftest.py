@@ -13,9 +13,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "6g",
-        # Tiny jobs run faster with small memory pages and without the optimizing compiler.
+        # Thousands of tiny jobs need small memory pages and much room for generated code.
         "spark.buffer.pageSize": "1m",
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = start_session("local[*]", settings)
