@@ -1,0 +1,31 @@
+"""A Bloom filter kept as a table, which thins the large side of a join before its shuffle."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetmart.functions.expressions import named
+
+# 64 million bits: with five million members, about one stranger in a hundred is a suspect.
+CELLS = 2**20
+
+
+class Sieve:
+    """Knows which values of `key`, an SQL expression for a 64-bit hash, cannot be among `members`.
+
+    What it broadcasts has at most `cells` rows of two numbers, however many members there are. An overfull
+    sieve clears fewer rows, but never a wrong one.
+    """
+
+    def __init__(self, members: DataFrame, key: str, cells: int = CELLS) -> None:
+        bits = " | ".join(f"shiftleft(1L, int(shiftright({key}, {shift}) & 63))" for shift in (40, 46, 52, 58))
+        cell = f"pmod({key}, {cells}L)"
+        self._cells = F.broadcast(members.groupBy(*named(_cell=cell)).agg(*named(_bits=f"bit_or({bits})")))
+        self._is_suspect = F.expr(f"{cell} = _cell AND ({bits}) & ~_bits = 0")
+
+    def suspects(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key may be a member's."""
+        return rows.join(self._cells, self._is_suspect, "semi")
+
+    def cleared(self, rows: DataFrame) -> DataFrame:
+        """All other rows."""
+        return rows.join(self._cells, self._is_suspect, "anti")
