@@ -5,7 +5,7 @@ lower case, so one query serves a pattern whether or not it ignores case.
 """
 
 import re
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from re import _parser as syntax
@@ -79,7 +79,7 @@ class TrigramIndex:
 def _sequence_query(nodes: Iterable[tuple]) -> Query:
     """Spell out stretches of a pattern for as long as the spellings stay few. Each stretch is mandatory."""
     parts, stretch = [], {b""}
-    for node in nodes:
+    for node in _unrolled(nodes):
         spellings = _spellings(node)
         if longer := _concatenated([stretch, spellings]):
             stretch = longer
@@ -89,14 +89,24 @@ def _sequence_query(nodes: Iterable[tuple]) -> Query:
     return AllOf(frozenset([*parts, _one_of(stretch)]) - {ANY_TEXT})
 
 
+def _unrolled(nodes: Iterable[tuple]) -> Iterator[tuple]:
+    """The nodes with the first mandatory rounds of each repeat written out, and the other rounds made optional."""
+    for node in nodes:
+        match node:
+            case syntax.MAX_REPEAT | syntax.MIN_REPEAT, (least, most, body):
+                rounds = min(least, 3)
+                yield from _unrolled(list(body) * rounds)
+                yield syntax.MAX_REPEAT, (0, most - rounds, body)
+            case _:
+                yield node
+
+
 def _inner_query(node: tuple) -> Query:
     match node:
         case syntax.SUBPATTERN, (_, flags, _, body) if not flags & re.UNICODE:
             return _sequence_query(body)
         case syntax.BRANCH, (_, alternatives):
             return _any_of(map(_sequence_query, alternatives))
-        case syntax.MAX_REPEAT | syntax.MIN_REPEAT, (least, _, body):
-            return _sequence_query(list(body) * min(least, 3))
     return ANY_TEXT
 
 
