@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, VariantType
 
 from fleetmart.functions.expressions import listed, named, over, quoted
 from fleetmart.llm.corpus import WHOLE_ROW, shuffle_partitions
@@ -28,8 +27,8 @@ def assign_shards(
 
     Shards differ by one row at most, and any stretch of slots holds the values of `stratum` in nearly their
     overall proportion. Null is a stratum like any other. The shuffle hashes `seed` and the columns `key`, so
-    it does not depend on partitioning. Rows that tie there are ordered by their values, and repeated rows get
-    slots of their own. With fewer rows than shards, some shards stay empty.
+    it does not depend on partitioning. Rows that tie there are ordered by their other values, and repeated rows
+    get slots of their own. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -42,7 +41,7 @@ def assign_shards(
     strata = blocks.where("rows_before = 0")
     total = strata.selectExpr("coalesce(sum(size), 1)").first()[0]
 
-    shuffled = over(["stratum", "block"], ", ".join(["draw", *_orderable_values(rows)]))
+    shuffled = over(["stratum", "block"], "draw, xxhash64(string(row))")
     ranked = drawn.join(blocks, ["stratum", "block"]).select(
         "row", "stratum", "size", *named(rank=f"rows_before + row_number() {shuffled} - 1")
     )
@@ -91,12 +90,3 @@ def _with_rows_before(counts: DataFrame, keys: Sequence[str], order: str) -> Dat
     return counts.select(
         "*", *named(rows_before=f"sum(count) {over(keys, order)} - count", size=f"sum(count) {over(keys)}")
     )
-
-
-def _orderable_values(rows: DataFrame) -> list[str]:
-    """Every column of the packed `row`, as text where its type has no order."""
-    values = {f"row.{quoted(field.name)}": field.dataType for field in rows.schema}
-    return [
-        value if isinstance(kind, AtomicType) and not isinstance(kind, VariantType) else f"string({value})"
-        for value, kind in values.items()
-    ]
