@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import named, text
-from fleetmart.llm.sieve import Sieve
+from fleetmart.operators.sieve import Sieve
 from fleetmart.operators.sizes import fits_broadcast
 from fleetmart.session import apply_defaults
 from fleetmart.sources.locations import Location, materialize

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import named
 from fleetmart.llm.corpus import IDENTITY, WORDS, attach, identified, without
-from fleetmart.llm.sieve import CELLS, Sieve
+from fleetmart.operators.sieve import CELLS, Sieve
 from fleetmart.sources.locations import materialize
 
 # Unites windows that are sorted by their start wherever they touch.

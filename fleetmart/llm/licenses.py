@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import named, text
 from fleetmart.llm.corpus import IDENTITY, IDENTITY_HASH, TEXT, attach, identified
-from fleetmart.llm.sieve import Sieve
+from fleetmart.operators.sieve import Sieve
 from fleetmart.sources.locations import materialize
 
 # Words are what ASCII characters other than letters and digits separate, with A-Z in lower case.

@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from fleetmart.functions.expressions import named, over
 from fleetmart.llm import darts
 from fleetmart.llm.corpus import IDENTITY, TEXT, WHOLE_ROW, WORDS, attach, identified, without
-from fleetmart.llm.sieve import Sieve
 from fleetmart.operators.graphs import connected_components
+from fleetmart.operators.sieve import Sieve
 from fleetmart.sources.locations import materialize
 
 _DIGEST = f"unhex(md5({TEXT}))"
