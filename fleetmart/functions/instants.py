@@ -9,9 +9,8 @@ MINUTE = timedelta(minutes=1)
 HOUR = timedelta(hours=1)
 DAY = timedelta(days=1)
 
-# The extended ISO 8601 form: a date and a time of day, then an offset.
-_ISO_CLOCK = r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d([.,]\d+)?)?"
-_ISO_OFFSET = r"(Z|[+-]\d\d(:?\d\d)?)"
+# An ISO 8601 calendar date and time of day, with or without separators, and then an offset.
+_ISO_TIME = r"^(\d{4})-?(\d\d)-?(\d\d)[T ](\d\d)(?::?(\d\d)(?::?(\d\d)(?:[.,](\d+))?)?)?(Z|[+-]\d\d(?::?\d\d)?)?\z"
 
 
 def micros(span: timedelta) -> int:
@@ -91,10 +90,9 @@ def format_iso(time: str) -> str:
 def parse_iso(value: str) -> str:
     """The instant that ISO 8601 text names, or null. A time without offset is taken as UTC.
 
-    The pattern comes first because a plain cast also accepts a bare year or a bare time of day.
+    The pattern comes first because a plain cast also accepts a bare year or a bare time of day. The cast in
+    turn needs the extended form, with minutes, seconds and offset filled in.
     """
-    with_seconds = rf"regexp_replace(replace({value}, ',', '.'), r'^(.{{16}})(?!:)', '$1:00')"
-    return rf"""try_cast(CASE
-        WHEN {value} RLIKE r'^{_ISO_CLOCK}{_ISO_OFFSET}\z' THEN {with_seconds}
-        WHEN {value} RLIKE r'^{_ISO_CLOCK}\z' THEN concat({with_seconds}, 'Z')
-    END AS TIMESTAMP)"""
+    extended = f"regexp_replace({value}, r'{_ISO_TIME}', '$1-$2-$3T$4:$5:$6.$7$8')"
+    filled = rf"regexp_replace(regexp_replace({extended}, r'(?<=[:.])(?!\d)', '00'), r'\.\d+$', '$0Z')"
+    return f"try_cast(if({value} RLIKE r'{_ISO_TIME}', {filled}, NULL) AS TIMESTAMP)"

@@ -9,6 +9,7 @@ Taking a container out of a variant copies all of it, so values are reached by p
 
 from collections.abc import Mapping, Sequence
 from enum import Enum, auto
+from secrets import token_hex
 
 from fleetmart.functions.expressions import text
 
@@ -40,6 +41,9 @@ _READINGS = {
 # Containers can be measured without a copy by reading their content as structs without fields.
 _OUTLINES = {Kind.OBJECT: "MAP<STRING, STRUCT<>>", Kind.ARRAY: "ARRAY<STRUCT<>>"}
 
+# Drawn anew by every process and never stored, so no text can bring it along.
+_END_MARK = token_hex(16)
+
 
 def parse_object(source: str) -> str:
     """The text `source` as a document if all of it is one JSON object, else null.
@@ -47,8 +51,8 @@ def parse_object(source: str) -> str:
     Spark's parser stops after the first value and ignores the rest. Putting the text into an array
     before an end mark makes trailing garbage a syntax error.
     """
-    wrapped = f"""try_parse_json(concat('[', {source}, ',"end of text"]'))"""
-    is_whole = "try_variant_get(parsed, '$[1]', 'STRING') = 'end of text' AND try_variant_get(parsed, '$[2]') IS NULL"
+    wrapped = f"""try_parse_json(concat('[', {source}, ',"{_END_MARK}"]'))"""
+    is_whole = f"try_variant_get(parsed, '$[1]', 'STRING') = '{_END_MARK}'"
     is_object = f"{size_at('parsed', (), Kind.OBJECT)} IS NOT NULL"
     return f"transform(array({wrapped}), parsed -> if({is_whole} AND {is_object}, parsed, NULL))[0]"
 

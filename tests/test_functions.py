@@ -96,6 +96,7 @@ def test_only_iso_times_are_read(awkward_spark):
         "2025-03-02T19:00:00,5-0500": at(seconds=0.5),
         "2025-03-03T01:00:00.123456789+01": at(microseconds=123_456),
         **dict.fromkeys(["", "2025", "2025-03-03", "12:00:00", "now"]),
+        **dict.fromkeys(["20250303T120000Z", "2025-03-03T12+00:00", "20250303T1330+0130", "20250303T12"], at(12)),
         **dict.fromkeys(["2025-13-03T00:00:00Z", "2025-03-03T00:00:00Z\n"]),
     }
     texts = frame(awkward_spark, "value string", [(value,) for value in expected])
@@ -106,6 +107,7 @@ def test_only_one_whole_json_object_parses(spark):
     valid = ["{}", ' {"a": 1}\n', '{"a": 1, "a": 2}']
     # Made up and corrupted on purpose.
     invalid = ["", "[]", "1", "null", '"{}"', '{"a": 1', "{} x", "{}{}", "{},{}", "{}]", "{'a': 1}", '{"a": NaN}']
+    invalid += ['{},"end of text"] junk', '{},"end of text"]']
     texts = frame(spark, "value string", [(value,) for value in valid + invalid])
     assert values(texts.where(f"{parse_object('value')} IS NOT NULL"), "value") == sorted(valid)
 
