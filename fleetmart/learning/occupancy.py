@@ -13,6 +13,7 @@ from fleetmart.functions.instants import EPOCH, HOUR, instant, period_number, pe
 from fleetmart.learning.backtest import Backtest, fit_probability, fit_value, risk_quality
 from fleetmart.models.status import LOCAL_ZONE, newest_status, with_fill_rate
 from fleetmart.operators.latest import greatest_time
+from fleetmart.quality.suite import MAX_DOCKS
 from fleetmart.sources.locations import materialize
 
 HORIZON_HOURS = 3
@@ -51,7 +52,7 @@ def forecast_fill(raw: DataFrame) -> Backtest:
 
 def predict_emptying(raw: DataFrame) -> Backtest:
     """For the test period, the risk that a station which still has bikes is empty three hours later."""
-    measures = named(empty="double(is_empty)", bikes="double(least(greatest(num_bikes_available, 0), 100))")
+    measures = named(empty="double(is_empty)", bikes=f"double(least(greatest(num_bikes_available, 0), {MAX_DOCKS}))")
     readings = _readings(raw).where("is_empty IS NOT NULL").select("*", *measures)
     examples = _examples(readings, habits={"empty": 0.05, "bikes": 10}, carried=["is_empty", "num_bikes_available"])
     at_risk = examples.where("NOT origin.is_empty")

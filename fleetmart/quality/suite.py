@@ -29,7 +29,8 @@ from fleetmart.operators.checks import (
 REQUIRED_STATUS = not_null(*KEY, "num_bikes_available", "num_docks_available", "is_operational")
 COUNTS_NOT_NEGATIVE = [in_range("num_bikes_available", low=0), in_range("num_docks_available", low=0)]
 # A station that is switched off reports no docks and an old clock, so these bounds do not apply to it.
-DOCK_TOTAL = in_range("total_docks", 1, 200, where="is_operational")
+MAX_DOCKS = 200
+DOCK_TOTAL = in_range("total_docks", 1, MAX_DOCKS, where="is_operational")
 REPORT_LAG = in_range("report_lag_seconds", -60, 86_400, where="is_operational", severity=WARN)
 NO_DRIFT = Check("_rescued_data", "schema_drift", "_rescued_data IS NOT NULL")
 FILL_RATE = in_range("bike_fill_rate", 0, 1)
