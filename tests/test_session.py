@@ -5,15 +5,16 @@ from fleetmart.session import apply_defaults, side_by_side, standard_timestamps
 from fleetmart.sources.tables import Table
 
 ENCODING = "spark.sql.parquet.outputTimestampType"
+SKEW_SPLITTING = "spark.sql.adaptive.forceOptimizeSkewedJoin"
 
 
 def test_the_owners_settings_are_respected(spark):
     session = spark.newSession()
-    session.conf.set("spark.sql.files.openCostInBytes", "1m")
+    session.conf.set(SKEW_SPLITTING, "false")
     session.conf.set(ENCODING, "INT96")
     with standard_timestamps(apply_defaults(session)):
         assert session.conf.get(ENCODING) == "INT96"
-    assert (session.conf.get("spark.sql.files.openCostInBytes"), session.conf.get(ENCODING, None)) == ("1m", "INT96")
+    assert (session.conf.get(SKEW_SPLITTING), session.conf.get(ENCODING, None)) == ("false", "INT96")
 
 
 def test_the_timestamp_encoding_is_handed_back_after_the_last_write(spark):
