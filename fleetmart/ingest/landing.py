@@ -1,5 +1,7 @@
 """The landing folder: every fetched response, unchanged, so that it can be parsed again at any time."""
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import named
@@ -7,38 +9,105 @@ from fleetmart.functions.instants import format_iso, utc_date
 from fleetmart.functions.json_values import parse_object
 from fleetmart.ingest.feeds import Feed
 from fleetmart.operators.dedup import keep_greatest
-from fleetmart.operators.latest import distinct_days
-from fleetmart.operators.merge import unmatched
+from fleetmart.operators.merge import same_values, unmatched
 from fleetmart.session import apply_defaults
 from fleetmart.sources.documents import read_documents, stream_documents
-from fleetmart.sources.locations import Location
+from fleetmart.sources.locations import Location, materialize
 
 _FOLDERS = ("outcome", "feed", "dt")
+_POLL = ("feed", "captured_at", "source_url", "poll_id")
 _IDENTITY = ("feed", "captured_at", "source_url", "failed_poll_id")
 _PAYLOAD_MARK = ',"payload":'
+# What Spark writes in a folder's name for an empty value.
+_UNNAMED = "__HIVE_DEFAULT_PARTITION__"
+
+
+class Inbox:
+    """Envelopes that a poller files itself as `<feed>/dt=<UTC date>/<name>.json`, one per file."""
+
+    whole_files = True
+
+    def __init__(self, location: Location):
+        self.location = location
+
+    def newest_day(self, feed: Feed) -> DataFrame:
+        """The documents in a feed's last day folder, which holds its newest capture."""
+        folder = self.folder(feed)
+        days = [name for name in folder.names() if name.startswith("dt=")]
+        return read_documents(folder / max(days) if days else folder, self.whole_files)
+
+    def stream(self, feed: Feed) -> DataFrame:
+        """A feed's documents as a stream."""
+        return stream_documents(self.folder(feed), self.whole_files)
+
+    def folder(self, feed: Feed) -> Location:
+        """Where a feed's documents lie."""
+        return self.location / feed.name
 
 
-class Landing:
-    """Envelopes filed as `outcome=landed/feed=<feed>/dt=<UTC date>/`, one per line.
+class Landing(Inbox):
+    """Envelopes made from polls and filed as `outcome=landed/feed=<feed>/dt=<UTC date>/`, one per line.
 
     Many documents share a file, as a file per poll would swamp the file system. A poll whose payload is
     no JSON object goes to `outcome=rejected` instead, with its id and its payload as quoted text.
     """
 
-    def __init__(self, location: Location):
-        self.location = location
+    whole_files = False
 
     def land(self, polls: DataFrame) -> None:
         """File the polls that are not there yet. Of valid polls for one feed, time and URL, the last counts.
 
-        Files are only ever added, so after a stop the same call lands just what is missing.
+        The keys of handled polls are kept in a ledger, so a table that accumulates polls has only its new
+        payloads parsed. Files are only ever added, and the ledger is written last, so after a stop the same
+        call lands just what is missing.
         """
-        apply_defaults(polls.sparkSession)
+        spark, ledger, keys = apply_defaults(polls.sparkSession), self.location / "ledger", polls.select(*_POLL)
+        if ledger.exists():
+            keys = materialize(unmatched(keys, spark.read.schema(keys.schema).parquet(ledger.path), _POLL), "polls")
+            if keys.isEmpty():
+                return
+            # Ids usually grow, and then this bound lets the scan skip the old payloads.
+            (least_id,) = keys.selectExpr("coalesce(min(poll_id), 0)").first()
+            recent = polls.where(f"poll_id IS NULL OR poll_id >= {least_id}").alias("poll")
+            polls = recent.join(keys.alias("new"), same_values("poll", "new", _POLL), "left_semi")
+        self._file(polls, self._folders_of(keys))
+        keys.hint("rebalance").write.mode("append").parquet(ledger.path)
+
+    def landed(self) -> DataFrame:
+        """One row per landed document: `feed`, `dt`, `captured_at`, `source_url` and the `payload` text."""
+        return self._read(self.location.glob("outcome=landed/feed=*/dt=*")).drop("failed_poll_id")
+
+    def rejected(self) -> DataFrame:
+        """One row per poll that could not be landed, with its `poll_id` and its payload as fetched."""
+        return self._read(self.location.glob("outcome=rejected/feed=*/dt=*")).selectExpr(
+            "failed_poll_id AS poll_id", "feed", "captured_at", "source_url", "string(parse_json(payload)) AS payload"
+        )
+
+    def folder(self, feed: Feed) -> Location:
+        """Where a feed's documents lie."""
+        return self.location / "outcome=landed" / f"feed={feed.name}"
+
+    def _folders_of(self, polls: DataFrame) -> list[str]:
+        """The existing folders for the feeds and days of some polls. Feeds and the calendar bound their number."""
+        feeds = self.location.glob("outcome=*/feed=*")
+        if not feeds:
+            return []
+        feed = f"coalesce(nullif(feed, ''), '{_UNNAMED}')"
+        day = f"coalesce(string({utc_date('captured_at')}), '{_UNNAMED}')"
+        folders = [
+            Location(self.location.spark, path) / f"dt={wanted_day}"
+            for wanted_feed, wanted_day in polls.selectExpr(feed, day).distinct().collect()
+            for path in feeds
+            if unquote(path.rpartition("/feed=")[2]) == wanted_feed
+        ]
+        return [folder.path for folder in folders if folder.exists()]
+
+    def _file(self, polls: DataFrame, folders: list[str]) -> None:
+        """Judge the polls, and add those that `folders` do not hold yet."""
         judged = polls.select("*", *named(failed_poll_id=f"if({parse_object('payload')} IS NULL, poll_id, NULL)"))
         new = keep_greatest(judged, _IDENTITY, ["poll_id"])
-        if self.location.exists():
-            days = ",".join(distinct_days(polls, "captured_at"))
-            new = unmatched(new, self._read("*", f"{{{days}}}"), _IDENTITY)
+        if folders:
+            new = unmatched(new, materialize(self._read(folders).select(*_IDENTITY), "landed"), _IDENTITY)
         header = f"to_json(struct({format_iso('captured_at')} AS captured_at, source_url, failed_poll_id))"
         # In valid JSON a line break can only be white space, so a blank in its place changes no value.
         payload = r"""if(failed_poll_id IS NULL,
@@ -52,35 +121,10 @@ class Landing:
                 value=f"concat(trim(TRAILING '}}' FROM {header}), '{_PAYLOAD_MARK}', {payload}, '}}')",
             ),
         )
-        lines.write.mode("append").partitionBy(*_FOLDERS).text(self.location.path)
-
-    def landed(self) -> DataFrame:
-        """One row per landed document: `feed`, `dt`, `captured_at`, `source_url` and the `payload` text."""
-        return self._read("landed").drop("failed_poll_id")
-
-    def rejected(self) -> DataFrame:
-        """One row per poll that could not be landed, with its `poll_id` and its payload as fetched."""
-        return self._read("rejected").selectExpr(
-            "failed_poll_id AS poll_id", "feed", "captured_at", "source_url", "string(parse_json(payload)) AS payload"
-        )
-
-    def newest_day(self, feed: Feed) -> DataFrame:
-        """The documents in a feed's last day folder, which holds its newest capture."""
-        folder = self.folder(feed)
-        days = [name for name in folder.names() if name.startswith("dt=")]
-        return read_documents(folder / max(days) if days else folder)
-
-    def stream(self, feed: Feed) -> DataFrame:
-        """A feed's documents as a stream."""
-        return stream_documents(self.folder(feed))
-
-    def folder(self, feed: Feed) -> Location:
-        """Where a feed's documents lie."""
-        return self.location / "outcome=landed" / f"feed={feed.name}"
+        lines.hint("rebalance", *_FOLDERS).write.mode("append").partitionBy(*_FOLDERS).text(self.location.path)
 
-    def _read(self, outcome: str, days: str = "*") -> DataFrame:
-        """Split the lines in matching folders at the payload, which `land` writes last, without parsing it."""
-        folders = self.location.glob(f"outcome={outcome}/feed=*/dt={days}")
+    def _read(self, folders: list[str]) -> DataFrame:
+        """Split the lines in some folders at the payload, which `land` writes last, without parsing it."""
         if folders:
             reader = self.location.spark.read.schema("value string, outcome string, feed string, dt date")
             lines = reader.option("basePath", self.location.path).text(folders)

@@ -13,7 +13,7 @@ from fleetmart.ingest.status import RawStatus, parse_with_rescue
 from fleetmart.models.dimensions import STATION_VERSIONING
 from fleetmart.session import side_by_side
 from fleetmart.sources.inputs import read_input, stream_input
-from fleetmart.sources.locations import scratch
+from fleetmart.sources.locations import materialize, scratch
 from fleetmart.sources.tables import Table
 
 
@@ -77,7 +77,8 @@ def catalog_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the station history from the landed documents, with captures that no table ever held."""
-    return Table(scratch(spark, "history")).replace(STATION_VERSIONING.build(flatten_catalog(spark, data_dir)))
+    loads = materialize(flatten_catalog(spark, data_dir), "loads")
+    return Table(scratch(spark, "history")).replace(STATION_VERSIONING.build(loads))
 
 
 def _catalog_files(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

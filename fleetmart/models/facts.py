@@ -1,16 +1,18 @@
 """The availability facts: each observation with the station version on record when it was made."""
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 
-from fleetmart.functions.instants import utc_date, utc_hour
+from fleetmart.functions.instants import instant, utc_date, utc_hour
 from fleetmart.models.dimensions import UNKNOWN_KEY, UNKNOWN_REGION
-from fleetmart.models.status import with_fill_rate
+from fleetmart.models.status import station_status, status_for_lookup, with_fill_rate
 from fleetmart.operators.lookup import point_in_time_join
-from fleetmart.operators.sizes import fits_broadcast
+from fleetmart.operators.sizes import fits_broadcast, measured
 
 _FALLBACKS = {"station_key": UNKNOWN_KEY, **UNKNOWN_REGION}
+_DESCRIPTION = ("station_key", "region_id", "region_name", "capacity")
 
 
 def with_station_version(observations: DataFrame, stations: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -18,14 +20,14 @@ def with_station_version(observations: DataFrame, stations: DataFrame, columns:
 
     Stations that were never listed, are retired or lie between versions fall to the unknown member.
     """
-    versions = stations.where("version_number > 0").select("station_id", "valid_from", "valid_to", *columns)
+    versions = _versions(stations, columns)
     matched = point_in_time_join(observations, versions, ["station_id"], "captured_at").drop("valid_from", "valid_to")
     return matched.fillna({name: value for name, value in _FALLBACKS.items() if name in columns})
 
 
 def availability_facts(status: DataFrame, stations: DataFrame) -> DataFrame:
     """One fact per status row, with its UTC date and hour, its fill rate and its station version."""
-    described = with_station_version(status, stations, ["station_key", "region_id", "region_name", "capacity"])
+    described = with_station_version(status, stations, _DESCRIPTION)
     return with_fill_rate(described).selectExpr(
         "captured_at",
         f"{utc_date('captured_at')} AS capture_date",
@@ -47,10 +49,32 @@ def availability_facts(status: DataFrame, stations: DataFrame) -> DataFrame:
     )
 
 
-def facts_in_time_ranges(status: DataFrame, stations: DataFrame) -> DataFrame:
-    """The facts of status rows that lie in ranges of time, still arranged so for writing.
+def facts_of_raw(raw: DataFrame, stations: DataFrame, slice_width: timedelta | None = None) -> DataFrame:
+    """The facts of raw rows, in one shuffle whatever the size of the dimension.
 
-    A broadcast join leaves rows where they are. Only a dimension beyond that size costs a new shuffle.
+    If that is broadcast, work per station and period of `slice_width` can follow without another. Otherwise
+    deduplication shares its shuffle with the join.
     """
+    status = station_status(raw, slice_width) if _is_broadcast(stations) else status_for_lookup(raw)
+    return availability_facts(status, stations)
+
+
+def facts_in_time_ranges(status: DataFrame, stations: DataFrame, cutoff: datetime | None = None) -> DataFrame:
+    """The facts of status rows after `cutoff` that lie in ranges of time, still arranged so for writing.
+
+    A broadcast join leaves rows where they are. Only if even the versions still valid after the cutoff are
+    beyond that size are the rows shuffled, for the join and again for the write.
+    """
+    if cutoff and not _is_broadcast(stations):
+        recent = stations.where(f"valid_to IS NULL OR valid_to > {instant(cutoff)}")
+        stations = measured(recent.select("version_number", *_versions(stations, _DESCRIPTION).columns))
     facts = availability_facts(status, stations)
-    return facts if fits_broadcast(stations) else facts.hint("rebalance", "capture_date")
+    return facts if _is_broadcast(stations) else facts.hint("rebalance", "capture_date")
+
+
+def _versions(stations: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return stations.where("version_number > 0").select("station_id", "valid_from", "valid_to", *columns)
+
+
+def _is_broadcast(stations: DataFrame) -> bool:
+    return fits_broadcast(_versions(stations, _DESCRIPTION))

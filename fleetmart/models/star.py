@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.instants import HOUR, instant
 from fleetmart.models.dimensions import STATION_VERSIONING, region_dimension, station_dimension
-from fleetmart.models.facts import availability_facts
+from fleetmart.models.facts import facts_of_raw
 from fleetmart.models.marts import station_health, system_hourly
 from fleetmart.models.status import station_status, with_fill_rate
 from fleetmart.operators.sizes import measured
@@ -97,12 +97,12 @@ class Star:
     @cached_property
     def facts(self) -> DataFrame:
         """The availability facts."""
-        return availability_facts(self.status, self.stations)
+        return facts_of_raw(self.sources.raw, self.stations)
 
     @cached_property
     def hourly(self) -> DataFrame:
         """The hourly occupancy mart. Its distinct stations are counted where deduplication left them."""
-        return system_hourly(availability_facts(station_status(self.sources.raw, slice_width=HOUR), self.stations))
+        return system_hourly(facts_of_raw(self.sources.raw, self.stations, slice_width=HOUR))
 
     @cached_property
     def health(self) -> DataFrame:
@@ -115,7 +115,7 @@ class Star:
         The station dimension and the facts feed several others, so they are computed once, right away.
         """
         stations = materialize(self.stations, "stations")
-        facts = materialize(availability_facts(self.status, stations), "facts")
+        facts = materialize(facts_of_raw(self.sources.raw, stations), "facts")
         return {
             "dim_region": self.regions,
             "dim_station": stations,

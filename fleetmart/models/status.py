@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from fleetmart.functions.expressions import named
 from fleetmart.functions.json_values import Kind, field_at, parse_object
 from fleetmart.functions.ratios import rounded_ratio
-from fleetmart.operators.dedup import dedup_in_slices, dedup_in_time_ranges, keep_greatest
+from fleetmart.operators.dedup import dedup_for_lookup, dedup_in_slices, dedup_in_time_ranges, keep_greatest
 
 KEY = ("station_id", "captured_at")
 COUNTERS = (
@@ -89,6 +89,11 @@ def status_in_time_ranges(raw: DataFrame) -> DataFrame:
     return type_status(dedup_in_time_ranges(raw, ["station_id"], "captured_at", PRECEDENCE))
 
 
+def status_for_lookup(raw: DataFrame) -> DataFrame:
+    """The same rows as `station_status`, arranged to be joined by station without another shuffle."""
+    return type_status(dedup_for_lookup(raw, ["station_id"], "captured_at", PRECEDENCE))
+
+
 def newest_status(raw: DataFrame, **periods: str) -> DataFrame:
     """Each station's newest status row per period; `periods` are SQL and become columns.
 

@@ -1,18 +1,20 @@
 """Keeping one row per key: the greatest by the `order` columns, nulls lowest. Null is a key like any other.
 
 Deduplication has to shuffle every row. The variants for time series choose that shuffle so that the
-next step needs none of its own. That gives up reducing rows before the shuffle, so they first look for
-a key with a flood of copies, and fall back to `keep_greatest` if there is one.
+next step needs none of its own. That gives up reducing rows before the shuffle, so they first sample the
+key columns for a flood of copies, and fall back to `keep_greatest` if there is one.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import listed, named, over, quoted
-from fleetmart.operators.sequences import SLICE, in_slices
-from fleetmart.operators.sizes import has_hot_key
+from fleetmart.operators.sequences import SLICE, slice_start
+from fleetmart.operators.sizes import is_small
+from fleetmart.operators.skew import Skew, TimeRanges
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -26,15 +28,39 @@ def dedup_in_slices(
     rows: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], width: timedelta | None = None
 ) -> DataFrame:
     """One row per key and time, left partitioned and sorted as the operators in `sequences` need them."""
-    if has_hot_key(rows, [*keys, time]):
-        return keep_greatest(rows, [*keys, time], order)
-    following = f"lead({quoted(time)}) {over([*keys, SLICE], listed([time, *order]))}"
-    marked = in_slices(rows, keys, time, width).select("*", *named(_is_beaten=f"{following} <=> {quoted(time)}"))
-    return marked.where("NOT _is_beaten").drop("_is_beaten", SLICE)
+    skew = _skew(rows, keys, time)
+    rows = skew.noted(rows)
+    return _dedup_in_parts(rows, skew, time, order, {SLICE: slice_start(rows, keys, time, width)})
+
+
+def dedup_for_lookup(rows: DataFrame, keys: Sequence[str], time: str, order: Sequence[str]) -> DataFrame:
+    """One row per key and time, left partitioned as the join with a dimension too large to broadcast needs them."""
+    skew = _skew(rows, keys, time)
+    return _dedup_in_parts(skew.noted(rows), skew, time, order, skew.salt(time))
 
 
 def dedup_in_time_ranges(rows: DataFrame, keys: Sequence[str], time: str, order: Sequence[str]) -> DataFrame:
     """One row per key and time, left in even ranges of time, ready to be written by day."""
-    if has_hot_key(rows, [*keys, time]):
+    ranges = TimeRanges.sampled(rows, keys, time)
+    if ranges.has_flood:
         rows = keep_greatest(rows, [*keys, time], order)
-    return keep_greatest(rows.repartitionByRange(time, *keys), [*keys, time], order)
+    return keep_greatest(ranges.partition(rows, "_range"), [*keys, time, "_range"], order).drop("_range")
+
+
+def _skew(rows: DataFrame, keys: Sequence[str], time: str) -> Skew:
+    return Skew(keys) if is_small(rows) else Skew.sampled(rows, keys, time)
+
+
+def _dedup_in_parts(
+    rows: DataFrame, skew: Skew, time: str, order: Sequence[str], parts: Mapping[str, str]
+) -> DataFrame:
+    """Deduplicate in a shuffle by the keys and by `parts`, SQL on which all copies agree.
+
+    Spark remembers the partitioning by its expressions, so later operators find it without those columns.
+    """
+    if skew.has_flood:
+        return keep_greatest(rows, [*skew.keys, time], order)
+    arranged = rows.repartition(*skew.keys, *map(F.expr, parts.values())).select("*", *named(**parts))
+    following = f"lead({quoted(time)}) {over([*skew.keys, *parts], listed([time, *order]))}"
+    marked = arranged.select("*", *named(_is_beaten=f"{following} <=> {quoted(time)}"))
+    return marked.where("NOT _is_beaten").drop("_is_beaten", *parts)

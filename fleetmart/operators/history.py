@@ -16,7 +16,8 @@ from fleetmart.functions.instants import DAY, EPOCH, instant
 from fleetmart.operators.dedup import keep_greatest
 from fleetmart.operators.merge import same_values
 from fleetmart.operators.sequences import with_next
-from fleetmart.operators.sizes import has_hot_key, measured
+from fleetmart.operators.sizes import measured
+from fleetmart.operators.skew import has_hot_key
 
 
 @dataclass(frozen=True)

@@ -25,12 +25,6 @@ def greatest_time(rows: DataFrame, time: str) -> datetime | None:
     return fetch_times(rows, f"max({quoted(time)})")[0]
 
 
-def distinct_days(rows: DataFrame, time: str) -> list[str]:
-    """The ISO dates, in UTC, on which `time` falls. The calendar bounds their number, not the data."""
-    days = rows.selectExpr(f"{utc_date(quoted(time))} AS day").distinct().selectExpr("string(day)")
-    return [day for (day,) in days.collect()]
-
-
 def later_than(rows: DataFrame, time: str, cutoff: datetime | None, day: str | None = None) -> DataFrame:
     """Keep the rows whose `time` is strictly after `cutoff`; all of them without a cutoff.
 

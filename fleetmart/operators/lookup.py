@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import listed, named, quoted
+from fleetmart.operators.sieve import Sieve
 from fleetmart.operators.sizes import fits_broadcast
+from fleetmart.operators.skew import Skew
 from fleetmart.sources.locations import materialize
 
-# A dimension too large to broadcast is copied this often, and each key's rows are dealt among the
-# copies. Adaptive execution splits whatever is still too large.
-SALTS = 32
-
 _VERSIONS_PER_BUCKET = 32
 # A version that stays open is copied to every later bucket, so their number is limited.
 _MAX_BUCKETS = 4096
@@ -23,31 +21,29 @@ def lookup(
 ) -> DataFrame:
     """Add the dimension's other columns to `rows`, null where nothing matches. Null keys never match.
 
-    A small dimension is broadcast. Beyond that size the join is salted by the column `spread_by`,
-    which should vary within a key. `condition` is SQL that a match must also meet.
+    A small dimension is broadcast. Beyond that size, the rows of hot keys are salted by the column
+    `spread_by`, which should vary within a key, and only their dimension rows are copied. `condition` is
+    SQL that a match must also meet.
     """
     added = [f"dimension.{quoted(name)}" for name in dimension.columns if name not in keys]
     if fits_broadcast(dimension):
         dimension = F.broadcast(dimension)
     else:
-        rows = rows.selectExpr("*", f"int(pmod(xxhash64({quoted(spread_by)}), {SALTS})) AS _salt")
-        dimension = dimension.selectExpr("*", f"explode(sequence(0, {SALTS - 1})) AS _salt")
-        keys = [*keys, "_salt"]
+        skew = Skew.of(rows, keys)
+        salt = skew.salt(spread_by)
+        rows, dimension = rows.select("*", *named(**salt)), dimension.select("*", *named(**skew.every_salt()))
+        keys = [*keys, *salt]
     same_key = " AND ".join(f"own.{quoted(key)} = dimension.{quoted(key)}" for key in keys)
     joined = rows.alias("own").join(dimension.alias("dimension"), F.expr(f"{same_key} AND ({condition})"), "left")
     return joined.selectExpr("own.*", *added).drop("_salt")
 
 
 def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop rows whose key is not among the `wanted` rows, if those are few enough to tell without a shuffle.
+    """Drop most rows whose key is not among the `wanted` rows, without shuffling them.
 
-    This only spares later work. Every row of a wanted key stays, and others may.
+    This only spares later work. Every row of a wanted key stays, and of any other key all rows or none.
     """
-    key_hash = named(_key_hash=f"xxhash64({listed(keys)})")
-    hashes = materialize(wanted.select(*key_hash).distinct(), "wanted-keys")
-    if not fits_broadcast(hashes):
-        return rows
-    return rows.select("*", *key_hash).join(F.broadcast(hashes), "_key_hash", "left_semi").drop("_key_hash")
+    return Sieve(wanted, f"xxhash64({listed(keys)})").suspects(rows)
 
 
 def point_in_time_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:

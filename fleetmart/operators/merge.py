@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from fleetmart.functions.expressions import quoted
 from fleetmart.operators.lookup import narrowed_to
@@ -45,10 +45,11 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
 
 
 def widened(stored: StructType, incoming: StructType) -> StructType:
-    """The stored columns followed by the new ones. A column may be added, but never change its type."""
+    """The stored columns followed by the new ones, all nullable. A column may never change its type."""
     for column in incoming:
         if column.name in stored.names:
             old, new = stored[column.name].dataType.simpleString(), column.dataType.simpleString()
             if old != new:
                 raise TypeError(f"{column.name} is stored as {old}, not {new}")
-    return StructType([*stored, *(column for column in incoming if column.name not in stored.names)])
+    columns = [*stored, *(column for column in incoming if column.name not in stored.names)]
+    return StructType([StructField(column.name, column.dataType) for column in columns])

@@ -8,12 +8,13 @@ from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import named, over, quoted
-from fleetmart.functions.instants import longer_than, period_start
+from fleetmart.functions.instants import DAY, longer_than, period_start
 from fleetmart.operators.merge import same_values
 from fleetmart.operators.sizes import slice_width
+from fleetmart.operators.skew import Skew
+from fleetmart.sources.locations import materialize
 
 SLICE = "_slice"
 
@@ -21,17 +22,12 @@ _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
 _BEFORE = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 
 
-def in_slices(rows: DataFrame, keys: Sequence[str], time: str, width: timedelta | None = None) -> DataFrame:
-    """Partition rows by key and time slice, which is added as `SLICE`.
-
-    Spark remembers the partitioning by its expression, so later operators find it without that column.
-    """
-    start = _slice_start(rows, time, width)
-    return rows.repartition(*keys, F.expr(start)).select("*", *named(_slice=start))
-
-
-def _slice_start(rows: DataFrame, time: str, width: timedelta | None) -> str:
-    return period_start(quoted(time), width or slice_width(rows))
+def slice_start(rows: DataFrame, keys: Sequence[str], time: str, width: timedelta | None = None) -> str:
+    """SQL for the start of a row's slice. Without a `width` that is a day, and less only for hot keys."""
+    usual = period_start(quoted(time), width or DAY)
+    if width or (narrow := slice_width(rows)) == DAY:
+        return usual
+    return Skew.of(rows, keys).choose(period_start(quoted(time), narrow), usual)
 
 
 def with_next(rows: DataFrame, keys: Sequence[str], time: str, width: timedelta | None = None) -> DataFrame:
@@ -42,7 +38,7 @@ def with_next(rows: DataFrame, keys: Sequence[str], time: str, width: timedelta
     order, is_last = quoted(time), f"{quoted(f'next_{time}')} IS NULL"
     sources = {f"next_{name}": quoted(name) for name in rows.columns if name not in keys}
     in_slice, in_group = over([*keys, SLICE], order), over([*keys, "_group"], order)
-    linked = rows.select("*", *named(_slice=_slice_start(rows, time, width))).select(
+    linked = rows.select("*", *named(_slice=slice_start(rows, keys, time, width))).select(
         "*",
         *named(**{name: f"lead({source}) {in_slice}" for name, source in sources.items()}),
         *named(_is_first=f"lag({order}) {in_slice} IS NULL"),
@@ -72,7 +68,7 @@ def runs(
     moment = quoted(time)
     single_rows = rows.select(
         *keys,
-        *named(_slice=_slice_start(rows, time, width), state=state),
+        *named(_slice=slice_start(rows, keys, time, width), state=state),
         *named(first_at=moment, last_at=moment, length="1L", next_at="NULL", next_state="NULL"),
     )
     continues = "state <=> _then_state"
@@ -137,6 +133,15 @@ def bridge_gaps(blocks: DataFrame, keys: Sequence[str], max_gap: timedelta) -> D
     return joined.withColumnRenamed("_opened", "first_at")
 
 
+def with_rank(rows: DataFrame, keys: Sequence[str], order: str, name: str) -> DataFrame:
+    """Add `name`: each row's place from 0 within its key by the column `order`, whatever values that takes.
+
+    The ranges come from a sample, so they are written out to be the same for every later step.
+    """
+    ranged = rows.repartitionByRange(*keys, order).select("*", *named(_range="spark_partition_id()"))
+    return with_sum_before(materialize(ranged, "ranges"), keys, order, "_range", "1L", name).drop("_range")
+
+
 def with_sum_before(rows: DataFrame, keys: Sequence[str], order: str, block: str, value: str, name: str) -> DataFrame:
     """Add `name`: the sum of `value` over the key's earlier rows by `order`, 0 for the first.
 

@@ -7,6 +7,8 @@ from fleetmart.functions.expressions import named
 
 # 64 million bits: with five million members, about one stranger in a hundred is a suspect.
 CELLS = 2**20
+# With more members than this, most strangers are.
+CAPACITY = 32 * CELLS
 
 
 class Sieve:

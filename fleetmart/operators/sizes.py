@@ -1,22 +1,18 @@
 """Estimates that choose between plans. Results never depend on them."""
 
-from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 
-from fleetmart.functions.expressions import named
 from fleetmart.functions.instants import DAY, HOUR, MINUTE
 from fleetmart.sources.locations import materialize
 
-# A key with more rows than this should not reach a single task unreduced.
-HOT_KEY_ROWS = 100_000
 # One task could take an input of this size whole, so no key in it can do harm.
 SMALL_INPUT_BYTES = 16 * 2**20
+# Up to this size, one task can take a day of even the hottest key.
+DAILY_SLICES_UP_TO_BYTES = 2**30
 
-_SAMPLED_SHARE = 0.001
 _SLICE_WIDTHS = (DAY, 6 * HOUR, HOUR, 10 * MINUTE, MINUTE)
-_DAILY_SLICES_UP_TO_BYTES = 2**30
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -25,6 +21,16 @@ def input_bytes(rows: DataFrame) -> int:
     return max(int(str(tables.apply(position).stats().sizeInBytes())) for position in range(tables.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether no table behind `rows` exceeds `SMALL_INPUT_BYTES`."""
+    return input_bytes(rows) <= SMALL_INPUT_BYTES
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions the session's owner has chosen for a shuffle."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the optimizer's estimate from the file sizes is within `spark.sql.autoBroadcastJoinThreshold`."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
@@ -39,15 +45,7 @@ def measured(rows: DataFrame) -> DataFrame:
     return rows if fits_broadcast(rows) else materialize(rows, "measured")
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether a sample of the key columns shows a key with more than `HOT_KEY_ROWS` rows."""
-    if input_bytes(rows) <= SMALL_INPUT_BYTES:
-        return False
-    counts = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).agg(*named(sampled="count(*)"))
-    return counts.where(f"sampled > {HOT_KEY_ROWS * _SAMPLED_SHARE}").count() > 0
-
-
 def slice_width(rows: DataFrame) -> timedelta:
-    """How much of one key's history a task should take: a day, narrowing to a minute as the input grows."""
-    widest = DAY * (_DAILY_SLICES_UP_TO_BYTES / max(input_bytes(rows), _DAILY_SLICES_UP_TO_BYTES))
+    """How much of a hot key's history a task should take: a day, narrowing to a minute as the input grows."""
+    widest = DAY * (DAILY_SLICES_UP_TO_BYTES / max(input_bytes(rows), DAILY_SLICES_UP_TO_BYTES))
     return next((width for width in _SLICE_WIDTHS if width <= widest), MINUTE)

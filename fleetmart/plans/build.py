@@ -104,8 +104,8 @@ def check_stored(warehouse: Warehouse, table: Table) -> Verdict:
     day = named(day=period_start("captured_at", DAY))
     rules = repr([(check.fails_when, check.per) for check in checks])
     stored = warehouse.findings[table.name]
-    found = stored.derive(table, lambda rows: findings(rows.select("*", *day), checks, per=["day"]), rules)
-    return Verdict.of(report_findings(table.name, found, checks))
+    stored.derive(table, lambda rows: findings(rows.select("*", *day), checks, per=["day"]), rules)
+    return Verdict.of(report_findings(table.name, stored.read(), checks))
 
 
 def publish_if_valid(sources: Sources, warehouse: Warehouse, label: str) -> Verdict:

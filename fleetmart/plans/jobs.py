@@ -2,6 +2,9 @@
 
 Every stage either takes effect whole or adds only what is missing. A job that was stopped anywhere
 can be started again with the same arguments, and loses and doubles nothing.
+
+What `arrivals` a job takes is either a table of fetched polls, which it lands first, or an `Inbox` that the
+poller fills itself.
 """
 
 from datetime import datetime
@@ -9,7 +12,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from fleetmart.ingest.catalog import replace_catalog
-from fleetmart.ingest.feeds import REGION_FEED, STATION_FEED, STATUS_FEED, of_feeds
+from fleetmart.ingest.feeds import REGION_FEED, STATION_FEED, STATUS_FEED, Feed, of_feeds
+from fleetmart.ingest.landing import Inbox
 from fleetmart.models.dimensions import region_dimension, station_dimension
 from fleetmart.models.events import label_events
 from fleetmart.plans.build import Verdict, build_models
@@ -19,10 +23,9 @@ from fleetmart.quality.suite import check_models
 from fleetmart.session import side_by_side
 
 
-def run_catalog_job(polls: DataFrame, warehouse: Warehouse, clock: datetime) -> None:
+def run_catalog_job(arrivals: DataFrame | Inbox, warehouse: Warehouse, clock: datetime) -> None:
     """The daily job: land the catalog polls, replace both catalog tables, extend history and dimensions."""
-    landing = warehouse.landing
-    landing.land(of_feeds(polls, STATION_FEED, REGION_FEED))
+    landing = _received(arrivals, warehouse, STATION_FEED, REGION_FEED)
 
     def load_stations() -> DataFrame:
         catalog = replace_catalog(warehouse.catalog, landing.newest_day(STATION_FEED), STATION_FEED, clock)
@@ -38,11 +41,10 @@ def run_catalog_job(polls: DataFrame, warehouse: Warehouse, clock: datetime) ->
 
 
 def run_status_job(
-    polls: DataFrame, warehouse: Warehouse, clock: datetime, full_refresh: bool = False
+    arrivals: DataFrame | Inbox, warehouse: Warehouse, clock: datetime, full_refresh: bool = False
 ) -> dict[str, Verdict]:
     """The hourly job: land the status polls, load the unseen documents, then build and check all models."""
-    warehouse.landing.land(of_feeds(polls, STATUS_FEED))
-    warehouse.raw.ingest(warehouse.landing.stream(STATUS_FEED), clock)
+    warehouse.raw.ingest(_received(arrivals, warehouse, STATUS_FEED).stream(STATUS_FEED), clock)
     return build_models(warehouse.sources(), warehouse, clock, full_refresh)
 
 
@@ -51,6 +53,13 @@ def run_event_job(warehouse: Warehouse, full_refresh: bool = False) -> Verdict:
 
     A log never revisits what it has written, so a change of the event rules takes a full refresh.
     """
-    raw_edition = f"raw edition {warehouse.raw.log.current().number}"
-    warehouse.events.append(label_events(warehouse.raw.stream()), full_refresh, source=raw_edition)
+    warehouse.events.append(label_events(warehouse.raw.stream()), full_refresh, source=warehouse.raw.log.origin())
     return Verdict.of(check_models({warehouse.events.name: warehouse.events.read()}))
+
+
+def _received(arrivals: DataFrame | Inbox, warehouse: Warehouse, *feeds: Feed) -> Inbox:
+    """Where the documents of some feeds lie once all arrivals are in."""
+    if isinstance(arrivals, Inbox):
+        return arrivals
+    warehouse.landing.land(of_feeds(arrivals, *feeds))
+    return warehouse.landing

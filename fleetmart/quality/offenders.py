@@ -1,27 +1,18 @@
 """The rows behind a failed check, in the detail that it takes to follow them up."""
 
 from collections.abc import Sequence
-from itertools import chain
 
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import all_labels, listed, named, quoted, text
 from fleetmart.models.dimensions import station_key
-from fleetmart.models.status import (
-    FLAGS,
-    KEY,
-    REPORTED,
-    station_status,
-    status_in_time_ranges,
-    type_status,
-    with_fill_rate,
-)
+from fleetmart.models.status import FLAGS, KEY, PRECEDENCE, REPORTED, status_in_time_ranges, type_status, with_fill_rate
 from fleetmart.operators.checks import Check, accepted_values, any_fails, failed_cells, relationship, unique_combination
+from fleetmart.operators.dedup import keep_greatest
 from fleetmart.operators.lookup import narrowed_to
 from fleetmart.quality import suite
-from fleetmart.session import side_by_side
 from fleetmart.sources.locations import Location
-from fleetmart.sources.tables import DailyTable
+from fleetmart.sources.tables import SplitTable
 
 # The row-level errors that send a status row to quarantine, by the reason recorded for them.
 QUARANTINE_REASONS = {
@@ -41,7 +32,7 @@ def suspect_status(raw: DataFrame, checks: Sequence[Check]) -> DataFrame:
     """
     fails = any_fails(checks)
     suspects = with_fill_rate(type_status(raw)).where(fails)
-    return with_fill_rate(station_status(narrowed_to(raw, suspects, KEY))).where(fails)
+    return with_fill_rate(type_status(keep_greatest(narrowed_to(raw, suspects, KEY), KEY, PRECEDENCE))).where(fails)
 
 
 def missing_values(raw: DataFrame) -> DataFrame:
@@ -71,14 +62,16 @@ def odd_flags(raw: DataFrame) -> DataFrame:
 
 
 def repeated_captures(raw: DataFrame) -> DataFrame:
-    """The station and capture pairs that repeat. More than one of `variants` means that the copies disagree."""
-    copies = narrowed_to(raw, unique_combination(*KEY).offenders(raw), KEY)
+    """The station and capture pairs that repeat. More than one of `variants` means that the copies disagree.
+
+    This is one scan and one shuffle. Each task reduces a flood of copies to its distinct loads and reports first.
+    """
     counts = named(
         occurrences="count(*)",
-        loads="count(DISTINCT _ingested_at)",
-        variants=f"count(DISTINCT struct({listed(REPORTED)}))",
+        loads="bigint(size(collect_set(_ingested_at)))",
+        variants=f"bigint(size(collect_set(string(array({listed(REPORTED)})))))",
     )
-    return copies.groupBy(*KEY).agg(*counts).where("occurrences > 1")
+    return raw.groupBy(*KEY).agg(*counts).where("occurrences > 1")
 
 
 def repeated_version_keys(history: DataFrame) -> DataFrame:
@@ -125,17 +118,10 @@ def catalog_defects(loads: DataFrame) -> DataFrame:
 def quarantine(raw: DataFrame, root: Location) -> tuple[DataFrame, DataFrame]:
     """Split the status table in two under `root`, so that a few bad rows need not block the build.
 
-    Returns the accepted and the quarantined rows as stored. The latter are whole, with their `reasons`.
+    Both are written in one pass and published together. Returns the accepted and the quarantined rows as
+    stored. The latter are whole, with their `reasons`.
     """
     reasons = all_labels({reason: any_fails(checks) for reason, checks in QUARANTINE_REASONS.items()})
-    sound = status_in_time_ranges(raw).where(f"{reasons} = ''")
-    unsound = suspect_status(raw, list(chain(*QUARANTINE_REASONS.values()))).drop("bike_fill_rate")
-    accepted = DailyTable(root / "accepted", "captured_at", prearranged=True)
-    quarantined = DailyTable(root / "quarantined", "captured_at")
-    return tuple(
-        side_by_side(
-            raw.sparkSession,
-            lambda: accepted.replace(sound),
-            lambda: quarantined.replace(unsound.select("*", *named(reasons=reasons))),
-        )
-    )
+    judged = SplitTable(root, "outcome", "if(reasons = '', 'accepted', 'quarantined')", prearranged=True)
+    judged.replace(status_in_time_ranges(raw).select("*", *named(reasons=reasons)))
+    return judged.read_parts(["accepted"]).drop("reasons"), judged.read_parts(["quarantined"])

@@ -92,7 +92,7 @@ def scratch(spark: SparkSession, purpose: str) -> Location:
     """
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not shared:
-        if not spark.sparkContext.master.startswith("local"):
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         shared = tempfile.gettempdir()
     return Location(spark, shared).temporary_child(f"fleetmart-{purpose}")

@@ -1,10 +1,12 @@
 """Append-only tables that a stream fills exactly once."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetmart.operators.merge import widened
 from fleetmart.session import standard_timestamps
 from fleetmart.sources.inputs import MAX_BATCH_BYTES
 from fleetmart.sources.locations import Location, unique_name
@@ -64,7 +66,7 @@ class AppendLog(Stored):
         self.partition_by = partition_by
 
     def append(self, rows: DataFrame, full_refresh: bool = False, source: str = "") -> None:
-        """Add what the stream `rows` has not delivered yet.
+        """Add what the stream `rows` has not delivered yet. New columns widen the table; older rows read null.
 
         A full refresh reads the whole source again into a new table with a new checkpoint. Readers
         keep the old table until the new one is complete. It also happens when `source` names another origin
@@ -72,10 +74,14 @@ class AppendLog(Stored):
         """
         edition = self.current()
         if edition.notes.get("source") == source and not full_refresh:
+            schema = widened(edition.schema, rows.schema)
+            if schema != edition.schema:
+                self.publish(replace(edition, number=edition.number + 1, schema=schema))
             self._fill(edition, rows)
             return
         number = edition.number + 1
-        fresh = Edition(number, rows.schema, {_ROWS: f"{self._new_write(number)}/{_ROWS}"}, {"source": source})
+        parts = {_ROWS: f"{self._new_write(number)}/{_ROWS}"}
+        fresh = Edition(number, rows.schema.toNullable(), parts, {"source": source})
         if edition.number:
             self._fill(fresh, rows)
             self.publish(fresh)
@@ -84,6 +90,10 @@ class AppendLog(Stored):
             self.publish(fresh)
             self._fill(fresh, rows)
 
+    def origin(self) -> str:
+        """A name for these rows as the `source` of another log. Only a full refresh changes it."""
+        return self.current().parts[_ROWS]
+
     def stream(self) -> DataFrame:
         """The table as a stream, for the next table in line."""
         edition = self.current()

@@ -16,15 +16,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from fleetmart.functions.expressions import named, quoted, text
-from fleetmart.functions.instants import utc_date
-from fleetmart.operators.latest import distinct_days, greatest_time
+from fleetmart.functions.instants import utc_date, utc_hour
+from fleetmart.operators.latest import greatest_time
+from fleetmart.operators.lookup import narrowed_to
 from fleetmart.operators.merge import require_unique, unmatched, widened
 from fleetmart.operators.sizes import fits_broadcast
 from fleetmart.session import standard_timestamps
 from fleetmart.sources.locations import Location, unique_name
 
 _WHOLE = "all"
-_DAY = "utc_day"
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class Stored:
             if write.startswith("write-") and write not in partly_used:
                 unused.append(write)
             elif write in partly_used:
-                unused += [part for part in self._days_in(write).values() if part not in used]
+                unused += [part for part in self._parts_in(write).values() if part not in used]
         return [(self.location / name).path for name in unused]
 
     def _pointer(self, number: int) -> Location:
@@ -91,8 +91,8 @@ class Stored:
         paths = [(self.location / edition.parts[part]).path for part in parts if part in edition.parts]
         return self.spark.read.schema(edition.schema).parquet(*paths)
 
-    def _days_in(self, write: str) -> dict[str, str]:
-        folders = [name for name in (self.location / write).names() if name.startswith(f"{_DAY}=")]
+    def _parts_in(self, write: str) -> dict[str, str]:
+        folders = [name for name in (self.location / write).names() if "=" in name]
         return {name.partition("=")[2]: f"{write}/{name}" for name in folders}
 
     @staticmethod
@@ -120,22 +120,46 @@ class Table(Stored):
         return {_WHOLE: write}
 
 
-class DailyTable(Table):
-    """A table with one folder per UTC date of `time`, so that a merge rewrites only the days it touches.
+class SplitTable(Table):
+    """A table with one folder `<label>=<name>` for each name that the SQL `part` gives its rows.
 
-    Days are named by their ISO date, and every row must have a time. Rows are shuffled by day before
-    they are written, or each task would leave a small file in every folder. A table whose writers
-    already deliver ranges of time is `prearranged` and saves that shuffle.
+    Rows are shuffled by part before they are written, or each task would leave a small file in every
+    folder. A table whose writers already keep each task to a few parts is `prearranged` and saves that shuffle.
     """
 
-    def __init__(self, location: Location, time: str, prearranged: bool = False):
+    def __init__(self, location: Location, label: str, part: str, prearranged: bool = False):
         super().__init__(location)
-        self.time = time
+        self.label = label
+        self.part = part
         self.prearranged = prearranged
 
-    def read_days(self, days: Iterable[str]) -> DataFrame:
-        """The rows of the given days. No other folder is even listed."""
-        return self._read_parts(self.current(), days)
+    def read_parts(self, names: Iterable[str]) -> DataFrame:
+        """The rows of the given parts. No other folder is even listed."""
+        return self._read_parts(self.current(), names)
+
+    def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
+        self._add(rows, write, rebalance=not self.prearranged)
+        return self._parts_in(write)
+
+    def _add(self, rows: DataFrame, write: str, rebalance: bool) -> None:
+        """Add `rows` to a write's folders. Rebalancing splits large parts and packs small ones."""
+        labelled = rows.select("*", *named(**{self.label: self.part}))
+        if rebalance:
+            labelled = labelled.hint("rebalance", self.label)
+        with standard_timestamps(rows.sparkSession):
+            labelled.write.partitionBy(self.label).mode("append").parquet((self.location / write).path)
+
+
+class TimedTable(SplitTable):
+    """A table split into periods of `time`, so that a merge rewrites only the periods that it touches.
+
+    The SQL `period` names them, beginning with their ISO date. Every row must have a time.
+    """
+
+    def __init__(self, location: Location, time: str, label: str, period: str, prearranged: bool):
+        part = f"coalesce({period}, raise_error({text(f'a row has no {time}')}))"
+        super().__init__(location, label, part, prearranged)
+        self.time = time
 
     def read_from(self, moment: datetime | None) -> DataFrame:
         """The whole day that holds `moment` and all later ones; everything without a moment."""
@@ -144,44 +168,41 @@ class DailyTable(Table):
         return self._read_parts(edition, [day for day in edition.parts if day >= first_day])
 
     def high_water(self) -> datetime | None:
-        """The greatest stored time, found in the newest day alone; None if there is none."""
+        """The greatest stored time, found in the newest period alone; None if there is none."""
         edition = self.current()
         return greatest_time(self._read_parts(edition, [max(edition.parts)]), self.time) if edition.parts else None
 
-    def derive(self, source: "DailyTable", compute: Callable[[DataFrame], DataFrame], rules: str = "") -> DataFrame:
-        """Keep this table equal to `compute(source)`, redoing only the days that the source has rewritten.
+    def derive(self, source: "TimedTable", compute: Callable[[DataFrame], DataFrame], rules: str = "") -> None:
+        """Keep this table equal to `compute(source)`, redoing only the periods that the source has rewritten.
 
-        `compute` must make each day's rows from that day's alone. All days are redone when the text `rules`
-        differs from the last run's. Returns the rows as stored.
+        Both must have the same periods, and `compute` must make each one's rows from that one's alone. All are
+        redone when the text `rules` differs from the last run's.
         """
         stored, upstream = self.current(), source.current()
         fingerprint = sha256(rules.encode()).hexdigest()[:16]
-        origins = {day: f"{part} {fingerprint}" for day, part in upstream.parts.items()}
+        origins = {period: f"{part} {fingerprint}" for period, part in upstream.parts.items()}
         if stored.number and stored.notes == origins:
-            return self.read(stored)
-        unchanged = {day for day, origin in origins.items() if stored.notes.get(day) == origin}
+            return
+        unchanged = {period for period, origin in origins.items() if stored.notes.get(period) == origin}
         rows = compute(source._read_parts(upstream, upstream.parts.keys() - unchanged))
-        parts = {day: part for day, part in stored.parts.items() if day in unchanged}
+        parts = {period: part for period, part in stored.parts.items() if period in unchanged}
         schema = widened(stored.schema, rows.schema) if parts else rows.schema
         parts |= self._write(rows, self._new_write(stored.number + 1))
-        edition = Edition(stored.number + 1, schema, parts, notes=origins)
-        self.publish(edition)
-        return self.read(edition)
+        self.publish(Edition(stored.number + 1, schema, parts, notes=origins))
 
-    def absorb(self, rows: DataFrame, resolve: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the days that `rows` touch by `resolve(the stored rows of those days + rows)`.
+    def absorb(self, rows: DataFrame, keys: Sequence[str], resolve: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert `resolve(rows + the stored rows with their keys)`, which must leave one row per key.
 
         If `resolve` ignores order and repeats, as deduplication does, then so does the table.
         """
-        stored, days = self.current(), []
+        stored = self.current()
         if stored.parts:
-            days = distinct_days(rows, self.time)
-            rows = self._read_parts(stored, days).unionByName(rows, allowMissingColumns=True)
-        resolved = resolve(rows)
-        schema = widened(stored.schema, resolved.schema)
-        parts = {day: part for day, part in stored.parts.items() if day not in days}
-        parts |= self._write(resolved, self._new_write(stored.number + 1))
-        self.publish(Edition(stored.number + 1, schema, parts))
+            # The calendar bounds the number of periods, not the data.
+            touched = rows.selectExpr(f"string({self.part})").distinct().collect()
+            if shared := [period for (period,) in touched if period in stored.parts]:
+                rivals = narrowed_to(self._read_parts(stored, shared), rows, keys)
+                rows = rivals.unionByName(rows, allowMissingColumns=True)
+        self.upsert(resolve(rows), keys, check_keys=False)
 
     def upsert(self, updates: DataFrame, keys: Sequence[str], check_keys: bool = True) -> None:
         """Replace the rows whose `keys` occur in `updates`, and add the others.
@@ -194,28 +215,30 @@ class DailyTable(Table):
         standing are then added to the same, still unpublished, folders.
         """
         if self.time not in keys:
-            raise ValueError(f"the keys must include {self.time}, or a row could change its day")
+            raise ValueError(f"the keys must include {self.time}, or a row could change its period")
         stored = self.current()
         schema = widened(stored.schema, updates.schema)
         write = self._new_write(stored.number + 1)
         staged = Edition(stored.number + 1, schema, self._write(updates, write))
         if check_keys:
             require_unique(self.read(staged), keys)
-        if shared := [day for day in staged.parts if day in stored.parts]:
+        if shared := [period for period in staged.parts if period in stored.parts]:
             new_keys = self._read_parts(staged, shared).select(*keys)
             standing = unmatched(self._read_parts(stored, shared), new_keys, keys)
             self._add(standing, write, rebalance=not fits_broadcast(new_keys))
         self.publish(Edition(staged.number, schema, {**stored.parts, **staged.parts}))
 
-    def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
-        self._add(rows, write, rebalance=not self.prearranged)
-        return self._days_in(write)
 
-    def _add(self, rows: DataFrame, write: str, rebalance: bool) -> None:
-        """Add `rows` to a write's day folders. Rebalancing splits large days and packs small ones."""
-        day = f"coalesce({utc_date(quoted(self.time))}, raise_error({text(f'a row has no {self.time}')}))"
-        dated = rows.select("*", *named(**{_DAY: day}))
-        if rebalance:
-            dated = dated.hint("rebalance", _DAY)
-        with standard_timestamps(rows.sparkSession):
-            dated.write.partitionBy(_DAY).mode("append").parquet((self.location / write).path)
+class DailyTable(TimedTable):
+    """A table with one folder per UTC date, such as `2025-03-03`."""
+
+    def __init__(self, location: Location, time: str, prearranged: bool = False):
+        super().__init__(location, time, "utc_day", utc_date(quoted(time)), prearranged)
+
+
+class HourlyTable(TimedTable):
+    """A table with one folder per UTC hour, such as `2025-03-03T07`, for writers that come many times a day."""
+
+    def __init__(self, location: Location, time: str, prearranged: bool = False):
+        hour = f"concat({utc_date(quoted(time))}, 'T', lpad({utc_hour(quoted(time))}, 2, '0'))"
+        super().__init__(location, time, "utc_hour", hour, prearranged)

@@ -31,7 +31,7 @@ from fleetmart.operators.dedup import dedup_in_time_ranges, keep_greatest
 from fleetmart.operators.sequences import bridge_gaps, time_blocks
 from fleetmart.sources.locations import Location
 from fleetmart.sources.logs import apply_stream
-from fleetmart.sources.tables import DailyTable, Table
+from fleetmart.sources.tables import DailyTable, HourlyTable, Table
 
 # Faults must go on for this long before a crew is called.
 ALERT_AFTER = 6 * HOUR
@@ -67,15 +67,15 @@ class LiveTable(ABC):
 
 
 class LiveStatus(LiveTable):
-    """The status table without a lookback limit. A batch rewrites only the days that it touches."""
+    """The status table without a lookback limit. A batch rewrites only the hours that it touches."""
 
     def __init__(self, root: Location):
         super().__init__(root)
-        self.status = DailyTable(self.tables / "status", "captured_at", prearranged=True)
+        self.status = HourlyTable(self.tables / "status", "captured_at", prearranged=True)
 
     def apply(self, batch: DataFrame) -> None:
         winners = partial(dedup_in_time_ranges, keys=["station_id"], time="captured_at", order=_STORED_PRECEDENCE)
-        self.status.absorb(_typed_for_merging(batch), winners)
+        self.status.absorb(_typed_for_merging(batch), KEY, winners)
 
     def read(self) -> DataFrame:
         return self.status.read().drop("_as_reported")
@@ -87,7 +87,7 @@ class LiveHourlyOccupancy(LiveStatus):
     def __init__(self, root: Location, stations: DataFrame):
         super().__init__(root)
         self.stations = stations
-        self.hourly = DailyTable(self.tables / "hourly", "hour_start")
+        self.hourly = HourlyTable(self.tables / "hourly", "hour_start")
 
     def apply(self, batch: DataFrame) -> None:
         super().apply(batch)
@@ -138,9 +138,9 @@ class LiveOutageAlerts(LiveTable):
         self.alerts = Table(self.tables / "alerts")
 
     def apply(self, batch: DataFrame) -> None:
-        self.faults.absorb(notable(identified(batch), FAULT_RULES).select(*KEY), _distinct)
-        pieces = self.daily_spells.derive(self.faults, self._spells_within_days)
-        spells = bridge_gaps(pieces, ["station_id"], self._LONGEST_PAUSE)
+        self.faults.absorb(notable(identified(batch), FAULT_RULES).select(*KEY), KEY, _distinct)
+        self.daily_spells.derive(self.faults, self._spells_within_days)
+        spells = bridge_gaps(self.daily_spells.read(), ["station_id"], self._LONGEST_PAUSE)
         lasting = spells.where(f"{micros_between('first_at', 'last_at')} >= {micros(ALERT_AFTER)}L")
         self.alerts.replace(
             lasting.select("station_id", *named(started_at="first_at", last_fault_at="last_at", faults="length"))
@@ -192,11 +192,12 @@ class LiveRegionEvents(LiveTable):
     def __init__(self, root: Location, stations: DataFrame):
         super().__init__(root)
         self.stations = stations
-        self.events = DailyTable(self.tables / "events", "captured_at")
-        self.counts = DailyTable(self.tables / "counts", "hour_start")
+        self.events = HourlyTable(self.tables / "events", "captured_at")
+        self.counts = HourlyTable(self.tables / "counts", "hour_start")
 
     def apply(self, batch: DataFrame) -> None:
-        self.events.absorb(label_events(batch).select(*KEY, "event_type"), _distinct)
+        events = label_events(batch).select(*KEY, "event_type")
+        self.events.absorb(events, events.columns, _distinct)
         self.counts.derive(self.events, self._count)
 
     def read(self) -> DataFrame:

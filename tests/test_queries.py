@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from fleetmart.catalogue import all_queries, plain_sql
+from fleetmart.operators import sizes, skew
 from tests.comparison import assert_same_table, run_plain_sql
 from tests.rough_data import rough_tables, write_tables
 
@@ -12,39 +13,53 @@ QUERIES = all_queries()
 WITH_SQL = [name for name in QUERIES if plain_sql(name)]
 WITHOUT_SQL = [name for name in QUERIES if name not in WITH_SQL]
 
+# With these limits, the rough rows take the plans that are meant for a hundred terabytes.
+TINY_LIMITS = [
+    (sizes, "SMALL_INPUT_BYTES", 0),
+    (sizes, "DAILY_SLICES_UP_TO_BYTES", 5_000),
+    (skew, "HOT_KEY_ROWS", 50),
+    (skew, "SAMPLED_SHARE", 0.5),
+]
+
+
+@pytest.fixture(scope="module")
+def data(request):
+    with pytest.MonkeyPatch.context() as patch:
+        for limit in TINY_LIMITS if request.param == "rough-as-if-large" else []:
+            patch.setattr(*limit)
+        yield request.param
+
 
 @pytest.fixture(scope="module")
-def folders(sample_dir, tmp_path_factory):
-    return {
-        "sample": sample_dir,
-        "rough": write_tables(tmp_path_factory.mktemp("rough"), rough_tables()),
-        "empty": write_tables(tmp_path_factory.mktemp("empty"), {}),
-    }
+def data_dir(data, sample_dir, tmp_path_factory):
+    if data == "sample":
+        return sample_dir
+    return write_tables(tmp_path_factory.mktemp(data), {} if data == "empty" else rough_tables())
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, awkward_spark, folders):
+def results(request, spark, awkward_spark, data, data_dir):
     """The selected cases, several at a time, because such small queries mostly wait for their planning."""
 
-    def run(data, name):
-        return QUERIES[name](awkward_spark if data == "rough" else spark, folders[data]).toArrow()
+    def run(name):
+        return QUERIES[name](awkward_spark if data.startswith("rough") else spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
-    yield {(case["data"], case["name"]): pool.submit(run, **case) for case in selected}
+    yield {case["name"]: pool.submit(run, case["name"]) for case in selected if case["data"] == data}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("data", ["sample", "rough", "empty"])
-def test_query_agrees_with_its_plain_sql(results, folders, data, name):
-    assert_same_table(results[data, name].result(), run_plain_sql(plain_sql(name), folders[data]))
+@pytest.mark.parametrize("data", ["empty", "sample", "rough", "rough-as-if-large"], indirect=True)
+def test_query_agrees_with_its_plain_sql(results, data_dir, name):
+    assert_same_table(results[name].result(), run_plain_sql(plain_sql(name), data_dir))
 
 
 @pytest.mark.parametrize("name", WITHOUT_SQL)
-@pytest.mark.parametrize("data", ["empty"])
-def test_query_without_sql_copes_with_empty_tables(results, data, name):
-    result = results[data, name].result()
+@pytest.mark.parametrize("data", ["empty"], indirect=True)
+def test_query_without_sql_copes_with_empty_tables(results, name):
+    result = results[name].result()
     if name == "gated_build":
         assert result["outcome"].to_pylist() == ["skipped"] * 14
     else:

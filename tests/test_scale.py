@@ -7,18 +7,21 @@ import pytest
 from fleetmart.catalogue import all_queries
 from fleetmart.functions.instants import DAY, HOUR, MINUTE
 from fleetmart.ingest.status import RawStatus
-from fleetmart.models.facts import availability_facts
+from fleetmart.models.facts import availability_facts, facts_in_time_ranges, facts_of_raw
 from fleetmart.models.marts import system_hourly
-from fleetmart.models.star import Star
-from fleetmart.models.status import station_status
-from fleetmart.operators import dedup, sizes
+from fleetmart.models.star import Star, read_raw
+from fleetmart.models.status import station_status, status_in_time_ranges
+from fleetmart.operators import dedup, sequences, sizes, skew
 from fleetmart.operators.latest import later_than
 from fleetmart.operators.lookup import lookup
+from fleetmart.quality import offenders
 from fleetmart.sources.documents import stream_documents
 from fleetmart.sources.locations import materialize
 from tests.builders import at, envelope, report, values
+from tests.comparison import assert_same_table
 
 ROWS = 600_000
+COALESCING = "spark.sql.adaptive.coalescePartitions.enabled"
 
 
 @pytest.fixture
@@ -43,7 +46,10 @@ def count_shuffles(plan):
 
 
 def largest_share(rows):
+    """The share of the fullest partition, without adaptive execution merging these tiny ones."""
+    rows.sparkSession.conf.set(COALESCING, False)
     counts = values(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count(), "count")
+    rows.sparkSession.conf.unset(COALESCING)
     return max(counts) / sum(counts)
 
 
@@ -112,3 +118,59 @@ def test_a_flood_of_copies_is_reduced_before_the_shuffle(lopsided, plan_of, monk
 
 def test_slices_narrow_as_the_input_grows(spark):
     assert [sizes.slice_width(spark.range(rows)) for rows in (10**3, 10**13)] == [DAY, MINUTE]
+
+
+def test_only_a_hot_key_gets_narrow_slices_and_later_steps_need_no_new_sample(lopsided, plan_of, monkeypatch):
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(sizes, "DAILY_SLICES_UP_TO_BYTES", sizes.input_bytes(lopsided) // 24)
+    kept = dedup.dedup_in_slices(lopsided, ["key"], "time", ["id"])
+    monkeypatch.delattr(skew.Skew, "sampled")
+    slices = kept.selectExpr("key", sequences.slice_start(kept, ["key"], "time")).distinct().groupBy("key").count()
+    assert values(slices, "max(if(key = 0, count, 0))", "max(if(key = 0, 0, count))") == [(667, 28)]
+    assert count_shuffles(plan_of(sequences.runs(kept, ["key"], "time", "id % 2"))) == 2
+
+
+def test_only_the_dimension_rows_of_hot_keys_are_copied(awkward_spark, lopsided):
+    copying = skew.Skew.sampled(lopsided, ["key"]).every_salt()["_salt"]
+    copies = awkward_spark.range(1000).selectExpr("int(id) AS key").selectExpr("key", copying).groupBy("key").count()
+    assert values(copies.where("count > 1"), "key") == [0]
+
+
+def test_facts_with_a_large_dimension_are_shuffled_once_and_again_only_to_be_written(
+    spark, awkward_spark, sample_dir, plan_of, monkeypatch
+):
+    expected = Star.read(spark, sample_dir).facts.toArrow()
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 3_000)
+    monkeypatch.setattr(skew, "SAMPLED_SHARE", 0.05)
+    star = Star.read(awkward_spark, sample_dir)
+    stations = materialize(star.stations, "test")
+    facts = facts_of_raw(star.sources.raw, stations)
+    assert len(skew.Skew.of(facts, ["station_id"]).pieces) == 1
+    to_write = facts_in_time_ranges(materialize(status_in_time_ranges(star.sources.raw), "test"), stations)
+    assert [count_shuffles(plan_of(rows)) for rows in (facts, to_write)] == [2, 3], "one of them is the dimension's"
+    assert_same_table(facts, expected)
+    assert_same_table(to_write, expected)
+
+
+@pytest.mark.parametrize(
+    ("job", "scans"),
+    [
+        (lambda raw, _: status_in_time_ranges(raw), 2),
+        (lambda raw, _: offenders.impossible_values(raw), 2),
+        (lambda raw, _: offenders.repeated_captures(raw), 1),
+        (lambda raw, root: offenders.quarantine(raw, root)[1], 2),
+    ],
+    ids=["status", "ranges", "repeats", "quarantine"],
+)
+def test_large_raw_tables_are_scanned_no_more_than_needed(awkward_spark, sample_dir, folder, monkeypatch, job, scans):
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    raw, scanned = read_raw(awkward_spark, sample_dir), awkward_spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(batch.num_rows)
+            yield batch
+
+    job(raw.mapInArrow(counted, raw.schema), folder).write.format("noop").mode("append").save()
+    assert scanned.value == scans * raw.count()

@@ -15,7 +15,7 @@ from fleetmart.sources.locations import materialize
 from fleetmart.sources.logs import AppendLog, CheckpointMismatch, append_stream
 from fleetmart.sources.tables import Stored
 from fleetmart.streaming import live
-from tests.builders import arrow_table, at, frame, observation, values
+from tests.builders import arrow_table, at, frame, listing, observation, star, values
 from tests.comparison import assert_same_table, run_plain_sql
 from tests.rough_data import rough_tables, write_tables
 
@@ -72,6 +72,29 @@ def test_shuffled_batches_with_a_crash_and_replays_give_the_batch_answer(
     assert_same_table(result, run_plain_sql(plain_sql(name), rough_dir))
 
 
+def test_hourly_batches_and_a_late_row_leave_all_other_hours_files_alone(spark, folder):
+    batches = [[observation(station, hour, bikes=hour % 3) for station in "ab"] for hour in range(24)]
+    late = [observation("a", 5, loaded=30, bikes=9)]
+    models = star(spark, sum(batches, late), [listing("a", 0)])
+    table = live.LiveHourlyOccupancy(folder, materialize(models.stations, "test"))
+    files = set()
+    for hour, batch in [*enumerate(batches), (5, late)]:
+        table.apply(frame(spark, "station_status_raw", batch))
+        before, files = files, {*table.status.read().inputFiles(), *table.read().inputFiles()}
+        assert {file.split("/")[-2] for file in before ^ files} == {f"utc_hour=2025-03-03T{hour:02}"}
+    assert_same_table(table.read(), models.hourly)
+
+
+def test_a_new_column_shows_in_an_existing_log(folder, deliver):
+    log = AppendLog(folder / "log")
+    log.append(deliver([observation("a", 0)]).select("station_id"))
+    origin = log.origin()
+    log.append(deliver([observation("b", 0)]).selectExpr("station_id", "7 AS extra"))
+    log.append(deliver([observation("c", 0)]).select("station_id"))
+    assert values(log.read()) == [("a", None), ("b", 7), ("c", None)]
+    assert log.origin() == origin
+
+
 def test_a_stored_copy_is_judged_by_its_untyped_values(spark, folder):
     status = live.LiveStatus(folder)
     for copy in (observation("a", 0, is_installed=2, is_renting=0), observation("a", 0, is_installed=1, is_renting=1)):

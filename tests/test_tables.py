@@ -22,7 +22,7 @@ def daily(spark, folder):
 
 
 def files_of(table, day):
-    return sorted(table.read_days([day]).inputFiles())
+    return sorted(table.read_parts([day]).inputFiles())
 
 
 def test_replace_changes_rows_and_schema_but_not_what_was_read_before(spark, folder):
@@ -90,7 +90,8 @@ def test_a_derived_table_redoes_only_changed_days_and_drops_vanished_ones(spark,
     derived = DailyTable(folder / "derived", "time")
 
     def refresh():
-        return values(derived.derive(daily, lambda rows: rows.where("value = 1")))
+        derived.derive(daily, lambda rows: rows.where("value = 1"))
+        return values(derived.read())
 
     assert refresh() == STORED
     untouched = files_of(derived, "2025-03-04")
@@ -120,7 +121,9 @@ def test_scratch_space_is_a_new_folder_under_the_checkpoint_setting(spark, tmp_p
     assert made == set(tmp_path.iterdir())
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://example.org:7077", "k8s://https://example.org"])
+@pytest.mark.parametrize(
+    "master", ["yarn", "local-cluster[2,1,999]", "spark://example.org:7077", "k8s://https://example.org"]
+)
 def test_a_cluster_gets_no_machine_local_scratch_space(master):
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
     with pytest.raises(ValueError, match=CHECKPOINT_SETTING):
