@@ -8,25 +8,29 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 
 from fleetmart.catalogue import all_queries
+from fleetmart.ingest.landing import Inbox
 from fleetmart.models.star import Sources
 from fleetmart.plans import jobs
 from fleetmart.plans.build import Verdict, build_models
 from fleetmart.plans.warehouse import Warehouse
 from fleetmart.quality.monitors import stalled
+from fleetmart.serving.moments import states_at
+from fleetmart.serving.stored import DATASETS, stored_dataset
 from fleetmart.session import start_session
+from fleetmart.sources.documents import read_captures
 from fleetmart.sources.inputs import SCHEMAS
 from fleetmart.sources.locations import Location
 
 
 def catalog_job(options: argparse.Namespace) -> int:
     """Land catalog polls, extend the station history and rebuild the dimensions."""
-    jobs.run_catalog_job(_polls(options), _warehouse(options), options.clock)
+    jobs.run_catalog_job(_arrivals(options), _warehouse(options), options.clock)
     return 0
 
 
 def status_job(options: argparse.Namespace) -> int:
     """Land and load status polls, then build and check all models."""
-    return _show(jobs.run_status_job(_polls(options), _warehouse(options), options.clock, options.full_refresh))
+    return _show(jobs.run_status_job(_arrivals(options), _warehouse(options), options.clock, options.full_refresh))
 
 
 def event_job(options: argparse.Namespace) -> int:
@@ -56,14 +60,32 @@ def superseded(options: argparse.Namespace) -> int:
     return 0
 
 
+def serve(options: argparse.Namespace) -> int:
+    """Show or write a dashboard dataset from the stored marts."""
+    return _deliver(stored_dataset(_warehouse(options), options.dataset), options)
+
+
+def stations_at(options: argparse.Namespace) -> int:
+    """Show or write what each station had last reported at the clock, from the stored facts."""
+    return _deliver(states_at(_warehouse(options).facts.read(), options.clock), options)
+
+
+def sql(options: argparse.Namespace) -> int:
+    """Run a statement that names the stored tables, and show or write its result."""
+    warehouse = _warehouse(options)
+    warehouse.register_views()
+    return _deliver(warehouse.spark.sql(options.statement), options)
+
+
+def feed_schema(options: argparse.Namespace) -> int:
+    """Show the schema that a folder of JSON documents, one per file, turns out to have."""
+    read_captures(Location(start_session(), options.folder), whole_files=True).printSchema()
+    return 0
+
+
 def query(options: argparse.Namespace) -> int:
     """Run a ready-made query over a data folder, and show or write its result."""
-    result = all_queries()[options.name](start_session(), options.data)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=40)
-    return 0
+    return _deliver(all_queries()[options.name](start_session(), options.data), options)
 
 
 def list_queries(_: argparse.Namespace) -> int:
@@ -84,7 +106,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _parser() -> argparse.ArgumentParser:
     known_options = {
         "name": dict(choices=all_queries(), metavar="NAME", help="see list-queries"),
-        "--polls": dict(required=True, help="Parquet table of fetched feed responses"),
+        "dataset": dict(choices=DATASETS),
+        "statement": dict(help="Spark SQL"),
+        "folder": dict(help="folder of one feed's documents"),
+        "--polls": dict(help="Parquet table of fetched feed responses"),
+        "--inbox": dict(help="folder of documents as <feed>/dt=<date>/<name>.json"),
         "--data": dict(required=True, help="folder of input tables"),
         "--root": dict(required=True, help="folder of the warehouse"),
         "--output": dict(help="new Parquet folder for the result"),
@@ -92,12 +118,16 @@ def _parser() -> argparse.ArgumentParser:
         "--full-refresh": dict(action="store_true", help="reprocess all raw rows"),
     }
     commands = {
-        catalog_job: ["--polls", "--root", "--clock"],
-        status_job: ["--polls", "--root", "--clock", "--full-refresh"],
+        catalog_job: ["--polls|--inbox", "--root", "--clock"],
+        status_job: ["--polls|--inbox", "--root", "--clock", "--full-refresh"],
         event_job: ["--root", "--full-refresh"],
         build: ["--data", "--root", "--clock", "--full-refresh"],
         stall_alert: ["--root", "--clock"],
         superseded: ["--root"],
+        serve: ["dataset", "--root", "--output"],
+        stations_at: ["--root", "--clock", "--output"],
+        sql: ["statement", "--root", "--output"],
+        feed_schema: ["folder"],
         query: ["name", "--data", "--output"],
         list_queries: [],
     }
@@ -106,8 +136,10 @@ def _parser() -> argparse.ArgumentParser:
     for command, names in commands.items():
         subparser = subparsers.add_parser(command.__name__.replace("_", "-"), help=command.__doc__)
         subparser.set_defaults(command=command)
-        for name in names:
-            subparser.add_argument(name, **known_options[name])
+        for choices in (name.split("|") for name in names):
+            group = subparser.add_mutually_exclusive_group(required=True) if len(choices) > 1 else subparser
+            for name in choices:
+                group.add_argument(name, **known_options[name])
     return parser
 
 
@@ -120,10 +152,20 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(Location(start_session(), options.root))
 
 
-def _polls(options: argparse.Namespace) -> DataFrame:
+def _arrivals(options: argparse.Namespace) -> DataFrame | Inbox:
+    if options.inbox:
+        return Inbox(Location(start_session(), options.inbox))
     return start_session().read.schema(SCHEMAS["feed_polls"]).parquet(options.polls)
 
 
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=40)
+    return 0
+
+
 def _show(verdicts: Mapping[str, Verdict]) -> int:
     for model, verdict in verdicts.items():
         print(f"{model:28}{verdict.outcome}")

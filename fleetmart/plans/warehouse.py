@@ -55,6 +55,15 @@ class Warehouse:
         named_tables = [table for table in vars(self).values() if isinstance(table, Stored)]
         return [self.raw.log, *named_tables, *self.findings.values()]
 
+    def register_views(self) -> list[str]:
+        """Let the session's SQL name each published table, as it stands now. Returns the names."""
+        tables = (self.catalog, self.region_list, self.events, self.catalog_defects, *self.models)
+        readers = {self.raw.log: self.raw} | {table: table for table in tables}
+        views = {table.name: reader.read() for table, reader in readers.items() if table.exists()}
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return list(views)
+
     def sources(self) -> Sources:
         """The warehouse's own raw tables, as the input of a build. A catalog never loaded counts as empty."""
         catalog = self.catalog.read() if self.catalog.exists() else empty_input(self.spark, "catalog_loads")

@@ -1,11 +1,14 @@
 """The scheduled jobs from end to end, through the command line and across stops."""
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from fleetmart.cli import main
 from fleetmart.ingest.feeds import STATUS_FEED
 from fleetmart.plans.jobs import run_catalog_job, run_status_job
+from fleetmart.serving.stored import DATASETS, stored_dataset
 from fleetmart.sources.tables import Stored
 from tests.builders import arrow_table, at, frame, payload, poll, report, values
 
@@ -46,6 +49,32 @@ def test_commands_take_polls_to_published_tables(warehouse, tmp_path, capsys):
     assert "silver_station_events/write-000001" in capsys.readouterr().out
 
 
+def test_a_pollers_own_files_reach_marts_that_serve_datasets_and_sql(warehouse, tmp_path, capsys):
+    for number, feed, captured_at, url, response in POLLS:
+        day = tmp_path / "inbox" / feed / f"dt={captured_at.date()}"
+        day.mkdir(parents=True)
+        document = {"captured_at": captured_at.isoformat(), "source_url": url, "payload": json.loads(response)}
+        (day / f"{number}.json").write_text(json.dumps(document, indent=2))
+    root, now = ["--root", warehouse.root.path], ["--clock", "2025-03-04T00:05"]
+    for job in ("catalog-job", "status-job"):
+        assert main([job, "--inbox", str(tmp_path / "inbox"), *root, *now]) == 0
+    assert health(warehouse) == HEALTH
+
+    def written(*arguments):
+        assert main([*arguments, *root, "--output", str(tmp_path / arguments[0])]) == 0
+        return pq.read_table(tmp_path / arguments[0]).to_pylist()
+
+    assert stored_dataset(warehouse, "ds_kpis").inputFiles() == warehouse.health.read().inputFiles()
+    empty = [name for name in DATASETS if stored_dataset(warehouse, name).isEmpty()]
+    assert empty == ["ds_station_map"], "the station has no coordinates"
+    assert written("serve", "ds_kpis")[0]["empty_rate"] == 0.5
+    assert written("stations-at", *now)[0]["age_seconds"] == 300
+    statement = "SELECT station_name FROM station_status_raw JOIN dim_station USING (station_id)"
+    assert written("sql", statement) == [{"station_name": "Quay"}] * 2
+    assert main(["feed-schema", str(tmp_path / "inbox/system_regions")]) == 0
+    assert "region_id: string" in capsys.readouterr().out
+
+
 def test_a_query_can_be_listed_and_written(spark, sample_dir, tmp_path, capsys):
     assert main(["list-queries"]) == 0
     assert "ds_regions" in capsys.readouterr().out
