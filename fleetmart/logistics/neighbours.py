@@ -1,17 +1,16 @@
 """Questions about stations that stand near each other."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import named, text
+from fleetmart.logistics.matching import STATIONS_PER_TASK, match_closest
 from fleetmart.models.facts import with_station_version
 from fleetmart.models.marts import HEALTHY
 from fleetmart.models.status import KEY
 from fleetmart.operators.crowds import clique, offers_in_reach, touching_cliques, widening_radii
-from fleetmart.operators.graphs import connected_components, greedy_matching
+from fleetmart.operators.graphs import connected_components
 from fleetmart.operators.lookup import lookup
-from fleetmart.operators.spatial import with_place, within_distance
+from fleetmart.operators.spatial import nearby_places, with_place
 from fleetmart.sources.locations import materialize
 
 WALKING_DISTANCE_M = 500
@@ -43,7 +42,7 @@ def nearest_alternatives(status: DataFrame, stations: DataFrame, radius_m: float
 
 def _search_nearby_places(status: DataFrame, located: DataFrame, radius_m: float) -> DataFrame:
     """Each empty observation with the stock at every place near it. Distances are taken once, not per capture."""
-    links = materialize(_nearby_places(located, located, radius_m), "links")
+    links = materialize(nearby_places(located, located, radius_m), "links")
     placed = with_station_version(status, located, ["place"]).where("place IS NOT NULL")
     summary = named(
         other_size="count(*)",
@@ -81,33 +80,15 @@ def unhealthy_areas(health: DataFrame, radius_m: float = WALKING_DISTANCE_M) ->
     return described.select("station_id", "health_status", "area_id", "area_stations", "area_chronic")
 
 
-def donor_pairs(health: DataFrame, radius_m: int = TRUCK_MOVE_M) -> DataFrame:
+def donor_pairs(
+    health: DataFrame, radius_m: int = TRUCK_MOVE_M, stations_per_task: int = STATIONS_PER_TASK
+) -> DataFrame:
     """Give each located station that runs empty its own nearby donor that runs full, closest pairs first.
 
     Distances are in whole metres, and ids break ties. A receiver that finds no donor keeps nulls.
-    As close pairs come first anyway, a crowd is thinned out over short distances before longer ones
-    are looked at.
     """
-    free = lopsided = materialize(with_place(health.where(f"{RUNS_EMPTY} OR {RUNS_FULL}")), "lopsided")
-    member, stages = named(id="station_id", pool="place"), []
-    for reach in widening_radii(lopsided, radius_m):
-        if stages:
-            taken = stages[-1].selectExpr("explode(array(left_id, right_id)) AS station_id")
-            free = materialize(free.join(taken, "station_id", "left_anti"), "free")
-        receivers, donors = free.where(RUNS_EMPTY), free.where(RUNS_FULL)
-        links = _nearby_places(receivers, donors, min(reach + 1, radius_m)).select(
-            *named(left_pool="place", right_pool="other_place", cost="floor(distance_m + 0.5D)")
-        )
-        in_reach = links.where(f"cost <= {reach}")
-        stages.append(greedy_matching(receivers.select(*member), donors.select(*member), in_reach))
-    pairs = reduce(DataFrame.union, stages).toDF("receiver_id", "donor_id", "distance_m")
-    return lopsided.where(RUNS_EMPTY).selectExpr("station_id AS receiver_id").join(pairs, "receiver_id", "left")
-
-
-def _nearby_places(origins: DataFrame, destinations: DataFrame, radius_m: float) -> DataFrame:
-    """The pairs of `place` and `other_place` within the radius, each once, with their `distance_m`."""
-    return within_distance(
-        origins.selectExpr("place", "latitude", "longitude").distinct(),
-        destinations.selectExpr("place AS other_place", "latitude", "longitude").distinct(),
-        radius_m,
-    )
+    located = with_place(health.where(f"{RUNS_EMPTY} OR {RUNS_FULL}"))
+    sides = located.select(*named(id="station_id", is_left=RUNS_EMPTY), "place", "latitude", "longitude")
+    sides = materialize(sides, "lopsided")
+    pairs = match_closest(sides, radius_m, stations_per_task).toDF("receiver_id", "donor_id", "distance_m")
+    return sides.where("is_left").selectExpr("id AS receiver_id").join(pairs, "receiver_id", "left")

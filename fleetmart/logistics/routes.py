@@ -2,16 +2,17 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import count, product
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import first_label, named
-from fleetmart.functions.geo import grid_cube, position_m
+from fleetmart.functions.geo import position_m
 from fleetmart.logistics import tours
 from fleetmart.logistics.neighbours import RUNS_EMPTY, RUNS_FULL
 from fleetmart.models.marts import grade_stations, station_tallies
-from fleetmart.operators.lookup import lookup
+from fleetmart.operators.sequences import with_rank
 from fleetmart.operators.spatial import with_place
 from fleetmart.quality.suite import DOCK_TOTAL
 from fleetmart.sources.locations import materialize
@@ -19,11 +20,15 @@ from fleetmart.sources.locations import materialize
 # Executors need not have this package installed.
 cloudpickle.register_pickle_by_value(tours)
 
-# Bikes are first moved within small districts. What those cannot balance is tried in wider ones.
-DISTRICT_WIDTHS_M = (4_000, 15_000)
-# A district with more stations than this is shared out among several crews, which bounds a task's work.
+# Bikes are first moved between stations this close. What is left over is tried at the wider reach.
+REACHES_M = (1_000, 4_000)
+# The size of a district, which bounds a task's work.
 STATIONS_PER_CREW = 250
 
+# Of four grids, each shifted by a quarter of a cube along all three axes, at most three part two close points.
+_SHIFTS = 4
+_CURVE_BITS = 20
+
 
 def imbalances(facts: DataFrame, stations: DataFrame) -> DataFrame:
     """The located stations that run full or empty, with the `surplus` that keeps them from half full.
@@ -43,24 +48,40 @@ def imbalances(facts: DataFrame, stations: DataFrame) -> DataFrame:
 def plan_routes(
     stations: DataFrame,
     truck: tours.Truck = tours.Truck(),
-    district_widths_m: Sequence[int] = DISTRICT_WIDTHS_M,
+    reaches_m: Sequence[int] = REACHES_M,
     stations_per_crew: int = STATIONS_PER_CREW,
 ) -> DataFrame:
     """Plan tours over `imbalances`: one row per stop, with its `action`, `bikes`, `load_after` and `leg_m`.
 
     Every truck starts and ends empty and is never over capacity. Bikes that no tour could move appear
     without a route, as 'UNCOLLECTED' or 'UNDELIVERED', so each station's rows add up to its imbalance.
+
+    Each cube of a grid is planned until it has no spare bikes or no need left, and the leftovers go on to
+    shifted grids. In the end no uncollected bike is within the widest reach of an unmet need.
     """
     stations = materialize(stations.select("*", *named(**position_m("latitude", "longitude"))), "imbalances")
     sites = stations.drop("surplus")
     # Planning is much work for few bytes, which adaptive execution would pack into too few tasks.
     tasks = stations.sparkSession.sparkContext.defaultParallelism
-    waiting, stops = stations, []
-    for width in district_widths_m:
-        districts = _with_district(waiting, width, stations_per_crew).repartition(tasks, "district").groupBy("district")
-        planned = materialize(districts.applyInPandas(lambda group: truck.plan(group), tours.STOP_SCHEMA), "tours")
-        stops.append(planned.where("route_id IS NOT NULL"))
-        waiting = planned.where("route_id IS NULL").select("station_id", "surplus").join(sites, "station_id")
+    waiting, stops = stations, [stations.sparkSession.read.schema(tours.STOP_SCHEMA).parquet()]
+    for reach, shift in product(reaches_m, range(_SHIFTS)):
+        for attempt in count():
+            placed = _in_cubes(waiting, reach, shift, stations_per_crew)
+            (crews,) = placed.selectExpr("max(crews)").first()
+            if not crews:
+                break
+            contested = placed.where("crews > 0").select("*", *named(crew="0L"))
+            if crews > 1:
+                contested = _among_crews(contested.drop("crew"), sides_apart=attempt % 2 == 1)
+            named_districts = contested.select("*", *named(district=f"concat_ws('/', {len(stops)}, cube, crew)"))
+            districts = named_districts.repartition(tasks, "district").groupBy("district")
+            planned = districts.applyInPandas(lambda group: truck.plan(group), tours.STOP_SCHEMA)
+            idle = placed.where("crews = 0").select("station_id", "surplus")
+            outcome = materialize(planned.unionByName(idle, allowMissingColumns=True), "tours")
+            stops.append(outcome.where("route_id IS NOT NULL"))
+            waiting = outcome.where("route_id IS NULL").select("station_id", "surplus").join(sites, "station_id")
+            if crews == 1:
+                break
     rows = reduce(DataFrame.union, stops).unionByName(waiting.select("station_id", "surplus"), allowMissingColumns=True)
     actions = {
         "UNCOLLECTED": "route_id IS NULL AND surplus > 0",
@@ -79,9 +100,29 @@ def plan_routes(
     )
 
 
-def _with_district(stations: DataFrame, width_m: int, stations_per_crew: int) -> DataFrame:
-    cube = grid_cube("latitude", "longitude", width_m)
-    placed = stations.select("*", *named(cell=f"concat('{width_m}m:', {cube})"))
-    crews = placed.groupBy("cell").agg(*named(crews=f"ceil(count(*) / {stations_per_crew})"))
-    shared_out = lookup(placed, crews, ["cell"], spread_by="station_id")
-    return shared_out.select(*stations.columns, *named(district="concat(cell, '/', pmod(xxhash64(station_id), crews))"))
+def _in_cubes(stations: DataFrame, reach_m: int, shift: int, stations_per_crew: int) -> DataFrame:
+    """Add each station's `cube`, its place on a Z-order `curve` through it, and the cube's counts.
+
+    Those are `donors`, `receivers` and the `crews` that they need, none if either side is missing.
+    """
+    side = _SHIFTS * (reach_m + 1)
+    steps = [f"floor(({axis} / {side} + {shift / _SHIFTS}D) * {2**_CURVE_BITS})" for axis in "xyz"]
+    cube = ", ".join(f"shiftright({step}, {_CURVE_BITS})" for step in steps)
+    digit = " + ".join(f"{2**place} * getbit({step}, bit)" for place, step in enumerate(steps))
+    curve = f"aggregate(sequence({_CURVE_BITS - 1}, 0), 0L, (code, bit) -> 8 * code + {digit})"
+    placed = stations.select("*", *named(cube=f"concat_ws(':', {cube})", curve=curve))
+    counts = placed.groupBy("cube").agg(*named(donors="count_if(surplus > 0)", receivers="count_if(surplus < 0)"))
+    crews = f"if(least(donors, receivers) = 0, 0, ceil((donors + receivers) / {stations_per_crew}))"
+    return placed.join(counts.select("*", *named(crews=crews)), "cube")
+
+
+def _among_crews(stations: DataFrame, sides_apart: bool) -> DataFrame:
+    """Add `crew`, which cuts each cube into equal stretches of its curve, so that neighbours stay together.
+
+    With `sides_apart`, donors and receivers are cut separately. Every crew then gets both, even where a
+    crowd of the one faces a crowd of the other.
+    """
+    side, size = ("surplus > 0", "if(side, donors, receivers)") if sides_apart else ("true", "(donors + receivers)")
+    ordered = stations.select("*", *named(side=side, along="struct(curve, station_id)"))
+    ranked = with_rank(ordered, ["cube", "side"], "along", "rank")
+    return ranked.select(*stations.columns, *named(crew=f"rank * crews DIV {size}"))

@@ -1,12 +1,13 @@
 """Graph algorithms as repeated DataFrame passes. Each pass is written out, which cuts its lineage."""
 
+from dataclasses import dataclass
 from functools import partial, reduce
-from itertools import count
+from itertools import count, islice
 
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import named, over
-from fleetmart.operators.sequences import with_sum_before
+from fleetmart.operators.sequences import with_rank
 from fleetmart.session import side_by_side
 from fleetmart.sources.locations import materialize
 
@@ -40,15 +41,24 @@ def _followed_by(merge: DataFrame, later: DataFrame) -> DataFrame:
     return chained.select("node", *named(component="coalesce(final, component)"))
 
 
-def greedy_matching(left: DataFrame, right: DataFrame, links: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class Matching:
+    """The `pairs` (`left_id`, `right_id`, `cost`) found so far, and the links whose pools both still have members."""
+
+    pairs: DataFrame
+    open_links: DataFrame
+
+
+def greedy_matching(left: DataFrame, right: DataFrame, links: DataFrame, max_passes: int | None = None) -> Matching:
     """Match two sides one to one, as a walk through all candidates by cost, left id and right id would.
 
     `left` and `right` list members as (`id`, `pool`). `links` (`left_pool`, `right_pool`, `cost`) make
     every member of one pool a candidate for every member of the other, without those pairs ever being
-    listed. Returns `left_id`, `right_id` and `cost`.
+    listed. Without `max_passes`, no link is left open.
 
     A link that is the first choice at both its ends would be accepted by the walk whatever else happens,
-    so each pass accepts all such links at once. Pools hand out their members in id order.
+    so each pass accepts all such links at once, and the next links of a pool for as long as they are just as
+    certain. Pools hand out their members in id order.
     """
     left, right, links = side_by_side(
         links.sparkSession,
@@ -58,10 +68,13 @@ def greedy_matching(left: DataFrame, right: DataFrame, links: DataFrame) -> Data
     )
     open_links = links.selectExpr("*", "0L AS left_turn", "0L AS right_turn")
     accepted = open_links.selectExpr("*", "0L AS pairs").limit(0)
-    while not open_links.isEmpty():
+    for _ in islice(count(), max_passes):
+        if open_links.isEmpty():
+            break
         offers = open_links.join(left, ["left_pool", "left_turn"]).join(right, ["right_pool", "right_turn"])
         decided = materialize(_accept_mutual_choices(offers), "links")
-        accepted = accepted.union(decided.where("pairs > 0").select(accepted.columns))
+        first_turns = named(left_turn="left_turn + left_skipped", right_turn="right_turn + right_skipped")
+        accepted = accepted.union(decided.where("pairs > 0").select(*links.columns, *first_turns, "pairs"))
         open_links = decided.where("left_taken < left_waiting AND right_taken < right_waiting").select(
             *links.columns, *named(left_turn="left_turn + left_taken", right_turn="right_turn + right_taken")
         )
@@ -69,12 +82,12 @@ def greedy_matching(left: DataFrame, right: DataFrame, links: DataFrame) -> Data
         *links.columns, *named(left_turn="left_turn + step", right_turn="right_turn + step")
     )
     matched = turns.join(left, ["left_pool", "left_turn"]).join(right, ["right_pool", "right_turn"])
-    return matched.select("left_id", "right_id", "cost")
+    return Matching(matched.select("left_id", "right_id", "cost"), open_links.select(*links.columns))
 
 
 def _queue(members: DataFrame, side: str) -> DataFrame:
     """Each member's turn in its pool by id, and how many are still waiting when that turn comes."""
-    turns = with_sum_before(members, ["pool"], "id", "left(id, 2)", "1L", "turn")
+    turns = with_rank(members, ["pool"], "id", "turn")
     queued = turns.join(members.groupBy("pool").count(), "pool").selectExpr("id", "pool", "turn", "count - turn")
     return materialize(queued.toDF(*(f"{side}_{name}" for name in ("id", "pool", "turn", "waiting"))), "queue")
 
@@ -83,17 +96,23 @@ def _accept_mutual_choices(offers: DataFrame) -> DataFrame:
     """Add the `pairs` that each link makes now, and the members that this takes from either of its pools.
 
     If no other link ties on cost at either end, the two pools pair off until one is empty. With a tie
-    only their first members are certain, because the next ones' ids may break it another way.
+    only their first members are certain, because the next ones' ids may break it another way. A pool that
+    empties its partner goes on to its next link, having `skipped` the members given so far.
     """
-    for side, other in (("left", "right"), ("right", "left")):
+    sides = (("left", "right"), ("right", "left"))
+    for side, other in sides:
         by_preference = over([f"{side}_pool"], f"cost, {other}_id")
-        offered = f"""CASE
-            WHEN row_number() {by_preference} > 1 THEN 0
-            WHEN lead(cost) {by_preference} = cost THEN 1
-            ELSE {side}_waiting
-        END"""
-        offers = offers.selectExpr("*", f"{offered} AS {side}_offered")
-    offers = offers.selectExpr("*", "least(left_offered, right_offered) AS pairs")
-    for side in ("right", "left"):
+        is_first, is_tied = f"row_number() {by_preference} = 1", f"lead(cost) {by_preference} <=> cost"
+        offers = offers.selectExpr("*", f"{is_first} AS {side}_first", f"{is_tied} AS {side}_tied")
+    for side, other in reversed(sides):
+        earlier = over([f"{side}_pool"], f"cost, {other}_id", "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+        is_sure = f"{other}_first AND NOT {other}_tied"
+        wanted = f"if({side}_tied, 1, {other}_waiting)"
+        is_reached = f"every({is_sure} AND {wanted} = {other}_waiting) {earlier} IS NOT FALSE AND {is_sure}"
+        skipped = f"if({is_reached}, coalesce(sum({other}_waiting) {earlier}, 0), 0)"
+        given = f"if({is_reached}, least({wanted}, {side}_waiting - {skipped}), 0)"
+        offers = offers.selectExpr("*", f"{skipped} AS {side}_skipped", f"{given} AS {side}_given")
+    offers = offers.selectExpr("*", "greatest(bigint(left_first AND right_first), left_given, right_given) AS pairs")
+    for side, _ in sides:
         offers = offers.selectExpr("*", f"sum(pairs) {over([f'{side}_pool'])} AS {side}_taken")
     return offers

@@ -48,3 +48,12 @@ def within_distance(left: DataFrame, right: DataFrame, radius_m: float, on: Sequ
     distance = named(distance_m=great_circle_m(*_COORDINATES, *other.values()))
     pairs = visitors.join(residents, [*on, *homes]).select("*", *distance)
     return pairs.where(f"distance_m <= {radius_m}").drop(*homes, *_COORDINATES, *other.values())
+
+
+def nearby_places(origins: DataFrame, destinations: DataFrame, radius_m: float) -> DataFrame:
+    """The pairs of `place` and `other_place` within the radius, each once, with their `distance_m`."""
+    return within_distance(
+        origins.selectExpr("place", "latitude", "longitude").distinct(),
+        destinations.selectExpr("place AS other_place", "latitude", "longitude").distinct(),
+        radius_m,
+    )
