@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import named, text
-from fleetmart.operators.sieve import Sieve
+from fleetmart.operators.sieve import CAPACITY, Sieve
 from fleetmart.operators.sizes import fits_broadcast
 from fleetmart.session import apply_defaults
 from fleetmart.sources.locations import Location, materialize
@@ -25,11 +25,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return apply_defaults(spark).read.parquet((Location(spark, data_dir) / f"{name}.parquet").path)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """How many partitions the session's owner has chosen for a shuffle."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def let(name: str, value: str, body: str) -> str:
     """The SQL expression `body`, in which `name` stands for `value`, computed only once."""
     return f"transform(array({value}), {name} -> {body})[0]"
@@ -50,11 +45,11 @@ def attach(rows: DataFrame, findings: DataFrame, how: str = "left") -> DataFrame
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents whose `IDENTITY` is not in `unwanted`.
 
-    If that list is too long to broadcast, a sieve lets most other documents pass without a shuffle.
+    If that list is too long to broadcast but fits a sieve, most other documents pass without a shuffle.
     """
     unwanted = materialize(unwanted.select(*IDENTITY), "unwanted")
     rows = identified(docs, document=WHOLE_ROW)
-    if fits_broadcast(unwanted):
+    if fits_broadcast(unwanted) or unwanted.count() > CAPACITY:
         return attach(rows, unwanted, "anti").select("document.*")
     sieve = Sieve(unwanted, IDENTITY_HASH)
     return sieve.cleared(rows).union(attach(sieve.suspects(rows), unwanted, "anti")).select("document.*")

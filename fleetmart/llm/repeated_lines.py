@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import named, over, text
-from fleetmart.llm.corpus import IDENTITY, TEXT, WHOLE_ROW, attach, identified, let, shuffle_partitions
+from fleetmart.llm.corpus import IDENTITY, TEXT, WHOLE_ROW, attach, identified, let
+from fleetmart.operators.sizes import shuffle_partitions
 from fleetmart.sources.locations import materialize
 
 MIN_LENGTH = 20
@@ -83,7 +84,8 @@ def _hot_keys(occurrences: DataFrame, min_documents: int) -> DataFrame:
     """
     partitions = shuffle_partitions(occurrences)
     share = min(_SAMPLED_PER_PARTITION * partitions / max(occurrences.count(), 1), 1.0)
-    sampled = occurrences.sample(share, seed=0).groupBy(*_KEY).agg(*named(lines="count(*)", ids="count(DISTINCT doc_id)"))
+    counts = named(lines="count(*)", ids="count(DISTINCT doc_id)")
+    sampled = occurrences.sample(share, seed=0).groupBy(*_KEY).agg(*counts)
     frequent = sampled.where(f"lines > {_SAMPLED_PER_PARTITION / 4} AND ids >= {min_documents}")
     hottest = frequent.orderBy(F.desc("lines"), *_KEY).limit(4 * partitions).select(*_KEY)
     return occurrences.join(F.broadcast(hottest), list(_KEY)).groupBy(*_KEY).agg(*named(first_id="max(doc_id)"))

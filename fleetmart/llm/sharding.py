@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import listed, named, over, quoted
-from fleetmart.llm.corpus import WHOLE_ROW, shuffle_partitions
+from fleetmart.llm.corpus import WHOLE_ROW
+from fleetmart.operators.sizes import shuffle_partitions
 from fleetmart.sources.locations import materialize
 
 # Fractional ranks are counted in this many steps, which is also the most ranges that there can be.
@@ -61,9 +62,9 @@ def assign_shards(
 def write_shards(placed: DataFrame, path: str) -> None:
     """Write the result of `assign_shards` to a new Parquet table with a folder per shard.
 
-    Each task already holds consecutive slots, so every file is one stretch of its shard, in order.
+    A shard is written by as many tasks as its size needs. Read by name, its files give the slots in order.
     """
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
 def _scaled_rank(rank: str) -> str:

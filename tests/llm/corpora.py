@@ -66,7 +66,8 @@ def documents(spark: SparkSession, rows: Iterable[Sequence], extra: Sequence[str
 
 
 def keyed_texts(rows: Iterable[Sequence], key: str, text: str) -> pa.Table:
-    return pa.Table.from_pylist([dict(zip((key, text), row)) for row in rows], pa.schema({key: "int64", text: "string"}))
+    schema = pa.schema({key: "int64", text: "string"})
+    return pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
 
 
 def data_folder(folder: Path, **tables: pa.Table) -> str:

@@ -17,7 +17,8 @@ def signed(value, bits):
 def brute_force(text):
     digests = [sha256(line.encode()).digest() for line in (text or "").split("\n") if line]
     seeds = [xxh64_intdigest(struct.pack("<i", lane), 42) for lane in range(1, LANES + 1)]
-    return [signed(sum(signed(xxh64_intdigest(digest, seed), 64) >> 52 | 1 for digest in digests), 32) for seed in seeds]
+    sums = [sum(signed(xxh64_intdigest(digest, seed), 64) >> 52 | 1 for digest in digests) for seed in seeds]
+    return [signed(total, 32) for total in sums]
 
 
 def versions(spark, pairs):

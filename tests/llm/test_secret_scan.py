@@ -23,7 +23,8 @@ SAMPLES = {
     "bearer": "BEARER " + "x" * 24,
     "url-password": "://me:hunter@",
 }
-NEAR_MISSES = ["token=short", "token=secret:12345678", "AKIA" + "X" * 11, "f" * 31, "ſecret=12345678", "toKen=12345678"]
+NEAR_MISSES = ["token=short", "token=secret:12345678", "AKIA" + "X" * 11, "f" * 31]
+NEAR_MISSES += ["ſecret=12345678", "toKen=12345678"]
 
 
 def index_candidates(pattern, texts):
@@ -92,7 +93,7 @@ def test_no_query_rules_out_a_text_that_its_pattern_matches():
 
     def pattern(depth):
         if not depth:
-            return draw.choice(["a", "ab", "abc", "cé", "bca", "[ab]", "[^a]", "[a-c]", ".", r"\w", r"\b", "(?=a)", "A"])
+            return draw.choice(r"a ab abc cé bca [ab] [^a] [a-c] . \w \b (?=a) A".split())
         shape = draw.choice(["{}{}", "{}{}", "({}|{})", "({})?{}", "({})+{}", "({}){{2}}{}", "(?i:{}){}", "({})*{}"])
         return shape.format(pattern(depth - 1), pattern(draw.randrange(depth)))
 

@@ -57,9 +57,8 @@ def test_written_shards_give_back_every_row_in_slot_order(spark, tmp_path):
     written, kept_columns = spark.read.parquet(str(tmp_path / "shards")), docs.drop("shard", "slot", "tags").columns
     assert bag(written.select(kept_columns)) == bag(docs.select(kept_columns))
     assert [len(own) for own in by_shard(written).values()] == [11, 11, 11]
-    for path in tmp_path.glob("shards/shard=*/*.parquet"):
-        slots = pq.read_table(path)["slot"].to_pylist()
-        assert slots == list(range(slots[0], slots[-1] + 1))
+    files = sorted(tmp_path.glob("shards/shard=*/*.parquet"))
+    assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == [*range(11)] * 3
 
 
 def test_the_manifest_describes_every_record_even_if_shards_stay_empty(spark, tmp_path):
