@@ -128,10 +128,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, st
 
 
 def _blocks(texts: DataFrame, stride: int) -> DataFrame:
-    starts = texts.select(*IDENTITY, *named(words=_WORDS)).selectExpr(
-        "*", f"explode(sequence(0, size(words), {stride})) AS block_start"
-    )
-    return starts.select(*IDENTITY, "block_start", *named(block=f"slice(words, block_start + 1, {2 * stride})"))
+    """Blocks are cut before they become rows, or each row would carry a copy of its whole text."""
+    block = f"named_struct('block_start', start, 'block', slice(words, start + 1, {2 * stride}))"
+    blocks = f"inline(transform(sequence(0, size(words), {stride}), start -> {block}))"
+    return texts.select(*IDENTITY, *named(words=_WORDS)).selectExpr(*IDENTITY, blocks)
 
 
 def _containment_join(blocks: DataFrame, index: DataFrame) -> DataFrame:
@@ -141,8 +141,8 @@ def _containment_join(blocks: DataFrame, index: DataFrame) -> DataFrame:
     enough_left = "least(size(tokens) - rank, size(template) - template_rank) >= needed"
     first_in_common = "NOT arrays_overlap(slice(tokens, 1, rank), slice(template, 1, template_rank))"
     filtered = candidates.where(f"{long_enough} AND {enough_left} AND {first_in_common}")
-    verified = filtered.select("*", *named(overlap="size(array_intersect(tokens, template))")).where("overlap >= needed")
-    return verified.select("*", *named(containment="overlap / size(template)"))
+    counted = filtered.select("*", *named(overlap="size(array_intersect(tokens, template))"))
+    return counted.where("overlap >= needed").select("*", *named(containment="overlap / size(template)"))
 
 
 def _prefix_index(spark: SparkSession, templates: Sequence[Template], rarest_first: Sequence[str]) -> DataFrame:
