@@ -3,8 +3,12 @@
 Each stage is a function of (session, documents, data folder) and works on all that the one before it kept.
 All but the last return the documents' own columns, extra ones included. Null and empty texts go in the first
 stage and repeated rows in the second; other nulls are values like any other. No documents give no rows.
+
+Run as a script, this reads a data folder and writes the shards.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.llm.corpus import read_table
@@ -13,7 +17,8 @@ from fleetmart.llm.languages import keep_known_languages, learn_languages
 from fleetmart.llm.mixing import mix
 from fleetmart.llm.near_duplicates import drop_near_duplicates
 from fleetmart.llm.queries import SHARDS
-from fleetmart.llm.sharding import assign_shards
+from fleetmart.llm.sharding import assign_shards, write_shards
+from fleetmart.session import start_session
 from fleetmart.sources.locations import materialize
 
 
@@ -57,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into training shards.")
+    parser.add_argument("data", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the shards")
+    options = parser.parse_args()
+    write_shards(run(start_session(), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
