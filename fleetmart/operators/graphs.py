@@ -1,18 +1,24 @@
 """Graph algorithms as repeated DataFrame passes. Each pass is written out, which cuts its lineage."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import count, islice
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import named, over
 from fleetmart.operators.sequences import with_rank
+from fleetmart.operators.sizes import measured
 from fleetmart.session import side_by_side
 from fleetmart.sources.locations import materialize
 
+# Once the passes have left no more edges than this, one task finishes what would take several more.
+EDGES_PER_TASK = 200_000
 
-def connected_components(edges: DataFrame) -> DataFrame:
+
+def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Give each `node` of the undirected edges (`node`, `neighbour`) a `component`: one of its nodes.
 
     In each pass, with a new hash, every node steps twice to the neighbour of least hash, and nodes that
@@ -24,15 +30,34 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for seed in count():
         closed = edges.selectExpr("node", "explode(array(node, neighbour)) AS candidate")
         least = f"min(struct(xxhash64({seed}, candidate), candidate)).candidate"
-        step = closed.groupBy("node").agg(*named(component=least))
+        step = materialize(closed.groupBy("node").agg(*named(component=least)), "steps")
         merge = materialize(_followed_by(step, step), "merges")
         merges.append(merge)
         half_merged = edges.join(merge, "node").selectExpr("neighbour AS node", "component AS neighbour")
         merged = half_merged.join(merge, "node").selectExpr("component AS node", "neighbour")
         edges = materialize(merged.where("node <> neighbour").distinct(), "edges")
-        if edges.isEmpty():
-            break
-    return reduce(lambda later, merge: _followed_by(merge, later), reversed(merges))
+        if (remaining := edges.count()) <= edges_per_task:
+            merges += [materialize(_united_in_one_task(edges), "merges")] if remaining else []
+            return reduce(lambda later, merge: _followed_by(merge, later), reversed(merges))
+
+
+def _united_in_one_task(edges: DataFrame) -> DataFrame:
+    """The components of a bounded number of edges by union-find, each named after its least node."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, parents = pa.Table.from_batches(batches), {}
+
+        def root(node: object) -> object:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node], node = parents[parent], parent
+            return node
+
+        for ends in zip(*table.to_pydict().values()):
+            least, other = sorted(map(root, ends))
+            parents[other] = least
+        yield pa.record_batch([list(parents), [root(node) for node in parents]], table.schema)
+
+    return edges.coalesce(1).mapInArrow(unite, edges.schema).toDF("node", "component")
 
 
 def _followed_by(merge: DataFrame, later: DataFrame) -> DataFrame:
@@ -88,7 +113,8 @@ def greedy_matching(left: DataFrame, right: DataFrame, links: DataFrame, max_pas
 def _queue(members: DataFrame, side: str) -> DataFrame:
     """Each member's turn in its pool by id, and how many are still waiting when that turn comes."""
     turns = with_rank(members, ["pool"], "id", "turn")
-    queued = turns.join(members.groupBy("pool").count(), "pool").selectExpr("id", "pool", "turn", "count - turn")
+    sizes = measured(members.groupBy("pool").count())
+    queued = turns.join(sizes, "pool").selectExpr("id", "pool", "turn", "count - turn")
     return materialize(queued.toDF(*(f"{side}_{name}" for name in ("id", "pool", "turn", "waiting"))), "queue")
 
 

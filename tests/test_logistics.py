@@ -9,11 +9,12 @@ import pytest
 
 from fleetmart.catalogue import plain_sql
 from fleetmart.functions.geo import EARTH_RADIUS_M
-from fleetmart.logistics import queries
+from fleetmart.logistics import matching, queries
 from fleetmart.logistics.neighbours import donor_pairs
-from fleetmart.logistics.routes import imbalances, plan_routes
+from fleetmart.logistics.routes import REACHES_M, imbalances, plan_routes
 from fleetmart.logistics.tours import Truck
 from fleetmart.models.star import Star
+from fleetmart.operators import graphs
 from fleetmart.operators.crowds import offers_in_reach, widening_radii
 from fleetmart.operators.graphs import connected_components, greedy_matching
 from fleetmart.operators.spatial import within_distance
@@ -57,11 +58,12 @@ def test_the_grid_finds_every_pair_once(spark):
     assert values(found, "station_id", "other") == sorted(expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_loner(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 1000])
+def test_components_of_a_long_chain_a_star_and_a_loner(spark, edges_per_task):
     edges = [(f"chain {number}", f"chain {number + 1}") for number in range(300)]
     edges += [(f"star {number}", "star centre") for number in range(100)] * 2 + [("loner 0", "loner 0")]
-    groups = defaultdict(list)
-    for node, component in values(connected_components(frame(spark, "node string, neighbour string", edges))):
+    graph, groups = frame(spark, "node string, neighbour string", edges), defaultdict(list)
+    for node, component in values(connected_components(graph, edges_per_task)):
         groups[component].append(node.split()[0])
     assert sorted(groups.values()) == [["chain"] * 301, ["loner"], ["star"] * 101]
 
@@ -84,7 +86,8 @@ def test_pooled_matching_equals_the_walk_through_all_pairs(spark, seed):
         for (own, own_pool), (other, other_pool) in product(left, right)
         if (own_pool, other_pool) in costs
     )
-    assert values(found) == sorted((own, *match) for own, match in expected.items())
+    assert found.open_links.isEmpty()
+    assert values(found.pairs) == sorted((own, *match) for own, match in expected.items())
 
 
 def expected_pairs(stations):
@@ -95,12 +98,45 @@ def expected_pairs(stations):
     return sorted((receiver, *matched.get(receiver, (None, None))) for receiver in receivers)
 
 
-def test_donor_pairs_with_a_third_of_the_stations_on_one_spot(spark):
+def found_pairs(spark, stations, **options):
+    return values(donor_pairs(frame(spark, f"{POINTS}, health_status string", stations), **options))
+
+
+@pytest.fixture
+def passes(monkeypatch):
+    """One entry for each pass over the links of a region that is too large for a task."""
+    seen, accept = [], graphs._accept_mutual_choices
+    monkeypatch.setattr(graphs, "_accept_mutual_choices", lambda offers: seen.append(offers) or accept(offers))
+    return seen
+
+
+@pytest.mark.parametrize("stations_per_task", [8, 1000])
+def test_donor_pairs_with_a_third_of_the_stations_on_one_spot(spark, stations_per_task):
     random = Random(6)
     points = scattered(random, 200, 0.03) + [(0.0, 0.0)] * 100 + [(None, 0.0), (95.0, 0.0)]
     labels = ["CHRONICALLY_EMPTY", "EPISODICALLY_EMPTY", "EPISODICALLY_FULL", "CHRONIC_OUTAGE"]
     stations = [(str(number), *point, random.choice(labels)) for number, point in enumerate(points)]
-    assert values(donor_pairs(frame(spark, f"{POINTS}, health_status string", stations))) == expected_pairs(stations)
+    assert found_pairs(spark, stations, stations_per_task=stations_per_task) == expected_pairs(stations)
+
+
+def test_a_pile_beyond_one_task_takes_all_its_donors_in_a_few_passes(spark, passes):
+    random = Random(8)
+    stations = [(f"station {number}", 0.0, 0.0, "CHRONICALLY_EMPTY") for number in range(500)]
+    stations += [(str(n), random.uniform(0, 0.01), random.uniform(0, 0.01), "CHRONICALLY_FULL") for n in range(500)]
+    assert found_pairs(spark, stations, stations_per_task=10) == expected_pairs(stations)
+    assert 1 <= len(passes) <= 2
+
+
+def test_a_chain_with_growing_gaps_and_two_facing_crowds_need_no_list_of_pairs(spark, passes, monkeypatch):
+    random, labels = Random(9), ["CHRONICALLY_EMPTY", "CHRONICALLY_FULL"]
+    gaps = (math.degrees((10 + number) / EARTH_RADIUS_M) for number in range(500))
+    stations = [(f"chain {n}", north, 0.0, labels[n % 2]) for n, north in enumerate(accumulate(gaps))]
+    for number in range(600):
+        north, east = 20 + 0.01 * (number % 2) + random.uniform(0, 2e-4), 30 + random.uniform(0, 2e-4)
+        stations.append((f"crowd {number}", north, east, labels[number % 2]))
+    monkeypatch.delattr(matching, "nearby_places")
+    assert found_pairs(spark, stations) == expected_pairs(stations)
+    assert not passes
 
 
 @pytest.fixture(scope="module")
@@ -173,6 +209,38 @@ def checked_tours(plan, surplus, truck):
     return list(tours.values())
 
 
+def driven_per_bike(spark, stations):
+    plan = plan_routes(frame(spark, f"{POINTS}, surplus bigint", stations))
+    stops = sum(checked_tours(plan, {row[0]: row[3] for row in stations}, Truck()), [])
+    assert sum(stop["bikes"] for stop in stops) == sum(abs(row[3]) for row in stations), "every bike is moved"
+    return sum(stop["leg_m"] for stop in stops) / sum(max(row[3], 0) for row in stations)
+
+
+def test_neighbours_on_either_side_of_a_grid_face_are_served(spark):
+    stations = [("west", 51.48, -0.0005, 1), ("east", 51.48, 0.0005, -1)]
+    assert driven_per_bike(spark, stations) == pytest.approx(69, abs=1)
+
+
+def test_a_second_crew_does_not_lengthen_the_ways(spark):
+    random, stations = Random(11), []
+    for number in range(126):
+        north, east = random.uniform(0.001, 0.02), random.uniform(0.001, 0.02)
+        stations += [(f"donor {number}", north, east, 3), (f"receiver {number}", north + 5e-5, east, -3)]
+    assert driven_per_bike(spark, stations) == pytest.approx(driven_per_bike(spark, stations[:250]), rel=0.15)
+
+
+def test_no_spare_bike_is_left_within_reach_of_a_need_even_where_crowds_face_each_other(spark):
+    random = Random(12)
+    stations = [(str(n), *point, random.choice([-7, -2, 1, 8])) for n, point in enumerate(scattered(random, 300, 0.2))]
+    stations += [(f"pile {n}", 10 + 0.001 * (n % 2), 10.0, (-2, 3)[n % 2]) for n in range(300)]
+    plan = plan_routes(frame(spark, f"{POINTS}, surplus bigint", stations), stations_per_crew=50)
+    checked_tours(plan, {row[0]: row[3] for row in stations}, Truck())
+    spare, needed = (
+        values(plan.where(f"action = '{action}'"), "latitude", "longitude") for action in ("UNCOLLECTED", "UNDELIVERED")
+    )
+    assert min(metres(one, other) for one, other in product(spare, needed)) > max(REACHES_M)
+
+
 def test_tours_move_all_they_can_on_short_ways_even_in_a_crowded_district(spark):
     random, truck = Random(7), Truck(capacity=20, max_stops=8)
     stations = [
@@ -183,7 +251,7 @@ def test_tours_move_all_they_can_on_short_ways_even_in_a_crowded_district(spark)
     rows = frame(spark, f"{POINTS}, surplus bigint", [*stations, ("remote", 0.0, 0.0, -5)])
     stops = sum(checked_tours(plan_routes(rows, truck, stations_per_crew=60), surplus, truck), [])
     needed = -sum(row[3] for row in stations if row[3] < 0)
-    assert sum(stop["bikes"] for stop in stops if stop["action"] == "DROPOFF") >= 0.95 * needed
+    assert sum(stop["bikes"] for stop in stops if stop["action"] == "DROPOFF") == needed
     random_leg = sum(metres(one[1:3], other[1:3]) for one, other in pairwise(stations)) / (len(stations) - 1)
     legs = [stop["leg_m"] for stop in stops if stop["stop_number"] > 1]
     assert sum(legs) / len(legs) < random_leg / 3
