@@ -9,6 +9,9 @@ Pairs of documents are never listed. Instead:
    Those that share enough shingles with other classes are checked against every block.
 
 So any two texts that meet in a bucket are compared, already connected, or provably too different.
+
+Aggregates are written out before they are joined back, because only then can adaptive execution split the
+partition of a hot bucket, circle, shingle or class.
 """
 
 from dataclasses import dataclass
@@ -74,21 +77,23 @@ def _classes(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     circles = materialize(_circles(sketches), "circles")
     texts = materialize(_candidate_texts(docs, circles), "candidates")
     members = circles.join(texts.drop("words"), "text_hash")
-    members = materialize(_in_blocks(members, resemblance), "members")
-    links = materialize(_links(_own_blocks(members), texts, resemblance), "links")
-    components = connected_components(links)
-    crowds = materialize(_unsettled_crowds(members, components), "crowds")
+    members = materialize(_with_block_counts(members, resemblance, blocks="true"), "members")
+    merges = materialize(connected_components(_links(_own_blocks(members), texts, resemblance)), "components")
+    placed = _merged(sketches.select(*IDENTITY, *named(component="digest")), merges)
+    crowds = materialize(_unsettled_crowds(members, merges), "crowds")
     if not crowds.isEmpty():
-        further = materialize(_links(_other_blocks(crowds, texts, resemblance), texts, resemblance), "links")
-        if not further.isEmpty():
-            components = connected_components(components.toDF(*further.columns).union(further))
-    placed = _with_component(sketches.drop("buckets"), components)
+        further_links = _links(_other_blocks(crowds, texts, resemblance), texts, resemblance)
+        placed = _merged(placed, connected_components(further_links))
     classes = placed.groupBy("component").agg(
-        *named(class_size="count(*)", first="min(struct(doc_id IS NULL, doc_id, text_hash))")
+        *named(rows="count(*)", first="min(struct(doc_id IS NULL AS is_nameless, doc_id, text_hash))")
     )
-    is_first = "doc_id <=> first.doc_id AND text_hash = first.text_hash"
-    return placed.join(classes, "component").select(
-        *IDENTITY, "class_size", *named(class_id="first.doc_id", is_duplicate=f"NOT ({is_first})")
+    return placed.join(materialize(classes.where("rows > 1"), "classes"), "component", "left").select(
+        *IDENTITY,
+        *named(
+            class_size="coalesce(rows, 1)",
+            class_id="coalesce(first.doc_id, doc_id)",
+            is_duplicate="rows IS NOT NULL AND NOT (doc_id <=> first.doc_id AND text_hash = first.text_hash)",
+        ),
     )
 
 
@@ -119,32 +124,41 @@ def _circles(sketches: DataFrame) -> DataFrame:
 
 def _candidate_texts(docs: DataFrame, circles: DataFrame) -> DataFrame:
     """The hashed `words` of each distinct text that is in a circle."""
-    wanted = circles.select("text_hash").distinct()
-    copies = Sieve(wanted, "text_hash").suspects(identified(docs, text="text")).join(wanted, "text_hash", "semi")
+    copies = Sieve(circles, "text_hash").suspects(identified(docs, text="text")).join(circles, "text_hash", "semi")
     distinct = copies.groupBy("text_hash", *named(digest=_DIGEST)).agg(*named(text="first(text)"))
     hashed = distinct.select("text_hash", "digest", *named(words=_HASHED_WORDS))
     return hashed.select("*", *named(n_words="size(words)"))
 
 
-def _in_blocks(members: DataFrame, resemblance: Resemblance) -> DataFrame:
-    """Add the number of `blocks` that each circle needs, and each member's `block`."""
-    needed = f"greatest(count(*) / {resemblance.block_texts}, sum(n_words) / {resemblance.block_words})"
-    sizes = members.groupBy("circle").agg(*named(blocks=f"ceil({needed})"))
-    return members.join(sizes, "circle").select("*", *named(block="pmod(xxhash64(circle, digest), blocks)"))
+def _with_block_counts(members: DataFrame, resemblance: Resemblance, **conditions: str) -> DataFrame:
+    """Add, for each named condition, how many blocks the circle's members that meet it need."""
+    counts = {
+        name: f"""ceil(greatest(
+            count_if({condition}) / {resemblance.block_texts},
+            sum(if({condition}, n_words, 0)) / {resemblance.block_words}))"""
+        for name, condition in conditions.items()
+    }
+    return members.join(materialize(members.groupBy("circle").agg(*named(**counts)), "blocks"), "circle")
+
+
+def _block(blocks: str) -> str:
+    return f"pmod(xxhash64(circle, digest), {blocks})"
 
 
 def _own_blocks(members: DataFrame) -> DataFrame:
     """A tile for each block, with the circle's central text added to all of them."""
-    visits = members.selectExpr("*", "explode(if(text_hash = circle, sequence(0, blocks - 1), array(block))) AS visited")
+    visited = f"explode(if(text_hash = circle, sequence(0, blocks - 1), array({_block('blocks')})))"
+    visits = members.select("*", *named(visited=visited))
     return visits.select("digest", *named(component="digest", tile="xxhash64(circle, visited)"))
 
 
-def _unsettled_crowds(members: DataFrame, components: DataFrame) -> DataFrame:
+def _unsettled_crowds(members: DataFrame, merges: DataFrame) -> DataFrame:
     """The members of circles with several blocks and classes. Circles with the same largest class are united."""
-    crowded = _with_component(members.where("blocks > 1"), components)
+    crowded = _merged(members.where("blocks > 1").select("*", *named(component="digest")), merges)
     class_sizes = crowded.groupBy("circle", "component").count()
-    cores = class_sizes.groupBy("circle").agg(*named(core="max(struct(count, component)).component", classes="count(*)"))
-    unsettled = crowded.join(cores.where("classes > 1"), "circle")
+    largest = "max(struct(count, component)).component"
+    cores = class_sizes.groupBy("circle").agg(*named(core=largest, classes="count(*)"))
+    unsettled = crowded.join(materialize(cores.where("classes > 1"), "cores"), "circle")
     united = named(circle="xxhash64(core)", is_outsider="component <> core")
     return unsettled.select("digest", "n_words", "component", *united).distinct()
 
@@ -152,14 +166,11 @@ def _unsettled_crowds(members: DataFrame, components: DataFrame) -> DataFrame:
 def _other_blocks(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
     """A tile for each block of a crowd's outsiders with each block of all its members."""
     hopeful = materialize(crowds.join(_hopeless(crowds, texts, resemblance), "digest", "anti"), "crowds")
-    everyone, outsiders = _in_blocks(hopeful, resemblance), _in_blocks(hopeful.where("is_outsider"), resemblance)
-
-    def tiles(own: DataFrame, other: DataFrame, coordinates: str) -> DataFrame:
-        facing = own.join(other.selectExpr("circle", "blocks AS other_blocks").distinct(), "circle")
-        visits = facing.selectExpr("*", "explode(sequence(0, other_blocks - 1)) AS visited")
-        return visits.select("digest", "component", *named(tile=f"xxhash64(circle, {coordinates})"))
-
-    return tiles(outsiders, everyone, "block, visited").union(tiles(everyone, outsiders, "visited, block"))
+    sized = _with_block_counts(hopeful, resemblance, columns="true", rows="is_outsider").where("rows > 0")
+    as_member = f"transform(sequence(0, rows - 1), row -> xxhash64(circle, row, {_block('columns')}))"
+    as_outsider = f"transform(sequence(0, columns - 1), column -> xxhash64(circle, {_block('rows')}, column))"
+    tiles = f"array_union({as_member}, if(is_outsider, {as_outsider}, array()))"
+    return sized.select("digest", "component", *named(tile=f"explode({tiles})"))
 
 
 def _hopeless(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -172,10 +183,10 @@ def _hopeless(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     starts = crowded.join(texts, "digest").selectExpr(
         "*", f"explode(sequence(1, greatest(n_words - {width - 1}, 1))) AS start"
     )
-    shingles = starts.select(
-        "digest", "is_outsider", *named(holder="xxhash64(component)", shingle=f"xxhash64(slice(words, start, {width}))")
-    )
-    contested = shingles.groupBy("shingle").agg(*named(is_contested="min(holder) < max(holder)")).where("is_contested")
+    hashes = named(holder="xxhash64(component)", shingle=f"xxhash64(slice(words, start, {width}))")
+    shingles = starts.select("digest", "is_outsider", *hashes)
+    holders = shingles.groupBy("shingle").agg(*named(is_contested="min(holder) < max(holder)"))
+    contested = materialize(holders.where("is_contested"), "shingles")
     marked = shingles.where("is_outsider").join(contested, "shingle", "left")
     shares = marked.groupBy("digest").agg(*named(share="count(is_contested) / count(*)"))
     return shares.where(f"share < {resemblance.threshold}D")
@@ -196,7 +207,7 @@ def _links(tiles: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Data
     return filled.groupBy("tile").applyInArrow(link, "node binary, neighbour binary").distinct()
 
 
-def _with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
-    """Add each text's `component`. A text without links is its own."""
-    joined = rows.join(components.toDF("digest", "linked"), "digest", "left")
-    return joined.select(*rows.columns, *named(component="coalesce(linked, digest)"))
+def _merged(rows: DataFrame, merges: DataFrame) -> DataFrame:
+    """Rename each `component` that `connected_components` has united with others."""
+    joined = rows.join(merges.toDF("component", "united"), "component", "left")
+    return joined.withColumn("component", F.coalesce("united", "component")).drop("united")
