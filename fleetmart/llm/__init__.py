@@ -2,7 +2,8 @@
 
 They take a DataFrame of documents with `doc_id` and `text`, and share these rules unless they say more:
 
-- A null text is an empty text. A null id is an id like any other, and ids may repeat.
+- A null text is an empty text, and a text of any length is read whole.
+- A null id is an id like any other, and ids may repeat.
 - A report has one row per input row. Rows that agree on id and text get the same answer.
 - Other columns are never read by accident, whatever their names. Filters hand them on unchanged.
 - No input rows give no output rows.

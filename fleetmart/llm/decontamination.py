@@ -81,6 +81,9 @@ def contamination(
     `Overlap.tolerance`; one that is null or shorter than every mask is no evidence and never matches. A
     passage that several items share is credited to the smallest id. An empty benchmark flags nothing.
 
+    Every row is answered from its own whole text, be its id null or repeated. A null or empty text is clean,
+    other columns are ignored, and no documents give no rows.
+
     Give a benchmark of many million words about one sieve cell for every two of them.
     """
     return attach(identified(docs), _leaks(docs, benchmark, overlap, sieve_cells)).select(

@@ -6,7 +6,7 @@ and others, "Incremental multiset hash functions" (2003). The numbers are small,
 so the sum is also a random projection, whose angles tell how many paragraphs two texts share. It guards
 against accidents, not against forgery.
 
-A paragraph is a non-empty line, taken exactly. The lower-case builders take and return SQL expressions.
+A paragraph is a non-empty line, taken exactly. Functions without a DataFrame take and return SQL expressions.
 """
 
 from pyspark.sql import DataFrame
@@ -21,7 +21,8 @@ LANES = 128
 def with_fingerprint(docs: DataFrame) -> DataFrame:
     """Add or replace `fingerprint`, an array of integers, without a shuffle.
 
-    Texts with the same paragraphs, each as often, get the same one. Null and empty texts get zeros.
+    Texts with the same paragraphs, each as often, get the same one. Null and empty texts get zeros, and
+    a long text costs time in proportion. No other column is read or changed, and no rows give no rows.
     """
     return docs.withColumn("fingerprint", F.expr(multiset_hash(paragraphs("text"))))
 

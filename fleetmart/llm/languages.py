@@ -47,7 +47,7 @@ def learn_languages(
     language, and more than `max_languages` labels are refused. Without labelled text, it is empty.
     """
     draw = f"shiftrightunsigned(xxhash64(text), 11) / {2**53}"
-    labelled = docs.where(f"lang IS NOT NULL AND {_HAS_LETTER}").select("lang", "text", *named(draw=draw))
+    labelled = docs.select("text", *named(lang="string(lang)", draw=draw)).where(f"lang IS NOT NULL AND {_HAS_LETTER}")
     last_draw = f"min(draw) + {sample_texts} / approx_count_distinct(draw)"
     labels = materialize(labelled.groupBy("lang").agg(*named(last_draw=last_draw)), "languages")
     if labels.count() > max_languages:
@@ -75,7 +75,7 @@ def identify_languages(docs: DataFrame, languages: list[Language]) -> DataFrame:
     longer matches, so its phrases cost more. The score is the share of the text's bytes that continue a phrase
     of the winner: near 0.8 for prose in a learned language, and low for other scripts, gibberish, figures and
     symbols. A text that is null or has no letter is `UNDETERMINED` with a score of 0, as is every text if no
-    language was learned.
+    language was learned. Every row is answered, be its id null or repeated, and no documents give no rows.
     """
     return _predicted(docs, languages).select("document.doc_id", "lang_pred", "score")
 

@@ -100,7 +100,10 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, st
     A block starts every `stride` words and is twice as long, so any passage of `stride` words lies whole in one,
     whatever its line breaks. Longer or wordless templates are refused. `start` counts words from 0. It is that
     of the phrase for a verbatim template, listed once per place, and otherwise that of each block that meets
-    the threshold. A null or empty text has no words and no matches.
+    the threshold. Equally frequent tokens are ordered by their text, which changes no result.
+
+    Every row is answered from its own whole text, be its id null or repeated. A null or empty text has no words
+    and no matches, other columns are ignored, and no documents give no rows.
     """
     if not templates or not all(0 < len(template.words) <= stride for template in templates):
         raise ValueError(f"give templates of 1 to {stride} words")

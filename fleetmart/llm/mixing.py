@@ -5,6 +5,7 @@ Stephan, 1940) then scales the cells to each marginal in turn until they settle,
 drawn with the probability of its cell.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -16,6 +17,8 @@ from fleetmart.llm.corpus import TEXT, WHOLE_ROW, identified, let
 from fleetmart.operators.merge import same_values
 from fleetmart.sources.locations import materialize
 
+log = logging.getLogger(__name__)
+
 # Tokens are what spaces and line breaks separate.
 _TOKENS = f"array_remove(split(replace(lower({TEXT}), '\\n', ' '), ' '), '')"
 
@@ -72,7 +75,8 @@ def mixing_decisions(
 
     The sample aims at `token_share` of all tokens. No document is drawn twice, so a level that is too small
     for its target is taken whole and falls short. The draw depends on seed, id and text alone: repeated rows
-    share their fate, and a retried task repeats it. Empty texts have no tokens and follow their cell.
+    share their fate, and a retried task repeats it. Null and empty texts have no tokens and follow their cell,
+    and long ones count in full. Columns that no marginal names are ignored, and no documents give no rows.
     """
     profiles = materialize(_profiles(docs, marginals), "profiles")
     levels = dict(zip(marginals, _level_columns(marginals)))
@@ -110,6 +114,8 @@ def rake(
         cells = materialize(cells, "cells")
         if _total(cells, "tokens * abs(least(rate, 1) - least(earlier_rate, 1))") <= tolerance * budget:
             break
+    else:
+        log.warning("the mixture has not settled after %d sweeps, so it may miss its targets", max_sweeps)
     return cells.select(*marginals, *named(probability="least(rate, 1D)"))
 
 

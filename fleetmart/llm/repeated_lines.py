@@ -30,7 +30,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
 
     A line's key is the line without surrounding white space and with A-Z in lower case. A key of at least
     `min_length` code points that `min_documents` different ids hold stays only under the largest of them,
-    however often it occurs there. The null id is the smallest. A null or empty text is one empty line.
+    however often it occurs there. The null id is the smallest, and repeated rows share one bitmap. A null or
+    empty text is one empty line, long texts count with all their lines, and no documents give no bitmaps.
     """
     occurrences = materialize(_occurrences(docs, min_length), "lines")
     hot = F.broadcast(materialize(_hot_keys(occurrences, min_documents), "hot-lines"))
@@ -50,7 +51,8 @@ def keep_bitmaps(docs: DataFrame, min_length: int = MIN_LENGTH, min_documents: i
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """The documents with only their kept lines in `text`, and with `n_lines` and `n_dropped` added or replaced.
 
-    A text that loses nothing stays as it is, even if null. One that loses everything becomes empty.
+    A text that loses nothing stays as it is, even if null. One that loses everything becomes empty. Every row
+    comes back, with its other columns unchanged.
     """
     marked = attach(identified(docs, document=WHOLE_ROW), bitmaps).select("*", "document.text")
     lines = marked.select("*", *named(lines=_LINES))

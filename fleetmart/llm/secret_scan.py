@@ -68,8 +68,10 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """Report `doc_id` and `spans`: the `kind`, `start` and `end` of every whole match in the whole text.
 
     Offsets count code points, and the end is exclusive. Spans are ordered by start, then as the rules are;
-    those of different rules may overlap. A null or empty text has none. A rule without a mandatory trigram
-    scans every text.
+    those of different rules may overlap. A rule without a mandatory trigram scans every text.
+
+    Every row is answered by itself, be its id null or repeated. A null or empty text has no spans, other
+    columns are ignored, and no documents give no rows.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     wanted = set().union(*map(trigrams_of, queries))

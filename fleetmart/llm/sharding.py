@@ -29,7 +29,8 @@ def assign_shards(
     Shards differ by one row at most, and any stretch of slots holds the values of `stratum` in nearly their
     overall proportion. Null is a stratum like any other. The shuffle hashes `seed` and the columns `key`, so
     it does not depend on partitioning. Rows that tie there are ordered by their other values, and repeated rows
-    get slots of their own. With fewer rows than shards, some shards stay empty.
+    get slots of their own. Null, empty and long texts each count as one row, and all other columns are handed
+    on. With fewer rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")

@@ -1,4 +1,4 @@
-"""Cross-parsing inside a task: cutting texts into the longest phrases that a reference text contains."""
+"""Cross-parsing inside a task: cutting texts into the longest phrases that a sample contains."""
 
 from collections.abc import Sequence
 
@@ -11,14 +11,14 @@ PIECE_BYTES = 256
 _PADDING = 0xFF
 
 
-def build_automaton(reference: bytes) -> np.ndarray:
+def build_automaton(sample: bytes) -> np.ndarray:
     """The edges (state, byte, next state) of the automaton whose paths from state 0 spell the substrings.
 
     There are fewer than three per byte. See Blumer and others, "The smallest automaton recognizing the
     subwords of a text" (1985).
     """
     moves, links, lengths, last = [{}], [-1], [0], 0
-    for byte in reference:
+    for byte in sample:
         state, last = last, len(moves)
         moves.append({})
         links.append(0)

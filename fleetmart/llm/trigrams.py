@@ -90,13 +90,13 @@ def _sequence_query(nodes: Iterable[tuple]) -> Query:
 
 
 def _unrolled(nodes: Iterable[tuple]) -> Iterator[tuple]:
-    """The nodes with the first mandatory rounds of each repeat written out, and the other rounds made optional."""
+    """The nodes with the first mandatory copies of each repeat written out, and the other copies made optional."""
     for node in nodes:
         match node:
             case syntax.MAX_REPEAT | syntax.MIN_REPEAT, (least, most, body):
-                rounds = min(least, 3)
-                yield from _unrolled(list(body) * rounds)
-                yield syntax.MAX_REPEAT, (0, most - rounds, body)
+                copies = min(least, 3)
+                yield from _unrolled(list(body) * copies)
+                yield syntax.MAX_REPEAT, (0, most - copies, body)
             case _:
                 yield node
 

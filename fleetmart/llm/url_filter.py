@@ -63,7 +63,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, default: str = A
 
     The host is all between the first `://` and a `/`, `?` or `#`, with A-Z in lower case. The path follows, up
     to a `?` or `#`. Both are empty if the address is null or lacks `://`. Every row is judged by itself,
-    whatever its length, and gets the `default` verdict if no rule fits.
+    whatever its length, and gets the `default` verdict if no rule fits. Repeated rows stay, other columns are
+    handed on, and no pages give no rows.
     """
     judged = _judged(pages.drop("host", "path", "rule", "verdict"), rules, default)
     return judged.select("page.*", "host", "path", "outcome.*")

@@ -12,11 +12,11 @@ from tests.llm.corpora import ODD_TEXTS, SYLLABLES, bag, data_folder, documents,
 LABELLED = [(number, prose(number, 30, lang), lang) for number, lang in enumerate([*SYLLABLES] * 40)]
 
 
-def brute_force(text, reference):
+def brute_force(text, sample):
     phrases = 0
     for piece in (text[start : start + PIECE_BYTES] for start in range(0, len(text), PIECE_BYTES)):
         while piece:
-            longest = max(length for length in range(len(piece) + 1) if piece[:length] in reference)
+            longest = max(length for length in range(len(piece) + 1) if piece[:length] in sample)
             piece, phrases = piece[max(longest, 1) :], phrases + 1
     return phrases
 
@@ -28,10 +28,10 @@ def languages(spark):
 
 def test_phrases_are_the_longest_matches():
     draw = random.Random(0)
-    references = [bytes(draw.choices(b"abc", k=size)) for size in (0, 1, 9, 400)] + [b"a" * 300]
-    texts = [bytes(draw.choices(b"abcd", [5, 5, 5, 1], k=size)) for size in (0, 1, 7, 255, 256, 257, 700)] + references
-    counted = count_phrases(texts, [build_automaton(reference) for reference in references])
-    assert counted.tolist() == [[brute_force(text, reference) for reference in references] for text in texts]
+    samples = [bytes(draw.choices(b"abc", k=size)) for size in (0, 1, 9, 400)] + [b"a" * 300]
+    texts = [bytes(draw.choices(b"abcd", [5, 5, 5, 1], k=size)) for size in (0, 1, 7, 255, 256, 257, 700)] + samples
+    counted = count_phrases(texts, [build_automaton(sample) for sample in samples])
+    assert counted.tolist() == [[brute_force(text, sample) for sample in samples] for text in texts]
 
 
 def test_held_out_documents_are_recognised(spark, sample_dir):
