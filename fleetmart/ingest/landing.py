@@ -63,12 +63,11 @@ class Landing(Inbox):
         """
         spark, ledger, keys = apply_defaults(polls.sparkSession), self.location / "ledger", polls.select(*_POLL)
         if ledger.exists():
-            keys = materialize(unmatched(keys, spark.read.schema(keys.schema).parquet(ledger.path), _POLL), "polls")
+            handled = _from_least_id(spark.read.schema(keys.schema).parquet(ledger.path), keys)
+            keys = materialize(unmatched(keys, handled, _POLL), "polls")
             if keys.isEmpty():
                 return
-            # Ids usually grow, and then this bound lets the scan skip the old payloads.
-            (least_id,) = keys.selectExpr("coalesce(min(poll_id), 0)").first()
-            recent = polls.where(f"poll_id IS NULL OR poll_id >= {least_id}").alias("poll")
+            recent = _from_least_id(polls, keys).alias("poll")
             polls = recent.join(keys.alias("new"), same_values("poll", "new", _POLL), "left_semi")
         self._file(polls, self._folders_of(keys))
         keys.hint("rebalance").write.mode("append").parquet(ledger.path)
@@ -83,6 +82,10 @@ class Landing(Inbox):
             "failed_poll_id AS poll_id", "feed", "captured_at", "source_url", "string(parse_json(payload)) AS payload"
         )
 
+    def stream(self, feed: Feed) -> DataFrame:
+        """A feed's documents as a stream. Even a late poll lands in a new file, so old names can be forgotten."""
+        return stream_documents(self.folder(feed), backdated_days=7)
+
     def folder(self, feed: Feed) -> Location:
         """Where a feed's documents lie."""
         return self.location / "outcome=landed" / f"feed={feed.name}"
@@ -140,3 +143,9 @@ class Landing(Inbox):
             "header.failed_poll_id",
             f"substring(left(value, length(value) - 1), length(head) + {len(_PAYLOAD_MARK) + 1}) AS payload",
         )
+
+
+def _from_least_id(rows: DataFrame, polls: DataFrame) -> DataFrame:
+    """Leave out rows with an id below all of `polls`. Ids usually grow, and then the scan skips the old files."""
+    (least_id,) = polls.selectExpr("coalesce(min(poll_id), 0)").first()
+    return rows.where(f"poll_id IS NULL OR poll_id >= {least_id}")

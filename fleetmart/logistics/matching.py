@@ -16,6 +16,7 @@ from fleetmart.functions.geo import EARTH_RADIUS_M, position_m
 from fleetmart.logistics import closest_first
 from fleetmart.operators.crowds import widening_radii
 from fleetmart.operators.graphs import connected_components, greedy_matching
+from fleetmart.operators.sizes import measured
 from fleetmart.operators.spatial import nearby_places
 from fleetmart.sources.locations import materialize
 
@@ -24,11 +25,12 @@ cloudpickle.register_pickle_by_value(closest_first)
 
 STATIONS_PER_TASK = 20_000
 
-_PASSES_PER_ROUND = 3
+# Regions are drawn anew after this many passes over the links.
+_LINK_PASSES = 3
 
 
 def match_closest(stations: DataFrame, radius_m: int, stations_per_task: int = STATIONS_PER_TASK) -> DataFrame:
-    """The `left_id`, `right_id` and `cost` of a walk through all pairs within the radius, in that order of cost first.
+    """What a walk through all pairs within the radius, by `cost`, `left_id` and `right_id`, would accept.
 
     `stations` have `id`, `is_left`, `place`, `latitude` and `longitude`. The cost is the distance in whole metres.
     As close pairs come first anyway, a crowd beyond one task is thinned out over short distances before longer
@@ -37,12 +39,13 @@ def match_closest(stations: DataFrame, radius_m: int, stations_per_task: int = S
     pairs, free = _settle_small_regions(stations, radius_m, radius_m, stations_per_task)
     found = [pairs]
     for reach in [] if free.isEmpty() else widening_radii(free, radius_m):
-        found.append(materialize(reduce(DataFrame.union, _rounds(free, reach, radius_m, stations_per_task)), "pairs"))
+        portions = _pairs_in_reach(free, reach, radius_m, stations_per_task)
+        found.append(materialize(reduce(DataFrame.union, portions), "pairs"))
         free = materialize(_unmatched(free, found[-1]), "free")
     return reduce(DataFrame.union, found)
 
 
-def _rounds(free: DataFrame, reach: float, radius_m: int, stations_per_task: int) -> Iterator[DataFrame]:
+def _pairs_in_reach(free: DataFrame, reach: float, radius_m: int, stations_per_task: int) -> Iterator[DataFrame]:
     """All pairs that cost at most `reach`, in portions."""
     while True:
         left, right = free.where("is_left"), free.where("NOT is_left")
@@ -50,7 +53,7 @@ def _rounds(free: DataFrame, reach: float, radius_m: int, stations_per_task: int
             *named(left_pool="place", right_pool="other_place", cost="floor(distance_m + 0.5D)")
         )
         members = (side.select("id", *named(pool="place")) for side in (left, right))
-        certain = greedy_matching(*members, links.where(f"cost <= {reach}"), _PASSES_PER_ROUND)
+        certain = greedy_matching(*members, links.where(f"cost <= {reach}"), _LINK_PASSES)
         yield certain.pairs
         if certain.open_links.isEmpty():
             return
@@ -67,7 +70,7 @@ def _settle_small_regions(
 ) -> tuple[DataFrame, DataFrame]:
     """The pairs of the regions that fit a task, and the stations of all other regions."""
     placed = _with_region(stations, reach + 1)
-    placed = materialize(placed.join(placed.groupBy("region").count(), "region"), "regions")
+    placed = materialize(placed.join(measured(placed.groupBy("region").count()), "region"), "regions")
     # Matching is much work for few bytes, which adaptive execution would pack into too few tasks.
     tasks = stations.sparkSession.sparkContext.defaultParallelism
     small = placed.where(f"count <= {stations_per_task}").repartition(tasks, "region").groupBy("region")

@@ -44,6 +44,7 @@ def _search_nearby_places(status: DataFrame, located: DataFrame, radius_m: float
     """Each empty observation with the stock at every place near it. Distances are taken once, not per capture."""
     links = materialize(nearby_places(located, located, radius_m), "links")
     placed = with_station_version(status, located, ["place"]).where("place IS NOT NULL")
+    placed = materialize(placed.select(*KEY, "place", "num_bikes_available", "is_operational", "is_empty"), "placed")
     summary = named(
         other_size="count(*)",
         other_station_id="min(station_id)",

@@ -13,6 +13,7 @@ from fleetmart.logistics import tours
 from fleetmart.logistics.neighbours import RUNS_EMPTY, RUNS_FULL
 from fleetmart.models.marts import grade_stations, station_tallies
 from fleetmart.operators.sequences import with_rank
+from fleetmart.operators.sizes import measured
 from fleetmart.operators.spatial import with_place
 from fleetmart.quality.suite import DOCK_TOTAL
 from fleetmart.sources.locations import materialize
@@ -113,7 +114,7 @@ def _in_cubes(stations: DataFrame, reach_m: int, shift: int, stations_per_crew:
     placed = stations.select("*", *named(cube=f"concat_ws(':', {cube})", curve=curve))
     counts = placed.groupBy("cube").agg(*named(donors="count_if(surplus > 0)", receivers="count_if(surplus < 0)"))
     crews = f"if(least(donors, receivers) = 0, 0, ceil((donors + receivers) / {stations_per_crew}))"
-    return placed.join(counts.select("*", *named(crews=crews)), "cube")
+    return placed.join(measured(counts.select("*", *named(crews=crews))), "cube")
 
 
 def _among_crews(stations: DataFrame, sides_apart: bool) -> DataFrame:

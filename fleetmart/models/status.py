@@ -9,6 +9,7 @@ from fleetmart.functions.expressions import named
 from fleetmart.functions.json_values import Kind, field_at, parse_object
 from fleetmart.functions.ratios import rounded_ratio
 from fleetmart.operators.dedup import dedup_for_lookup, dedup_in_slices, dedup_in_time_ranges, keep_greatest
+from fleetmart.operators.skew import Skew
 
 KEY = ("station_id", "captured_at")
 COUNTERS = (
@@ -100,7 +101,8 @@ def newest_status(raw: DataFrame, **periods: str) -> DataFrame:
     Picking the capture and picking among its copies are one step, so this costs a single shuffle.
     Rows without an id are left out.
     """
-    rows = identified(raw).select("*", *named(**periods))
+    no_hot_stations = Skew(["station_id"])
+    rows = no_hot_stations.noted(identified(raw)).select("*", *named(**periods))
     return type_status(keep_greatest(rows, ["station_id", *periods], ["captured_at", *PRECEDENCE]), [*periods])
 
 

@@ -45,9 +45,14 @@ class Skew:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str]) -> "Skew":
-        """What an earlier step has `noted` on the rows. Otherwise they are sampled, which computes them once more."""
-        note = rows.schema[keys[0]].metadata.get(f"{_NOTE} {listed(keys)}")
-        return cls(keys, dict(json.loads(note))) if note else cls.sampled(rows, keys)
+        """What an earlier step has `noted` about these keys or their first ones.
+
+        Without a note the rows are sampled, which computes them once more.
+        """
+        for leading in (keys[:count] for count in range(len(keys), 0, -1)):
+            if note := rows.schema[keys[0]].metadata.get(f"{_NOTE} {listed(leading)}"):
+                return cls(leading, dict(json.loads(note)))
+        return cls.sampled(rows, keys)
 
     def noted(self, rows: DataFrame) -> DataFrame:
         """The rows with this finding in the metadata of their first key, which later steps inherit."""

@@ -24,6 +24,8 @@ STARTUP_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Status rows compress about thirtyfold, so even a few megabytes deserve several tasks.
     "spark.sql.files.openCostInBytes": "256k",
+    # A table has a folder per day or hour, and listing one is too little work for a task of its own.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     # Jobs plan the same steps run after run; a larger cache keeps their compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

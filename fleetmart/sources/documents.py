@@ -27,10 +27,12 @@ def read_captures(folder: Location, schema: str | None = None, whole_files: bool
     return captures.selectExpr("*", "_metadata.file_path AS _source_file")
 
 
-def stream_documents(folder: Location, whole_files: bool = False) -> DataFrame:
-    """The documents in and below a folder as a stream, which delivers each file once."""
-    reader = folder.spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    # By default Spark skips files that are dated over a week before the newest, such as restored ones.
-    reader = reader.option("maxFileAge", "36500d")
+def stream_documents(folder: Location, whole_files: bool = False, backdated_days: int = 36_500) -> DataFrame:
+    """The documents in and below a folder as a stream, which delivers each file once.
+
+    A file may be dated up to `backdated_days` before the newest one seen, as a restored one is. The stream
+    keeps the names of that many days in memory.
+    """
+    reader = folder.spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge=f"{backdated_days}d")
     lines = reader.text(folder.create_folder().path, wholetext=whole_files, recursiveFileLookup=True)
     return lines.selectExpr(*_COLUMNS)

@@ -20,7 +20,7 @@ from fleetmart.functions.instants import utc_date, utc_hour
 from fleetmart.operators.latest import greatest_time
 from fleetmart.operators.lookup import narrowed_to
 from fleetmart.operators.merge import require_unique, unmatched, widened
-from fleetmart.operators.sizes import fits_broadcast
+from fleetmart.operators.sizes import fits_broadcast, is_small
 from fleetmart.session import standard_timestamps
 from fleetmart.sources.locations import Location, unique_name
 
@@ -142,13 +142,14 @@ class SplitTable(Table):
         return self._parts_in(write)
 
     def _add(self, rows: DataFrame, write: str, rebalance: bool) -> None:
-        """Add `rows` to a write's folders. Rebalancing splits large parts and packs small ones."""
-        labelled = rows.select("*", *named(**{self.label: self.part}))
-        if rebalance:
-            labelled = labelled.hint("rebalance", self.label)
+        labelled = self._arranged(rows.select("*", *named(**{self.label: self.part})), rebalance)
         with standard_timestamps(rows.sparkSession):
             labelled.write.partitionBy(self.label).mode("append").parquet((self.location / write).path)
 
+    def _arranged(self, labelled: DataFrame, rebalance: bool) -> DataFrame:
+        """Rebalancing splits large parts and packs small ones."""
+        return labelled.hint("rebalance", self.label) if rebalance else labelled
+
 
 class TimedTable(SplitTable):
     """A table split into periods of `time`, so that a merge rewrites only the periods that it touches.
@@ -242,3 +243,9 @@ class HourlyTable(TimedTable):
     def __init__(self, location: Location, time: str, prearranged: bool = False):
         hour = f"concat({utc_date(quoted(time))}, 'T', lpad({utc_hour(quoted(time))}, 2, '0'))"
         super().__init__(location, time, "utc_hour", hour, prearranged)
+
+    def _arranged(self, labelled: DataFrame, rebalance: bool) -> DataFrame:
+        """A few bytes can span hundreds of hours. Opening their files is then the work, so all cores share it."""
+        if is_small(labelled):
+            return labelled.repartition(self.spark.sparkContext.defaultParallelism, self.label)
+        return super()._arranged(labelled, rebalance)
