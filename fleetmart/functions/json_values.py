@@ -41,7 +41,7 @@ _READINGS = {
 # Containers can be measured without a copy by reading their content as structs without fields.
 _OUTLINES = {Kind.OBJECT: "MAP<STRING, STRUCT<>>", Kind.ARRAY: "ARRAY<STRUCT<>>"}
 
-# Drawn anew by every process and never stored, so no text can bring it along.
+# Drawn anew by every process, so no text can bring it along.
 _END_MARK = token_hex(16)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from fleetmart.ingest.feeds import REGION_FEED, STATION_FEED, Feed, load_time, open_envelopes
 from fleetmart.operators.latest import latest_capture
+from fleetmart.sources.locations import materialize
 from fleetmart.sources.tables import Table
 
 # The feed fields that the tables call by another name.
@@ -23,7 +24,8 @@ def catalog_records(documents: DataFrame, feed: Feed, newest_only: bool = False)
     """
     envelopes = open_envelopes(documents).where("captured_at IS NOT NULL")
     if newest_only:
-        envelopes = latest_capture(envelopes, "captured_at")
+        parsed = materialize(envelopes.select("captured_at", "document"), "envelopes")
+        envelopes = latest_capture(parsed, "captured_at")
     return feed.flatten(envelopes).select("captured_at", *feed.fields).withColumnsRenamed(_COLUMN_NAMES[feed.name])
 
 

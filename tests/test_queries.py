@@ -45,7 +45,7 @@ def results(request, spark, awkward_spark, data, data_dir):
         return QUERIES[name](awkward_spark if data.startswith("rough") else spark, data_dir).toArrow()
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
+    pool = ThreadPoolExecutor(8)
     yield {case["name"]: pool.submit(run, case["name"]) for case in selected if case["data"] == data}
     pool.shutdown(cancel_futures=True)
 
