@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from fleetmart.functions.expressions import listed, named, over, quoted
 from fleetmart.operators.sequences import SLICE, slice_start
 from fleetmart.operators.sizes import is_small
-from fleetmart.operators.skew import Skew, TimeRanges
+from fleetmart.operators.skew import RANGE_COLUMNS, Skew, TimeRanges
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -44,7 +44,8 @@ def dedup_in_time_ranges(rows: DataFrame, keys: Sequence[str], time: str, order:
     ranges = TimeRanges.sampled(rows, keys, time)
     if ranges.has_flood:
         rows = keep_greatest(rows, [*keys, time], order)
-    return keep_greatest(ranges.partition(rows, "_range"), [*keys, time, "_range"], order).drop("_range")
+    # Led by one number that nearly identifies the key, the sort hardly ever has to compare ids.
+    return keep_greatest(ranges.partition(rows), [*RANGE_COLUMNS, *keys, time], order).drop(*RANGE_COLUMNS)
 
 
 def _skew(rows: DataFrame, keys: Sequence[str], time: str) -> Skew:

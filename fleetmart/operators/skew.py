@@ -14,6 +14,7 @@ from fleetmart.operators.sizes import is_small, shuffle_partitions
 # A key with more rows than this should not reach a single task unreduced.
 HOT_KEY_ROWS = 100_000
 SAMPLED_SHARE = 0.001
+RANGE_COLUMNS = ("_moment", "_range")
 
 # Only the hottest keys are named in a plan. Adaptive execution splits the join partitions of any others.
 _MAX_HOT_KEYS = 1_000
@@ -103,14 +104,14 @@ class TimeRanges:
         starts = sorted({quantiles[number * steps // ranges] for number in range(1, ranges)})
         return cls(place, starts, has_flood=task_loads * widest / steps > 1)
 
-    def partition(self, rows: DataFrame, name: str) -> DataFrame:
-        """Give each range a partition, and add its number as `name`. A binary search finds it."""
+    def partition(self, rows: DataFrame) -> DataFrame:
+        """Give each range a partition, and add `RANGE_COLUMNS`: the place, and its range by a binary search."""
         starts = f"CAST(array({', '.join(f'{start!r}D' for start in self.starts)}) AS ARRAY<DOUBLE>)"
-        searched = rows.select("*", *named(_place=self.place, **{name: "0"}))
+        searched = rows.select("*", *named(_moment=self.place, _range="0"))
         for step in (2**power for power in reversed(range(len(self.starts).bit_length()))):
-            further = f"if(get({starts}, {name} + {step - 1}) <= _place, {name} + {step}, {name})"
-            searched = searched.selectExpr(f"* EXCEPT ({name})", f"{further} AS {name}")
-        return searched.drop("_place").repartitionById(len(self.starts) + 1, name)
+            further = f"if(get({starts}, _range + {step - 1}) <= _moment, _range + {step}, _range)"
+            searched = searched.selectExpr("* EXCEPT (_range)", f"{further} AS _range")
+        return searched.repartitionById(len(self.starts) + 1, "_range")
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
