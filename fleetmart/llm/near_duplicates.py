@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.expressions import named, over
+from fleetmart.functions.expressions import named
 from fleetmart.llm import darts
-from fleetmart.llm.corpus import IDENTITY, TEXT, WHOLE_ROW, WORDS, attach, identified, without
+from fleetmart.llm.corpus import IDENTITY, IDENTITY_HASH, TEXT, WHOLE_ROW, WORDS, attach, identified, let, without
 from fleetmart.operators.graphs import connected_components
 from fleetmart.operators.sieve import Sieve
 from fleetmart.sources.locations import materialize
@@ -36,8 +36,9 @@ _HASHED_WORDS = f"transform({WORDS}, word -> hash(word))"
 class Resemblance:
     """When two texts are near copies, and how they are searched for.
 
-    They are if the Jaccard similarity of their shingles, each weighted by how often it occurs, reaches
-    `threshold`. With the default bands, a pair right at the threshold is missed once in 17,000 times.
+    They are if the Jaccard similarity of their shingles reaches `threshold`, with each shingle weighted by how
+    often it occurs or else counted once, so that repeating a passage does not hide a copy. With the default
+    bands, a pair right at the threshold is missed once in 17,000 times.
     A block holds about `block_texts` texts, or fewer if they would exceed `block_words`.
     """
 
@@ -61,15 +62,19 @@ def duplicate_classes(docs: DataFrame, resemblance: Resemblance = Resemblance())
 
 
 def drop_near_duplicates(docs: DataFrame, resemblance: Resemblance = Resemblance()) -> DataFrame:
-    """Exactly one row of each class of `duplicate_classes`, even where that document's row is repeated."""
+    """Exactly one row of each class of `duplicate_classes`, with all its columns.
+
+    Of several rows with that document's id and text, the one that sorts first as JSON stays.
+    """
     in_company = _classes(docs, resemblance).where("class_size > 1").groupBy(*IDENTITY, "is_duplicate").count()
     surplus = materialize(in_company.where("is_duplicate OR count > 1"), "surplus")
-    repeated = attach(identified(docs, document=WHOLE_ROW), surplus.where("NOT is_duplicate"), "semi")
-    numbered = repeated.select("document", *named(copy=f"row_number() {over(IDENTITY, 'to_json(document)')}"))
-    kept = without(docs, surplus)
-    if surplus.where("NOT is_duplicate").isEmpty():
+    kept, repeated = without(docs, surplus), surplus.where("NOT is_duplicate")
+    if repeated.isEmpty():
         return kept
-    return kept.union(numbered.where("copy = 1").select("document.*"))
+    # Reducing before the join leaves each task one row to shuffle, however often a document is repeated.
+    copies = Sieve(repeated, IDENTITY_HASH).suspects(identified(docs, document=WHOLE_ROW))
+    chosen = copies.groupBy(*IDENTITY).agg(*named(document="min_by(document, to_json(document))"))
+    return kept.union(attach(chosen, repeated, "semi").select("document.*"))
 
 
 def _classes(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -101,9 +106,12 @@ def _sketches(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each document's `digest`, which equal texts share, and its `buckets`."""
 
     def buckets(words: np.ndarray) -> np.ndarray:
-        shingles = darts.weighted_shingles(words, resemblance.shingle_words)
-        signature = darts.signature(*shingles, resemblance.bands * resemblance.band_size)
-        return darts.band_hashes(signature, resemblance.bands)
+        shingles, counts = darts.weighted_shingles(words, resemblance.shingle_words)
+        # Both weightings are hit by the same darts, so a text with few repeats gains few buckets by the second.
+        weightings = [counts, np.ones_like(counts)] if counts.max() > 1 else [counts]
+        size = resemblance.bands * resemblance.band_size
+        signatures = (darts.signature(shingles, weights, size) for weights in weightings)
+        return np.unique([darts.band_hashes(signature, resemblance.bands) for signature in signatures])
 
     @F.arrow_udf("array<bigint>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -180,16 +188,20 @@ def _hopeless(crowds: DataFrame, texts: DataFrame, resemblance: Resemblance) ->
     """
     width = resemblance.shingle_words
     crowded = crowds.groupBy("digest", "component").agg(*named(is_outsider="bool_or(is_outsider)"))
-    starts = crowded.join(texts, "digest").selectExpr(
-        "*", f"explode(sequence(1, greatest(n_words - {width - 1}, 1))) AS start"
+    starts = f"sequence(1, greatest(n_words - {width - 1}, 1))"
+    hashes = f"sort_array(transform({starts}, start -> xxhash64(slice(words, start, {width}))))"
+    flagged = "transform(hashes, (hash, at) -> struct(hash AS shingle, hash <=> get(hashes, at - 1) AS is_repeat))"
+    shingles = crowded.join(texts, "digest").selectExpr(
+        "digest", "is_outsider", "xxhash64(component) AS holder", f"inline({let('hashes', hashes, flagged)})"
     )
-    hashes = named(holder="xxhash64(component)", shingle=f"xxhash64(slice(words, start, {width}))")
-    shingles = starts.select("digest", "is_outsider", *hashes)
     holders = shingles.groupBy("shingle").agg(*named(is_contested="min(holder) < max(holder)"))
     contested = materialize(holders.where("is_contested"), "shingles")
     marked = shingles.where("is_outsider").join(contested, "shingle", "left")
-    shares = marked.groupBy("digest").agg(*named(share="count(is_contested) / count(*)"))
-    return shares.where(f"share < {resemblance.threshold}D")
+    shares = named(
+        weighted="count(is_contested) / count(*)",
+        unweighted="count_if(is_contested AND NOT is_repeat) / count_if(NOT is_repeat)",
+    )
+    return marked.groupBy("digest").agg(*shares).where(f"greatest(weighted, unweighted) < {resemblance.threshold}D")
 
 
 def _links(tiles: DataFrame, texts: DataFrame, resemblance: Resemblance) -> DataFrame:
@@ -200,6 +212,9 @@ def _links(tiles: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Data
         sets = [darts.weighted_shingles(words.values.to_numpy(), resemblance.shingle_words) for words in tile["words"]]
         before = components.indices.to_numpy()
         after = darts.merge_similar(sets, before, resemblance.threshold)
+        if after.min() < after.max() and any(counts.max() > 1 for _, counts in sets):
+            unweighted = [(shingles, np.ones_like(counts)) for shingles, counts in sets]
+            after = darts.merge_similar(unweighted, after, resemblance.threshold)
         moved, names = before != after, components.dictionary
         return pa.table({"node": names.take(before[moved]), "neighbour": names.take(after[moved])})
 

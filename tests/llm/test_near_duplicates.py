@@ -7,11 +7,24 @@ import pytest
 
 from fleetmart.llm import darts, near_duplicates
 from fleetmart.llm.near_duplicates import Resemblance, drop_near_duplicates, duplicate_classes
-from tests.llm.corpora import ODD_TEXTS, assert_hands_on_extra_columns, bag, documents, prose, split_words, words
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_hands_on_extra_columns,
+    bag,
+    documents,
+    plan_of,
+    prose,
+    split_words,
+    words,
+)
 
 
 def similarity(first, second):
-    return (first & second).total() / (first | second).total()
+    """The greater of the weighted and the unweighted Jaccard similarity."""
+    common = first.keys() & second.keys()
+    if not common:
+        return 0
+    return max((first & second).total() / (first | second).total(), len(common) / len(first.keys() | second.keys()))
 
 
 def brute_force(rows):
@@ -22,9 +35,9 @@ def brute_force(rows):
         for text in texts
         if (own := split_words(text))
     }
-    sizes, classes = {text: own.total() for text, own in shingles.items()}, {text: {text} for text in texts}
-    for first, second in combinations(sorted(shingles, key=sizes.get), 2):
-        if 2 * sizes[first] > sizes[second] and similarity(shingles[first], shingles[second]) >= 0.8:
+    classes = {text: {text} for text in texts}
+    for first, second in combinations(shingles, 2):
+        if similarity(shingles[first], shingles[second]) >= 0.8:
             united = classes[first] | classes[second]
             classes.update(dict.fromkeys(united, united))
     for doc_id, text in rows:
@@ -53,6 +66,10 @@ def families():
     texts += [["la"] * 20, ["la"] * 22, ["la"] * 60, ["two", "words"], ["Two,", "words!"], ["words", "two"]]
     texts += [words("exactly four fifths", 104), words("exactly four fifths", 84)]
     texts += [words("just below", 104), words("just below", 83)]
+    # Copies by one weighting only: padded with a refrain, said several times over, or little but a refrain.
+    texts += [words(3, 150) + words(("refrain", number), 3) * 100 for number in range(4)]
+    texts += [words("echo", 80), words("echo", 80) * 5]
+    texts += [words(("verse", number), 20) + words("chorus", 4) * 100 for number in range(2)]
     return [*enumerate(map(" ".join, texts)), *ODD_TEXTS, (9_000, ODD_TEXTS[-1][1][:-2_000])]
 
 
@@ -90,6 +107,14 @@ def test_exactly_one_row_of_each_class_stays(spark):
     assert_hands_on_extra_columns(kept, docs)
 
 
+def test_a_much_repeated_row_is_reduced_before_it_is_shuffled(awkward_spark):
+    rows = [(1, prose("hot", 30), None, f"source {number % 7}") for number in range(300)]
+    kept = drop_near_duplicates(documents(awkward_spark, [*rows, (2, prose("cold", 30), None, "books")]))
+    assert "partial_min_by" in plan_of(kept)
+    assert "Window" not in plan_of(kept)
+    assert bag(kept.select("doc_id", "source")) == bag([(1, "source 0"), (2, "books")])
+
+
 def test_no_documents(spark):
     assert duplicate_classes(documents(spark, [])).isEmpty()
 
