@@ -4,8 +4,12 @@ A mask such as `111010111` hashes the words under its ones and ignores those und
 of masks is lossless if, wherever the substitutions fall in a window, some mask fits between them. Equal
 hashes then reveal every overlap, and the words around each hit are compared to confirm it.
 See Kucherov, Noé and Roytberg, "Multiseed lossless filtration" (2005).
+
+A stock phrase can lead into thousands of items and stand in a third of the corpus. Hits on its seeds are not
+compared with each of those items: their windows are looked up under every placement of the substitutions.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -17,6 +21,9 @@ from fleetmart.llm.corpus import IDENTITY, WORDS, attach, identified, without
 from fleetmart.operators.sieve import CELLS, Sieve
 from fleetmart.sources.locations import materialize
 
+# A seed that has more different surroundings in the benchmark is a stock seed. This changes no result.
+CONTEXTS_PER_SEED = 16
+
 # Unites windows that are sorted by their start wherever they touch.
 _MERGED_WINDOWS = """aggregate(windows, slice(windows, 1, 1), (spans, next) -> if(
     next.start > element_at(spans, -1).end,
@@ -55,6 +62,11 @@ class Overlap:
         """How many words before a seed its window can start."""
         return self.window - self.shortest
 
+    @property
+    def widths(self) -> range:
+        """The lengths that a window can have, as a short item is a window by itself."""
+        return range(self.shortest, self.window + 1)
+
     def tolerance(self, width: int) -> int:
         """The substitutions that are sure to be found in an item of only `width` words."""
         return max(count for count in range(self.substitutions + 1) if self._is_lossless(width, count))
@@ -79,7 +91,7 @@ def contamination(
     Returns `doc_id`, `contaminated`, the leaked `spans` (`start`, `end`: words from 0, end exclusive) and
     `item_ids`. Case and punctuation are ignored. An item shorter than the window must appear whole, within
     `Overlap.tolerance`; one that is null or shorter than every mask is no evidence and never matches. A
-    passage that several items share is credited to the smallest id. An empty benchmark flags nothing.
+    window that matches several items is credited to the smallest id. An empty benchmark flags nothing.
 
     Every row is answered from its own whole text, be its id null or repeated. A null or empty text is clean,
     other columns are ignored, and no documents give no rows.
@@ -105,32 +117,69 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, overlap: Overlap, sieve_cells:
     """One row per contaminated document. Only seeds that pass the sieve leave the task that read them."""
     tested = materialize(_benchmark_seeds(benchmark, overlap), "seeds")
     suspects = Sieve(tested, "seed", sieve_cells).suspects(_seeds(identified(docs, words=WORDS), overlap))
-    hits = suspects.select(*IDENTITY, "position", "seed", *named(around=_around_seed(overlap))).join(tested, "seed")
-    aligned = hits.selectExpr("*", f"explode(sequence(0, {overlap.reach})) AS shift")
+    hits = suspects.select(*IDENTITY, "position", "seed", *named(around=_around_seed(overlap)))
+    stock = tested.groupBy("seed").count().where(f"count > {CONTEXTS_PER_SEED}")
+    if stock.isEmpty():
+        confirmed = _compared(hits, tested, overlap)
+    else:
+        hits = materialize(hits, "hits")
+        rare, common = (materialize(tested.join(stock, "seed", how), "seeds") for how in ("anti", "semi"))
+        confirmed = _compared(hits, rare, overlap).union(_looked_up(hits, common, overlap))
+    credited = confirmed.groupBy(*IDENTITY, "start", "width").agg(*named(item_id="min(item_id)"))
+    gathered = credited.groupBy(*IDENTITY).agg(
+        *named(
+            windows="sort_array(collect_list(named_struct('start', start, 'end', start + width)))",
+            item_ids="sort_array(collect_set(item_id))",
+        )
+    )
+    return gathered.select(*IDENTITY, *named(spans=_MERGED_WINDOWS), "item_ids")
+
+
+def _compared(hits: DataFrame, tested: DataFrame, overlap: Overlap) -> DataFrame:
+    """The windows around `hits` that match an item, by comparing them with each context of their seed."""
+    aligned = hits.join(tested, "seed").selectExpr("*", f"explode(sequence(0, {overlap.reach})) AS shift")
     # A word beyond either end of a text compares as null, and so spoils the whole window.
     differing = "zip_with(slice(around, shift + 1, width), slice(expected, shift + 1, width), (a, b) -> int(a <> b))"
     confirmed = aligned.where(
         f"shift + width <= size(expected) AND aggregate({differing}, 0, (total, next) -> total + next) <= tolerance"
     )
-    start = f"position + shift - {overlap.reach}"
-    gathered = confirmed.groupBy(*IDENTITY).agg(
-        *named(
-            windows=f"sort_array(collect_set(named_struct('start', {start}, 'end', {start} + width)))",
-            item_ids="sort_array(collect_set(item_id))",
-        )
+    return confirmed.select(*IDENTITY, *named(start=f"position + shift - {overlap.reach}"), "width", "item_id")
+
+
+def _looked_up(hits: DataFrame, tested: DataFrame, overlap: Overlap) -> DataFrame:
+    """The same windows as `_compared` finds, at a cost per hit that does not grow with the contexts of its seed."""
+    expected = _windows(tested, "expected", overlap).groupBy("passage", "width").agg(*named(item_id="min(item_id)"))
+    known = materialize(_variants(expected, overlap).groupBy("variant").agg(*named(item_id="min(item_id)")), "variants")
+    sized = hits.join(tested.select("seed", "width").distinct(), "seed")
+    found = _windows(sized, "around", overlap).select(
+        *IDENTITY, *named(start=f"position + shift - {overlap.reach}"), "width", "passage"
     )
-    return gathered.select(*IDENTITY, *named(spans=_MERGED_WINDOWS), "item_ids")
+    return _variants(found.distinct(), overlap).join(known, "variant").select(*IDENTITY, "start", "width", "item_id")
+
+
+def _windows(seeds: DataFrame, context: str, overlap: Overlap) -> DataFrame:
+    """Each `passage` of `width` words that lies whole in the column `context`, and its `shift` there."""
+    shifted = seeds.selectExpr("*", f"explode(sequence(0, {overlap.reach})) AS shift")
+    whole = shifted.where(f"shift + width <= size({context}) AND get({context}, shift) IS NOT NULL")
+    return whole.select("*", *named(passage=f"slice({context}, shift + 1, width)"))
+
+
+def _variants(windows: DataFrame, overlap: Overlap) -> DataFrame:
+    """A hash of each `passage` for every choice of words to ignore. Two passages match if they share a `variant`."""
+    by_width = (combinations(range(width), overlap.tolerance(width)) for width in overlap.widths)
+    choices = f"CAST({_array(_array(map(_array, own)) for own in by_width)} AS array<array<array<int>>>)"
+    masked = windows.selectExpr("*", f"explode({choices}[width - {overlap.shortest}]) AS ignored")
+    blanked = "transform(passage, (word, at) -> if(array_contains(ignored, at), '*', word))"
+    return masked.select("*", *named(variant=f"xxhash64({blanked})"))
 
 
 def _benchmark_seeds(benchmark: DataFrame, overlap: Overlap) -> DataFrame:
-    """Each distinct seed in its context, so that a preamble common to many items does not multiply the hits."""
+    """Each distinct seed with the words `expected` around it, and the smallest `item_id` that has them."""
     seeds = _seeds(benchmark.select("item_id", *named(words=WORDS)), overlap)
     width = f"least(size(words) - {overlap.reach}, {overlap.window})"
     distinct = seeds.groupBy("seed", *named(expected=_around_seed(overlap), width=width))
-    tolerances = ", ".join(str(overlap.tolerance(words)) for words in range(overlap.shortest, overlap.window + 1))
-    return distinct.agg(*named(item_id="min(item_id)")).select(
-        "*", *named(tolerance=f"array({tolerances})[width - {overlap.shortest}]")
-    )
+    tolerance = f"{_array(map(overlap.tolerance, overlap.widths))}[width - {overlap.shortest}]"
+    return distinct.agg(*named(item_id="min(item_id)")).select("*", *named(tolerance=tolerance))
 
 
 def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
@@ -148,3 +197,7 @@ def _seeds(texts: DataFrame, overlap: Overlap) -> DataFrame:
 def _around_seed(overlap: Overlap) -> str:
     """The words of all windows that can hold the seed at `position`."""
     return f"slice(words, position + 1, {overlap.reach + overlap.window})"
+
+
+def _array(items: Iterable[object]) -> str:
+    return f"array({', '.join(map(str, items))})"

@@ -1,8 +1,10 @@
 import random
+from collections import defaultdict
 from itertools import combinations, groupby
 
 import pytest
 
+from fleetmart.llm import decontamination
 from fleetmart.llm.decontamination import Overlap, contamination, decontaminate
 from fleetmart.llm.queries import benchmark_overlaps
 from tests.llm import corpora
@@ -29,9 +31,9 @@ def swapped(text, places):
     return " ".join("other" if place in places else word for place, word in enumerate(text.split()))
 
 
-def brute_force(text, overlap=Overlap()):
-    own, leaked, items = split_words(text), set(), set()
-    for item_id, item in ((item_id, split_words(item)) for item_id, item in ITEMS):
+def brute_force(text, items=ITEMS, overlap=Overlap()):
+    own, leaked, matched = split_words(text), set(), defaultdict(set)
+    for item_id, item in ((item_id, split_words(item)) for item_id, item in items):
         width = min(len(item), overlap.window)
         if width < overlap.shortest:
             continue
@@ -40,12 +42,15 @@ def brute_force(text, overlap=Overlap()):
             for start in range(len(own) - width + 1):
                 if sum(map(str.__ne__, window, own[start : start + width])) <= tolerance:
                     leaked.update(range(start, start + width))
-                    items.add(item_id)
+                    matched[start, width] |= {item_id} - {None}
     runs = [[at for _, at in run] for _, run in groupby(enumerate(sorted(leaked)), lambda pair: pair[1] - pair[0])]
-    return bool(runs), [(run[0], run[-1] + 1) for run in runs], sorted(items - {None})
+    credited = sorted({min(ids) for ids in matched.values() if ids})
+    return bool(runs), [(run[0], run[-1] + 1) for run in runs], credited
 
 
-def test_overlaps_equal_a_comparison_of_all_windows(awkward_spark):
+@pytest.mark.parametrize("contexts_per_seed", [decontamination.CONTEXTS_PER_SEED, 0])
+def test_overlaps_equal_a_comparison_of_all_windows(awkward_spark, monkeypatch, contexts_per_seed):
+    monkeypatch.setattr(decontamination, "CONTEXTS_PER_SEED", contexts_per_seed)
     draw, rows = random.Random(0), list(ODD_TEXTS)
     for number in range(150):
         item = draw.choice([text for _, text in ITEMS if text]).split()
@@ -78,6 +83,23 @@ def test_a_passage_of_many_items_is_credited_to_the_first(spark, tmp_path):
     assert bag(benchmark_overlaps(spark, folder)) == bag([(1, True, 15, "2:17", "5"), (2, False, 0, "", "")])
 
 
+def test_a_stock_phrase_is_not_compared_with_every_item_that_has_it(spark, monkeypatch):
+    stock, comparisons, compared = prose("stock phrase", 9), [], decontamination._compared
+    items = [(number, f"{stock} {prose(number, 1 + number % 8)}") for number in range(2, 120) if number % 8 > 2]
+    rows = [(number, f"{prose(number, 3)} {stock} {prose(('clean', number), 6)}") for number in range(20)]
+    rows += [(100 + number, swapped(text, [number % 16, 10])) for number, text in items[:30]]
+
+    def counting_compared(hits, tested, overlap):
+        comparisons.append(hits.join(tested, "seed").count() / hits.count())
+        return compared(hits, tested, overlap)
+
+    monkeypatch.setattr(decontamination, "_compared", counting_compared)
+    expected = [(doc_id, *brute_force(text, items)) for doc_id, text in rows]
+    assert sum(row[1] for row in expected) == 30
+    assert bag(contamination(documents(spark, rows), benchmark(spark, items))) == bag(expected)
+    assert comparisons[0] < 1
+
+
 def test_empty_tables(spark):
     assert contamination(documents(spark, []), benchmark(spark)).isEmpty()
     assert decontaminate(documents(spark, ODD_TEXTS), benchmark(spark, [])).count() == len(ODD_TEXTS)
