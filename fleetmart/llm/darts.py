@@ -1,67 +1,92 @@
 """Weighted shingle sets inside a task: their DartMinHash signatures, and their exact similarity."""
 
 from collections.abc import Sequence
-from itertools import accumulate, count
-from math import ceil, e, factorial, log
+from itertools import count
+from math import e, factorial
 
 import numpy as np
 
 from fleetmart.llm.batches import expand
 
+# Distinct hashed elements, at least one, and their positive weights.
+WeightedSet = tuple[np.ndarray, np.ndarray]
+
 # The constants of the SplitMix64 generator.
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _FIRST_MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 _SECOND_MULTIPLIER = np.uint64(0x94D049BB133111EB)
 
-# The distribution function of a Poisson count with mean 1, scaled to 64-bit hashes.
-_POISSON_LIMITS = np.array([int(2**64 * p) for p in accumulate(1 / e / factorial(n) for n in range(15))], np.uint64)
+# Turns 16 random bits into a Poisson count with mean 1.
+_POISSON_LIMITS = 2**16 * np.cumsum([1 / e / factorial(n) for n in range(10)])
+_POISSON_COUNTS = _POISSON_LIMITS.searchsorted(np.arange(2**16)).astype(np.int8)
+# What a volley throws at a set. Most sets are done after two or three.
+_DARTS_PER_COORDINATE = 3
 _NO_DART = np.iinfo(np.uint64).max
 
 
-def weighted_shingles(words: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+def weighted_shingles(words: np.ndarray, width: int) -> WeightedSet:
     """The hashes of the distinct runs of `width` hashed words, and how often each occurs.
 
     Fewer words make a single shingle.
     """
     words, width = words.astype(np.uint64), min(width, words.size)
-    hashes = np.zeros(words.size - width + 1, np.uint64)
+    hashes = np.ones(words.size - width + 1, np.uint64)
     for offset in range(width):
-        hashes = _hash(hashes, words[offset : offset + hashes.size])
-    return np.unique(hashes, return_counts=True)
+        hashes = hashes * _STEP + words[offset : offset + hashes.size]
+    return np.unique(_mixed(hashes), return_counts=True)
+
+
+def unweighted(sets: Sequence[WeightedSet]) -> list[WeightedSet]:
+    """The sets with every element counted once."""
+    return [(elements, np.ones_like(weights)) for elements, weights in sets]
 
 
-def signature(elements: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
-    """The earliest dart of each of `size` coordinates; see Christiani, "DartMinHash" (2020).
+def signatures(sets: Sequence[WeightedSet], size: int) -> np.ndarray:
+    """A row per set with the earliest dart of each of `size` coordinates; see Christiani, "DartMinHash" (2020).
 
     Every element owns a plane of weight by time, cut into unit squares. A hash of the square fixes the darts
     that land in it, one on average, the same for every set. A set is hit by those that fall below its weight
     of the element. Two sets thus agree on a coordinate with the probability of their weighted Jaccard
     similarity, at a cost of the total weight plus `size` log `size` rather than their product.
     """
-    element, column = expand(np.ceil(weights).astype(np.int64))
-    columns, covered = _hash(elements[element], column), weights[element] - column
-    ticks = ceil(size * (log(size) + 1) / weights.sum())
-    earliest = np.full(size, _NO_DART, np.uint64)
-    for start in count(0, ticks):
-        times = np.arange(start, start + ticks, dtype=np.uint64)
-        squares = _hash(columns[:, None], times).ravel()
-        square, number = expand(_POISSON_LIMITS.searchsorted(squares))
-        darts = _hash(squares[square], number)
-        column, tick = np.divmod(square, ticks)
-        # A dart's bits are its time within the square (32), its weight there (16) and its coordinate (16).
-        hits = (darts >> 16 & 0xFFFF) < covered[column] * 2**16
-        arrivals = np.where(hits, times[tick] << 32 | darts >> 32, _NO_DART)
-        np.minimum.at(earliest, ((darts & 0xFFFF) * size >> 16).astype(np.intp), arrivals)
-        if earliest.max() < _NO_DART:
+    return raised_signatures(np.full((len(sets), size), _NO_DART, np.uint64), sets, base=0)
+
+
+def raised_signatures(known: np.ndarray, sets: Sequence[WeightedSet], base: int) -> np.ndarray:
+    """The signatures of `sets`, from those `known` for the same elements at the lower weight `base`.
+
+    Only the darts between the two weights are thrown, in volleys, for as long as one could still come first.
+    """
+    earliest, size = known.copy(), known.shape[1]
+    elements, weights = map(np.concatenate, zip(*sets))
+    owners = np.arange(len(sets)).repeat([own.size for own, _ in sets])
+    ticks = np.ceil(_DARTS_PER_COORDINATE * size / np.bincount(owners, weights)).astype(np.int64)
+    element, height = expand(np.ceil(weights).astype(np.int64) - base)
+    columns, owners = _hash(elements[element], base + height), owners[element]
+    covered = (np.minimum(weights[element] - base - height, 1) * 2**16).astype(np.uint64)
+    for volley in count():
+        if not columns.size:
             return earliest
+        column, times = expand(ticks[owners])
+        times += (volley * ticks[owners])[column]
+        squares = _hash(columns[column], times)
+        square, number = expand(_POISSON_COUNTS[squares.astype(np.uint16)])
+        darts, column = _hash(squares[square], number), column[square]
+        # A dart's bits are its time within the square (32), its weight there (16) and its coordinate (16).
+        arrivals = times.view(np.uint64)[square] << 32 | darts >> 32
+        arrivals[darts >> 16 & 0xFFFF >= covered[column]] = _NO_DART
+        coordinates = ((darts & 0xFFFF) * size >> 16).view(np.int64)
+        np.minimum.at(earliest.reshape(-1), (owners * size)[column] + coordinates, arrivals)
+        is_open = (earliest.max(axis=1) >> 32 >= (volley + 1) * ticks)[owners]
+        columns, owners, covered = columns[is_open], owners[is_open], covered[is_open]
 
 
 def band_hashes(darts: np.ndarray, bands: int) -> np.ndarray:
-    """One signed hash for each of `bands` equal parts of a signature."""
-    return _hash(darts, np.arange(darts.size)).reshape(bands, -1).sum(axis=1).view(np.int64)
+    """One signed hash for each of `bands` equal parts of each signature."""
+    return _hash(darts, np.arange(darts.shape[1])).reshape(len(darts), bands, -1).sum(axis=2).view(np.int64)
 
 
-def merge_similar(sets: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, threshold: float) -> np.ndarray:
+def merge_similar(sets: Sequence[WeightedSet], labels: np.ndarray, threshold: float) -> np.ndarray:
     """Relabel weighted sets so that any two with a Jaccard similarity of `threshold` or more share a label.
 
     A pair is compared only if its labels still differ, and if enough of both sets occurs in other sets.
@@ -90,7 +115,10 @@ def merge_similar(sets: Sequence[tuple[np.ndarray, np.ndarray]], labels: np.ndar
 
 
 def _hash(state: np.ndarray, value: np.ndarray) -> np.ndarray:
-    mixed = state + (value.astype(np.uint64) + 1) * _STEP
-    mixed = (mixed ^ mixed >> 30) * _FIRST_MULTIPLIER
-    mixed = (mixed ^ mixed >> 27) * _SECOND_MULTIPLIER
-    return mixed ^ mixed >> 31
+    return _mixed(state + (value.astype(np.uint64) + 1) * _STEP)
+
+
+def _mixed(bits: np.ndarray) -> np.ndarray:
+    bits = (bits ^ bits >> 30) * _FIRST_MULTIPLIER
+    bits = (bits ^ bits >> 27) * _SECOND_MULTIPLIER
+    return bits ^ bits >> 31

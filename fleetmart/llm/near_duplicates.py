@@ -14,7 +14,9 @@ Aggregates are written out before they are joined back, because only then can ad
 partition of a hot bucket, circle, shingle or class.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +32,8 @@ from fleetmart.sources.locations import materialize
 
 _DIGEST = f"unhex(md5({TEXT}))"
 _HASHED_WORDS = f"transform({WORDS}, word -> hash(word))"
+# Enough texts to share the cost of each NumPy call, and few enough for their darts to stay in the cache.
+_TEXTS_PER_VOLLEY = 32
 
 
 @dataclass(frozen=True)
@@ -105,18 +109,20 @@ def _classes(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
 def _sketches(docs: DataFrame, resemblance: Resemblance) -> DataFrame:
     """Each document's `digest`, which equal texts share, and its `buckets`."""
 
-    def buckets(words: np.ndarray) -> np.ndarray:
-        shingles, counts = darts.weighted_shingles(words, resemblance.shingle_words)
-        # Both weightings are hit by the same darts, so a text with few repeats gains few buckets by the second.
-        weightings = [counts, np.ones_like(counts)] if counts.max() > 1 else [counts]
-        size = resemblance.bands * resemblance.band_size
-        signatures = (darts.signature(shingles, weights, size) for weights in weightings)
-        return np.unique([darts.band_hashes(signature, resemblance.bands) for signature in signatures])
+    def buckets(texts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+        for batch in batched(texts, _TEXTS_PER_VOLLEY):
+            sets = [darts.weighted_shingles(words, resemblance.shingle_words) for words in batch]
+            plain = darts.signatures(darts.unweighted(sets), resemblance.bands * resemblance.band_size)
+            weighted = darts.raised_signatures(plain, sets, base=1)
+            # Both weightings are hit by the same darts, so a text with few repeats gains few buckets by the second.
+            for found, further in zip(*(darts.band_hashes(own, resemblance.bands) for own in (plain, weighted))):
+                yield np.concatenate([found, further[further != found]])
 
     @F.arrow_udf("array<bigint>")
     def sketch(texts: pa.Array) -> pa.Array:
-        found = [buckets(words.values.to_numpy()) if len(words) else None for words in texts]
-        return pa.array(found, pa.list_(pa.int64()))
+        texts = [words.values.to_numpy() for words in texts]
+        found = buckets(filter(len, texts))
+        return pa.array([next(found) if words.size else None for words in texts], pa.list_(pa.int64()))
 
     hashed = identified(docs, digest=_DIGEST, words=_HASHED_WORDS)
     return hashed.select(*IDENTITY, "digest", sketch("words").alias("buckets"))
@@ -213,8 +219,7 @@ def _links(tiles: DataFrame, texts: DataFrame, resemblance: Resemblance) -> Data
         before = components.indices.to_numpy()
         after = darts.merge_similar(sets, before, resemblance.threshold)
         if after.min() < after.max() and any(counts.max() > 1 for _, counts in sets):
-            unweighted = [(shingles, np.ones_like(counts)) for shingles, counts in sets]
-            after = darts.merge_similar(unweighted, after, resemblance.threshold)
+            after = darts.merge_similar(darts.unweighted(sets), after, resemblance.threshold)
         moved, names = before != after, components.dictionary
         return pa.table({"node": names.take(before[moved]), "neighbour": names.take(after[moved])})
 

@@ -125,7 +125,18 @@ def test_signatures_agree_as_often_as_the_weighted_similarity(elements):
     for _ in range(40):
         names = draw.integers(2**63, size=elements).astype(np.uint64)
         first, second = draw.uniform(0.1, 4, (2, elements))
-        agreements.append((darts.signature(names, first, 192) == darts.signature(names, second, 192)).mean())
+        agreements.append(np.equal(*darts.signatures([(names, first), (names, second)], 192)).mean())
         similarities.append(np.minimum(first, second).sum() / np.maximum(first, second).sum())
     assert np.mean(agreements) == pytest.approx(np.mean(similarities), abs=0.02)
     assert agreements == pytest.approx(similarities, abs=0.15)
+
+
+def test_a_signature_is_the_same_alone_among_others_and_raised_from_unit_weights():
+    draw = np.random.default_rng(0)
+    sets = [
+        (draw.integers(2**63, size=elements).astype(np.uint64), draw.integers(1, heaviest, elements, endpoint=True))
+        for elements, heaviest in [(1, 50_000), (1, 1), (30, 1), (30, 9), (3_000, 2)] * 20
+    ]
+    alone = [darts.signatures([own], 192)[0].tolist() for own in sets]
+    assert darts.signatures(sets, 192).tolist() == alone
+    assert darts.raised_signatures(darts.signatures(darts.unweighted(sets), 192), sets, base=1).tolist() == alone
