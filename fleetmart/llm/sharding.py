@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import listed, named, over, quoted
 from fleetmart.llm.corpus import WHOLE_ROW
+from fleetmart.operators.sieve import Sieve
 from fleetmart.operators.sizes import shuffle_partitions
 from fleetmart.sources.locations import materialize
 
 # Fractional ranks are counted in this many steps, which is also the most ranges that there can be.
 _STEPS = 2**20
+_COPIES_PER_BATCH = 1_000
+# Text confuses a null with the word for it, and JSON drops microseconds. Together they tell all rows apart.
+_CONTENT = "xxhash64(string(row), to_json(row))"
 
 
 def assign_shards(
@@ -28,9 +32,9 @@ def assign_shards(
 
     Shards differ by one row at most, and any stretch of slots holds the values of `stratum` in nearly their
     overall proportion. Null is a stratum like any other. The shuffle hashes `seed` and the columns `key`, so
-    it does not depend on partitioning. Rows that tie there are ordered by their other values, and repeated rows
-    get slots of their own. Null, empty and long texts each count as one row, and all other columns are handed
-    on. With fewer rows than shards, some shards stay empty.
+    it does not depend on partitioning. Rows that tie there, repeated ones included, are scattered like any
+    others. Null, empty and long texts each count as one row, and all other columns are handed on. With fewer
+    rows than shards, some shards stay empty.
     """
     if shards < 1:
         raise ValueError("there must be at least one shard")
@@ -38,8 +42,10 @@ def assign_shards(
     ranges = min(2 ** shuffle_partitions(rows).bit_length(), _STEPS)
     drawn = rows.select(
         *named(row=WHOLE_ROW, stratum=f"xxhash64({seed}, {quoted(stratum)})", draw=f"xxhash64({seed}, {listed(key)})")
-    ).select("*", *named(block=f"shiftright(draw, {65 - ranges.bit_length()})"))
-    blocks = materialize(_with_rows_before(drawn.groupBy("stratum", "block").count(), ["stratum"], "block"), "blocks")
+    )
+    block = named(block=f"shiftright(draw, {65 - ranges.bit_length()})")
+    drawn, draws = (table.select("*", *block) for table in _untied(drawn))
+    blocks = materialize(_with_rows_before(draws.groupBy("stratum", "block").count(), ["stratum"], "block"), "blocks")
     strata = blocks.where("rows_before = 0")
     total = strata.selectExpr("coalesce(sum(size), 1)").first()[0]
 
@@ -68,6 +74,35 @@ def write_shards(placed: DataFrame, path: str) -> None:
     placed.orderBy("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
+def _untied(drawn: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows with a new `draw` wherever several had the same, and a narrow table of just `stratum` and `draw`."""
+    draws = materialize(drawn.drop("row"), "draws")
+    ties = materialize(draws.groupBy("draw").agg(*named(is_tied="count(*) > 1")).where("is_tied"), "ties")
+    if ties.isEmpty():
+        return drawn, draws
+    sieve = Sieve(ties, "draw")
+    redrawn = materialize(_redrawn(sieve.suspects(drawn), ties), "redrawn")
+    return sieve.cleared(drawn).union(redrawn), sieve.cleared(draws).union(redrawn.drop("row"))
+
+
+def _redrawn(drawn: DataFrame, ties: DataFrame) -> DataFrame:
+    """Hash a tied row's content and its number among its copies into its draw.
+
+    Copies are counted before the shuffle and restored in batches after it, so no task meets a flood of them.
+    """
+    alike = drawn.groupBy("stratum", "draw", *named(content=_CONTENT))
+    batches = (
+        materialize(alike.agg(*named(row="first(row)", copies="count(*)")), "copies")
+        .join(ties, "draw", "left")
+        .selectExpr("*", f"explode(sequence(0, copies - 1, {_COPIES_PER_BATCH})) AS start")
+        .repartition(shuffle_partitions(drawn), "content", "start")
+    )
+    numbers = f"explode(sequence(start, least(start + {_COPIES_PER_BATCH}, copies) - 1))"
+    return batches.select("*", *named(number=numbers)).select(
+        "row", "stratum", *named(draw="if(is_tied, xxhash64(draw, content, number), draw)")
+    )
+
+
 def _scaled_rank(rank: str) -> str:
     """A rank in steps. Each stratum starts at a hashed phase, or all strata of one row would meet in the middle."""
     return f"({rank} * {_STEPS} + pmod(stratum, {_STEPS}))"

@@ -51,6 +51,18 @@ def test_the_order_is_that_of_one_sort_by_fractional_rank(spark, rows, partition
     assert [row.doc_id for own in shards.values() for row in own] == sorted(fractions, key=fractions.get)
 
 
+def test_floods_of_tied_rows_are_scattered_alike_under_any_partitioning(awkward_spark, rows):
+    copies = [(None, "same", lang, "web") for lang in (None, "null") for _ in range(1_200)]
+    namesakes = [(None, "", f"dialect {number}", "web") for number in range(1_200)]
+    docs = documents(awkward_spark, [*rows, *copies, *namesakes], extra=[])
+    placed = assign_shards(docs, 6)
+    assert bag(placed.drop("shard", "slot")) == bag(docs)
+    assert bag(placed) == bag(assign_shards(docs.repartition(5), 6))
+    for own in by_shard(placed).values():
+        counts = Counter(row.text for row in own)
+        assert (counts["same"], counts[""]) == pytest.approx((400, 200), rel=0.2)
+
+
 def test_written_shards_give_back_every_row_in_slot_order(spark, tmp_path):
     docs = documents(spark, [*ODD_TEXTS, *[(1, "same", None, "web")] * 20]).selectExpr("*", "map('a', 1) AS tags")
     write_shards(assign_shards(docs, 3), str(tmp_path / "shards"))
