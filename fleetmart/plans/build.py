@@ -20,6 +20,7 @@ from fleetmart.plans.warehouse import Warehouse
 from fleetmart.quality.monitors import CATALOG_LIMITS, STATUS_LIMITS, freshness
 from fleetmart.quality.suite import check_models, checks_for
 from fleetmart.session import side_by_side
+from fleetmart.sources.locations import scratch_scope
 from fleetmart.sources.tables import Table
 
 log = logging.getLogger(__name__)
@@ -48,6 +49,7 @@ class Verdict:
         return self.outcome in (ERROR, SKIPPED)
 
 
+@scratch_scope()
 def build_models(
     sources: Sources, warehouse: Warehouse, clock: datetime, full_refresh: bool = False
 ) -> dict[str, Verdict]:
@@ -108,6 +110,7 @@ def check_stored(warehouse: Warehouse, table: Table) -> Verdict:
     return Verdict.of(report_findings(table.name, stored.read(), checks))
 
 
+@scratch_scope()
 def publish_if_valid(sources: Sources, warehouse: Warehouse, label: str) -> Verdict:
     """Build the gold models in full and replace both marts, but only if no check on any of them errs.
 

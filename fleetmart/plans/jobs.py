@@ -21,8 +21,10 @@ from fleetmart.plans.refresh import refresh_history
 from fleetmart.plans.warehouse import Warehouse
 from fleetmart.quality.suite import check_models
 from fleetmart.session import side_by_side
+from fleetmart.sources.locations import scratch_scope
 
 
+@scratch_scope()
 def run_catalog_job(arrivals: DataFrame | Inbox, warehouse: Warehouse, clock: datetime) -> None:
     """The daily job: land the catalog polls, replace both catalog tables, extend history and dimensions."""
     landing = _received(arrivals, warehouse, STATION_FEED, REGION_FEED)
@@ -40,6 +42,7 @@ def run_catalog_job(arrivals: DataFrame | Inbox, warehouse: Warehouse, clock: da
     warehouse.stations.replace(station_dimension(history, regions))
 
 
+@scratch_scope()
 def run_status_job(
     arrivals: DataFrame | Inbox, warehouse: Warehouse, clock: datetime, full_refresh: bool = False
 ) -> dict[str, Verdict]:

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -11,6 +14,9 @@ from fleetmart.session import standard_timestamps
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders that `scratch` has made in the innermost `scratch_scope`.
+_scoped_folders: ContextVar[list["Location"]] = ContextVar("scoped_folders")
+
 
 @dataclass(frozen=True)
 class Location:
@@ -86,7 +92,7 @@ def unique_name(prefix: str) -> str:
 
 
 def scratch(spark: SparkSession, purpose: str) -> Location:
-    """A new, empty folder under `spark.checkpoint.dir` that lasts as long as the application.
+    """A new, empty folder under `spark.checkpoint.dir` that lasts as long as its `scratch_scope` or the application.
 
     Only a single-machine session may leave that setting out, as its temporary folder is shared anyway.
     """
@@ -95,7 +101,27 @@ def scratch(spark: SparkSession, purpose: str) -> Location:
         if spark.sparkContext.master.partition("[")[0] != "local":
             raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
         shared = tempfile.gettempdir()
-    return Location(spark, shared).temporary_child(f"fleetmart-{purpose}")
+    folder = Location(spark, shared).temporary_child(f"fleetmart-{purpose}")
+    _scoped_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that a block or a decorated function has made, and no others, when it ends.
+
+    An application that runs a job again and again thus needs the space of one run. No DataFrame that reads
+    those folders may leave the block.
+    """
+    folders = []
+    outer = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(outer)
+        for folder in folders:
+            if folder._file_system.delete(folder._hadoop_path, True):
+                folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -104,7 +130,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     This cuts the lineage in a way that survives the loss of executors, and it shows the optimizer the
     true size of the rows, by which it chooses how to join them.
     """
-    path = (scratch(rows.sparkSession, purpose) / "rows").path
+    return _written(rows, scratch(rows.sparkSession, purpose))
+
+
+def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """`materialize` what `compute` returns, and free the scratch space that it has taken on the way."""
+    folder = scratch(spark, purpose)
+    with scratch_scope():
+        return _written(compute(), folder)
+
+
+def _written(rows: DataFrame, folder: Location) -> DataFrame:
+    path = (folder / "rows").path
     with standard_timestamps(rows.sparkSession):
         rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

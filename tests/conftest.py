@@ -5,7 +5,7 @@ import pytest
 
 from fleetmart.plans.warehouse import Warehouse
 from fleetmart.session import apply_defaults, start_session
-from fleetmart.sources.locations import Location
+from fleetmart.sources.locations import CHECKPOINT_SETTING, Location
 
 
 @pytest.fixture(scope="session")
@@ -42,6 +42,18 @@ def folder(spark, tmp_path):
     return Location(spark, str(tmp_path))
 
 
+@pytest.fixture
+def scratch_dir(spark, tmp_path_factory, monkeypatch):
+    """An empty folder that takes the session's scratch space during one test."""
+    shared, setting = tmp_path_factory.mktemp("scratch"), spark.conf.get
+
+    def redirected(key, *default):
+        return str(shared) if key == CHECKPOINT_SETTING else setting(key, *default)
+
+    monkeypatch.setattr(spark.conf, "get", redirected)
+    return shared
+
+
 @pytest.fixture
 def warehouse(folder):
     return Warehouse(folder / "warehouse")
