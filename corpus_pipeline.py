@@ -19,7 +19,7 @@ from fleetmart.llm.near_duplicates import drop_near_duplicates
 from fleetmart.llm.queries import SHARDS
 from fleetmart.llm.sharding import assign_shards, write_shards
 from fleetmart.session import start_session
-from fleetmart.sources.locations import materialize
+from fleetmart.sources.locations import materialize_outcome
 
 
 def filter_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,11 +57,19 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's `documents`. Each result is written to shared storage and read again."""
-    docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's `documents`.
+
+    Each result is written to shared storage and read again. Once it is written, the stage's working data and
+    its predecessor's result are freed, so no more than two results are stored at a time.
+    """
+
+    def after(stages: int) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        name, stage = STAGES[stages - 1]
+        return materialize_outcome(spark, lambda: stage(spark, after(stages - 1), sf_dir), name)
+
+    return after(len(STAGES))
 
 
 def main() -> None:
