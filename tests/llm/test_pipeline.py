@@ -21,15 +21,19 @@ def texts_of(*groups):
 
 
 @pytest.fixture(scope="module")
-def outputs(spark, tmp_path_factory):
-    folder = data_folder(
+def corpus_dir(tmp_path_factory):
+    return data_folder(
         tmp_path_factory.mktemp("corpus"),
         documents=table([*CLEAN, *ODD_BUT_CLEAN, *LEAKS, *COPIES, *UNREADABLE]),
         benchmark=keyed_texts([(1, ITEM)], "item_id", "text"),
     )
-    results = {"input": (docs := read_table(spark, folder, "documents"))}
+
+
+@pytest.fixture(scope="module")
+def outputs(spark, corpus_dir):
+    results = {"input": (docs := read_table(spark, corpus_dir, "documents"))}
     for name, stage in corpus_pipeline.STAGES:
-        results[name] = docs = materialize(stage(spark, docs, folder), name)
+        results[name] = docs = materialize(stage(spark, docs, corpus_dir), name)
     return results
 
 
@@ -53,6 +57,11 @@ def test_every_sampled_document_gets_its_own_slot(outputs):
     assert set(places.values()) == {1} and {shard for shard, _ in places} == set(range(24))
 
 
+def test_a_whole_run_gives_the_last_stages_rows_and_keeps_nothing_else(spark, corpus_dir, outputs, scratch_dir):
+    assert bag(corpus_pipeline.run(spark, corpus_dir)) == bag(outputs["sharding"])
+    assert [folder.name.split("-")[1] for folder in scratch_dir.iterdir()] == ["sharding"]
+
+
 def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     folder = data_folder(tmp_path, documents=table([], extra=[]), benchmark=keyed_texts([], "item_id", "text"))
     result = corpus_pipeline.run(spark, folder)
