@@ -1,6 +1,7 @@
 """Left joins from a large table to a dimension, safe when one key holds much of the table."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -46,6 +47,16 @@ def narrowed_to(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> Data
     return Sieve(wanted, f"xxhash64({listed(keys)})").suspects(rows)
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, *key_sets: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows, without shuffling them, into those `narrowed_to` each of the `key_sets` in turn, and the rest."""
+    cleared = []
+    for keys in key_sets:
+        sieve = Sieve(wanted, f"xxhash64({listed(keys)})")
+        cleared.append(sieve.cleared(rows))
+        rows = sieve.suspects(rows)
+    return rows, reduce(DataFrame.union, cleared)
+
+
 def point_in_time_join(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Attach to each row every version with `valid_from <= time < valid_to`; a null `valid_to` is open.
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from fleetmart.functions.expressions import quoted
-from fleetmart.operators.lookup import narrowed_to
+from fleetmart.operators.lookup import sifted
 from fleetmart.operators.sizes import measured
 
 
@@ -26,15 +26,21 @@ def unmatched(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFr
 
 
 def merge_actions(merged: DataFrame, target: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add `merge_action` to the result of a merge: 'kept', 'inserted' or 'updated'."""
-    key_columns = [quoted(key) for key in keys]
-    touched = narrowed_to(target, updates, keys)
+    """Add `merge_action` to the result of a merge: 'kept', 'inserted' or 'updated'.
+
+    Only rows that an update may have touched are joined. The last key, in a time series the time, is tried on its
+    own first, as it still clears most rows when the updates have more keys than a sieve can tell apart.
+    """
+    key_columns, key_sets = [quoted(key) for key in keys], (keys[-1:], keys)
+    touched, _ = sifted(target, updates, *key_sets)
     sides = touched.selectExpr(*key_columns, "false AS is_update").union(updates.selectExpr(*key_columns, "true"))
     action = "CASE WHEN every(is_update) THEN 'inserted' WHEN any(is_update) THEN 'updated' ELSE 'kept' END"
     changes = sides.groupBy(*keys).agg(F.expr(f"{action} AS merge_action")).where("merge_action <> 'kept'")
     changes = measured(changes).alias("change")
-    labelled = merged.alias("merged").join(changes, same_values("merged", "change", keys), "left")
-    return labelled.selectExpr("merged.*", "coalesce(merge_action, 'kept') AS merge_action")
+    suspects, untouched = sifted(merged, updates, *key_sets)
+    joined = suspects.alias("merged").join(changes, same_values("merged", "change", keys), "left")
+    labelled = joined.selectExpr("merged.*", "coalesce(merge_action, 'kept') AS merge_action")
+    return labelled.union(untouched.selectExpr("*", "'kept'"))
 
 
 def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:

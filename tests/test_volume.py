@@ -4,9 +4,10 @@ import re
 from contextlib import redirect_stdout
 from io import StringIO
 
+from fleetmart.operators.merge import merge_actions
 from fleetmart.quality.audits import reconcile_days
 from fleetmart.sources.locations import materialize
-from tests.builders import observation, star, values
+from tests.builders import frame, observation, star, values
 
 
 def plan_of(rows):
@@ -32,3 +33,19 @@ def test_reconciliation_pairs_facts_without_scattering_a_stations_rows(awkward_s
     days = reconcile_days(rebuilt.sources.raw, materialize(kept.facts, "test"), materialize(rebuilt.facts, "test"))
     assert not is_shuffled_by("captured_at", plan_of(days))
     assert values(days.drop("capture_date")) == [(6, 5, 4, 1, 1, 0, True)]
+
+
+def test_rows_that_no_update_touches_are_labelled_without_a_join(awkward_spark, monkeypatch):
+    target = awkward_spark.range(1000).selectExpr("nullif(id, 0) AS key", "id % 7 AS time")
+    updates = frame(awkward_spark, "key bigint, time bigint", [(None, 0), (1, 1), (1, 2)])
+    joined, join = [], type(target).join
+
+    def counting(rows, other, on, how):
+        if how == "left":
+            joined.append(rows.count())
+        return join(rows, other, on, how)
+
+    monkeypatch.setattr(type(target), "join", counting)
+    labelled = merge_actions(target.union(updates).distinct(), target, updates, ["key", "time"])
+    assert joined == [3]
+    assert values(labelled.groupBy("merge_action").count()) == [("inserted", 1), ("kept", 998), ("updated", 2)]
