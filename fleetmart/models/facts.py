@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 
 from fleetmart.functions.instants import instant, utc_date, utc_hour
 from fleetmart.models.dimensions import UNKNOWN_KEY, UNKNOWN_REGION
-from fleetmart.models.status import station_status, status_for_lookup, with_fill_rate
+from fleetmart.models.status import station_status, status_for_lookup, status_in_time_ranges, with_fill_rate
 from fleetmart.operators.lookup import point_in_time_join
 from fleetmart.operators.sizes import fits_broadcast, measured
+from fleetmart.session import OPEN_FILES
 
 _FALLBACKS = {"station_key": UNKNOWN_KEY, **UNKNOWN_REGION}
 _DESCRIPTION = ("station_key", "region_id", "region_name", "capacity")
@@ -59,17 +60,29 @@ def facts_of_raw(raw: DataFrame, stations: DataFrame, slice_width: timedelta | N
     return availability_facts(status, stations)
 
 
-def facts_in_time_ranges(status: DataFrame, stations: DataFrame, cutoff: datetime | None = None) -> DataFrame:
-    """The facts of status rows after `cutoff` that lie in ranges of time, still arranged so for writing.
+def facts_to_store(raw: DataFrame, stations: DataFrame) -> DataFrame:
+    """The facts of raw rows, arranged to be written by day. Deduplication shares its shuffle with the next step."""
+    if _is_broadcast(stations):
+        return facts_in_time_ranges(status_in_time_ranges(raw), stations)
+    days = raw.selectExpr(utc_date("captured_at")).distinct().count()
+    return facts_in_time_ranges(status_for_lookup(raw), stations, days=days)
+
+
+def facts_in_time_ranges(
+    status: DataFrame, stations: DataFrame, cutoff: datetime | None = None, days: int | None = None
+) -> DataFrame:
+    """The facts of status rows after `cutoff` that lie in ranges of time, arranged to be written by day.
 
     A broadcast join leaves rows where they are. Only if even the versions still valid after the cutoff are
-    beyond that size are the rows shuffled, for the join and again for the write.
+    beyond that size are the rows shuffled for the join. They are shuffled again for the write, unless they are
+    known to span so few `days` that each task can write to them all.
     """
     if cutoff and not _is_broadcast(stations):
         recent = stations.where(f"valid_to IS NULL OR valid_to > {instant(cutoff)}")
         stations = measured(recent.select("version_number", *_versions(stations, _DESCRIPTION).columns))
     facts = availability_facts(status, stations)
-    return facts if _is_broadcast(stations) else facts.hint("rebalance", "capture_date")
+    has_few_days = days is not None and days < OPEN_FILES
+    return facts if has_few_days or _is_broadcast(stations) else facts.hint("rebalance", "capture_date")
 
 
 def _versions(stations: DataFrame, columns: Sequence[str]) -> DataFrame:

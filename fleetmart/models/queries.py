@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.models.dimensions import catalog_changes, station_dimension
 from fleetmart.models.events import label_events
-from fleetmart.models.facts import facts_in_time_ranges
+from fleetmart.models.facts import facts_to_store
 from fleetmart.models.star import Star, read_history, read_raw, read_regions, read_status
 from fleetmart.models.status import latest_copies, status_in_time_ranges
 from fleetmart.operators import latest
@@ -49,7 +49,7 @@ def dim_station(spark: SparkSession, data_dir: str) -> DataFrame:
 def fct_station_availability(spark: SparkSession, data_dir: str) -> DataFrame:
     """The availability facts."""
     star, table = Star.read(spark, data_dir), DailyTable(scratch(spark, "facts"), "captured_at", prearranged=True)
-    return table.replace(facts_in_time_ranges(status_in_time_ranges(star.sources.raw), star.stations))
+    return table.replace(facts_to_store(star.sources.raw, star.stations))
 
 
 def agg_system_hourly(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from collections import Counter
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import copy_context
 from threading import Lock
 from typing import Any
@@ -32,9 +32,11 @@ STARTUP_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_TIMESTAMP_ENCODING = "spark.sql.parquet.outputTimestampType"
-_open_writes: Counter[SparkSession] = Counter()
-_open_writes_lock = Lock()
+# A task that writes to fewer folders than this keeps a file open in each.
+OPEN_FILES = 32
+
+_borrowers: Counter[tuple[SparkSession, str]] = Counter()
+_borrowers_lock = Lock()
 
 
 def apply_defaults(spark: SparkSession) -> SparkSession:
@@ -53,27 +55,40 @@ def start_session(master: str | None = None, settings: dict[str, str] | None = N
     return apply_defaults(builder.getOrCreate())
 
 
-@contextmanager
-def standard_timestamps(spark: SparkSession) -> Iterator[None]:
+def standard_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, write Parquet timestamps as 64-bit microseconds, unless the owner chose otherwise.
 
     Spark's default encoding is slower and has no statistics, so time filters could skip nothing. There
     is no write option for this, so the session's setting is borrowed until the last such block ends.
     """
-    with _open_writes_lock:
-        is_borrowed = _open_writes[spark] > 0 or spark.conf.get(_TIMESTAMP_ENCODING, None) is None
+    return _borrowed(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, write rows to their folders as they come, unless the owner chose otherwise.
+
+    By default each task first sorts all its rows by folder, and spills them if they are many. Now it does so
+    only once it has reached `OPEN_FILES` folders.
+    """
+    return _borrowed(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
+
+
+@contextmanager
+def _borrowed(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
+    with _borrowers_lock:
+        is_borrowed = _borrowers[spark, setting] > 0 or spark.conf.get(setting, None) is None
         if is_borrowed:
-            _open_writes[spark] += 1
-            spark.conf.set(_TIMESTAMP_ENCODING, "TIMESTAMP_MICROS")
+            _borrowers[spark, setting] += 1
+            spark.conf.set(setting, value)
     try:
         yield
     finally:
-        with _open_writes_lock:
-            if _open_writes[spark] > 1:
-                _open_writes[spark] -= 1
+        with _borrowers_lock:
+            if _borrowers[spark, setting] > 1:
+                _borrowers[spark, setting] -= 1
             elif is_borrowed:
-                del _open_writes[spark]
-                spark.conf.unset(_TIMESTAMP_ENCODING)
+                del _borrowers[spark, setting]
+                spark.conf.unset(setting)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

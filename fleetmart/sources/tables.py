@@ -21,7 +21,7 @@ from fleetmart.operators.latest import greatest_time
 from fleetmart.operators.lookup import narrowed_to
 from fleetmart.operators.merge import require_unique, unmatched, widened
 from fleetmart.operators.sizes import fits_broadcast, is_small
-from fleetmart.session import standard_timestamps
+from fleetmart.session import standard_timestamps, unsorted_writes
 from fleetmart.sources.locations import Location, unique_name
 
 _WHOLE = "all"
@@ -143,7 +143,7 @@ class SplitTable(Table):
 
     def _add(self, rows: DataFrame, write: str, rebalance: bool) -> None:
         labelled = self._arranged(rows.select("*", *named(**{self.label: self.part})), rebalance)
-        with standard_timestamps(rows.sparkSession):
+        with standard_timestamps(rows.sparkSession), unsorted_writes(rows.sparkSession):
             labelled.write.partitionBy(self.label).mode("append").parquet((self.location / write).path)
 
     def _arranged(self, labelled: DataFrame, rebalance: bool) -> DataFrame:

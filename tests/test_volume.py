@@ -4,10 +4,44 @@ import re
 from contextlib import redirect_stdout
 from io import StringIO
 
+import pytest
+from pyspark.sql import DataFrameWriter
+
+from fleetmart.catalogue import all_queries
 from fleetmart.operators.merge import merge_actions
 from fleetmart.quality.audits import reconcile_days
+from fleetmart.session import OPEN_FILES
 from fleetmart.sources.locations import materialize
-from tests.builders import frame, observation, star, values
+from fleetmart.sources.tables import DailyTable
+from tests.builders import frame, listing, observation, region, star, values
+from tests.comparison import assert_same_table
+from tests.rough_data import write_tables
+
+
+@pytest.fixture(scope="module")
+def data_dir(tmp_path_factory):
+    """Ten made-up days of three stations on one spot. They always have nine bikes, but "a" once has none."""
+    raw = [
+        observation(station, hour, bikes=0 if (station, hour) == ("a", 24) else 9)
+        for hour in range(0, 240, 12)
+        for station in "abc"
+    ]
+    catalog = [listing(station, 0) for station in "abc"]
+    tables = {"station_status_raw": raw, "catalog_loads": catalog, "system_regions_raw": [region()]}
+    return write_tables(tmp_path_factory.mktemp("tables"), tables)
+
+
+@pytest.fixture
+def writes(monkeypatch):
+    """Gives the plans of the Parquet writes so far whose path contains some text."""
+    written, write = [], DataFrameWriter.parquet
+
+    def recording(writer, path, **options):
+        written.append((path, plan_of(writer._df)))
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return lambda part: [plan for path, plan in written if part in path]
 
 
 def plan_of(rows):
@@ -49,3 +83,18 @@ def test_rows_that_no_update_touches_are_labelled_without_a_join(awkward_spark,
     labelled = merge_actions(target.union(updates).distinct(), target, updates, ["key", "time"])
     assert joined == [3]
     assert values(labelled.groupBy("merge_action").count()) == [("inserted", 1), ("kept", 998), ("updated", 2)]
+
+
+def test_facts_are_deduplicated_joined_and_written_in_one_shuffle(awkward_spark, data_dir, writes):
+    assert all_queries()["fct_station_availability"](awkward_spark, data_dir).count() == 60
+    (plan,) = writes("fleetmart-facts")
+    assert len(shuffles(plan)) == 2, "one of them is the dimension's"
+
+
+def test_rows_of_more_days_than_open_files_are_all_written(spark, folder):
+    days = OPEN_FILES + 3
+    rows = spark.range(2 * days, numPartitions=1).selectExpr("id", f"timestamp_seconds(id % {days} * 86400) AS time")
+    table = DailyTable(folder, "time", prearranged=True)
+    assert_same_table(table.replace(rows), rows)
+    assert len(table.current().parts) == days
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
