@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import first_label, named
-from fleetmart.functions.instants import HOUR, period_start, utc_date, utc_hour
+from fleetmart.functions.instants import HOUR, SECOND, period_number, period_start, utc_date, utc_hour
 from fleetmart.functions.ratios import mean_rate, rate_points, rounded_ratio
 from fleetmart.models.dimensions import UNKNOWN_REGION, UNKNOWN_STATION_NAME
 from fleetmart.operators.lookup import join_current
@@ -45,24 +45,29 @@ _FILL_COUNTS = {
 }
 _MEAN_FILL = mean_rate("fill_points", "fill_observations")
 
+_REGION = ("region_id", "region_name")
+_HOURLY_SUMS = {
+    **STATE_COUNTS,
+    **_FILL_COUNTS,
+    "bikes_available": "try_sum(num_bikes_available)",
+    "ebikes_available": "try_sum(num_ebikes_available)",
+    "docks_available": "try_sum(num_docks_available)",
+    "lag_seconds": "try_sum(report_lag_seconds)",
+    "lag_observations": "count(report_lag_seconds)",
+}
+
 
-def system_hourly(facts: DataFrame) -> DataFrame:
+def system_hourly(facts: DataFrame, prearranged: bool = True) -> DataFrame:
     """One row per UTC hour and region that has facts.
 
-    The bike and dock sums and the mean lag take in every fact of the hour, operational or not.
+    The bike and dock sums and the mean lag take in every fact of the hour, operational or not. Facts are
+    `prearranged` if they are partitioned by station and hour. The result does not depend on that.
     """
-    totals = facts.groupBy(*named(hour_start=period_start("captured_at", HOUR)), "region_id", "region_name").agg(
-        *named(
-            stations="count(DISTINCT station_id)",
-            **STATE_COUNTS,
-            **_FILL_COUNTS,
-            bikes_available="try_sum(num_bikes_available)",
-            ebikes_available="try_sum(num_ebikes_available)",
-            docks_available="try_sum(num_docks_available)",
-            lag_seconds="try_sum(report_lag_seconds)",
-            lag_observations="count(report_lag_seconds)",
-        )
-    )
+    if prearranged:
+        by_hour = facts.groupBy(*named(hour_start=period_start("captured_at", HOUR)), *_REGION)
+        totals = by_hour.agg(*named(stations="count(DISTINCT station_id)", **_HOURLY_SUMS))
+    else:
+        totals = _hourly_totals(facts)
     return totals.select(
         "hour_start",
         *named(capture_date=utc_date("hour_start"), capture_hour=utc_hour("hour_start")),
@@ -82,6 +87,21 @@ def system_hourly(facts: DataFrame) -> DataFrame:
     )
 
 
+def _hourly_totals(facts: DataFrame) -> DataFrame:
+    """Each hour's sums and exact number of stations, without shuffling a row per station and hour.
+
+    A fact is added to its hour's sums, and marked in its station's attendance: one bit for each of 64 hours.
+    """
+    doubled = facts.select("*", *named(hour=period_number("captured_at", HOUR), is_mark="explode(array(false, true))"))
+    placed = doubled.select("*", *named(bit="if(is_mark, int(coalesce(hour & 63, 0)), 0)"))
+    groups = named(station="if(is_mark, station_id, NULL)", first_hour="hour - bit")
+    sums = {name: f"{sql} FILTER (WHERE NOT is_mark)" for name, sql in _HOURLY_SUMS.items()}
+    packed = placed.groupBy("is_mark", *groups, *_REGION).agg(*named(bits="bit_or(shiftleft(1L, bit))", **sums))
+    hours = packed.selectExpr("*", "explode(sequence(0, 63)) AS bit").where("getbit(bits, bit) = 1")
+    by_hour = hours.groupBy(*named(hour_start=f"timestamp_seconds((first_hour + bit) * {HOUR // SECOND})"), *_REGION)
+    return by_hour.agg(*named(stations="count(station)", **{name: f"try_sum({name})" for name in sums}))
+
+
 def station_tallies(facts: DataFrame, per: Sequence[str] = (), **more: str) -> DataFrame:
     """The counts behind a station's health, optionally apart for each value of the columns `per`.
 

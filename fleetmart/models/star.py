@@ -120,6 +120,6 @@ class Star:
             "dim_region": self.regions,
             "dim_station": stations,
             "fct_station_availability": facts,
-            "agg_system_hourly": system_hourly(facts),
+            "agg_system_hourly": system_hourly(facts, prearranged=False),
             "mart_station_health": station_health(facts, stations),
         }

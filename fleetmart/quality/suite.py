@@ -24,6 +24,7 @@ from fleetmart.operators.checks import (
     report,
     unique,
     unique_combination,
+    unique_in_time,
 )
 
 REQUIRED_STATUS = not_null(*KEY, "num_bikes_available", "num_docks_available", "is_operational")
@@ -58,7 +59,7 @@ _CHECKS = {
     ],
     "fct_station_availability": [
         *not_null(*KEY, "station_key"),
-        unique_combination(*KEY),
+        unique_in_time(*KEY),
         FILL_RATE,
         Check("station_key", "orphan_facts", f"any({IS_ORPHAN})", per=("station_id",), severity=WARN),
         Check("capacity", "plausible_capacity", f"any({HAS_IMPLAUSIBLE_CAPACITY})", per=("station_id",), severity=WARN),

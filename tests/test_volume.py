@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fleetmart.catalogue import all_queries
+from fleetmart.models.marts import system_hourly
+from fleetmart.operators.checks import report
 from fleetmart.operators.merge import merge_actions
 from fleetmart.quality.audits import reconcile_days
+from fleetmart.quality.suite import checks_for
 from fleetmart.session import OPEN_FILES
 from fleetmart.sources.locations import materialize
 from fleetmart.sources.tables import DailyTable
@@ -98,3 +101,19 @@ def test_rows_of_more_days_than_open_files_are_all_written(spark, folder):
     assert_same_table(table.replace(rows), rows)
     assert len(table.current().parts) == days
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
+def test_stations_counted_from_their_attendance_equal_a_distinct_count(spark):
+    hours = (-500_000, -1, 0, 0.5, *range(1, 130))
+    raw = [observation(station, hour, bikes=None if hour == 5 else 3) for station in ("a", None) for hour in hours]
+    catalog = [listing("a", 0), listing("a", 0.25, region_id="2"), listing("b", 0.25, region_id="2")]
+    facts = materialize(star(spark, [*raw, observation("b", 64)], catalog).facts, "test")
+    assert_same_table(system_hourly(facts, prearranged=False), system_hourly(facts))
+
+
+def test_repeated_facts_are_found_without_scattering_a_stations_rows(spark):
+    models = star(spark, [observation(station, hour) for station in ("a", None) for hour in (0, 1)]).gold_models()
+    name, facts = "fct_station_availability", models["fct_station_availability"]
+    checked = report(name, facts.union(facts.where("capture_hour = 1")), checks_for(name, models["dim_station"]))
+    assert not is_shuffled_by("captured_at", plan_of(checked))
+    assert values(checked.where("check_type = 'unique'"), "failures") == [2]
