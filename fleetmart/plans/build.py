@@ -87,7 +87,7 @@ def build_models(
     step(facts, [status, stations], lambda: refresh_facts(warehouse, stations.read(), full_refresh))
     side_by_side(
         warehouse.spark,
-        lambda: step(hourly, [facts], lambda: hourly.derive(facts, system_hourly)),
+        lambda: step(hourly, [facts], lambda: hourly.derive(facts, partial(system_hourly, prearranged=False))),
         lambda: step(health, [facts], lambda: refresh_health(warehouse, stations.read())),
     )
     return verdicts

@@ -11,12 +11,13 @@ from fleetmart.catalogue import all_queries
 from fleetmart.models.marts import system_hourly
 from fleetmart.operators.checks import report
 from fleetmart.operators.merge import merge_actions
+from fleetmart.plans.build import build_models
 from fleetmart.quality.audits import reconcile_days
 from fleetmart.quality.suite import checks_for
 from fleetmart.session import OPEN_FILES
 from fleetmart.sources.locations import materialize
 from fleetmart.sources.tables import DailyTable
-from tests.builders import frame, listing, observation, region, star, values
+from tests.builders import at, frame, listing, observation, region, star, values
 from tests.comparison import assert_same_table
 from tests.rough_data import write_tables
 
@@ -117,3 +118,10 @@ def test_repeated_facts_are_found_without_scattering_a_stations_rows(spark):
     checked = report(name, facts.union(facts.where("capture_hour = 1")), checks_for(name, models["dim_station"]))
     assert not is_shuffled_by("captured_at", plan_of(checked))
     assert values(checked.where("check_type = 'unique'"), "failures") == [2]
+
+
+def test_a_build_checks_and_sums_its_tables_without_scattering_their_rows(spark, warehouse, writes):
+    build_models(star(spark, [observation("a", 0), observation("a", 1)], [listing("a", 0)]).sources, warehouse, at(1))
+    assert [is_shuffled_by("captured_at", plan) for plan in writes("/findings/")] == [False, False]
+    assert ["count(distinct" in plan for plan in writes("agg_system_hourly")] == [False]
+    assert values(warehouse.hourly.read(), "stations") == [1, 1]
