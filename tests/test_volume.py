@@ -11,11 +11,13 @@ from fleetmart.catalogue import all_queries
 from fleetmart.models.marts import system_hourly
 from fleetmart.operators.checks import report
 from fleetmart.operators.merge import merge_actions
+from fleetmart.plans import refresh
 from fleetmart.plans.build import build_models
+from fleetmart.plans.warehouse import Warehouse
 from fleetmart.quality.audits import reconcile_days
 from fleetmart.quality.suite import checks_for
 from fleetmart.session import OPEN_FILES
-from fleetmart.sources.locations import materialize
+from fleetmart.sources.locations import Location, materialize
 from fleetmart.sources.tables import DailyTable
 from tests.builders import at, frame, listing, observation, region, star, values
 from tests.comparison import assert_same_table
@@ -125,3 +127,14 @@ def test_a_build_checks_and_sums_its_tables_without_scattering_their_rows(spark,
     assert [is_shuffled_by("captured_at", plan) for plan in writes("/findings/")] == [False, False]
     assert ["count(distinct" in plan for plan in writes("agg_system_hourly")] == [False]
     assert values(warehouse.hourly.read(), "stations") == [1, 1]
+
+
+def test_refreshed_facts_are_written_where_the_join_leaves_them(awkward_spark, tmp_path, writes):
+    warehouse = Warehouse(Location(awkward_spark, str(tmp_path)))
+    models = star(awkward_spark, [observation("a", hour) for hour in (0, 30, 60)], [listing("a", 0)])
+    stations = materialize(models.stations, "test")
+    for clock in (at(30), at(60)):
+        refresh.refresh_status(warehouse, models.sources.as_of(clock).raw)
+        refresh.refresh_facts(warehouse, stations)
+    assert [len(shuffles(plan)) for plan in writes("fct_station_availability") if "LeftOuter" in plan] == [2, 2]
+    assert values(warehouse.facts.read(), "region_name") == ["North"] * 3
