@@ -64,6 +64,11 @@ def standard_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
     return _borrowed(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
+def compact_codec(spark: SparkSession) -> str:
+    """The owner's Parquet codec, or else one that can shrink random ids, as Spark's default cannot."""
+    return spark.conf.get("spark.sql.parquet.compression.codec", None) or "zstd"
+
+
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Within this block, write rows to their folders as they come, unless the owner chose otherwise.
 

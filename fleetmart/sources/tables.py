@@ -21,7 +21,7 @@ from fleetmart.operators.latest import greatest_time
 from fleetmart.operators.lookup import narrowed_to
 from fleetmart.operators.merge import require_unique, unmatched, widened
 from fleetmart.operators.sizes import fits_broadcast, is_small
-from fleetmart.session import standard_timestamps, unsorted_writes
+from fleetmart.session import compact_codec, standard_timestamps, unsorted_writes
 from fleetmart.sources.locations import Location, unique_name
 
 _WHOLE = "all"
@@ -116,7 +116,7 @@ class Table(Stored):
 
     def _write(self, rows: DataFrame, write: str) -> dict[str, str]:
         with standard_timestamps(rows.sparkSession):
-            rows.write.parquet((self.location / write).path)
+            rows.write.parquet((self.location / write).path, compression=compact_codec(self.spark))
         return {_WHOLE: write}
 
 
@@ -144,7 +144,8 @@ class SplitTable(Table):
     def _add(self, rows: DataFrame, write: str, rebalance: bool) -> None:
         labelled = self._arranged(rows.select("*", *named(**{self.label: self.part})), rebalance)
         with standard_timestamps(rows.sparkSession), unsorted_writes(rows.sparkSession):
-            labelled.write.partitionBy(self.label).mode("append").parquet((self.location / write).path)
+            writer = labelled.write.partitionBy(self.label).mode("append")
+            writer.parquet((self.location / write).path, compression=compact_codec(self.spark))
 
     def _arranged(self, labelled: DataFrame, rebalance: bool) -> DataFrame:
         """Rebalancing splits large parts and packs small ones."""

@@ -4,6 +4,7 @@ import re
 from contextlib import redirect_stdout
 from io import StringIO
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -138,3 +139,15 @@ def test_refreshed_facts_are_written_where_the_join_leaves_them(awkward_spark, t
         refresh.refresh_facts(warehouse, stations)
     assert [len(shuffles(plan)) for plan in writes("fct_station_availability") if "LeftOuter" in plan] == [2, 2]
     assert values(warehouse.facts.read(), "region_name") == ["North"] * 3
+
+
+@pytest.mark.parametrize(("chosen", "used"), [(None, "ZSTD"), ("snappy", "SNAPPY")])
+def test_tables_are_compressed_tightly_unless_the_owner_chose_a_codec(spark, tmp_path, chosen, used):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set("spark.sql.parquet.compression.codec", chosen)
+    warehouse = Warehouse(Location(session, str(tmp_path)))
+    for table in (warehouse.daily_tallies, warehouse.health):
+        table.replace(frame(session, "last_seen_at timestamp", [(at(0),)]))
+    footers = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
+    assert [footer.row_group(0).column(0).compression for footer in footers if footer.num_rows] == [used] * 2
