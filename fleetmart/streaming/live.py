@@ -28,6 +28,7 @@ from fleetmart.models.facts import availability_facts, with_station_version
 from fleetmart.models.marts import system_hourly
 from fleetmart.models.status import COUNTERS, FLAGS, KEY, MAX_SILENCE, identified, type_status
 from fleetmart.operators.dedup import dedup_in_time_ranges, keep_greatest
+from fleetmart.operators.lookup import narrowed_to
 from fleetmart.operators.sequences import bridge_gaps, time_blocks
 from fleetmart.sources.locations import Location
 from fleetmart.sources.logs import apply_stream
@@ -105,7 +106,9 @@ class LiveBoard(LiveTable):
         self.board = Table(self.tables / "board")
 
     def apply(self, batch: DataFrame) -> None:
-        candidates = _typed_for_merging(identified(batch))
+        # Finding each station's newest capture needs no sort, and leaves few whole rows to be ranked.
+        newest = identified(batch).groupBy("station_id").agg(*named(captured_at="max(captured_at)"))
+        candidates = _typed_for_merging(narrowed_to(identified(batch), newest, KEY))
         if self.board.exists():
             candidates = self.board.read().unionByName(candidates)
         self.board.replace(keep_greatest(candidates, ["station_id"], ["captured_at", *_STORED_PRECEDENCE]))

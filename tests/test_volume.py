@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from fleetmart.catalogue import all_queries
 from fleetmart.models.marts import system_hourly
+from fleetmart.operators import dedup
 from fleetmart.operators.checks import report
 from fleetmart.operators.merge import merge_actions
 from fleetmart.plans import refresh
@@ -20,6 +21,7 @@ from fleetmart.quality.suite import checks_for
 from fleetmart.session import OPEN_FILES
 from fleetmart.sources.locations import Location, materialize
 from fleetmart.sources.tables import DailyTable
+from fleetmart.streaming import live
 from tests.builders import at, frame, listing, observation, region, star, values
 from tests.comparison import assert_same_table
 from tests.rough_data import write_tables
@@ -151,3 +153,18 @@ def test_tables_are_compressed_tightly_unless_the_owner_chose_a_codec(spark, tmp
         table.replace(frame(session, "last_seen_at timestamp", [(at(0),)]))
     footers = [pq.read_metadata(file) for file in tmp_path.rglob("*.parquet")]
     assert [footer.row_group(0).column(0).compression for footer in footers if footer.num_rows] == [used] * 2
+
+
+def test_the_board_ranks_only_the_copies_of_each_stations_newest_capture(spark, folder, monkeypatch):
+    ranked = []
+
+    def counting(rows, keys, order):
+        ranked.append(rows.count())
+        return dedup.keep_greatest(rows, keys, order)
+
+    monkeypatch.setattr(live, "keep_greatest", counting)
+    backlog = [observation(station, hour) for station in "ab" for hour in range(50)]
+    board = live.LiveBoard(folder)
+    board.apply(frame(spark, "station_status_raw", [*backlog, observation("a", 49, loaded=60, bikes=1)]))
+    assert ranked == [3]
+    assert values(board.read(), "captured_at", "num_bikes_available") == [(at(49), 1), (at(49), 5)]
