@@ -18,13 +18,15 @@ from pyspark.sql.types import StructType
 from fleetmart.functions.expressions import named, quoted, text
 from fleetmart.functions.instants import utc_date, utc_hour
 from fleetmart.operators.latest import greatest_time
-from fleetmart.operators.lookup import narrowed_to
+from fleetmart.operators.lookup import narrowed_to, sifted
 from fleetmart.operators.merge import require_unique, unmatched, widened
 from fleetmart.operators.sizes import fits_broadcast, is_small
 from fleetmart.session import compact_codec, standard_timestamps, unsorted_writes
 from fleetmart.sources.locations import Location, unique_name
 
 _WHOLE = "all"
+# Stored keys compress so well that the size of their files alone would let millions be broadcast.
+_MAX_BROADCAST_KEYS = 250_000
 
 
 @dataclass(frozen=True)
@@ -229,10 +231,19 @@ class TimedTable(SplitTable):
             require_unique(self.read(staged), keys)
         if shared := [period for period in staged.parts if period in stored.parts]:
             new_keys = self._read_parts(staged, shared).select(*keys)
-            standing = unmatched(self._read_parts(stored, shared), new_keys, keys)
-            self._add(standing, write, rebalance=not fits_broadcast(new_keys))
+            self._add_standing(self._read_parts(stored, shared), new_keys, write)
         self.publish(Edition(staged.number, schema, {**stored.parts, **staged.parts}))
 
+    def _add_standing(self, stored: DataFrame, new_keys: DataFrame, write: str) -> None:
+        """Copy the stored rows that no update replaces. Only those that a sieve leaves in doubt are shuffled."""
+        keys = new_keys.columns
+        if fits_broadcast(new_keys) and new_keys.count() <= _MAX_BROADCAST_KEYS:
+            self._add(unmatched(stored, new_keys, keys), write, rebalance=False)
+        else:
+            in_doubt, standing = sifted(stored, new_keys, keys)
+            self._add(standing, write, rebalance=False)
+            self._add(unmatched(in_doubt, new_keys.hint("merge"), keys), write, rebalance=True)
+
 
 class DailyTable(TimedTable):
     """A table with one folder per UTC date, such as `2025-03-03`."""

@@ -2,6 +2,7 @@
 
 import re
 from contextlib import redirect_stdout
+from functools import partial
 from io import StringIO
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrameWriter
 
 from fleetmart.catalogue import all_queries
 from fleetmart.models.marts import system_hourly
-from fleetmart.operators import dedup
+from fleetmart.operators import dedup, lookup
 from fleetmart.operators.checks import report
 from fleetmart.operators.merge import merge_actions
 from fleetmart.plans import refresh
@@ -168,3 +169,22 @@ def test_the_board_ranks_only_the_copies_of_each_stations_newest_capture(spark,
     board.apply(frame(spark, "station_status_raw", [*backlog, observation("a", 49, loaded=60, bikes=1)]))
     assert ranked == [3]
     assert values(board.read(), "captured_at", "num_bikes_available") == [(at(49), 1), (at(49), 5)]
+
+
+def test_a_large_merge_copies_the_rows_that_it_leaves_without_a_shuffle(awkward_spark, tmp_path, writes):
+    table = DailyTable(Location(awkward_spark, str(tmp_path)) / "merged", "time", prearranged=True)
+    rows = awkward_spark.range(100).selectExpr("nullif(id, 0) AS key", "timestamp_seconds(0) AS time")
+    table.replace(rows)
+    table.upsert(rows.where("key IS NULL OR key = 1").selectExpr("*", "7 AS extra"), ["key", "time"])
+    _, _, *copies = writes("/merged/")
+    assert [is_shuffled_by("key", plan) for plan in copies] == [False, True]
+    assert values(table.read(), "key", "extra") == [(None, 7), (1, 7), *((key, None) for key in range(2, 100))]
+
+
+def test_a_merge_keeps_the_rows_that_an_overfull_sieve_cannot_clear(awkward_spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(lookup, "Sieve", partial(lookup.Sieve, cells=1))
+    table = DailyTable(Location(awkward_spark, str(tmp_path)), "time", prearranged=True)
+    rows = awkward_spark.range(300).selectExpr("id AS key", "timestamp_seconds(0) AS time")
+    table.replace(rows.selectExpr("*", "false AS is_new"))
+    table.upsert(rows.where("key < 30").selectExpr("*", "true AS is_new"), ["key", "time"])
+    assert values(table.read(), "key", "is_new") == [(key, key < 30) for key in range(300)]
