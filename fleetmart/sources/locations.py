@@ -10,7 +10,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetmart.session import standard_timestamps
+from fleetmart.session import compact_codec, standard_timestamps
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -124,13 +124,14 @@ def scratch_scope() -> Iterator[None]:
                 folder._file_system.cancelDeleteOnExit(folder._hadoop_path)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
+def materialize(rows: DataFrame, purpose: str, compact: bool = False) -> DataFrame:
     """Write `rows` to scratch space and read them back.
 
     This cuts the lineage in a way that survives the loss of executors, and it shows the optimizer the
-    true size of the rows, by which it chooses how to join them.
+    true size of the rows, by which it chooses how to join them. `compact` rows are compressed as stored tables are.
     """
-    return _written(rows, scratch(rows.sparkSession, purpose))
+    spark = rows.sparkSession
+    return _written(rows, scratch(spark, purpose), compact_codec(spark) if compact else None)
 
 
 def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame], purpose: str) -> DataFrame:
@@ -140,8 +141,8 @@ def materialize_outcome(spark: SparkSession, compute: Callable[[], DataFrame], p
         return _written(compute(), folder)
 
 
-def _written(rows: DataFrame, folder: Location) -> DataFrame:
+def _written(rows: DataFrame, folder: Location, codec: str | None = None) -> DataFrame:
     path = (folder / "rows").path
     with standard_timestamps(rows.sparkSession):
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=codec)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

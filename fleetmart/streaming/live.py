@@ -92,11 +92,14 @@ class LiveHourlyOccupancy(LiveStatus):
 
     def apply(self, batch: DataFrame) -> None:
         super().apply(batch)
-        self.hourly.derive(self.status, lambda status: system_hourly(availability_facts(status, self.stations)))
+        self.hourly.derive(self.status, self._summarise)
 
     def read(self) -> DataFrame:
         return self.hourly.read()
 
+    def _summarise(self, status: DataFrame) -> DataFrame:
+        return system_hourly(availability_facts(status, self.stations), prearranged=False)
+
 
 class LiveBoard(LiveTable):
     """Every station's latest state. An older capture never overwrites a newer one, however late it loads."""

@@ -70,4 +70,4 @@ def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(Star.read(spark, data_dir).stations, "stations")
+    return materialize(Star.read(spark, data_dir).stations, "stations", compact=True)

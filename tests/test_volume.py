@@ -188,3 +188,11 @@ def test_a_merge_keeps_the_rows_that_an_overfull_sieve_cannot_clear(awkward_spar
     table.replace(rows.selectExpr("*", "false AS is_new"))
     table.upsert(rows.where("key < 30").selectExpr("*", "true AS is_new"), ["key", "time"])
     assert values(table.read(), "key", "is_new") == [(key, key < 30) for key in range(300)]
+
+
+def test_live_occupancy_shuffles_no_row_per_station_and_hour(spark, folder, writes):
+    models = star(spark, [observation(station, hour) for station in "ab" for hour in (0, 0.5, 1)])
+    table = live.LiveHourlyOccupancy(folder, materialize(models.stations, "test"))
+    table.apply(models.sources.raw)
+    assert ["count(distinct" in plan for plan in writes("/tables/hourly")] == [False]
+    assert values(table.read(), "stations", "observations") == [(2, 2), (2, 4)]
