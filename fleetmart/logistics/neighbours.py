@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from fleetmart.functions.expressions import named, text
+from fleetmart.functions.expressions import named, over, text
 from fleetmart.logistics.matching import STATIONS_PER_TASK, match_closest
 from fleetmart.models.facts import with_station_version
 from fleetmart.models.marts import HEALTHY
@@ -10,6 +10,7 @@ from fleetmart.models.status import KEY
 from fleetmart.operators.crowds import clique, offers_in_reach, touching_cliques, widening_radii
 from fleetmart.operators.graphs import connected_components
 from fleetmart.operators.lookup import lookup
+from fleetmart.operators.sequences import SLICE, in_slices
 from fleetmart.operators.spatial import nearby_places, with_place
 from fleetmart.sources.locations import materialize
 
@@ -27,8 +28,8 @@ def nearest_alternatives(status: DataFrame, stations: DataFrame, radius_m: float
     search = _search_in_crowds if len(widening_radii(located, radius_m)) > 1 else _search_nearby_places
     nearest = "min(if(other_size > 0, struct(distance_m, other_station_id, other_num_bikes_available), NULL))"
     return (
-        search(status, located, radius_m)
-        .groupBy(*KEY)
+        in_slices(search(status, located, radius_m), ["station_id"], "captured_at")
+        .groupBy(*KEY, SLICE)
         .agg(*named(alternatives="coalesce(sum(other_size), 0)", nearest=nearest))
         .selectExpr(
             *KEY,
@@ -45,14 +46,18 @@ def _search_nearby_places(status: DataFrame, located: DataFrame, radius_m: float
     links = materialize(nearby_places(located, located, radius_m), "links")
     placed = with_station_version(status, located, ["place"]).where("place IS NOT NULL")
     placed = materialize(placed.select(*KEY, "place", "num_bikes_available", "is_operational", "is_empty"), "placed")
+    stock = placed.where(_HAS_BIKES).select(*KEY, *named(other_place="place", bikes="num_bikes_available"))
+    visits = lookup(placed.where("is_empty").select(*KEY, "place"), links, ["place"], spread_by="captured_at")
+    both = visits.drop("place").unionByName(stock, allowMissingColumns=True)
+    there = over(["other_place", SLICE, "captured_at"])
+    stocked = "if(bikes IS NULL, NULL, station_id)"
     summary = named(
-        other_size="count(*)",
-        other_station_id="min(station_id)",
-        other_num_bikes_available="min_by(num_bikes_available, station_id)",
+        other_size=f"count(bikes) {there}",
+        other_station_id=f"min({stocked}) {there}",
+        other_num_bikes_available=f"min_by(bikes, {stocked}) {there}",
     )
-    stock = placed.where(_HAS_BIKES).groupBy("captured_at", *named(other_place="place")).agg(*summary)
-    visits = lookup(placed.where("is_empty").select(*KEY, "place"), links, ["place"], spread_by="captured_at")
-    return visits.join(stock, ["captured_at", "other_place"], "left")
+    met = in_slices(both, ["other_place"], "captured_at").select("*", *summary)
+    return met.where("bikes IS NULL").drop("bikes", SLICE)
 
 
 def _search_in_crowds(status: DataFrame, located: DataFrame, radius_m: float) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.logistics import neighbours, routes
 from fleetmart.models.star import Star
-from fleetmart.models.status import with_fill_rate
+from fleetmart.models.status import status_for_lookup, with_fill_rate
 
 
 def nearest_bike_station(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every time a station was empty, the nearest one within walking distance that had bikes."""
     star = Star.read(spark, data_dir)
-    return neighbours.nearest_alternatives(star.status, star.stations)
+    return neighbours.nearest_alternatives(status_for_lookup(star.sources.raw), star.stations)
 
 
 def problem_areas(spark: SparkSession, data_dir: str) -> DataFrame:

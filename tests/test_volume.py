@@ -196,3 +196,9 @@ def test_live_occupancy_shuffles_no_row_per_station_and_hour(spark, folder, writ
     table.apply(models.sources.raw)
     assert ["count(distinct" in plan for plan in writes("/tables/hourly")] == [False]
     assert values(table.read(), "stations", "observations") == [(2, 2), (2, 4)]
+
+
+def test_empty_stations_meet_nearby_stock_without_scattering_its_rows(awkward_spark, data_dir):
+    nearest = all_queries()["nearest_bike_station"](awkward_spark, data_dir)
+    assert not is_shuffled_by("captured_at", plan_of(nearest))
+    assert values(nearest) == [("a", at(24), 2, "b", 0.0, 9)]
