@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetmart.functions.expressions import listed, named, over, quoted
+from fleetmart.functions.instants import DAY
 from fleetmart.operators.sequences import SLICE, slice_start
 from fleetmart.operators.sizes import is_small
 from fleetmart.operators.skew import RANGE_COLUMNS, Skew, TimeRanges
@@ -39,9 +40,11 @@ def dedup_for_lookup(rows: DataFrame, keys: Sequence[str], time: str, order: Seq
     return _dedup_in_parts(skew.noted(rows), skew, time, order, skew.salt(time))
 
 
-def dedup_in_time_ranges(rows: DataFrame, keys: Sequence[str], time: str, order: Sequence[str]) -> DataFrame:
-    """One row per key and time, left in even ranges of time, ready to be written by day."""
-    ranges = TimeRanges.sampled(rows, keys, time)
+def dedup_in_time_ranges(
+    rows: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], period: timedelta = DAY
+) -> DataFrame:
+    """One row per key and time, left in even ranges of time, ready to be written by `period`."""
+    ranges = TimeRanges.sampled(rows, keys, time, period)
     if ranges.has_flood:
         rows = keep_greatest(rows, [*keys, time], order)
     # Led by one number that nearly identifies the key, the sort hardly ever has to compare ids.

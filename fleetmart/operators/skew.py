@@ -4,11 +4,13 @@ import json
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from datetime import timedelta
 from math import ceil
 
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import listed, named, quoted
+from fleetmart.functions.instants import DAY, SECOND
 from fleetmart.operators.sizes import is_small, shuffle_partitions
 
 # A key with more rows than this should not reach a single task unreduced.
@@ -81,16 +83,21 @@ class Skew:
 
 @dataclass(frozen=True)
 class TimeRanges:
-    """Even ranges of a time series, which begin at the `starts` of `place`: the second, then a hash of the key."""
+    """Even ranges of a time series, which begin at the `starts` of `place`: the period, the key's hash, the second.
+
+    A key's rows of one period thus lie together, and its id takes little space however many keys there are.
+    """
 
     place: str
     starts: Sequence[float]
     has_flood: bool
 
     @classmethod
-    def sampled(cls, rows: DataFrame, keys: Sequence[str], time: str) -> "TimeRanges":
+    def sampled(cls, rows: DataFrame, keys: Sequence[str], time: str, period: timedelta = DAY) -> "TimeRanges":
         """One narrow scan gives the ranges, and shows a flood of copies as a run of equal quantiles."""
-        place = f"coalesce(unix_seconds({quoted(time)}), 0) + pmod(xxhash64({listed(keys)}), {2**20}) / {2**20}"
+        second, length = f"coalesce(unix_seconds({quoted(time)}), 0)", period // SECOND
+        elapsed, key = f"pmod({second}, {length})", f"pmod(xxhash64({listed(keys)}), {2**20})"
+        place = f"({second} - {elapsed}) * {2**20}D + {key} * {length} + {elapsed}"
         tasks = shuffle_partitions(rows)
         steps = _PIECES_PER_TASK * tasks
         shares = ", ".join(f"{step / steps}D" for step in range(steps))

@@ -75,7 +75,9 @@ class LiveStatus(LiveTable):
         self.status = HourlyTable(self.tables / "status", "captured_at", prearranged=True)
 
     def apply(self, batch: DataFrame) -> None:
-        winners = partial(dedup_in_time_ranges, keys=["station_id"], time="captured_at", order=_STORED_PRECEDENCE)
+        winners = partial(
+            dedup_in_time_ranges, keys=["station_id"], time="captured_at", order=_STORED_PRECEDENCE, period=HOUR
+        )
         self.status.absorb(_typed_for_merging(batch), KEY, winners)
 
     def read(self) -> DataFrame:

@@ -4,6 +4,7 @@ import re
 from contextlib import redirect_stdout
 from functools import partial
 from io import StringIO
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -202,3 +203,10 @@ def test_empty_stations_meet_nearby_stock_without_scattering_its_rows(awkward_sp
     nearest = all_queries()["nearest_bike_station"](awkward_spark, data_dir)
     assert not is_shuffled_by("captured_at", plan_of(nearest))
     assert values(nearest) == [("a", at(24), 2, "b", 0.0, 9)]
+
+
+def test_a_stations_rows_of_one_day_are_stored_together(spark, warehouse, tmp_path):
+    raw = [observation(station, hour) for hour in range(48) for station in "abc"]
+    refresh.refresh_status(warehouse, frame(spark, "station_status_raw", raw))
+    files = [pq.read_table(file)["station_id"].to_pylist() for file in tmp_path.rglob("*.parquet")]
+    assert [len(list(run)) for stations in files for _, run in groupby(stations)] == [24] * 6
