@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from fleetmart.functions.expressions import named
 from fleetmart.functions.json_values import Kind, field_at, parse_object
 from fleetmart.functions.ratios import rounded_ratio
-from fleetmart.operators.dedup import dedup_for_lookup, dedup_in_slices, dedup_in_time_ranges, keep_greatest
+from fleetmart.operators.dedup import dedup_for_lookup, dedup_in_periods, dedup_in_slices, dedup_in_time_ranges
 from fleetmart.operators.skew import Skew
 
 KEY = ("station_id", "captured_at")
@@ -98,12 +98,12 @@ def status_for_lookup(raw: DataFrame) -> DataFrame:
 def newest_status(raw: DataFrame, **periods: str) -> DataFrame:
     """Each station's newest status row per period; `periods` are SQL and become columns.
 
-    Picking the capture and picking among its copies are one step, so this costs a single shuffle.
-    Rows without an id are left out.
+    Picking the capture and picking among its copies are one step, so this costs a single shuffle, which
+    also serves later joins and windows by station. Rows without an id are left out.
     """
     no_hot_stations = Skew(["station_id"])
     rows = no_hot_stations.noted(identified(raw)).select("*", *named(**periods))
-    return type_status(keep_greatest(rows, ["station_id", *periods], ["captured_at", *PRECEDENCE]), [*periods])
+    return type_status(dedup_in_periods(rows, ["station_id"], [*periods], ["captured_at", *PRECEDENCE]), [*periods])
 
 
 def with_fill_rate(status: DataFrame) -> DataFrame:

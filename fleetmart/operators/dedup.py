@@ -15,7 +15,7 @@ from fleetmart.functions.expressions import listed, named, over, quoted
 from fleetmart.functions.instants import DAY
 from fleetmart.operators.sequences import SLICE, slice_start
 from fleetmart.operators.sizes import is_small
-from fleetmart.operators.skew import RANGE_COLUMNS, Skew, TimeRanges
+from fleetmart.operators.skew import RANGE_COLUMNS, Skew, TimeRanges, gathered_by_key
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -25,6 +25,17 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return ranked.where("_place = 1").drop("_place")
 
 
+def dedup_in_periods(rows: DataFrame, keys: Sequence[str], periods: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """One row per key and value of the columns `periods`, left partitioned by key.
+
+    Only hot keys are reduced before the shuffle, since a map task has to sort all the rows that it reduces.
+    """
+    group = [*keys, *periods]
+    arranged = gathered_by_key(rows, keys, lambda hot: keep_greatest(hot, group, order))
+    marked = arranged.select("*", *named(_is_beaten=f"lead(true, 1, false) {over(group, listed(order))}"))
+    return marked.where("NOT _is_beaten").drop("_is_beaten")
+
+
 def dedup_in_slices(
     rows: DataFrame, keys: Sequence[str], time: str, order: Sequence[str], width: timedelta | None = None
 ) -> DataFrame:

@@ -2,7 +2,7 @@
 
 import json
 from collections import Counter
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 from math import ceil
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import listed, named, quoted
 from fleetmart.functions.instants import DAY, SECOND
-from fleetmart.operators.sizes import is_small, shuffle_partitions
+from fleetmart.operators.sizes import is_small, shuffle_partitions, shuffled_by
 
 # A key with more rows than this should not reach a single task unreduced.
 HOT_KEY_ROWS = 100_000
@@ -126,6 +126,14 @@ def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:
     return not is_small(rows) and bool(Skew.sampled(rows, keys).pieces)
 
 
+def gathered_by_key(rows: DataFrame, keys: Sequence[str], shrink: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Give each key's rows to one task. Those of hot keys first go through `shrink`, which keeps their columns."""
+    if not is_small(rows) and (skew := Skew.sampled(rows, keys)).pieces:
+        is_hot = skew.choose("true", "false")
+        rows = rows.where(f"NOT {is_hot}").unionByName(shrink(rows.where(is_hot)))
+    return shuffled_by(rows, keys)
+
+
 def _key_hash(keys: Sequence[str]) -> str:
     """Keys are hashed as text, so that the two sides of a join agree even if their types differ in width."""
     return f"xxhash64({', '.join(f'string({quoted(key)})' for key in keys)})"

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from fleetmart.catalogue import all_queries
+from fleetmart.functions.expressions import named
 from fleetmart.models.marts import system_hourly
-from fleetmart.operators import dedup, lookup
+from fleetmart.operators import dedup, lookup, sizes
 from fleetmart.operators.checks import report
 from fleetmart.operators.merge import merge_actions
 from fleetmart.plans import refresh
@@ -210,3 +211,17 @@ def test_a_stations_rows_of_one_day_are_stored_together(spark, warehouse, tmp_pa
     refresh.refresh_status(warehouse, frame(spark, "station_status_raw", raw))
     files = [pq.read_table(file)["station_id"].to_pylist() for file in tmp_path.rglob("*.parquet")]
     assert [len(list(run)) for stations in files for _, run in groupby(stations)] == [24] * 6
+
+
+def test_the_fleet_snapshot_does_not_sort_its_input_before_the_shuffle(awkward_spark, data_dir):
+    plan = plan_of(all_queries()["hourly_fleet_snapshot"](awkward_spark, data_dir))
+    assert "WindowGroupLimit" not in plan
+    assert len(shuffles(plan)) == 3, "the rows, the dimension and the totals"
+
+
+def test_only_a_hot_key_is_reduced_before_its_rows_are_gathered(spark, monkeypatch):
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    rows = spark.range(400_000).selectExpr("if(id % 2 = 0, NULL, id % 100) AS key", "id % 3 AS period", "id")
+    kept = dedup.dedup_in_periods(rows, ["key"], ["period"], ["id"])
+    assert "WindowGroupLimit" in plan_of(kept)
+    assert_same_table(kept, rows.groupBy("key", "period").agg(*named(id="max(id)")))
