@@ -118,7 +118,9 @@ class TimeRanges:
         for step in (2**power for power in reversed(range(len(self.starts).bit_length()))):
             further = f"if(get({starts}, _range + {step - 1}) <= _moment, _range + {step}, _range)"
             searched = searched.selectExpr("* EXCEPT (_range)", f"{further} AS _range")
-        return searched.repartitionById(len(self.starts) + 1, "_range")
+        # The place does not compress, so it is cheaper to compute again than to send.
+        spread = searched.drop("_moment").repartitionById(len(self.starts) + 1, "_range")
+        return spread.select("*", *named(_moment=self.place))
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str]) -> bool:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrameWriter
 from fleetmart.catalogue import all_queries
 from fleetmart.functions.expressions import named
 from fleetmart.models.marts import system_hourly
+from fleetmart.models.star import read_raw
+from fleetmart.models.status import status_in_time_ranges
 from fleetmart.operators import dedup, lookup, sizes
 from fleetmart.operators.checks import report
 from fleetmart.operators.merge import merge_actions
@@ -72,6 +74,10 @@ def is_shuffled_by(column, plan):
     return any(re.search(rf"\b{column}#", partitioning) for _, partitioning in shuffles(plan))
 
 
+def shuffled_columns(plan):
+    return [set(re.findall(r"(\w+)#", columns)) for columns, _ in shuffles(plan)]
+
+
 def test_reconciliation_pairs_facts_without_scattering_a_stations_rows(awkward_spark):
     early = [observation(station, hour) for station in ("a", None) for hour in (0, 1)]
     late = [observation("a", 1, loaded=9, bikes=None), observation(None, 2)]
@@ -225,3 +231,9 @@ def test_only_a_hot_key_is_reduced_before_its_rows_are_gathered(spark, monkeypat
     kept = dedup.dedup_in_periods(rows, ["key"], ["period"], ["id"])
     assert "WindowGroupLimit" in plan_of(kept)
     assert_same_table(kept, rows.groupBy("key", "period").agg(*named(id="max(id)")))
+
+
+def test_status_rows_are_shuffled_without_their_sort_key(spark, data_dir):
+    raw = read_raw(spark, data_dir)
+    (sent,) = shuffled_columns(plan_of(status_in_time_ranges(raw)))
+    assert sent - {"_range"} == set(raw.columns)
