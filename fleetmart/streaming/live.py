@@ -7,7 +7,6 @@ order and any number of restarts.
 """
 
 from abc import ABC, abstractmethod
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +25,7 @@ from fleetmart.functions.instants import (
 from fleetmart.models.events import FAULT_RULES, STATION_STATE, label_events, notable
 from fleetmart.models.facts import availability_facts, with_station_version
 from fleetmart.models.marts import system_hourly
-from fleetmart.models.status import COUNTERS, FLAGS, KEY, MAX_SILENCE, identified, type_status
+from fleetmart.models.status import COUNTERS, FLAGS, KEY, LINEAGE, MAX_SILENCE, PRECEDENCE, identified, type_status
 from fleetmart.operators.dedup import dedup_in_time_ranges, keep_greatest
 from fleetmart.operators.lookup import narrowed_to
 from fleetmart.operators.sequences import bridge_gaps, time_blocks
@@ -46,6 +45,12 @@ def _typed_for_merging(raw: DataFrame) -> DataFrame:
     return type_status(raw.select("*", *as_reported), carry=["_as_reported"])
 
 
+def _winning_copies(typed: DataFrame) -> DataFrame:
+    """Only what was reported is shuffled, and the derived columns are computed for the winners."""
+    raw = typed.select(*KEY, *COUNTERS, "_as_reported.*", *LINEAGE)
+    return _typed_for_merging(dedup_in_time_ranges(raw, ["station_id"], "captured_at", PRECEDENCE, HOUR))
+
+
 class LiveTable(ABC):
     """A result, the state behind it and the stream's checkpoint, together in one folder."""
 
@@ -75,10 +80,7 @@ class LiveStatus(LiveTable):
         self.status = HourlyTable(self.tables / "status", "captured_at", prearranged=True)
 
     def apply(self, batch: DataFrame) -> None:
-        winners = partial(
-            dedup_in_time_ranges, keys=["station_id"], time="captured_at", order=_STORED_PRECEDENCE, period=HOUR
-        )
-        self.status.absorb(_typed_for_merging(batch), KEY, winners)
+        self.status.absorb(_typed_for_merging(batch), KEY, _winning_copies)
 
     def read(self) -> DataFrame:
         return self.status.read().drop("_as_reported")

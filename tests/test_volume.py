@@ -237,3 +237,11 @@ def test_status_rows_are_shuffled_without_their_sort_key(spark, data_dir):
     raw = read_raw(spark, data_dir)
     (sent,) = shuffled_columns(plan_of(status_in_time_ranges(raw)))
     assert sent - {"_range"} == set(raw.columns)
+
+
+def test_live_status_shuffles_no_derived_column(spark, data_dir, folder, writes):
+    raw, table = read_raw(spark, data_dir), live.LiveStatus(folder)
+    table.apply(raw)
+    (plan,) = writes("/tables/status")
+    assert shuffled_columns(plan)[0] - {"_range"} == set(raw.columns)
+    assert_same_table(table.read(), status_in_time_ranges(raw))
