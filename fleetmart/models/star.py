@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.instants import HOUR, instant
 from fleetmart.models.dimensions import STATION_VERSIONING, region_dimension, station_dimension
-from fleetmart.models.facts import facts_of_raw
+from fleetmart.models.facts import availability_facts, facts_of_raw
 from fleetmart.models.marts import station_health, system_hourly
 from fleetmart.models.status import station_status, with_fill_rate
 from fleetmart.operators.sizes import measured
@@ -109,13 +109,15 @@ class Star:
         """The health mart. Versions built here never overlap, so the join behind the facts is left out."""
         return station_health(with_fill_rate(self.status), self.stations)
 
-    def gold_models(self) -> dict[str, DataFrame]:
+    def gold_models(self, status: DataFrame | None = None) -> dict[str, DataFrame]:
         """The dimensions, facts and marts by name, for work that reads them all.
 
         The station dimension and the facts feed several others, so they are computed once, right away.
+        A caller that has stored the `status` rows passes them, so that they are not deduplicated again.
         """
-        stations = materialize(self.stations, "stations")
-        facts = materialize(facts_of_raw(self.sources.raw, stations), "facts")
+        stations = materialize(self.stations, "stations", compact=True)
+        facts = facts_of_raw(self.sources.raw, stations) if status is None else availability_facts(status, stations)
+        facts = materialize(facts, "facts", compact=True)
         return {
             "dim_region": self.regions,
             "dim_station": stations,

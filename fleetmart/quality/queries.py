@@ -10,7 +10,7 @@ from fleetmart.models.status import LOOKBACK, station_status
 from fleetmart.quality import audits, monitors, offenders
 from fleetmart.quality.suite import check_models
 from fleetmart.sources.inputs import read_input
-from fleetmart.sources.locations import scratch
+from fleetmart.sources.locations import materialize, scratch
 
 
 def quality_report_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,7 +26,11 @@ def quality_report_gold(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """All 44 checks in one report."""
-    return quality_report_silver(spark, data_dir).union(quality_report_gold(spark, data_dir))
+    star = Star.read(spark, data_dir)
+    # No check or fact reads these columns, and they would take most of the space.
+    status = materialize(star.status.drop("_source_file", "_ingested_at", "last_reported_at"), "status", compact=True)
+    silver = {"silver_station_status": status, "silver_station_events": label_events(star.sources.raw)}
+    return check_models(silver | star.gold_models(status))
 
 
 def source_freshness(spark: SparkSession, data_dir: str) -> DataFrame:

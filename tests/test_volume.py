@@ -245,3 +245,10 @@ def test_live_status_shuffles_no_derived_column(spark, data_dir, folder, writes)
     (plan,) = writes("/tables/status")
     assert shuffled_columns(plan)[0] - {"_range"} == set(raw.columns)
     assert_same_table(table.read(), status_in_time_ranges(raw))
+
+
+def test_the_full_report_deduplicates_raw_rows_once(spark, data_dir, writes):
+    checked = all_queries()["quality_report"](spark, data_dir)
+    sent = [columns for plan in [*writes(""), plan_of(checked)] for columns in shuffled_columns(plan)]
+    assert sum("_source_file" in columns for columns in sent) == 1
+    assert len(checked.collect()) == 44
