@@ -105,4 +105,4 @@ def _examples(readings: DataFrame, habits: Mapping[str, float], carried: list[st
     origin = f"first(struct({', '.join([*habits, *usual, *carried])})) {earlier}"
     described = readings.select("*", *named(**levels)).select("*", *named(**usual))
     paired = described.select("station_id", "target_hour", "is_past", *habits, *usual, *carried, *named(origin=origin))
-    return materialize(paired.where("origin IS NOT NULL"), "examples")
+    return materialize(paired.where("origin IS NOT NULL"), "examples", compact=True)

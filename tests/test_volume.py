@@ -12,6 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from fleetmart.catalogue import all_queries
 from fleetmart.functions.expressions import named
+from fleetmart.learning.occupancy import predict_emptying
 from fleetmart.models.marts import system_hourly
 from fleetmart.models.star import read_raw
 from fleetmart.models.status import status_in_time_ranges
@@ -252,3 +253,8 @@ def test_the_full_report_deduplicates_raw_rows_once(spark, data_dir, writes):
     sent = [columns for plan in [*writes(""), plan_of(checked)] for columns in shuffled_columns(plan)]
     assert sum("_source_file" in columns for columns in sent) == 1
     assert len(checked.collect()) == 44
+
+
+def test_the_examples_of_the_empty_risk_take_one_shuffle(spark, data_dir, writes):
+    predict_emptying(read_raw(spark, data_dir))
+    assert [len(shuffles(plan)) for plan in writes("fleetmart-examples")] == [1]
