@@ -12,7 +12,7 @@ from pyspark.sql import DataFrameWriter
 
 from fleetmart.catalogue import all_queries
 from fleetmart.functions.expressions import named
-from fleetmart.learning.occupancy import predict_emptying
+from fleetmart.learning.occupancy import forecast_fill, predict_emptying
 from fleetmart.models.marts import system_hourly
 from fleetmart.models.star import read_raw
 from fleetmart.models.status import status_in_time_ranges
@@ -258,3 +258,8 @@ def test_the_full_report_deduplicates_raw_rows_once(spark, data_dir, writes):
 def test_the_examples_of_the_empty_risk_take_one_shuffle(spark, data_dir, writes):
     predict_emptying(read_raw(spark, data_dir))
     assert [len(shuffles(plan)) for plan in writes("fleetmart-examples")] == [1]
+
+
+def test_the_examples_of_the_fill_forecast_take_one_shuffle(spark, data_dir, writes):
+    forecast_fill(read_raw(spark, data_dir))
+    assert [len(shuffles(plan)) for plan in writes("fleetmart-examples")] == [1]
