@@ -7,7 +7,8 @@ from fleetmart.functions.instants import utc_date, utc_hour, wall_clock
 from fleetmart.models.dimensions import UNKNOWN_ID
 from fleetmart.models.marts import EPISODIC_SHARE, HEALTH_STATUS, STATE_COUNTS, STATE_RATES
 from fleetmart.models.status import KEY, LOCAL_ZONE, identified
-from fleetmart.operators.lookup import join_current, lookup
+from fleetmart.operators.lookup import join_current, lookup, narrowed_to
+from fleetmart.operators.skew import gathered_by_key
 from fleetmart.sources.locations import materialize
 
 # The local hours of the morning and evening rush, Monday to Friday.
@@ -65,16 +66,21 @@ def unusual_counts(status: DataFrame, min_observations: int = 7, spreads: float
     a quiet one.
     """
     group = ["station_id", "capture_hour"]
+    value = [*group, "num_bikes_available"]
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*value).agg(*named(weight="sum(weight)"))
+
     usable = identified(status).where("is_operational AND num_bikes_available IS NOT NULL")
     observations = usable.select(*KEY, "num_bikes_available", *named(capture_hour=utc_hour("captured_at")))
     observations = materialize(observations, "observations")
-    values = observations.groupBy(*group, "num_bikes_available").agg(*named(weight="count(*)"))
+    values = counted(gathered_by_key(observations.select(*value, *named(weight="1L")), ["station_id"], counted))
     sized = values.select("*", *named(total=f"sum(weight) {over(group)}")).where(f"total >= {min_observations}")
     centred = _with_median(sized, group, "num_bikes_available", "usual_bikes")
     deviations = centred.select("*", *named(deviation="abs(num_bikes_available - usual_bikes)"))
     odd = _with_median(deviations, group, "deviation", "spread").where(f"deviation > {spreads} * greatest(spread, 1)")
-    odd_values = materialize(odd.select(*group, "num_bikes_available", "usual_bikes", "spread"), "odd-values")
-    flagged = lookup(observations, odd_values, [*group, "num_bikes_available"], spread_by="captured_at")
+    odd_values = materialize(odd.select(*value, "usual_bikes", "spread"), "odd-values")
+    flagged = lookup(narrowed_to(observations, odd_values, value), odd_values, value, spread_by="captured_at")
     return flagged.where("usual_bikes IS NOT NULL").drop("capture_hour")
 
 

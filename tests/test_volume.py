@@ -263,3 +263,10 @@ def test_the_examples_of_the_empty_risk_take_one_shuffle(spark, data_dir, writes
 def test_the_examples_of_the_fill_forecast_take_one_shuffle(spark, data_dir, writes):
     forecast_fill(read_raw(spark, data_dir))
     assert [len(shuffles(plan)) for plan in writes("fleetmart-examples")] == [1]
+
+
+def test_both_medians_take_one_shuffle_and_usual_observations_are_not_joined(awkward_spark, data_dir, writes):
+    unusual = all_queries()["occupancy_anomalies"](awkward_spark, data_dir)
+    assert [len(shuffles(plan)) for plan in writes("fleetmart-odd-values")] == [1]
+    assert "LeftSemi" in plan_of(unusual)
+    assert values(unusual) == [("a", at(24), 0, 9.0, 0.0)]
