@@ -56,13 +56,13 @@ def facts_of_raw(raw: DataFrame, stations: DataFrame, slice_width: timedelta | N
     If that is broadcast, work per station and period of `slice_width` can follow without another. Otherwise
     deduplication shares its shuffle with the join.
     """
-    status = station_status(raw, slice_width) if _is_broadcast(stations) else status_for_lookup(raw)
+    status = station_status(raw, slice_width) if is_broadcast(stations) else status_for_lookup(raw)
     return availability_facts(status, stations)
 
 
 def facts_to_store(raw: DataFrame, stations: DataFrame) -> DataFrame:
     """The facts of raw rows, arranged to be written by day. Deduplication shares its shuffle with the next step."""
-    if _is_broadcast(stations):
+    if is_broadcast(stations):
         return facts_in_time_ranges(status_in_time_ranges(raw), stations)
     days = raw.selectExpr(utc_date("captured_at")).distinct().count()
     return facts_in_time_ranges(status_for_lookup(raw), stations, days=days)
@@ -77,17 +77,18 @@ def facts_in_time_ranges(
     beyond that size are the rows shuffled for the join. They are shuffled again for the write, unless they are
     known to span so few `days` that each task can write to them all.
     """
-    if cutoff and not _is_broadcast(stations):
+    if cutoff and not is_broadcast(stations):
         recent = stations.where(f"valid_to IS NULL OR valid_to > {instant(cutoff)}")
         stations = measured(recent.select("version_number", *_versions(stations, _DESCRIPTION).columns))
     facts = availability_facts(status, stations)
     has_few_days = days is not None and days < OPEN_FILES
-    return facts if has_few_days or _is_broadcast(stations) else facts.hint("rebalance", "capture_date")
+    return facts if has_few_days or is_broadcast(stations) else facts.hint("rebalance", "capture_date")
 
 
 def _versions(stations: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stations.where("version_number > 0").select("station_id", "valid_from", "valid_to", *columns)
 
 
-def _is_broadcast(stations: DataFrame) -> bool:
+def is_broadcast(stations: DataFrame) -> bool:
+    """Whether the facts join this dimension without a shuffle."""
     return fits_broadcast(_versions(stations, _DESCRIPTION))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetmart.functions.instants import HOUR, instant
 from fleetmart.models.dimensions import STATION_VERSIONING, region_dimension, station_dimension
-from fleetmart.models.facts import availability_facts, facts_of_raw
+from fleetmart.models.facts import availability_facts, facts_of_raw, is_broadcast
 from fleetmart.models.marts import station_health, system_hourly
 from fleetmart.models.status import station_status, with_fill_rate
 from fleetmart.operators.sizes import measured
@@ -102,7 +102,8 @@ class Star:
     @cached_property
     def hourly(self) -> DataFrame:
         """The hourly occupancy mart. Its distinct stations are counted where deduplication left them."""
-        return system_hourly(facts_of_raw(self.sources.raw, self.stations, slice_width=HOUR))
+        facts = facts_of_raw(self.sources.raw, self.stations, slice_width=HOUR)
+        return system_hourly(facts, prearranged=is_broadcast(self.stations))
 
     @cached_property
     def health(self) -> DataFrame:

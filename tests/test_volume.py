@@ -14,7 +14,7 @@ from fleetmart.catalogue import all_queries
 from fleetmart.functions.expressions import named
 from fleetmart.learning.occupancy import forecast_fill, predict_emptying
 from fleetmart.models.marts import system_hourly
-from fleetmart.models.star import read_raw
+from fleetmart.models.star import Star, read_raw
 from fleetmart.models.status import status_in_time_ranges
 from fleetmart.operators import dedup, lookup, sizes
 from fleetmart.operators.checks import report
@@ -270,3 +270,9 @@ def test_both_medians_take_one_shuffle_and_usual_observations_are_not_joined(awk
     assert [len(shuffles(plan)) for plan in writes("fleetmart-odd-values")] == [1]
     assert "LeftSemi" in plan_of(unusual)
     assert values(unusual) == [("a", at(24), 0, 9.0, 0.0)]
+
+
+def test_the_hourly_mart_shuffles_no_row_per_station_and_hour_after_a_large_join(spark, awkward_spark, data_dir):
+    hourly = Star.read(awkward_spark, data_dir).hourly
+    assert "count(distinct" not in plan_of(hourly)
+    assert_same_table(hourly, Star.read(spark, data_dir).hourly)
