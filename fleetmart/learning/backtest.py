@@ -9,12 +9,15 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetmart.functions.expressions import named
+from fleetmart.functions.expressions import named, quoted
 from fleetmart.sources.locations import materialize
 from fleetmart.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
+# A fit tells features apart to within these steps: proportions for a value, logarithms for a probability.
+VALUE_STEP, PROBABILITY_STEP = 0.02, 0.25
+
 # Just enough shrinkage to give one solution when features repeat each other or separate the outcomes.
 _RIDGE = 1e-4
 
@@ -32,9 +35,33 @@ class Backtest:
         return self.predictions
 
 
+@dataclass(frozen=True)
+class Split:
+    """Examples for training and for the test, and the SQL that gives the `features` of either."""
+
+    training: DataFrame
+    test: DataFrame
+    features: Mapping[str, str]
+
+    @classmethod
+    def stored(cls, examples: DataFrame, features: Mapping[str, str], label: str, step: float) -> "Split":
+        """Compute the examples once, and divide them by `is_past`.
+
+        Past ones keep only what a fit reads: the label, and the features rounded to its `step`, which take few bits.
+        """
+        rounded = ", ".join(f"{_rounded(sql, step)} AS {quoted(name)}" for name, sql in features.items())
+        parts = named(training=f"if(is_past, struct({rounded}, {label}), NULL)", test="if(is_past, NULL, struct(*))")
+        stored = materialize(examples.select("is_past", *parts), "examples", compact=True)
+        return cls(
+            training=stored.where("is_past").select("training.*"),
+            test=stored.where("NOT is_past").select("test.*").select("*", *named(**features)),
+            features={name: quoted(name) for name in features},
+        )
+
+
 def fit_value(training: DataFrame, features: Mapping[str, str], label: str, fallback: str) -> str:
     """Fit a linear regression on proportions, and return it as SQL; `fallback` without examples."""
-    cells = _cells(training, features, label, step=0.02)
+    cells = _cells(training, features, label, VALUE_STEP)
     if cells.isEmpty():
         return fallback
     model = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE, weightCol="examples")
@@ -46,7 +73,7 @@ def fit_probability(training: DataFrame, features: Mapping[str, str], label: str
 
     Unless both outcomes occur there is nothing to tell apart, and the answer is their smoothed share.
     """
-    cells = _cells(training, features, label, step=0.25)
+    cells = _cells(training, features, label, PROBABILITY_STEP)
     positives, examples = cells.selectExpr("coalesce(sum(label * examples), 0)", "coalesce(sum(examples), 0)").first()
     if positives in (0, examples):
         return f"double({(positives + 1) / (examples + 2)!r})"
@@ -59,11 +86,15 @@ def _cells(examples: DataFrame, features: Mapping[str, str], label: str, step: f
 
     All examples count, in one pass, and the fit then iterates over cells that hardly grow with the data.
     """
-    rounded = {f"x{number}": f"rint(({sql}) / {step}D) * {step}D" for number, sql in enumerate(features.values())}
+    rounded = {f"x{number}": _rounded(sql, step) for number, sql in enumerate(features.values())}
     pooled = examples.groupBy(*named(**rounded)).agg(*named(label=f"avg(double({label}))", examples="count(*)"))
     return materialize(pooled, "cells").withColumn("features", array_to_vector(F.array(*rounded)))
 
 
+def _rounded(feature: str, step: float) -> str:
+    return f"rint(({feature}) / {step}D) * {step}D"
+
+
 def _linear_score(model: GeneralizedLinearRegressionModel, features: Mapping[str, str]) -> str:
     terms = [f"{float(weight)!r}D * ({feature})" for weight, feature in zip(model.coefficients, features.values())]
     return f"({model.intercept!r}D + {' + '.join(terms)})"

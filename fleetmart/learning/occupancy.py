@@ -10,11 +10,19 @@ from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import named, over
 from fleetmart.functions.instants import EPOCH, HOUR, instant, period_number, period_start, wall_clock
-from fleetmart.learning.backtest import Backtest, fit_probability, fit_value, risk_quality
-from fleetmart.models.status import LOCAL_ZONE, newest_status, with_fill_rate
+from fleetmart.learning.backtest import (
+    PROBABILITY_STEP,
+    VALUE_STEP,
+    Backtest,
+    Split,
+    fit_probability,
+    fit_value,
+    risk_quality,
+)
+from fleetmart.models.status import DETAILS, LOCAL_ZONE, newest_status, with_fill_rate
 from fleetmart.operators.latest import greatest_time
 from fleetmart.quality.suite import MAX_DOCKS
-from fleetmart.sources.locations import materialize
+from fleetmart.session import short_scans
 
 HORIZON_HOURS = 3
 TEST_HOURS = 72
@@ -24,16 +32,18 @@ _FILL = "least(greatest(bike_fill_rate, 0), 1)"
 
 def forecast_fill(raw: DataFrame) -> Backtest:
     """Forecast each station's fill rate for the test period, and compare with assuming no change."""
-    readings = _readings(raw).where("bike_fill_rate IS NOT NULL").select("*", *named(fill=_FILL))
-    examples = _examples(readings, habits={"fill": 0.5}, carried=["bike_fill_rate"])
     features = {
         "now": "origin.fill",
         "usual then": "usual_fill",
         "usual now": "origin.usual_fill",
         "usual change from here": "least(greatest(origin.fill + usual_fill - origin.usual_fill, 0), 1)",
     }
-    forecast = fit_value(examples.where("is_past"), features, "fill", fallback="origin.fill")
-    predictions = examples.where("NOT is_past").select(
+    with short_scans(raw.sparkSession):
+        readings = _readings(raw).where("bike_fill_rate IS NOT NULL").select("*", *named(fill=_FILL))
+        examples = _examples(readings, habits={"fill": 0.5}, carried=["bike_fill_rate"])
+        split = Split.stored(examples, features, "fill", VALUE_STEP)
+    forecast = fit_value(split.training, split.features, "fill", fallback="origin.fill")
+    predictions = split.test.select(
         "station_id",
         "target_hour",
         *named(
@@ -53,9 +63,6 @@ def forecast_fill(raw: DataFrame) -> Backtest:
 def predict_emptying(raw: DataFrame) -> Backtest:
     """For the test period, the risk that a station which still has bikes is empty three hours later."""
     measures = named(empty="double(is_empty)", bikes=f"double(least(greatest(num_bikes_available, 0), {MAX_DOCKS}))")
-    readings = _readings(raw).where("is_empty IS NOT NULL").select("*", *measures)
-    examples = _examples(readings, habits={"empty": 0.05, "bikes": 10}, carried=["is_empty", "num_bikes_available"])
-    at_risk = examples.where("NOT origin.is_empty")
     features = {
         "bikes now": "log1p(origin.bikes)",
         "usual bikes then": "log1p(usual_bikes)",
@@ -64,8 +71,13 @@ def predict_emptying(raw: DataFrame) -> Backtest:
         "usual odds of being empty then": "ln((usual_empty + 0.01) / (1.01 - usual_empty))",
         "usually empty now": "origin.usual_empty",
     }
-    risk = fit_probability(at_risk.where("is_past"), features, "is_empty")
-    predictions = at_risk.where("NOT is_past").select(
+    with short_scans(raw.sparkSession):
+        readings = _readings(raw).where("is_empty IS NOT NULL").select("*", *measures)
+        examples = _examples(readings, habits={"empty": 0.05, "bikes": 10}, carried=["is_empty", "num_bikes_available"])
+        at_risk = examples.where("NOT origin.is_empty")
+        split = Split.stored(at_risk, features, "is_empty", PROBABILITY_STEP)
+    risk = fit_probability(split.training, split.features, "is_empty")
+    predictions = split.test.select(
         "station_id",
         "target_hour",
         *named(origin_bikes="origin.num_bikes_available", became_empty="is_empty", risk=risk),
@@ -77,7 +89,7 @@ def _readings(raw: DataFrame) -> DataFrame:
     """Each station's newest row per UTC hour. That bounds a station's rows by the calendar."""
     newest_hour = period_number(instant(greatest_time(raw, "captured_at") or EPOCH), HOUR)
     local = wall_clock("captured_at", LOCAL_ZONE)
-    return with_fill_rate(newest_status(raw, hour_number=period_number("captured_at", HOUR))).select(
+    return with_fill_rate(newest_status(raw.drop(*DETAILS), hour_number=period_number("captured_at", HOUR))).select(
         "*",
         *named(
             target_hour=period_start("captured_at", HOUR),
@@ -105,4 +117,4 @@ def _examples(readings: DataFrame, habits: Mapping[str, float], carried: list[st
     origin = f"first(struct({', '.join([*habits, *usual, *carried])})) {earlier}"
     described = readings.select("*", *named(**levels)).select("*", *named(**usual))
     paired = described.select("station_id", "target_hour", "is_past", *habits, *usual, *carried, *named(origin=origin))
-    return materialize(paired.where("origin IS NOT NULL"), "examples", compact=True)
+    return paired.where("origin IS NOT NULL")

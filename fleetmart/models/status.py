@@ -26,6 +26,9 @@ LINEAGE = ("_rescued_data", "_source_file", "_ingested_at")
 # Of several copies the last loaded wins. The other columns break ties, so every run picks the same.
 PRECEDENCE = ("_ingested_at", "_source_file", *REPORTED, "_rescued_data")
 
+# The last tie-breakers, with their types. They decide only between copies with the same counters and flags.
+DETAILS = {"last_reported": "bigint", "_rescued_data": "string"}
+
 # Two and a half hourly captures. After a longer pause, what a station last said no longer holds.
 MAX_SILENCE = timedelta(minutes=150)
 
@@ -100,10 +103,15 @@ def newest_status(raw: DataFrame, **periods: str) -> DataFrame:
 
     Picking the capture and picking among its copies are one step, so this costs a single shuffle, which
     also serves later joins and windows by station. Rows without an id are left out.
+
+    Work that needs no `DETAILS` can drop them from `raw`. They are then not shuffled, and read null.
     """
+    absent = {name: f"CAST(NULL AS {kind})" for name, kind in DETAILS.items() if name not in raw.columns}
+    order = [column for column in ("captured_at", *PRECEDENCE) if column not in absent]
     no_hot_stations = Skew(["station_id"])
     rows = no_hot_stations.noted(identified(raw)).select("*", *named(**periods))
-    return type_status(dedup_in_periods(rows, ["station_id"], [*periods], ["captured_at", *PRECEDENCE]), [*periods])
+    newest = dedup_in_periods(rows, ["station_id"], [*periods], order)
+    return type_status(newest.select("*", *named(**absent)), [*periods])
 
 
 def with_fill_rate(status: DataFrame) -> DataFrame:

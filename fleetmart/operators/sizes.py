@@ -2,17 +2,25 @@
 
 from collections.abc import Sequence
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import DataFrame
 
 from fleetmart.functions.instants import DAY, HOUR, MINUTE
+from fleetmart.session import SHORT_SCAN_BYTES
 from fleetmart.sources.locations import materialize
 
 # One task could take an input of this size whole, so no key in it can do harm.
 SMALL_INPUT_BYTES = 16 * 2**20
 # Up to this size, one task can take a day of even the hottest key.
 DAILY_SLICES_UP_TO_BYTES = 2**30
+# Status rows grow about thirtyfold in memory, so a task can sort this much of a table without spilling.
+SORTED_BYTES_PER_TASK = 4 * 2**20
 
+# Up to this many partitions Spark's map tasks write rows as they come. For more, only short scans avoid a spill.
+_STREAMED_PARTITIONS = 200
+# An input of unknown size must not start tasks without end. The session's owner may choose more.
+_MAX_CHOSEN_PARTITIONS = 2_000
 _SLICE_WIDTHS = (DAY, 6 * HOUR, HOUR, 10 * MINUTE, MINUTE)
 
 
@@ -32,13 +40,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shuffled_by(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Partition by `columns`, and keep all partitions unless the input is small.
+def sort_partitions(rows: DataFrame) -> int:
+    """The session's shuffle partitions, or more if each would hold too much of the input to be sorted in memory."""
+    needed = ceil(input_bytes(rows) / SORTED_BYTES_PER_TASK)
+    scan_bytes = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    most = _MAX_CHOSEN_PARTITIONS if scan_bytes <= SHORT_SCAN_BYTES else _STREAMED_PARTITIONS
+    return max(min(needed, most), shuffle_partitions(rows))
+
+
+def shuffled_by(rows: DataFrame, columns: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """Partition by `columns`, and keep all `partitions`, by default the session's, unless the input is small.
 
     Adaptive execution merges partitions by their compressed size. Rows that travel beside others of their key
     compress so well that a merged partition would not fit in memory.
     """
-    return rows.repartition(*columns) if is_small(rows) else rows.repartition(shuffle_partitions(rows), *columns)
+    if is_small(rows):
+        return rows.repartition(*columns)
+    return rows.repartition(partitions or shuffle_partitions(rows), *columns)
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from fleetmart.functions.expressions import listed, named, quoted
 from fleetmart.functions.instants import DAY, SECOND
-from fleetmart.operators.sizes import is_small, shuffle_partitions, shuffled_by
+from fleetmart.operators.sizes import is_small, shuffle_partitions, shuffled_by, sort_partitions
 
 # A key with more rows than this should not reach a single task unreduced.
 HOT_KEY_ROWS = 100_000
@@ -133,7 +133,7 @@ def gathered_by_key(rows: DataFrame, keys: Sequence[str], shrink: Callable[[Data
     if not is_small(rows) and (skew := Skew.sampled(rows, keys)).pieces:
         is_hot = skew.choose("true", "false")
         rows = rows.where(f"NOT {is_hot}").unionByName(shrink(rows.where(is_hot)))
-    return shuffled_by(rows, keys)
+    return shuffled_by(rows, keys, sort_partitions(rows))
 
 
 def _key_hash(keys: Sequence[str]) -> str:

@@ -34,6 +34,8 @@ STARTUP_DEFAULTS = {
 
 # A task that writes to fewer folders than this keeps a file open in each.
 OPEN_FILES = 32
+# A task that reads no more of a table's files than this can hold their rows in memory.
+SHORT_SCAN_BYTES = 16 * 2**20
 
 _borrowers: Counter[tuple[SparkSession, str]] = Counter()
 _borrowers_lock = Lock()
@@ -78,6 +80,14 @@ def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     return _borrowed(spark, "spark.sql.maxConcurrentOutputFileWriters", str(OPEN_FILES))
 
 
+def short_scans(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, give each task `SHORT_SCAN_BYTES` of files at most, unless the owner chose otherwise.
+
+    Before a shuffle into many partitions a task holds back all its rows, and spills them if they are many.
+    """
+    return _borrowed(spark, "spark.sql.files.maxPartitionBytes", str(SHORT_SCAN_BYTES))
+
+
 @contextmanager
 def _borrowed(spark: SparkSession, setting: str, value: str) -> Iterator[None]:
     with _borrowers_lock:

@@ -9,6 +9,7 @@ import pytest
 
 from fleetmart.catalogue import plain_sql
 from fleetmart.learning import queries
+from fleetmart.learning.backtest import VALUE_STEP, Split, fit_value
 from fleetmart.learning.clusters import cluster_profiles, daily_profiles
 from fleetmart.learning.occupancy import forecast_fill, predict_emptying
 from fleetmart.learning.outages import predict_faults
@@ -108,6 +109,28 @@ def test_a_network_without_a_past_still_gets_predictions(spark):
     assert values(predict_faults(models.status).predictions, "risk") == [0.5]
 
 
+def test_the_forecast_reads_the_winning_copy_of_each_capture(spark):
+    copies = {
+        "load": [{"bikes": 5, "loaded": 4}, {"bikes": 15, "_source_file": "later file"}],
+        "file": [{"bikes": 5, "_source_file": "later file"}, {"bikes": 15}],
+        "e-bikes": [{"docks": 15, "num_ebikes_available": 1}, {"docks": 45, "last_reported": 2**40}],
+        "details": [{"last_reported": None}, {"_rescued_data": "{}"}],
+    }
+    raw = [observation(station, 3, **copy) for station in copies for copy in copies[station]]
+    origins = [observation(station, 0) for station in copies]
+    predictions = forecast_fill(frame(spark, "station_status_raw", origins + raw)).predictions
+    assert values(predictions, "station_id", "actual_fill") == [(station, 0.25) for station in sorted(copies)]
+
+
+def test_stored_examples_give_the_same_fit_as_the_examples_themselves(spark):
+    examples = spark.range(600).selectExpr("id", "id < 500 AS is_past", "id % 97 / 97D AS x", "sqrt(x) AS y")
+    features = {"as it is": "x", "squared": "x * x"}
+    direct = fit_value(examples.where("is_past"), features, "y", fallback="0")
+    split = Split.stored(examples, features, "y", VALUE_STEP)
+    found = values(split.test, fit_value(split.training, split.features, "y", fallback="0"))
+    assert found == pytest.approx(values(examples.where("NOT is_past"), direct), abs=1e-9)
+
+
 def lloyd_cost(points, seed):
     centres = points[np.random.default_rng(seed).choice(len(points), 4, replace=False)]
     for _ in range(100):

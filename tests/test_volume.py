@@ -24,7 +24,7 @@ from fleetmart.plans.build import build_models
 from fleetmart.plans.warehouse import Warehouse
 from fleetmart.quality.audits import reconcile_days
 from fleetmart.quality.suite import checks_for
-from fleetmart.session import OPEN_FILES
+from fleetmart.session import OPEN_FILES, short_scans
 from fleetmart.sources.locations import Location, materialize
 from fleetmart.sources.tables import DailyTable
 from fleetmart.streaming import live
@@ -265,6 +265,41 @@ def test_the_examples_of_the_fill_forecast_take_one_shuffle(spark, data_dir, wri
     assert [len(shuffles(plan)) for plan in writes("fleetmart-examples")] == [1]
 
 
+@pytest.mark.parametrize(("task_loads", "partitions"), [(2, 8), (32, 32), (1024, 1024), (2**40, 2000)])
+def test_a_larger_input_is_gathered_in_more_partitions(spark, data_dir, writes, monkeypatch, task_loads, partitions):
+    raw = read_raw(spark, data_dir)
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(sizes, "input_bytes", lambda rows: task_loads * 4 * 2**20)
+    forecast_fill(raw)
+    ((_, partitioning),) = shuffles(*writes("fleetmart-examples"))
+    assert re.match(rf"hashpartitioning\(station_id#\d+, {partitions}\)", partitioning)
+
+
+def test_only_short_scans_feed_very_many_partitions(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sizes, "input_bytes", lambda rows: 4 * 2**30)
+    with short_scans(spark):
+        assert sizes.sort_partitions(read_raw(spark, data_dir)) == 1024
+    assert sizes.sort_partitions(read_raw(spark, data_dir)) == 200
+
+
+def test_a_join_by_station_keeps_the_partitions_of_a_large_input(awkward_spark, data_dir, monkeypatch):
+    monkeypatch.setattr(sizes, "input_bytes", lambda rows: 128 * 2**20)
+    plan = plan_of(all_queries()["hourly_fleet_snapshot"](awkward_spark, data_dir))
+    assert [", 32)" in partitioning for _, partitioning in shuffles(plan)] == [True, True, False]
+
+
+@pytest.mark.parametrize("predict", [forecast_fill, predict_emptying])
+def test_the_occupancy_models_move_and_store_only_what_they_read(spark, scratch_dir, writes, predict):
+    raw = [observation(station, hour, bikes=hour % 7) for station in "ab" for hour in range(120)]
+    predictions = predict(frame(spark, "station_status_raw", raw)).predictions
+    (sent,) = shuffled_columns(*writes("fleetmart-examples"))
+    assert not sent & {"last_reported", "_rescued_data"}
+    (folder,) = scratch_dir.glob("fleetmart-examples*/rows")
+    stored = pq.read_table(folder).flatten()
+    (ids,) = (stored[name] for name in stored.column_names if name.endswith("station_id"))
+    assert len(ids.drop_null()) == predictions.count() < stored.num_rows
+
+
 def test_both_medians_take_one_shuffle_and_usual_observations_are_not_joined(awkward_spark, data_dir, writes):
     unusual = all_queries()["occupancy_anomalies"](awkward_spark, data_dir)
     assert [len(shuffles(plan)) for plan in writes("fleetmart-odd-values")] == [1]
